@@ -1,0 +1,68 @@
+"""Small helpers that decide how often a DataFrame is computed and how it is joined."""
+
+import json
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from moodtide.sources.folder import escape_glob, scratch_folder, shared_root
+
+BROADCAST_ROWS = 200_000
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute an aggregate once and keep it on shared storage, where it outlives any executor."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def spool(rows: DataFrame) -> DataFrame:
+    """Like ``materialize`` for large results: a Parquet table is compressed and is read by column."""
+    path = scratch_folder(rows.sparkSession) / "rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the block, unless a caller has done so. Lost blocks are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` as a column that later filters refer to instead of computing it again.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it, once for each
+    use. It cannot do that with the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored, narrow table for broadcast if it has at most ``limit`` rows; else leave it to a shuffle join."""
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
+def rows_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
+    """All rows if there are at most ``limit``, else None. Never fetches more than one row beyond the limit."""
+    found = rows.take(limit + 1)
+    return found if len(found) <= limit else None
+
+
+def constant(value: object, data_type: str) -> Column:
+    """A nested literal of any size, handed to Spark in one piece and folded when the plan is optimised."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """A few computed rows as a DataFrame, without starting the Python workers that ``createDataFrame`` needs."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant(list(rows), f"ARRAY<STRUCT<{schema}>>")))

@@ -1,0 +1,133 @@
+"""Folders on any file system that Spark can reach, and scratch space on the cluster's shared one."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+_SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def escape_glob(path: str) -> str:
+    """Make Spark's readers, which expand patterns, take ``path`` literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Folder:
+    """A path together with its Hadoop file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = self._fs.makeQualified(location)
+        self.path: str = self._location.toString()
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def _child(self, name: str):
+        return self._location.suffix(f"/{name}")
+
+    def create(self) -> "Folder":
+        """Make the folder unless something exists at its path."""
+        if not self._fs.exists(self._location):
+            self._fs.mkdirs(self._location)
+        return self
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._fs.isFile(self._location)
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds ``name``."""
+        return self._fs.exists(self._child(name))
+
+    def find(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, relative to the folder and sorted."""
+        found = self._fs.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(f"{escape_glob(self.path)}/{pattern}"))
+        return sorted(entry.getPath().toString().removeprefix(f"{self.path}/") for entry in found or ())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file in one step, unless it exists."""
+        if self.has(name):
+            return
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, name)
+
+    def move(self, name: str, target: str) -> None:
+        """Rename an entry of the folder, never onto an existing one."""
+        if self.has(target) or not self._fs.rename(self._child(name), self._child(target)):
+            raise OSError(f"cannot move {self / name} to {self / target}")
+
+    def publish(self, name: str, write: Callable[[str], None]) -> "OwnFolder | None":
+        """Let a subfolder appear whole or not at all; do nothing if it exists.
+
+        ``write`` fills a hidden draft, which then takes its name in one rename. Readers never see half a
+        write, and a write that is repeated under the same name happens once.
+        """
+        if self.has(name):
+            return None
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        write(self / draft)
+        self.move(draft, name)
+        return OwnFolder(self.spark, self / name)
+
+
+class OwnFolder(Folder):
+    """A folder that this run has made. These are the only ones that the library ever removes."""
+
+    def remove(self) -> None:
+        """Remove the folder with all it holds."""
+        self._fs.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._fs.deleteOnExit(self._location)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    root = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        root = tempfile.mkdtemp(prefix="moodtide-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
+
+
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new, empty folder on shared storage that lasts as long as the application."""
+    folder = OwnFolder(spark, f"{shared_root(spark)}/moodtide-{uuid.uuid4().hex}")
+    folder.create()
+    folder.remove_on_exit()
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A scratch folder that is removed at the end of the block, for large intermediate copies."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        folder.remove()
