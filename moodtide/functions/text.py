@@ -6,14 +6,19 @@ from pyspark.sql import functions as F
 _LINK = r"https?://\S+"
 
 
-def without_links(text: Column | str) -> Column:
+def _may_have_link(text: Column) -> Column:
+    """A cheap test that spares most texts the regular expression."""
+    return text.contains("://")
+
+
+def without_links(text: Column) -> Column:
     """``text`` with every link removed, also those that begin inside a word."""
-    return F.regexp_replace(text, _LINK, "")
+    return F.when(_may_have_link(text), F.regexp_replace(text, _LINK, "")).otherwise(text)
 
 
-def count_links(text: Column | str) -> Column:
+def count_links(text: Column) -> Column:
     """The number of links in ``text``; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(_LINK)), F.lit(0))
+    return F.when(_may_have_link(text), F.regexp_count(text, F.lit(_LINK))).otherwise(0)
 
 
 def tidy_spaces(text: Column | str) -> Column:
@@ -21,7 +26,7 @@ def tidy_spaces(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(text: Column) -> Column:
     """``text`` as the collectors store it: no links, tidy spaces, and nothing else changed."""
     return tidy_spaces(without_links(text))
 

@@ -3,51 +3,34 @@
 ``pyspark.ml`` fits one model per call, which is too slow for a model per subject, day, fold or penalty. A
 linear model depends on its rows only through their *moments*: the count, the sums and the sums of products.
 Moments come from one grouped aggregation and can be added and subtracted, so folds and growing training sets
-cost nothing more. Each row of moments is then solved by an expression, in parallel and without iterating.
+cost nothing more. The rows of moments are then solved in batches, in parallel and without another pass.
 """
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement, product
+from itertools import combinations_with_replacement, product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.sentiment import row_per_class
 from moodtide.models.count_models import COEFFICIENTS, FEATURES, USUAL_PENALTY
-from moodtide.operators.frames import constant
+from moodtide.models.elastic_net import solve_elastic_nets
 from moodtide.operators.windows import Keys
 
 # An *example* has the features a, b and c and the label y.
 _FEATURES = "abc"
 _VARIABLES = "abcy"
 _PRODUCTS = ["".join(pair) for pair in combinations_with_replacement(_VARIABLES, 2)]
-_FEATURE_PAIRS = ["".join(pair) for pair in combinations(_FEATURES, 2)]
+_MODEL_FIELDS = ("objective", "intercept", *_FEATURES)
 
 MOMENTS = ("n", *(f"sum_{term}" for term in (*_VARIABLES, *_PRODUCTS)))
 
-# A variance below this share of the mean square is rounding noise on a constant.
-_NOISE = 1e-12
-
-# Once the sign of each weight is fixed (0 for a feature left out), the objective is quadratic and its minimum
-# solves a 3x3 linear system. One of the 27 choices of signs is the optimum's, so the best solution is exact.
-_SYSTEMS = """transform(candidates, s -> named_struct(
-    'signs', s,
-    'd', 1 + ridge, 'ab', r_ab * abs(s.a * s.b), 'ac', r_ac * abs(s.a * s.c), 'bc', r_bc * abs(s.b * s.c),
-    'a', abs(s.a) * g_a - lasso * s.a, 'b', abs(s.b) * g_b - lasso * s.b, 'c', abs(s.c) * g_c - lasso * s.c))"""
-_CRAMER = """transform(candidates, m -> named_struct(
-    'signs', m.signs,
-    'det', m.d * (m.d * m.d - m.ab * m.ab - m.ac * m.ac - m.bc * m.bc) + 2 * m.ab * m.ac * m.bc,
-    'a', m.a * (m.d * m.d - m.bc * m.bc) + m.b * (m.ac * m.bc - m.ab * m.d) + m.c * (m.ab * m.bc - m.ac * m.d),
-    'b', m.a * (m.ac * m.bc - m.ab * m.d) + m.b * (m.d * m.d - m.ac * m.ac) + m.c * (m.ab * m.ac - m.bc * m.d),
-    'c', m.a * (m.ab * m.bc - m.ac * m.d) + m.b * (m.ab * m.ac - m.bc * m.d) + m.c * (m.d * m.d - m.ab * m.ab)))"""
-_SOLUTIONS = """transform(
-    filter(candidates, x -> x.det > 0 AND least(x.a * x.signs.a, x.b * x.signs.b, x.c * x.signs.c) >= 0),
-    x -> named_struct('a', x.a / x.det, 'b', x.b / x.det, 'c', x.c / x.det))"""
-_BEST = """array_min(transform(candidates, w -> named_struct(
-    'objective', (sd_y * sd_y + (1 + ridge) * (w.a * w.a + w.b * w.b + w.c * w.c)) / 2
-        + r_ab * w.a * w.b + r_ac * w.a * w.c + r_bc * w.b * w.c - g_a * w.a - g_b * w.b - g_c * w.c
-        + lasso * (abs(w.a) + abs(w.b) + abs(w.c)),
-    'weights', w)))"""
+
+def _moment(u: str, v: str) -> str:
+    """The name of the sum of the products of two variables, where '' stands for the constant 1."""
+    return f"sum_{min(u, v)}{max(u, v)}" if u or v else "n"
 
 
 def class_examples(windows: DataFrame, keys: Keys = ()) -> DataFrame:
@@ -67,44 +50,17 @@ def solve(
     strength: Column | float = USUAL_PENALTY.strength,
     l1_share: Column | float = USUAL_PENALTY.l1_share,
 ) -> DataFrame:
-    """Add to each row of moments its converged ``model``: ``objective``, ``intercept`` and weights ``a``, ``b``, ``c``.
-
-    The objective is that of ``pyspark.ml``'s ``LinearRegression``. Constant features or labels get zero weights.
-    """
-
-    def covariance(u: str, v: str) -> str:
-        return f"(sum_{u}{v} / n - sum_{u} / n * (sum_{v} / n))"
-
-    def ratio(top: str, bottom: str) -> str:
-        return f"coalesce(try_divide({top}, {bottom}), 0)"
-
-    centre = " - ".join(["sum_y", *(f"w_{u} * sum_{u}" for u in _FEATURES)])
-    steps = [
-        {f"var_{u}": covariance(u, u) for u in _VARIABLES},
-        {f"sd_{u}": f"if(var_{u} > {_NOISE} * sum_{u}{u} / n, sqrt(var_{u}), 0)" for u in _VARIABLES},
-        {
-            "ridge": ratio("ridge", "sd_y"),
-            **{f"r_{u}{v}": ratio(covariance(u, v), f"sd_{u} * sd_{v}") for u, v in _FEATURE_PAIRS},
-            **{f"g_{u}": ratio(f"sign(sd_y) * {covariance(u, 'y')}", f"sd_{u}") for u in _FEATURES},
-        },
-        {"candidates": _SYSTEMS},
-        {"candidates": _CRAMER},
-        {"candidates": _SOLUTIONS},
-        {"best": f"explode(array({_BEST}))"},
-        {f"w_{u}": ratio(f"best.weights.{u}", f"sd_{u}") + " + 0" for u in _FEATURES},
-        {"model": f"struct(best.objective, ({centre}) / n AS intercept, w_a AS a, w_b AS b, w_c AS c)"},
-    ]
-    signs = [dict(zip(_FEATURES, choice)) for choice in product((-1, 0, 1), repeat=len(_FEATURES))]
-    solved = training.withColumns(
-        {
-            "lasso": F.lit(strength) * l1_share,
-            "ridge": F.lit(strength) * (1 - l1_share),
-            "candidates": constant(signs, "ARRAY<STRUCT<a: INT, b: INT, c: INT>>"),
-        }
-    )
-    for step in steps:
-        solved = solved.withColumns({name: F.expr(text) for name, text in step.items()})
-    return solved.select(*training.columns, "model")
+    """Add each row's converged ``model``: its ``objective``, its ``intercept`` and the weights ``a``, ``b``, ``c``."""
+    terms = ("", *_VARIABLES)
+
+    @F.arrow_udf(", ".join(f"{name} DOUBLE" for name in _MODEL_FIELDS))
+    def fit(gram: pa.Array, strength: pa.Array, l1_share: pa.Array) -> pa.Array:
+        matrices = np.asarray(gram.flatten()).reshape(-1, len(terms), len(terms))
+        models = solve_elastic_nets(matrices, np.asarray(strength), np.asarray(l1_share))
+        return pa.StructArray.from_arrays(list(models.T), _MODEL_FIELDS)
+
+    gram = F.array(*(_moment(u, v) for u, v in product(terms, repeat=2)))
+    return training.withColumn("model", fit(gram, F.lit(strength), F.lit(l1_share)))
 
 
 def prediction() -> Column:
@@ -126,7 +82,7 @@ def squared_error(model: str, held_out: str) -> Column:
     """The sum of squared errors of the struct ``model`` on the examples whose moments are the struct ``held_out``."""
     weights = {"": f"{model}.intercept", **{u: f"{model}.{u}" for u in _FEATURES}, "y": "-1"}
     terms = [
-        f"{1 if u == v else 2} * {weights[u]} * {weights[v]} * {held_out}.{f'sum_{u}{v}' if v else 'n'}"
+        f"{1 if u == v else 2} * {weights[u]} * {weights[v]} * {held_out}.{_moment(u, v)}"
         for u, v in combinations_with_replacement(weights, 2)
     ]
     return F.expr(f"greatest({' + '.join(terms)}, 0)")

@@ -28,7 +28,7 @@ def clean_and_score(posts: DataFrame, scorer: Scorer) -> DataFrame:
 
     Spaces are tidied after scoring, which they do not affect, so jobs that drop the text do not pay for it.
     """
-    unlinked = posts.withColumn("text", without_links("body")).drop("body")
+    unlinked = posts.withColumn("text", without_links(F.col("body"))).drop("body")
     return scorer.score(unlinked, "text").withColumn("text", tidy_spaces("text"))
 
 

@@ -1,13 +1,14 @@
 """Small helpers that decide how often a DataFrame is computed and how it is joined."""
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.sources.folder import escape_glob, scratch_folder, shared_root
+from moodtide.sources.files import read_table
+from moodtide.sources.folder import scratch_folder, shared_root
 
 BROADCAST_ROWS = 200_000
 
@@ -22,7 +23,7 @@ def spool(rows: DataFrame) -> DataFrame:
     """Like ``materialize`` for large results: a Parquet table is compressed and is read by column."""
     path = scratch_folder(rows.sparkSession) / "rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    return read_table(rows.sparkSession, path, rows.schema)
 
 
 @contextmanager
@@ -47,6 +48,17 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` as one expression in which ``value`` is computed once, even if it is read in a loop."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def clustered(rows: DataFrame, column: str) -> DataFrame:
+    """Bring aggregates together by ``column``, so that writing them makes few files on a cluster of any size."""
+    can_split_large_groups = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return rows.hint("rebalance", column) if can_split_large_groups else rows.repartition(column)
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored, narrow table for broadcast if it has at most ``limit`` rows; else leave it to a shuffle join."""
     return F.broadcast(rows) if rows.count() <= limit else rows

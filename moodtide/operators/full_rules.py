@@ -2,8 +2,8 @@
 
 Beyond the five main rules of ``RuleScorer``:
 
-- Every lexicon entry can hit, in any case: emoticons, emoji, and words with hyphens, digits or accents.
-  Emoji count one by one, also where they stick to a word, and whatever their skin tone.
+- Emoticons, emoji, and words with hyphens, digits or accents can hit the lexicon, in any case. Emoji count one
+  by one, also where they stick to a word, and whatever their skin tone. Single letters are passed over.
 - Idioms of two or three words count as one word, in place of their parts. They come from the lexicon and
   from a short built-in list, which the lexicon overrides.
 - Any word that ends in n't negates, and so does 'least', except in 'at least' and 'very least'.
@@ -18,26 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.text import count_sign, tidy_spaces
-from moodtide.operators.frames import evaluated_once, small_frame
+from moodtide.operators.frames import let, small_frame
 from moodtide.operators.lookup import INLINE_WORDS, WordTable
-from moodtide.operators.scoring import (
-    CAPITALS_BOOST,
-    DEGREE_BOOST,
-    DEGREE_REACH,
-    NEGATION_FACTOR,
-    contrast_factor,
-    exclamation_emphasis,
-    with_emphasised_score,
-)
+from moodtide.operators.scoring import CAPITALS_BOOST, DEGREE_BOOST, NEGATION_FACTOR, RuleScorer
 
 # Common idioms whose words mislead, with their valence in tenths.
 IDIOMS = {
     "bad ass": 15,
     "cut the mustard": 20,
     "hand to mouth": -20,
+    "kind of": 0,
     "kiss of death": -15,
+    "sort of": 0,
     "the bomb": 30,
     "the shit": 30,
+    "without doubt": 0,
     "yeah right": -20,
 }
 
@@ -46,125 +41,106 @@ STRESS_FACTOR = 1.25
 QUESTION_BOOST, MAX_QUESTIONS, MANY_QUESTIONS_BOOST = 0.18, 3, 0.96
 DECIMALS = 4
 
-# A piece is one emoji, or a run of anything but spaces, emoji and the signs that only vary or join emoji.
-_PIECE = r"\p{So}|[^\s\p{Z}\p{So}\x{1F3FB}-\x{1F3FF}\x{FE0F}\x{200D}]+"
-_CORE = r"[\p{L}\p{N}](?:.*[\p{L}\p{N}\p{M}])?"
-_SENTENCE_MARKS = ".,!?…"
+_WORD = r"\p{LD}['-]?\p{LD}+(?:['-]\p{LD}+)*+"
+_EMOJI = r"\p{So}"
+# An emoticon stands alone, but for sentence marks after it, and has no two letters in a row.
+_EMOTICON = r"(?<![!-~])(?:(?![A-Za-z]{2})[!-~]){2,12}?(?=[.,!?]*+(?![!-~]))"
+_TOKEN = f"{_WORD}|{_EMOJI}|{_EMOTICON}"
 
 
-def _folded(text: Column | str) -> Column:
-    return F.replace(F.lower(text), F.lit("’"), F.lit("'"))
+def _straight_apostrophes(text: Column | str) -> Column:
+    return F.replace(text, F.lit("’"), F.lit("'"))
 
 
-def _word_is(index: Column, *words: str) -> Column:
-    return F.coalesce(F.get("_words", index).isin(*words), F.lit(False))
+def _word_is(post: Column, index: Column, *words: str) -> Column:
+    return F.get(post["words"], index).isin(*words)
 
 
-def _is_shouted(index: Column) -> Column:
-    """Whether a word is in capitals while the text is not. One capital, as in ':D' or 'I', is no shouting."""
-    written = F.get("_written", index)
-    return F.col("_mixed") & (written == F.upper(written)) & written.rlike(r"\p{Lu}.*\p{Lu}")
+def _word_run(words: Column, index: Column, length: int) -> Column:
+    """The ``length`` words from ``index`` on as one string; null if the text ends before."""
+    following = [part for step in range(1, length) for part in (F.lit(" "), F.get(words, index + step))]
+    return F.concat(F.get(words, index), *following)
 
 
-def _degree_sign(index: Column) -> Column:
-    """1 where a booster ends, -1 where a dampener ends, else null."""
-    kind = F.get("_kinds", index)
-    ends_hedge = _word_is(index, "of") & _word_is(index - 1, "kind", "sort")
-    return F.when(kind == "booster", 1).when((kind == "dampener") | ends_hedge, -1)
-
-
-def _negation_factor(index: Column) -> Column:
-    """What the word at ``index`` multiplies the valences within its reach by."""
-    negates = (
-        (F.get("_kinds", index) == "negator")
-        | F.get("_words", index).endswith("n't")
-        | (_word_is(index, "least") & ~_word_is(index - 1, "at", "very"))
-    )
-    return (
-        F.when(_word_is(index, "never") & _word_is(index + 1, "so", "this"), STRESS_FACTOR)
-        .when(_word_is(index, "without") & _word_is(index + 1, "doubt"), 1.0)
-        .when(negates, NEGATION_FACTOR)
-        .otherwise(1.0)
+def _with_idioms(lexicon: DataFrame) -> DataFrame:
+    """The lexicon in lower case, and the built-in idioms. Of entries that differ only in case, the lower wins."""
+    folded = tidy_spaces(F.lower(_straight_apostrophes("token")))
+    rank = F.when(folded == F.col("token"), 0).otherwise(1)
+    entries = lexicon.select(folded.alias("token"), rank.alias("rank"), "valence_tenths")
+    idioms = small_frame(
+        lexicon.sparkSession,
+        ({"token": idiom, "rank": 2, "valence_tenths": tenths} for idiom, tenths in IDIOMS.items()),
+        "token STRING, rank INT, valence_tenths INT",
     )
+    preferred = F.min(F.struct("rank", "valence_tenths"))["valence_tenths"].alias("valence_tenths")
+    return entries.unionByName(idioms).groupBy("token").agg(preferred)
 
 
-def _base_tenths(word_tenths: Column, index: Column) -> Column:
-    """The valence of the longest entry that begins at ``index``; null inside an idiom and for modifying words."""
-    is_inside_idiom = F.coalesce(F.get("_pairs", index - 1), F.get("_triples", index - 1), F.get("_triples", index - 2))
-    only_modifies = (
-        _degree_sign(index).isNotNull()
-        | (_word_is(index, "kind", "sort") & _word_is(index + 1, "of"))
-        | (_word_is(index, "doubt") & _word_is(index - 1, "without"))
-    )
-    single = F.coalesce(F.get("_signs", index), word_tenths)
-    own = F.when(single.isNotNull() & ~only_modifies, single)
-    return F.when(is_inside_idiom.isNull(), F.coalesce(F.get("_triples", index), F.get("_pairs", index), own))
-
-
-def _valence(tenths: Column, index: Column) -> Column:
-    boost = F.when(_is_shouted(index), CAPITALS_BOOST).otherwise(0.0)
-    factor = contrast_factor(index, F.col("_but"))
-    for distance, reach in enumerate(DEGREE_REACH, start=1):
-        before = index - distance
-        strength = F.when(_is_shouted(before), DEGREE_BOOST + CAPITALS_BOOST).otherwise(DEGREE_BOOST)
-        boost += F.coalesce(_degree_sign(before) * reach * strength, F.lit(0.0))
-        factor *= _negation_factor(before)
-    return F.when(tenths != 0, (tenths / 10 + F.signum(tenths) * boost) * factor)
-
-
-def _question_emphasis(text: str) -> Column:
-    marks = count_sign(text, "?")
-    return F.when(marks > MAX_QUESTIONS, MANY_QUESTIONS_BOOST).when(marks > 1, marks * QUESTION_BOOST).otherwise(0.0)
-
-
-def _word_runs(length: int) -> Column:
-    """For each word, the run of ``length`` words that it begins; null near the end of the text."""
-
-    def run(word: Column, index: Column) -> Column:
-        following = [part for step in range(1, length) for part in (F.lit(" "), F.get("_words", index + step))]
-        return F.concat(word, *following)
-
-    return F.transform("_words", run)
-
-
-class FullRuleScorer:
+class FullRuleScorer(RuleScorer):
     """Applies all rules, including those for emoticons, emoji, idioms and question marks."""
 
     def __init__(self, lexicon: DataFrame, modifiers: DataFrame, inline_limit: int = INLINE_WORDS):
-        # Of entries that differ only in case, the one that is written in lower case wins.
-        folded = tidy_spaces(_folded("token"))
-        entries = lexicon.select(
-            folded.alias("word"), F.when(folded == F.col("token"), 0).otherwise(1).alias("rank"), "valence_tenths"
-        )
-        idioms = small_frame(
-            lexicon.sparkSession,
-            ({"word": idiom, "rank": 2, "valence_tenths": tenths} for idiom, tenths in IDIOMS.items()),
-            "word STRING, rank INT, valence_tenths INT",
-        )
-        preferred = F.min(F.struct("rank", "valence_tenths"))["valence_tenths"]
-        self._lexicon = WordTable(entries.unionByName(idioms).groupBy("word").agg(preferred), inline_limit)
-        self._modifiers = WordTable(modifiers.select("word", "kind"), inline_limit)
+        entries = _with_idioms(lexicon)
+        super().__init__(entries, modifiers, inline_limit)
+        first_words = entries.where(F.col("token").contains(" ")).select(F.substring_index("token", " ", 1))
+        self._idiom_openers = WordTable(first_words.distinct().withColumn("opens_idiom", F.lit(True)), inline_limit)
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
-        pieces = F.transform("_written", lambda piece: F.rtrim(_folded(piece), F.lit(_SENTENCE_MARKS)))
-        words = F.transform("_pieces", lambda piece: F.regexp_extract(piece, _CORE, 0))
-        known = (
-            rows.withColumn("_written", evaluated_once(F.regexp_extract_all(text, F.lit(_PIECE), 0)))
-            .withColumn("_pieces", evaluated_once(pieces))
-            .withColumn("_words", evaluated_once(words))
-            .withColumns({"_but": F.array_position("_words", "but"), "_mixed": F.col(text).rlike(r"\p{Ll}")})
+        return super().score(rows, text).withColumn("sentiment", F.round("sentiment", DECIMALS))
+
+    def _split(self, text: str) -> Column:
+        return F.regexp_extract_all(_straight_apostrophes(text), F.lit(_TOKEN), 0)
+
+    def _prepare(self, rows: DataFrame, words: Column) -> DataFrame:
+        def runs(bound: Column) -> Column:
+            return F.transform(bound, lambda _, index: F.array(*(_word_run(bound, index, n) for n in (1, 2, 3))))
+
+        with_entries = self._lexicon.prepare(rows, F.flatten(let(words, runs)))
+        return self._modifiers.prepare(self._idiom_openers.prepare(with_entries, words), words)
+
+    def _tenths(self, words: Column) -> Column:
+        """An idiom's valence stands at its first word, and its other words have none."""
+        word_by_word = super()._tenths(words)
+
+        def longest_entry(word: Column, index: Column) -> Column:
+            three, two = (self._lexicon.value(_word_run(words, index, length)).isNotNull() for length in (3, 2))
+            return F.when(self._idiom_openers.value(word).isNull(), 1).when(three, 3).when(two, 2).otherwise(1)
+
+        def with_idioms(lengths: Column) -> Column:
+            def tenths(length: Column, index: Column) -> Column:
+                is_inside_idiom = (F.get(lengths, index - 1) > 1) | (F.get(lengths, index - 2) > 2)
+                entry = F.array_join(F.slice(words, index + 1, length), " ")
+                return F.when(is_inside_idiom, None).otherwise(self._lexicon.value(entry))
+
+            return F.when(F.array_max(lengths) > 1, F.transform(lengths, tenths)).otherwise(word_by_word)
+
+        return let(F.transform(words, longest_entry), with_idioms)
+
+    def _valence(self, post: Column, index: Column, tenths: Column) -> Column:
+        own_tenths = self._lexicon.value(F.get(post["words"], index))
+        only_modifies = self._kind(post, index).isin("booster", "dampener") & (tenths == own_tenths)
+        return F.when(only_modifies, 0.0).otherwise(super()._valence(post, index, tenths))
+
+    def _is_shouted(self, post: Column, index: Column) -> Column:
+        """One capital, as in ':D', is no shouting."""
+        return super()._is_shouted(post, index) & F.get(post["written"], index).rlike(r"\p{Lu}.*\p{Lu}")
+
+    def _degree_boost(self, post: Column, index: Column, kind: Column) -> Column:
+        ends_hedge = _word_is(post, index, "of") & _word_is(post, index - 1, "kind", "sort")
+        strength = F.when(self._is_shouted(post, index), DEGREE_BOOST + CAPITALS_BOOST).otherwise(DEGREE_BOOST)
+        return F.when(kind == "booster", strength).when((kind == "dampener") | ends_hedge, -strength).otherwise(0.0)
+
+    def _negation_factor(self, post: Column, index: Column, kind: Column) -> Column:
+        word = F.get(post["words"], index)
+        return (
+            F.when((word == "never") & _word_is(post, index + 1, "so", "this"), STRESS_FACTOR)
+            .when((word == "without") & _word_is(post, index + 1, "doubt"), 1.0)
+            .when((word == "least") & _word_is(post, index - 1, "at", "very"), 1.0)
+            .when((word == "least") | word.endswith("n't"), NEGATION_FACTOR)
+            .otherwise(super()._negation_factor(post, index, kind))
         )
-        lookups = {
-            "_signs": F.col("_pieces"),
-            "_tenths": F.col("_words"),
-            "_pairs": _word_runs(2),
-            "_triples": _word_runs(3),
-        }
-        for output, keys in lookups.items():
-            known = self._lexicon.look_up(known, keys, output).withColumn(output, evaluated_once(F.col(output)))
-        known = self._modifiers.look_up(known, F.col("_words"), "_kinds")
-
-        valences = F.transform(F.transform("_tenths", _base_tenths), _valence)
-        scored = with_emphasised_score(known, valences, exclamation_emphasis(text) + _question_emphasis(text))
-        rounded = scored.withColumn("sentiment", F.round("sentiment", DECIMALS))
-        return rounded.drop("_written", "_pieces", "_words", "_but", "_mixed", "_kinds", *lookups)
+
+    def _emphasis(self, text: str) -> Column:
+        marks = count_sign(text, "?")
+        questions = F.when(marks > MAX_QUESTIONS, MANY_QUESTIONS_BOOST).when(marks > 1, marks * QUESTION_BOOST)
+        return super()._emphasis(text) + questions.otherwise(0.0)

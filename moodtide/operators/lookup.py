@@ -1,5 +1,7 @@
 """Look up the words of each row in a table, without taking the row apart where the table is small."""
 
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def gather(rows: DataFrame, keys: Column, table: DataFrame, output: str) -> Data
 
 
 class WordTable:
-    """A table of unique words and their values, such as a lexicon.
+    """A table of unique words (first column) and their values (second column), such as a lexicon.
 
     Up to ``inline_limit`` words travel inside the plan as hash buckets, so that a lookup is a plain
     expression: no shuffle, no Python, and usable in any stream. A larger table is joined.
@@ -39,24 +41,27 @@ class WordTable:
 
     def __init__(self, entries: DataFrame, inline_limit: int = INLINE_WORDS):
         self._entries = entries.toDF("key", "value")
+        self._found = f"_found_{entries.columns[1]}"
         self._buckets = None
-        small = rows_if_small(self._entries.withColumn("hash", F.hash("key")), inline_limit)
-        if small is not None:
-            # Spark searches a map entry by entry, so each map is kept to about one.
-            buckets: list[dict] = [{} for _ in range(len(small) + 1)]
-            for word, value, word_hash in small:
-                buckets[word_hash % len(buckets)][word] = value
+        if (small := rows_if_small(self._entries, inline_limit)) is not None:
+            # Spark searches a map entry by entry, so there are more buckets than words and most stay empty.
+            self._mask = (2 << len(small).bit_length()) - 1
+            buckets: dict[int, dict] = {}
+            for word, value in small:
+                buckets.setdefault(zlib.crc32(word.encode()) & self._mask, {})[word] = value
             value_type = self._entries.schema["value"].dataType.simpleString()
-            self._buckets = constant(buckets, f"ARRAY<MAP<STRING, {value_type}>>")
-            self._bucket_count = len(buckets)
+            slots = [buckets.get(slot) for slot in range(self._mask + 1)]
+            self._buckets = constant(slots, f"ARRAY<MAP<STRING, {value_type}>>")
 
-    def look_up(self, rows: DataFrame, words: Column, output: str) -> DataFrame:
-        """Add the array ``output``: the value of each of the row's ``words``, null where there is none."""
+    def prepare(self, rows: DataFrame, words: Column) -> DataFrame:
+        """``rows``, ready for ``value`` to be asked about any of each row's ``words``. May add a working column."""
         if self._buckets is not None:
-            return rows.withColumn(output, F.transform(words, lambda word: self._inline_value(word)))
-        gathered = gather(rows, words, self._entries, "_found").withColumn("_found", F.map_from_entries("_found"))
-        values = F.transform(words, lambda word: F.try_element_at("_found", word))
-        return gathered.withColumn(output, values).drop("_found")
+            return rows
+        return gather(rows, words, self._entries, self._found).withColumn(self._found, F.map_from_entries(self._found))
 
-    def _inline_value(self, word: Column) -> Column:
-        return F.try_element_at(F.get(self._buckets, F.pmod(F.hash(word), F.lit(self._bucket_count))), word)
+    def value(self, word: Column) -> Column:
+        """The value of a word in a prepared row; null if the table lacks it."""
+        if self._buckets is None:
+            return F.try_element_at(self._found, word)
+        slot = F.crc32(word.cast("binary")).bitwiseAND(self._mask).cast("int")
+        return F.try_element_at(F.get(self._buckets, slot), word)

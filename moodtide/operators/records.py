@@ -7,18 +7,20 @@ A field that is missing or has another form is null and does not spoil the other
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from moodtide.functions.clock import format_time, parse_time
 from moodtide.functions.sentiment import finite
-from moodtide.operators.frames import evaluated_once
+from moodtide.operators.frames import evaluated_once, let
 
 BLANK = "blank"
 MALFORMED = "malformed"
 NO_TIME = "no_time"
 
-# The text is read as a variant because a string field would also accept numbers and objects.
-_RECORD_SCHEMA = "timestamp STRING, sentiment DOUBLE, text VARIANT"
-_RECORD_SCHEMA_WITHOUT_TEXT = "timestamp STRING, sentiment DOUBLE"
+# The time is parsed in a second step. The text is a variant because a string field would also accept numbers
+# and objects.
+RECORD_SCHEMA = StructType().add("timestamp", "string").add("text", "variant").add("sentiment", "double")
+
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _END_MARK = "end of line"
 
@@ -31,6 +33,15 @@ def encode_record() -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
+def _parse_object(line: Column, schema: StructType) -> Column:
+    """``line`` as a struct if it is exactly one JSON object, else null."""
+    # The parser ignores whatever follows a first value, such as the rest of a torn write. Inside an array
+    # it has to read on, and the end mark comes second only if the line is exactly one value.
+    framed = F.concat(F.lit("["), line, F.lit(f',{{"timestamp":"{_END_MARK}"}}]'))
+    values = F.from_json(framed, ArrayType(schema), _JSON_OPTIONS)
+    return let(values, lambda found: F.when(F.get(found, 1)["timestamp"] == _END_MARK, F.get(found, 0)))
+
+
 def decode_records(rows: DataFrame, column: str, with_text: bool = False) -> DataFrame:
     """Parse a string or binary ``column`` of a batch or a stream, keeping every row.
 
@@ -38,14 +49,9 @@ def decode_records(rows: DataFrame, column: str, with_text: bool = False) -> Dat
     record with a time and else says why the value is of no use. Most jobs never look at ``text``, so it is
     only decoded on request.
     """
-    line = F.col(column).cast("string")
-    schema = _RECORD_SCHEMA if with_text else _RECORD_SCHEMA_WITHOUT_TEXT
-    # The parser ignores whatever follows a first value, such as the rest of a torn write. Inside an array
-    # it has to read on, and the end mark comes second only if the line is exactly one value.
-    framed = F.concat(F.lit("["), line, F.lit(f',{{"timestamp":"{_END_MARK}"}}]'))
-    parsed = rows.withColumn("_values", evaluated_once(F.from_json(framed, f"ARRAY<STRUCT<{schema}>>", _JSON_OPTIONS)))
-    record = F.when(F.get("_values", 1)["timestamp"] == _END_MARK, F.get("_values", 0))
-
+    line, record = F.col(column).cast("string"), F.col("_record")
+    schema = StructType([field for field in RECORD_SCHEMA if with_text or field.name != "text"])
+    parsed = rows.withColumn("_record", evaluated_once(_parse_object(line, schema)))
     fields = {
         "timestamp_text": record["timestamp"],
         "sentiment": finite(record["sentiment"]),
@@ -56,4 +62,4 @@ def decode_records(rows: DataFrame, column: str, with_text: bool = False) -> Dat
     if with_text:
         fields["text"] = F.when(F.schema_of_variant(record["text"]) == "STRING", record["text"].cast("string"))
     timed = parsed.withColumn("timestamp", evaluated_once(parse_time(record["timestamp"])))
-    return timed.withColumns(fields).drop("_values")
+    return timed.withColumns(fields).drop("_record")

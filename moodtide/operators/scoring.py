@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.sentiment import squash
 from moodtide.functions.text import count_sign, tokens
-from moodtide.operators.frames import evaluated_once
+from moodtide.operators.frames import let
 from moodtide.operators.lookup import INLINE_WORDS, WordTable
 
 # The weights of the rules.
@@ -33,31 +33,8 @@ class Scorer(Protocol):
         """``rows`` with the ``sentiment`` of the column ``text``."""
 
 
-def array_sum(values: Column | str, data_type: str) -> Column:
-    """The sum of the non-null elements of an array; null only for a null array."""
-    return F.aggregate(values, F.lit(0).cast(data_type), lambda total, value: total + F.coalesce(value, F.lit(0)))
-
-
-def contrast_factor(index: Column, but_position: Column) -> Column:
-    """The weight of the word at ``index``, from 0, given the first 'but' at ``but_position``, from 1 (0 for none)."""
-    return (
-        F.when((but_position == 0) | (index + 1 == but_position), 1.0)
-        .when(index + 1 < but_position, BEFORE_BUT)
-        .otherwise(AFTER_BUT)
-    )
-
-
-def exclamation_emphasis(text: str) -> Column:
-    """How far the exclamation marks of a text move its valence sum away from zero."""
-    return EXCLAMATION_BOOST * F.least(count_sign(text, "!"), F.lit(MAX_EXCLAMATIONS))
-
-
-def with_emphasised_score(rows: DataFrame, valences: Column, emphasis: Column) -> DataFrame:
-    """Add ``sentiment``: the sum of ``valences``, moved away from zero by ``emphasis``, and squashed."""
-    total = F.col("_total")
-    moved = F.when(F.abs(total) < _ROUNDING_NOISE, 0.0).otherwise(total + F.signum(total) * emphasis)
-    summed = rows.withColumn("_total", evaluated_once(array_sum(valences, "double")))
-    return summed.withColumn("sentiment", squash(moved)).drop("_total")
+def _sum_of(values: Column, data_type: str) -> Column:
+    return F.aggregate(values, F.lit(0).cast(data_type), lambda total, value: total + value)
 
 
 class LexiconScorer:
@@ -71,36 +48,90 @@ class LexiconScorer:
 
     def score_with_hits(self, rows: DataFrame, text: str) -> DataFrame:
         """Also add ``hits``, the number of words found in the lexicon. Whole tenths add up exactly, in any order."""
-        looked_up = self._lexicon.look_up(rows, tokens(text), "_tenths")
-        found = looked_up.withColumn("_tenths", evaluated_once(F.array_compact("_tenths")))
-        hits = F.coalesce(F.array_size("_tenths"), F.lit(0)).cast("long")
-        summed = found.withColumns({"hits": hits, "_tenths": array_sum("_tenths", "long")})
-        return summed.withColumn("sentiment", squash(F.col("_tenths") / 10)).drop("_tenths")
+        found = F.array_compact(F.transform(tokens(text), self._lexicon.value))
+        tally = let(found, lambda tenths: F.struct(F.size(tenths).alias("hits"), _sum_of(tenths, "long").alias("sum")))
+        tallied = self._lexicon.prepare(rows, tokens(text)).select(*rows.columns, tally.alias("_tally"))
+        hits = F.greatest("_tally.hits", F.lit(0)).cast("long")
+        return tallied.withColumns({"hits": hits, "sentiment": squash(F.col("_tally.sum") / 10)}).drop("_tally")
 
 
 class RuleScorer:
-    """Applies the five main rules: capitals, degree words, negation, 'but' and exclamation marks."""
+    """Applies the five main rules: capitals, degree words, negation, 'but' and exclamation marks.
+
+    Each rule is a method. It gets the ``index`` of a word, from 0, and the ``post``: a struct of the words as
+    ``written``, the same ``words`` in lower case, and whether the text ``has_lower_case``.
+    Rules only run for the words that have a valence.
+    """
 
     def __init__(self, lexicon: DataFrame, modifiers: DataFrame, inline_limit: int = INLINE_WORDS):
         self._lexicon = WordTable(lexicon.select("token", "valence_tenths"), inline_limit)
         self._modifiers = WordTable(modifiers.select("word", "kind"), inline_limit)
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
-        split = rows.withColumn("_written", evaluated_once(F.regexp_extract_all(text, F.lit("[A-Za-z']+"), 0)))
-        split = split.withColumn("_words", evaluated_once(F.transform("_written", lambda word: F.lower(word))))
-        known = self._lexicon.look_up(split, F.col("_words"), "_tenths")
-        known = self._modifiers.look_up(known, F.col("_words"), "_kinds")
-        known = known.withColumns({"_but": F.array_position("_words", "but"), "_mixed": F.col(text).rlike("[a-z]")})
-        scored = with_emphasised_score(known, F.transform("_tenths", self._valence), exclamation_emphasis(text))
-        return scored.drop("_written", "_words", "_tenths", "_kinds", "_but", "_mixed")
-
-    @staticmethod
-    def _valence(tenths: Column, index: Column) -> Column:
-        written = F.get("_written", index)
-        boost = F.when(F.col("_mixed") & (written == F.upper(written)), CAPITALS_BOOST).otherwise(0.0)
-        factor = contrast_factor(index, F.col("_but"))
-        for distance, reach in enumerate(DEGREE_REACH, start=1):
-            kind = F.get("_kinds", index - distance)
-            boost += reach * DEGREE_BOOST * F.when(kind == "booster", 1).when(kind == "dampener", -1).otherwise(0)
-            factor *= F.when(kind == "negator", NEGATION_FACTOR).otherwise(1.0)
-        return F.when(tenths != 0, (tenths / 10 + F.signum(tenths) * boost) * factor)
+        def describe(written: Column) -> Column:
+            return F.struct(
+                written.alias("written"),
+                F.transform(written, lambda word: F.lower(word)).alias("words"),
+                F.col(text).rlike("[a-z]").alias("has_lower_case"),
+            )
+
+        def emphasise(total: Column) -> Column:
+            return F.when(F.abs(total) < _ROUNDING_NOISE, 0.0).otherwise(total + F.signum(total) * self._emphasis(text))
+
+        post = let(self._split(text), describe)
+        sentiment = let(let(let(post, self._valence_sum), emphasise), squash)
+        scored = self._prepare(rows, post["words"]).select(*rows.columns, sentiment.alias("_score"))
+        return scored.withColumn("sentiment", F.col("_score")).drop("_score")
+
+    def _split(self, text: str) -> Column:
+        return F.regexp_extract_all(text, F.lit("[A-Za-z']+"), 0)
+
+    def _prepare(self, rows: DataFrame, words: Column) -> DataFrame:
+        return self._modifiers.prepare(self._lexicon.prepare(rows, words), words)
+
+    def _tenths(self, words: Column) -> Column:
+        """For each word, its valence before any rule, or null."""
+        return F.transform(words, self._lexicon.value)
+
+    def _valence_sum(self, post: Column) -> Column:
+        def weighted_sum(but: Column) -> Column:
+            def weighted(tenths: Column, index: Column) -> Column:
+                weight = F.when((but < 0) | (index == but), 1.0).when(index < but, BEFORE_BUT).otherwise(AFTER_BUT)
+                return F.when(tenths != 0, self._valence(post, index, tenths) * weight)
+
+            return _sum_of(F.array_compact(F.transform(self._tenths(post["words"]), weighted)), "double")
+
+        return let(F.array_position(post["words"], "but") - 1, weighted_sum)
+
+    def _valence(self, post: Column, index: Column, tenths: Column) -> Column:
+        """The valence of a word, given how it is written and the words just before it."""
+        before = [index - distance for distance in range(1, len(DEGREE_REACH) + 1)]
+
+        def modified(kinds: Column) -> Column:
+            boost, factor = F.when(self._is_shouted(post, index), CAPITALS_BOOST).otherwise(0.0), F.lit(1.0)
+            for place, reach in enumerate(DEGREE_REACH):
+                boost += reach * self._degree_boost(post, before[place], kinds[place])
+                factor *= self._negation_factor(post, before[place], kinds[place])
+            return (tenths / 10 + F.signum(tenths) * boost) * factor
+
+        return let(F.array(*(self._kind(post, earlier) for earlier in before)), modified)
+
+    def _kind(self, post: Column, index: Column) -> Column:
+        return self._modifiers.value(F.get(post["words"], index))
+
+    def _is_shouted(self, post: Column, index: Column) -> Column:
+        """Whether a word is in capitals while the text is not."""
+        written = F.get(post["written"], index)
+        return post["has_lower_case"] & (written == F.upper(written))
+
+    def _degree_boost(self, post: Column, index: Column, kind: Column) -> Column:
+        """How far a word moves the valence of the next one away from zero."""
+        return F.when(kind == "booster", DEGREE_BOOST).when(kind == "dampener", -DEGREE_BOOST).otherwise(0.0)
+
+    def _negation_factor(self, post: Column, index: Column, kind: Column) -> Column:
+        """What a word multiplies the valences within its reach by."""
+        return F.when(kind == "negator", NEGATION_FACTOR).otherwise(1.0)
+
+    def _emphasis(self, text: str) -> Column:
+        """How far the punctuation of a text moves its valence sum away from zero."""
+        return EXCLAMATION_BOOST * F.least(count_sign(text, "!"), F.lit(MAX_EXCLAMATIONS))

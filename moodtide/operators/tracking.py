@@ -15,7 +15,7 @@ from moodtide.operators.lookup import gather
 
 INLINE_PHRASES = 200
 
-_MATCH_TYPE = "STRUCT<phrase_id: BIGINT, subject: STRING>"
+_MATCHES_TYPE = "ARRAY<STRUCT<phrase_id: BIGINT, subject: STRING>>"
 _ANCHOR_LENGTH = 5
 
 
@@ -72,12 +72,13 @@ class Tracker:
         return rows.withColumn("_lowered", evaluated_once(F.lower(text)))
 
     def _tag_inline(self, rows: DataFrame) -> DataFrame:
+        # Filtering an array would take the substring tests out of generated code; joining arrays does not.
+        no_match = constant([], _MATCHES_TYPE)
         slots = [
-            F.when(_has_all(terms), constant({"phrase_id": phrase_id, "subject": subject}, _MATCH_TYPE))
-            for phrase_id, subject, terms in self._inline
+            F.when(_has_all(phrase.terms), constant([phrase.asDict()], _MATCHES_TYPE)).otherwise(no_match)
+            for phrase in self._inline
         ]
-        matches = F.array_compact(F.array(*slots, F.lit(None).cast(_MATCH_TYPE)))
-        return rows.withColumn("matches", evaluated_once(matches))
+        return rows.withColumn("matches", evaluated_once(F.concat(no_match, *slots)))
 
     def _tag_by_join(self, rows: DataFrame) -> DataFrame:
         longest = F.array_max(F.transform("terms", lambda term: F.struct(F.length(term), term.alias("term"))))["term"]

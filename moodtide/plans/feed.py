@@ -20,12 +20,13 @@ from moodtide.operators.scoring import RuleScorer
 from moodtide.operators.trends import bursts
 from moodtide.operators.windows import metrics
 from moodtide.plans.workspace import Workspace
+from moodtide.sources.feed import STATUS_SCHEMA
 from moodtide.sources.history import HistoryFolder
 from moodtide.sources.tables import AppendTable, DayTable, SnapshotTable
 from moodtide.sources.topic import FolderTopic
 from moodtide.streaming.collectors import collect_history, collect_to_topic, collect_unique
 from moodtide.streaming.live import LiveJob
-from moodtide.streaming.replay import replay_shuffled
+from moodtide.streaming.replay import replay_files
 from moodtide.streaming.tallies import tally_feed_subjects
 
 
@@ -47,7 +48,7 @@ def _subject_windows(work: Workspace) -> DataFrame:
 
 def filter_original_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English statuses that are no reposts, each with its uncut text."""
-    posts = original_posts(Workspace(spark, data_dir).statuses())
+    posts = original_posts(Workspace(spark, data_dir).statuses(spread=False))
     return posts.select("status_id", F.col("timestamp").alias("created_at"), "body", "is_extended")
 
 
@@ -103,11 +104,11 @@ def collect_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_without_redeliveries(spark: SparkSession, data_dir: str, triggers: int = 3) -> DataFrame:
-    """Collect the feed, over several triggers and restarts, into a table that holds each status once."""
+    """Collect the feed, over several triggers, into a table that holds each status once."""
     work = Workspace(spark, data_dir)
-    collector, table = work.collector(), AppendTable(spark, work.place("statuses"))
-    for feed in replay_shuffled(work.statuses(), triggers):
-        collect_unique(feed, collector, table, work.run()).awaitTermination()
+    table = AppendTable(spark, work.place("statuses"))
+    with replay_files(spark, work.table_path("statuses"), STATUS_SCHEMA, triggers) as feed:
+        collect_unique(feed, work.collector(), table, work.run()).awaitTermination()
     return table.read().drop("day")
 
 

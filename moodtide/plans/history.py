@@ -22,7 +22,8 @@ def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offline job: sentiment statistics and class counts of every window in the history folder."""
-    return metrics(analyze_history(Workspace(spark, data_dir).history_folder()), "_batch")
+    with Workspace(spark, data_dir).history_folder() as history:
+        return metrics(analyze_history(history), "_batch")
 
 
 def history_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:

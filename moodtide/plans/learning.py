@@ -50,7 +50,7 @@ def backtest_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate count models and mean counts for every tracked subject."""
     work = Workspace(spark, data_dir)
-    records = work.tracker().by_subject(scored(work.archive()), "text")
+    records = work.tracker().by_subject(scored(work.archived_texts()), "text")
     return studies.models_by(window_totals(records, keys=["subject"]), "subject")
 
 

@@ -14,10 +14,11 @@ from moodtide.operators.windows import metrics, window_totals
 from moodtide.plans.workspace import Workspace
 from moodtide.sources.record_table import RecordTable
 from moodtide.sources.tables import AppendTable, DayTable, SnapshotTable
+from moodtide.sources.topic import MESSAGE_SCHEMA, Start
 from moodtide.streaming import monitors, tallies
 from moodtide.streaming.collectors import archive_topic
 from moodtide.streaming.live import LiveJob, compare_with_history
-from moodtide.streaming.replay import replay, replay_by_day
+from moodtide.streaming.replay import replay, replay_by_day, replay_files
 from moodtide.streaming.retraining import DailyModels, predict_with_daily_models
 
 
@@ -39,7 +40,8 @@ def live_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: each live window beside the history's mean counts and the counts that its models predict."""
     work = Workspace(spark, data_dir)
     board = SnapshotTable(spark, work.place("board"))
-    compare_with_history(work.history_folder(), work.topic().stream(), board.replace, work.run()).awaitTermination()
+    with work.history_folder() as history:
+        compare_with_history(history, work.topic().stream(), board.replace, work.run()).awaitTermination()
     return board.read()
 
 
@@ -66,7 +68,7 @@ def live_from_latest(
 ) -> DataFrame:
     """The live job started at the end that the topic had at ``started_at``, so that it skips the backlog."""
     work = Workspace(spark, data_dir)
-    return _final_board(work, LiveJob(), work.topic().stream_from_latest(work.run().checkpoint, started_at))
+    return _final_board(work, LiveJob(), work.topic().stream(Start.LATEST, work.run().checkpoint, started_at))
 
 
 def live_restart_recovery(
@@ -74,28 +76,28 @@ def live_restart_recovery(
 ) -> DataFrame:
     """The live job stopped at ``stopped_at`` and resumed from its checkpoint: all windows at the end of each run."""
     work = Workspace(spark, data_dir)
-    first_read_in = F.when(F.col("appended_at") < stopped_at, 1).otherwise(2)
-    before, after = (
-        _final_board(work, LiveJob(), messages).select(F.lit(run_no).alias("run_no"), "*")
-        for run_no, messages in enumerate(replay(work.topic().read(), first_read_in, values=(1, 2)), start=1)
-    )
-    return before.union(after)
+    boards = []
+    with replay(work.topic().read(), F.when(F.col("appended_at") < stopped_at, 1).otherwise(2)) as topic:
+        for run_no in (1, 2):
+            topic.release(run_no)
+            boards.append(_final_board(work, LiveJob(), topic.stream).select(F.lit(run_no).alias("run_no"), "*"))
+    return boards[0].union(boards[1])
 
 
 def live_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live window written once, when it closes after the allowed lateness, as the topic arrives day by day."""
     work = Workspace(spark, data_dir)
     table = AppendTable(spark, work.place("closed"))
-    for messages in replay_by_day(work.topic().read()):
-        LiveJob().emit_closed(messages, table.append, work.run()).awaitTermination()
+    with replay_by_day(work.topic().read()) as topic:
+        topic.play(LiveJob().emit_closed(topic.stream, table.append, work.steady_run()))
     return table.read()
 
 
-def live_window_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table of live windows in which each trigger, one per day of arrival, upserts only the windows it changes."""
+def live_window_upserts(spark: SparkSession, data_dir: str, triggers: int = 3) -> DataFrame:
+    """A table of live windows in which each of several triggers upserts only the windows it changes."""
     work = Workspace(spark, data_dir)
     table = DayTable(spark, work.place("windows"))
-    for messages in replay_by_day(work.topic().read()):
+    with replay_files(spark, work.table_path("topic_messages"), MESSAGE_SCHEMA, triggers) as messages:
         LiveJob().emit_changes(messages, table.upsert, work.run()).awaitTermination()
     return table.read()
 
@@ -104,8 +106,8 @@ def live_board_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live display showed at the end of each day of arrival: the newest windows as known then."""
     work = Workspace(spark, data_dir)
     table = AppendTable(spark, work.place("displays"))
-    for messages in replay_by_day(work.topic().read()):
-        monitors.record_board(messages, table.append, work.run()).awaitTermination()
+    with replay_by_day(work.topic().read()) as topic:
+        topic.play(monitors.record_board(topic.stream, table.append, work.steady_run()))
     return table.read().select(utc_day("as_of").alias("arrival_day"), "*").drop("as_of")
 
 
@@ -175,8 +177,8 @@ def live_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     models = DailyModels(work.history_windows(), AppendTable(spark, work.place("models")))
     table = SnapshotTable(spark, work.place("predictions"))
-    for messages in replay_by_day(work.topic().read()):
-        predict_with_daily_models(messages, models, table.replace, work.run()).awaitTermination()
+    with replay_by_day(work.topic().read()) as topic:
+        topic.play(predict_with_daily_models(topic.stream, models, table.replace, work.steady_run()))
     return table.read()
 
 

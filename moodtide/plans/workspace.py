@@ -1,5 +1,7 @@
 """What a named query needs to run: its input tables, and somewhere to put what its job writes."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,10 +12,10 @@ from moodtide.operators.scoring import LexiconScorer
 from moodtide.operators.tracking import Tracker
 from moodtide.operators.windows import window_totals
 from moodtide.sources.dataset import Dataset
-from moodtide.sources.folder import Folder, scratch_folder
+from moodtide.sources.folder import Folder, scratch_folder, temporary_folder
 from moodtide.sources.history import HistoryFolder
 from moodtide.sources.tables import new_token
-from moodtide.streaming.runner import Run
+from moodtide.streaming.runner import WITHOUT_PAUSE, Run
 
 
 class Workspace(Dataset):
@@ -31,6 +33,10 @@ class Workspace(Dataset):
         """Settings for a stream that works off its input and ends. The same name resumes the same stream."""
         return Run(self.place(f"checkpoints/{name}"))
 
+    def steady_run(self) -> Run:
+        """Settings for a stream that runs until it is stopped, as a replay needs."""
+        return Run(self.run().checkpoint, WITHOUT_PAUSE)
+
     def tracker(self) -> Tracker:
         """The dataset's phrases."""
         return Tracker(self.phrases())
@@ -43,11 +49,13 @@ class Workspace(Dataset):
         """The collector for English statuses, with the dataset's phrases and lexicon."""
         return Collector(self.tracker(), self.scorer())
 
-    def history_folder(self) -> HistoryFolder:
-        """The history's lines unpacked into a folder of JSON-lines files, as collectors leave them."""
-        folder = HistoryFolder(self.spark, self.place("history"))
-        folder.append_lines(self.history().lines(), new_token())
-        return folder
+    @contextmanager
+    def history_folder(self) -> Iterator[HistoryFolder]:
+        """For the block, the history's lines unpacked into a folder of JSON-lines files, as collectors leave them."""
+        with temporary_folder(self.spark) as folder:
+            history = HistoryFolder(self.spark, folder.path)
+            history.append_lines(self.history().lines(), new_token())
+            yield history
 
     def history_windows(self) -> DataFrame:
         """The history's window totals, stored for repeated use."""

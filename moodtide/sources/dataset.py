@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.sentiment import finite
 from moodtide.sources.feed import STATUS_SCHEMA, stream_feed
-from moodtide.sources.folder import escape_glob
+from moodtide.sources.files import read_table
+from moodtide.sources.folder import Folder
 from moodtide.sources.history import LINE_SCHEMA, HistoryTable
 from moodtide.sources.topic import FolderTopic
 
@@ -16,10 +17,8 @@ LEXICON_SCHEMA = "token STRING, valence_tenths INT"
 MODIFIER_SCHEMA = "word STRING, kind STRING"
 PHRASE_SCHEMA = "phrase_id BIGINT, subject STRING, phrase STRING"
 
-
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet table under a declared schema; nothing is inferred."""
-    return spark.read.schema(schema).parquet(escape_glob(path))
+# A table in one file of such a size is likely one row group, and so one task, yet worth more than one core.
+_UNSPLIT_BYTES = range(1 << 20, 256 << 20)
 
 
 @dataclass(frozen=True)
@@ -29,13 +28,14 @@ class Dataset:
     spark: SparkSession
     path: str
 
-    def statuses(self) -> DataFrame:
+    def statuses(self, spread: bool = True) -> DataFrame:
         """The raw feed as a batch."""
-        return self._read("statuses", STATUS_SCHEMA)
+        statuses = self._read("statuses", STATUS_SCHEMA)
+        return self._spread("statuses", statuses) if spread else statuses
 
     def feed(self) -> DataFrame:
         """The raw feed as a stream."""
-        return stream_feed(self.spark, self._path("statuses"))
+        return self._spread("statuses", stream_feed(self.spark, self.table_path("statuses")))
 
     def history(self) -> HistoryTable:
         """The lines of the collectors' JSON-lines files."""
@@ -43,7 +43,7 @@ class Dataset:
 
     def topic(self) -> FolderTopic:
         """The messages of the live topic."""
-        return FolderTopic(self.spark, self._path("topic_messages"))
+        return FolderTopic(self.spark, self.table_path("topic_messages"))
 
     def archive(self) -> DataFrame:
         """The older posts as records: ``record_id``, ``timestamp``, ``text`` and a finite or null ``sentiment``."""
@@ -51,6 +51,10 @@ class Dataset:
             "record_id", F.col("created_at").alias("timestamp"), "text", finite(F.col("sentiment")).alias("sentiment")
         )
 
+    def archived_texts(self) -> DataFrame:
+        """The archive for jobs that work through its texts."""
+        return self._spread("scored_posts", self.archive())
+
     def lexicon(self) -> DataFrame:
         """What words are worth."""
         return self._read("lexicon", LEXICON_SCHEMA)
@@ -63,8 +67,15 @@ class Dataset:
         """The tracked phrases and their subjects."""
         return self._read("track_phrases", PHRASE_SCHEMA)
 
-    def _path(self, name: str) -> str:
+    def table_path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self.path}/{name}.parquet"
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return read_table(self.spark, self._path(name), schema)
+        return read_table(self.spark, self.table_path(name), schema)
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Deal the rows of an unsplittable table out over all cores, for text work. Larger tables are left alone."""
+        table = Folder(self.spark, self.table_path(name))
+        is_unsplit = table.is_file() and table.size() in _UNSPLIT_BYTES
+        return rows.repartition(self.spark.sparkContext.defaultParallelism) if is_unsplit else rows

@@ -1,9 +1,8 @@
 """The raw status feed, delivered as files by whatever client talks to the social network."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from moodtide.sources.folder import Folder, escape_glob
+from moodtide.sources.files import Options, stream_files
 
 STATUS_SCHEMA = (
     "status_id BIGINT, created_at TIMESTAMP, user_id BIGINT, text STRING, retweeted BOOLEAN, "
@@ -11,17 +10,8 @@ STATUS_SCHEMA = (
 )
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
-    """A stream of the files that are or will be anywhere below a folder, or of a single file."""
-    source = Folder(spark, path)
-    reader = spark.readStream.schema(schema).format(file_format).option("timeZone", "UTC")
-    if source.is_file():
-        # The file source wants a folder or a pattern; this pattern matches just the one file.
-        parent, _, name = escape_glob(source.path).rpartition("/")
-        return reader.load(f"{parent}/{{{name}}}")
-    return reader.option("recursiveFileLookup", True).load(escape_glob(source.path))
-
-
-def stream_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def stream_feed(
+    spark: SparkSession, path: str, file_format: str = "parquet", options: Options | None = None
+) -> DataFrame:
     """The statuses in a folder of Parquet or JSON-lines files, as a stream. Times without a zone are UTC."""
-    return stream_files(spark, path, STATUS_SCHEMA, file_format)
+    return stream_files(spark, path, STATUS_SCHEMA, file_format, options)

@@ -1,0 +1,33 @@
+"""Files under a declared schema, as a batch or as a stream. Nothing is inferred."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from moodtide.sources.folder import Folder, escape_glob
+
+# Options of one of Spark's sources, such as ``maxFilesPerTrigger``, which keeps a backlog from becoming one trigger.
+Options = Mapping[str, str | int]
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet file or folder."""
+    return spark.read.schema(schema).parquet(escape_glob(path))
+
+
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    options: Options | None = None,
+) -> DataFrame:
+    """A stream of the files that are or will be anywhere below a folder, or of a single file."""
+    source = Folder(spark, path)
+    reader = spark.readStream.schema(schema).format(file_format).option("timeZone", "UTC").options(**options or {})
+    if source.is_file():
+        # The file source wants a folder or a pattern; this pattern matches just the one file.
+        parent, _, name = escape_glob(source.path).rpartition("/")
+        return reader.load(f"{parent}/{{{name}}}")
+    return reader.option("recursiveFileLookup", True).load(escape_glob(source.path))

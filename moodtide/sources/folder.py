@@ -42,6 +42,10 @@ class Folder:
         """Whether the path names a single file after all."""
         return self._fs.isFile(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds ``name``."""
         return self._fs.exists(self._child(name))

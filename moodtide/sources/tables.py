@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from moodtide.functions.clock import utc_day
-from moodtide.operators.frames import cached
+from moodtide.operators.frames import cached, clustered
 from moodtide.sources.folder import Folder, OwnFolder, escape_glob
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -147,7 +147,7 @@ class DayTable(VersionedTable):
         with cached(changes):
             stored = self.read(days_of(changes, utc_day("start"))) if self.exists() else changes.limit(0)
             merged = combine(stored, changes).select(*changes.columns, utc_day("start").alias("day"))
-            self._write_version(merged, token, ["day"], source_files)
+            self._write_version(clustered(merged, "day"), token, ["day"], source_files)
 
     def upsert(self, changes: DataFrame, token: str, keys: Sequence[str] = ("start",)) -> None:
         """Let ``changes`` replace the stored rows with the same keys, and add the others."""

@@ -3,15 +3,16 @@
 Both deliver ``partition_id``, ``msg_offset``, ``appended_at``, ``message_key`` and ``payload``.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.operators.frames import broadcast_if_small
 from moodtide.operators.records import encode_record
-from moodtide.sources.feed import stream_files
+from moodtide.sources.files import Options, read_table, stream_files
 from moodtide.sources.folder import Folder, escape_glob
 
 DEFAULT_TOPIC = "tweet"
@@ -22,6 +23,13 @@ _KAFKA_SCHEME = "kafka://"
 _OFFSETS_PER_PUBLICATION = 1 << 33
 
 
+class Start(StrEnum):
+    """Where a job begins to read when it first starts. After a stop it always goes on where it left off."""
+
+    EARLIEST = "earliest"
+    LATEST = "latest"
+
+
 def to_messages(records: DataFrame, key: str | None = None) -> DataFrame:
     """One message per record, with its JSON as UTF-8 ``payload`` and optionally a column as ``message_key``."""
     message_key = F.col(key).cast("string") if key else F.lit(None)
@@ -37,25 +45,11 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str = DEFAULT_TOPIC
+    options: Options = field(default_factory=dict)
 
-    def stream(self) -> DataFrame:
-        """All messages, from the earliest on."""
-        return self._stream("earliest")
-
-    def stream_from_latest(self, checkpoint: str) -> DataFrame:
-        """The messages after the topic's end at the job's first start. Spark keeps that end in ``checkpoint``."""
-        return self._stream("latest")
-
-    def publish(self, messages: DataFrame, token: str) -> None:
-        """Send messages at least once: the broker cannot tell a repeated ``token`` from a new one."""
-        records = messages.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
-        records.write.save(format="kafka", topic=self.name, **self._connection())
-
-    def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers}
-
-    def _stream(self, start: str) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": start, **self._connection()}
+    def stream(self, start: Start = Start.EARLIEST, checkpoint: str | None = None) -> DataFrame:
+        """The messages from ``start`` on. Spark itself keeps that position in the job's checkpoint."""
+        options = {"subscribe": self.name, "startingOffsets": Start(start).value, **self._connection()}
         return self.spark.readStream.load(format="kafka", **options).select(
             F.col("partition").cast("long").alias("partition_id"),
             F.col("offset").alias("msg_offset"),
@@ -64,40 +58,44 @@ class KafkaTopic:
             F.col("value").alias("payload"),
         )
 
+    def publish(self, messages: DataFrame, token: str) -> None:
+        """Send messages at least once: the broker cannot tell a repeated ``token`` from a new one."""
+        records = messages.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
+        records.write.save(format="kafka", topic=self.name, **self._connection())
+
+    def _connection(self) -> Options:
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
+
 
 class FolderTopic:
     """A topic kept as Parquet files, with one publisher at a time. A dump of a broker's topic is one too."""
 
-    def __init__(self, spark: SparkSession, path: str, name: str = DEFAULT_TOPIC):
+    def __init__(self, spark: SparkSession, path: str, name: str = DEFAULT_TOPIC, options: Options | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.name = name
+        self.options = options
 
     def read(self) -> DataFrame:
         """The messages so far, as a batch."""
         reader = self.spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         return reader.parquet(escape_glob(self.folder.path))
 
-    def stream(self) -> DataFrame:
-        """All messages, from the earliest on."""
-        return stream_files(self.spark, self.folder.path, MESSAGE_SCHEMA)
-
-    def stream_from_latest(self, checkpoint: str, now: datetime | None = None) -> DataFrame:
-        """The messages after each partition's end at the job's first start, or at the past moment ``now``.
+    def stream(
+        self, start: Start = Start.EARLIEST, checkpoint: str | None = None, started_at: datetime | None = None
+    ) -> DataFrame:
+        """The messages from ``start`` on. The latest position is each partition's end now, or at ``started_at``.
 
-        The ends are saved in ``checkpoint``, so a restart does not skip what arrived while the job was down.
+        It is saved in the job's ``checkpoint``, so a restart does not skip what arrived while the job was down.
         """
-
-        def save_ends(draft: str) -> None:
-            backlog = self.read() if now is None else self.read().where(F.col("appended_at") < now)
-            backlog.groupBy("partition_id").agg(F.max("msg_offset").alias("end_offset")).write.parquet(draft)
-
-        progress = Folder(self.spark, checkpoint)
-        progress.publish("backlog", save_ends)
-        reader = self.spark.read.schema("partition_id BIGINT, end_offset BIGINT")
-        ends = broadcast_if_small(reader.parquet(escape_glob(progress / "backlog")))
+        messages = stream_files(self.spark, self.folder.path, MESSAGE_SCHEMA, options=self.options)
+        if Start(start) is Start.EARLIEST:
+            return messages
+        if checkpoint is None:
+            raise ValueError("a job that starts at the latest message needs a checkpoint to remember where that was")
+        ends = broadcast_if_small(self._backlog_ends(Folder(self.spark, checkpoint), started_at))
         is_new = F.col("end_offset").isNull() | (F.col("msg_offset") > F.col("end_offset"))
-        return self.stream().join(ends, "partition_id", "left").where(is_new).drop("end_offset")
+        return messages.join(ends, "partition_id", "left").where(is_new).drop("end_offset")
 
     def publish(self, messages: DataFrame, token: str) -> None:
         """Append messages exactly once per ``token``. Each writing task fills a partition of its own."""
@@ -111,13 +109,21 @@ class FolderTopic:
         )
         self.folder.publish(f"messages-{token}", placed.write.parquet)
 
+    def _backlog_ends(self, checkpoint: Folder, started_at: datetime | None) -> DataFrame:
+        def save(draft: str) -> None:
+            backlog = self.read() if started_at is None else self.read().where(F.col("appended_at") < started_at)
+            backlog.groupBy("partition_id").agg(F.max("msg_offset").alias("end_offset")).write.parquet(draft)
+
+        checkpoint.publish("backlog", save)
+        return read_table(self.spark, checkpoint / "backlog", "partition_id BIGINT, end_offset BIGINT")
+
 
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, options: Options | None = None) -> Topic:
     """The topic at ``kafka://host:port[,host:port...][/name]``, or else in the folder ``address``."""
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, options=options)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
-    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC)
+    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, options or {})

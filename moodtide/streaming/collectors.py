@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtide.functions.clock import utc_day
-from moodtide.operators.collector import Collector
+from moodtide.operators.collector import Collector, clean_and_score
 from moodtide.operators.frames import cached
 from moodtide.sources.history import HistoryFolder
 from moodtide.sources.record_table import RecordTable
@@ -35,18 +35,19 @@ def collect_unique(feed: DataFrame, collector: Collector, table: AppendTable, ru
     day = F.col("day")
 
     def add_unseen(posts: DataFrame, token: str) -> None:
-        records = collector.records(posts).select(
-            "status_id", F.col("timestamp").alias("created_at"), "text", "sentiment", utc_day("timestamp").alias("day")
-        )
-        with cached(records):
-            unseen = records.repartition("status_id").distinct()
+        with cached(collector.tracker.keep(posts, "body")) as tracked:
+            unseen = tracked.dropDuplicates(["status_id"])
             if table.exists():
-                days = days_of(records, day)
+                days = days_of(tracked, day)
                 stored = table.read().where(day.isin(days) | (day.isNull() & F.lit(None in days)))
                 unseen = unseen.join(stored.select("status_id"), "status_id", "left_anti")
-            table.append(unseen, token, ["day"])
+            records = clean_and_score(unseen, collector.scorer)
+            table.append(records.select("status_id", "created_at", "text", "sentiment", day), token, ["day"])
 
-    return run.start(collector.screen(feed), add_unseen)
+    posts = collector.screen(feed).select(
+        "status_id", F.col("timestamp").alias("created_at"), utc_day("timestamp").alias("day"), "body"
+    )
+    return run.start(posts, add_unseen)
 
 
 def archive_topic(messages: DataFrame, table: RecordTable, run: Run) -> StreamingQuery:

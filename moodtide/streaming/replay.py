@@ -1,40 +1,69 @@
 """Play stored rows to a live job in instalments, to see what it would have done as they came in."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from moodtide.functions.clock import utc_day
-from moodtide.sources.feed import stream_files
+from moodtide.sources.files import read_table, stream_files
 from moodtide.sources.folder import Folder, temporary_folder
 
 
-def replay(rows: DataFrame, instalment: Column, values: Sequence[int] | None = None) -> Iterator[DataFrame]:
-    """Yield the same stream once for each value of ``instalment``, each time with that value's rows added.
+class Replay:
+    """Stored rows that reach ``stream`` one value of ``instalment`` at a time.
 
-    The caller runs its job to the end after each step, so one instalment is one trigger. Values come in rising
-    order, or as listed in ``values``, where they need not have rows. The rows are copied once, in parallel and
-    without a shuffle; an instalment then arrives by a rename, and the copy is removed at the end.
+    The rows are copied once, in parallel and without a shuffle. An instalment then arrives by one rename, so a
+    trigger sees all of it or nothing.
     """
-    spark = rows.sparkSession
-    with temporary_folder(spark) as folder:
+
+    def __init__(self, rows: DataFrame, instalment: Column, folder: Folder):
+        spark = rows.sparkSession
         rows.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(folder / "waiting")
-        waiting = Folder(spark, folder / "waiting").find("instalment=*")
-        stream = stream_files(spark, Folder(spark, folder / "arrived").create().path, rows.schema)
-        for name in [f"instalment={value}" for value in values or ()] or waiting or ["nothing"]:
-            if name in waiting:
-                folder.move(f"waiting/{name}", f"arrived/{name}")
-            else:
-                rows.limit(0).write.parquet(folder / f"arrived/{name}")
-            yield stream
-
-
-def replay_by_day(messages: DataFrame) -> Iterator[DataFrame]:
-    """Replay a topic in arrival order, one UTC day of ``appended_at`` at a time."""
+        self._folder, self._no_rows = folder, rows.limit(0)
+        self._waiting = [name.partition("=")[2] for name in folder.find("waiting/instalment=*")]
+        self.stream = stream_files(spark, Folder(spark, folder / "arrived").create().path, rows.schema)
+
+    def release(self, value: object) -> None:
+        """Let one instalment arrive. One without rows arrives as an empty file, so that it still makes a trigger."""
+        if str(value) in self._waiting:
+            self._folder.move(f"waiting/instalment={value}", f"arrived/{value}")
+        else:
+            self._no_rows.write.parquet(self._folder / f"arrived/{value}")
+
+    def play(self, query: StreamingQuery) -> None:
+        """Give a running query all instalments in rising order, each in a trigger of its own, and stop it."""
+        try:
+            for value in self._waiting or ["nothing"]:
+                self.release(value)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+
+@contextmanager
+def replay(rows: DataFrame, instalment: Column) -> Iterator[Replay]:
+    """A replay whose copy of the rows is removed at the end of the block."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield Replay(rows, instalment, folder)
+
+
+def replay_by_day(messages: DataFrame) -> AbstractContextManager[Replay]:
+    """A replay of a topic in arrival order, one UTC day of ``appended_at`` at a time."""
     return replay(messages, utc_day("appended_at"))
 
 
-def replay_shuffled(rows: DataFrame, instalments: int) -> Iterator[DataFrame]:
-    """Replay rows that have no arrival time. They are dealt out by chance, so copies of a row arrive apart."""
-    return replay(rows, F.floor(F.rand(seed=0) * instalments))
+@contextmanager
+def replay_files(spark: SparkSession, path: str, schema: str, triggers: int) -> Iterator[DataFrame]:
+    """A Parquet table as a stream of about ``triggers`` triggers, for jobs to which the order means nothing.
+
+    The table is read where it lies. Only one with too few files to share out is first copied into more.
+    """
+    rows = read_table(spark, path, schema)
+    with temporary_folder(spark) as folder:
+        if (files := len(rows.inputFiles())) < triggers:
+            path, files = folder / "rows", triggers * spark.sparkContext.defaultParallelism
+            rows.repartition(files).write.parquet(path)
+        yield stream_files(spark, path, schema, options={"maxFilesPerTrigger": math.ceil(files / triggers)})

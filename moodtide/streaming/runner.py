@@ -1,18 +1,46 @@
 """Start a stream that hands each trigger's rows to a sink."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtide.operators.frames import cached
+from moodtide.sources.folder import Folder
+from moodtide.sources.tables import new_token
 
 # A sink gets a trigger's rows and a token that is the same whenever that trigger is repeated.
 Sink = Callable[[DataFrame, str], None]
 
+WITHOUT_PAUSE = "0 seconds"
+
+_JOB_ID_FILE = "job-id"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_MIN_PARTITIONS = 8
+_MIN_STATE_PARTITIONS = 8
+# On a mounted folder, the default manager starts several shell commands for each checkpoint file that it renames.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change the session's settings for the block. A query that starts in it keeps a copy of them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -42,25 +70,21 @@ class Run:
                 sink(rows, token)
 
         # Each state partition costs files in every trigger, so there are no more than the cluster runs at once.
-        # The query copies the session's settings when it starts.
         spark = stream.sparkSession
-        configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-        useful = max(spark.sparkContext.defaultParallelism, _MIN_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), useful))
-        try:
+        useful = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+        with _settings(spark, {_SHUFFLE_PARTITIONS: min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), useful)}):
             return self._start(stream, deliver, mode)
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
     def _start(self, stream: DataFrame, sink: Sink, mode: str) -> StreamingQuery:
-        def on_trigger(rows: DataFrame, trigger_no: int) -> None:
-            # The id is kept in the checkpoint, so a job with a new checkpoint never reuses a token.
-            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            sink(rows, f"{query_id}-{trigger_no:08d}")
+        # The id lives in the checkpoint: a resumed job repeats its tokens, and a new job never reuses one.
+        checkpoint = Folder(stream.sparkSession, self.checkpoint)
+        checkpoint.write_text(_JOB_ID_FILE, new_token())
+        job_id = checkpoint.read_text(_JOB_ID_FILE)
 
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).option("checkpointLocation", self.checkpoint)
-        return writer.foreachBatch(on_trigger).start()
+        with _settings(stream.sparkSession, _MOUNTED_FOLDER_SETTINGS if checkpoint.path.startswith("file:") else {}):
+            return writer.foreachBatch(lambda rows, trigger_no: sink(rows, f"{job_id}-{trigger_no:08d}")).start()
 
 
 def console(count: int = 20) -> Sink:
