@@ -1,6 +1,6 @@
 """Jobs that keep stored tables up to date. Each can be run again, also after a stop, without doubling anything."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.sentiment import classify
@@ -51,20 +51,21 @@ def serve_windows(windows: DataFrame, origin: str, table: DayTable) -> None:
         raise ValueError(f"the origin must be 'history' or 'live', not {origin!r}")
 
     def prefer_history(stored: DataFrame, new: DataFrame) -> DataFrame:
-        same_start = Window.partitionBy("start")
-        rank = F.row_number().over(same_start.orderBy(F.col("origin") != "history", "is_stored"))
-        in_both = F.bool_or("replaced").over(same_start) | F.bool_or(F.col("origin") != origin).over(same_start)
-        is_contested = F.count("*").over(same_start) > 1
-        return (
-            stored.withColumn("is_stored", F.lit(True))
-            .unionByName(new.withColumn("is_stored", F.lit(False)))
-            .withColumns({"rank": rank, "replaced": F.when(is_contested, in_both).otherwise(F.col("replaced"))})
-            .where(F.col("rank") == 1)
-        )
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        winner = F.max_by(F.struct(*windows.columns, "origin"), F.struct(F.col("origin") == "history", "is_new"))
+        replaced = F.bool_or("replaced") | (F.min("origin") != F.max("origin"))
+        merged = both.groupBy("start").agg(winner.alias("winner"), replaced.alias("replaced"))
+        return merged.select("winner.*", "replaced")
 
     table.merge(windows.withColumns({"origin": F.lit(origin), "replaced": F.lit(False)}), new_token(), prefer_history)
 
 
+def serve_layers(history: DataFrame, live: DataFrame, table: DayTable, windowing: Windowing = STANDARD) -> None:
+    """Upsert the windows of the ``live`` records, and then those of the ``history`` records."""
+    serve_windows(window_totals(live, windowing), "live", table)
+    serve_windows(window_totals(history, windowing), "history", table)
+
+
 def rescore(archive: DataFrame, scorer: Scorer, table: SnapshotTable) -> None:
     """Replace ``table`` by the archive with fresh scores, and each post's class before and after."""
     unscored = archive.select("record_id", "timestamp", "text", classify(F.col("sentiment")).alias("old_class"))

@@ -19,6 +19,11 @@ def finite(score: Column) -> Column:
     return F.when(F.abs(score) < float("inf"), score)
 
 
+def in_tenths(valence: Column) -> Column:
+    """A word's valence as lexicons store it: in whole tenths."""
+    return F.round(valence * 10).cast("int")
+
+
 def squash(valence_sum: Column) -> Column:
     """Map a sum of valences to a score between -1 and 1."""
     return valence_sum / F.sqrt(valence_sum * valence_sum + SQUASH)

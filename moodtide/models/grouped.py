@@ -11,26 +11,30 @@ from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodtide.functions.sentiment import row_per_class
-from moodtide.models.count_models import COEFFICIENTS, FEATURES, USUAL_PENALTY
+from moodtide.models.count_models import COEFFICIENTS, FEATURES, USUAL_PENALTY, Penalty
 from moodtide.models.elastic_net import solve_elastic_nets
 from moodtide.operators.windows import Keys
 
+
+def _moment(u: str, v: str) -> str:
+    """The name of the sum of the products of two variables, where '' stands for the constant 1."""
+    return f"sum_{min(u, v)}{max(u, v)}" if u or v else "n"
+
+
 # An *example* has the features a, b and c and the label y.
 _FEATURES = "abc"
 _VARIABLES = "abcy"
+_TERMS = ("", *_VARIABLES)
 _PRODUCTS = ["".join(pair) for pair in combinations_with_replacement(_VARIABLES, 2)]
+_GRAM = [_moment(u, v) for u, v in product(_TERMS, repeat=2)]
 _MODEL_FIELDS = ("objective", "intercept", *_FEATURES)
 
 MOMENTS = ("n", *(f"sum_{term}" for term in (*_VARIABLES, *_PRODUCTS)))
-
-
-def _moment(u: str, v: str) -> str:
-    """The name of the sum of the products of two variables, where '' stands for the constant 1."""
-    return f"sum_{min(u, v)}{max(u, v)}" if u or v else "n"
+MODEL_TYPE = f"STRUCT<{', '.join(f'{name}: DOUBLE' for name in _MODEL_FIELDS)}>"
 
 
 def class_examples(windows: DataFrame, keys: Keys = ()) -> DataFrame:
@@ -51,16 +55,21 @@ def solve(
     l1_share: Column | float = USUAL_PENALTY.l1_share,
 ) -> DataFrame:
     """Add each row's converged ``model``: its ``objective``, its ``intercept`` and the weights ``a``, ``b``, ``c``."""
-    terms = ("", *_VARIABLES)
 
-    @F.arrow_udf(", ".join(f"{name} DOUBLE" for name in _MODEL_FIELDS))
+    @F.arrow_udf(MODEL_TYPE)
     def fit(gram: pa.Array, strength: pa.Array, l1_share: pa.Array) -> pa.Array:
-        matrices = np.asarray(gram.flatten()).reshape(-1, len(terms), len(terms))
+        matrices = np.asarray(gram.flatten()).reshape(-1, len(_TERMS), len(_TERMS))
         models = solve_elastic_nets(matrices, np.asarray(strength), np.asarray(l1_share))
         return pa.StructArray.from_arrays(list(models.T), _MODEL_FIELDS)
 
-    gram = F.array(*(_moment(u, v) for u, v in product(terms, repeat=2)))
-    return training.withColumn("model", fit(gram, F.lit(strength), F.lit(l1_share)))
+    return training.withColumn("model", fit(F.array(*_GRAM), F.lit(strength), F.lit(l1_share)))
+
+
+def solve_row(training: Row, penalty: Penalty = USUAL_PENALTY) -> dict[str, float]:
+    """The model of one fetched row of moments, for triggers that should not wait for Python workers to start."""
+    gram = np.array([training[name] for name in _GRAM]).reshape(1, len(_TERMS), len(_TERMS))
+    model = solve_elastic_nets(gram, np.array([penalty.strength]), np.array([penalty.l1_share]))[0]
+    return dict(zip(_MODEL_FIELDS, model.tolist()))
 
 
 def prediction() -> Column:

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtide.functions.sentiment import unsquash
+from moodtide.functions.sentiment import in_tenths, unsquash
 from moodtide.functions.text import tokens
 from moodtide.operators.distributions import is_varying
 from moodtide.operators.frames import materialize, small_frame, spool
@@ -49,7 +49,7 @@ def learn_valences(
 
 def as_lexicon(valences: DataFrame) -> DataFrame:
     """Learned valences in the form that the scorers read."""
-    return valences.select("token", F.round(F.col("valence") * 10).cast("int").alias("valence_tenths"))
+    return valences.select("token", in_tenths(F.col("valence")).alias("valence_tenths"))
 
 
 def _fit_as_vector(examples: DataFrame, size: int, min_posts: int, penalty: float) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.clock import HOUR, floor_time, utc_day
 from moodtide.functions.status import ENGLISH, body, is_in_language, is_original
+from moodtide.operators.baselines import KeyedBaseline
 from moodtide.operators.collector import Collector, clean_and_score
 from moodtide.operators.tracking import Tracker
-from moodtide.operators.windows import count_columns, timed, totals_by
+from moodtide.operators.windows import STANDARD, Windowing, count_columns, timed, totals_by, window_totals
 
 # 2**14 registers give a standard error of 0.8%, in at most 16 KB for each subject and day.
 _SKETCH_BITS = 14
@@ -73,6 +74,11 @@ def daily_subjects(records: DataFrame, tracker: Tracker) -> DataFrame:
     )
 
 
+def subject_baseline(records: DataFrame, tracker: Tracker, windowing: Windowing = STANDARD) -> KeyedBaseline:
+    """Each subject's mean counts over its own non-empty windows."""
+    return KeyedBaseline(window_totals(tracker.by_subject(records, "text"), windowing, ["subject"]), "subject")
+
+
 def subject_reach(statuses: DataFrame, tracker: Tracker) -> DataFrame:
     """Posts and estimated distinct authors of each subject, for each day and for the period 'all'.
 

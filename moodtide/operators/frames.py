@@ -72,7 +72,7 @@ def rows_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
 
 def constant(value: object, data_type: str) -> Column:
     """A nested literal of any size, handed to Spark in one piece and folded when the plan is optimised."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:

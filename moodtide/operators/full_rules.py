@@ -43,6 +43,8 @@ DECIMALS = 4
 
 _WORD = r"\p{LD}['-]?\p{LD}+(?:['-]\p{LD}+)*+"
 _EMOJI = r"\p{So}"
+# Variation selectors and skin tones change how an emoji looks, not what it says.
+_EMOJI_STYLE = r"[\x{FE0E}\x{FE0F}\x{1F3FB}-\x{1F3FF}]"
 # An emoticon stands alone, but for sentence marks after it, and has no two letters in a row.
 _EMOTICON = r"(?<![!-~])(?:(?![A-Za-z]{2})[!-~]){2,12}?(?=[.,!?]*+(?![!-~]))"
 _TOKEN = f"{_WORD}|{_EMOJI}|{_EMOTICON}"
@@ -63,8 +65,8 @@ def _word_run(words: Column, index: Column, length: int) -> Column:
 
 
 def _with_idioms(lexicon: DataFrame) -> DataFrame:
-    """The lexicon in lower case, and the built-in idioms. Of entries that differ only in case, the lower wins."""
-    folded = tidy_spaces(F.lower(_straight_apostrophes("token")))
+    """The lexicon as words are looked up, and the built-in idioms. Where entries then coincide, the plain one wins."""
+    folded = tidy_spaces(F.regexp_replace(F.lower(_straight_apostrophes("token")), _EMOJI_STYLE, ""))
     rank = F.when(folded == F.col("token"), 0).otherwise(1)
     entries = lexicon.select(folded.alias("token"), rank.alias("rank"), "valence_tenths")
     idioms = small_frame(

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from moodtide.functions.clock import format_time, parse_time
 from moodtide.functions.sentiment import finite
-from moodtide.operators.frames import evaluated_once, let
+from moodtide.operators.frames import evaluated_once
 
 BLANK = "blank"
 MALFORMED = "malformed"
@@ -33,13 +33,14 @@ def encode_record() -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def _parse_object(line: Column, schema: StructType) -> Column:
-    """``line`` as a struct if it is exactly one JSON object, else null."""
+def _with_record(rows: DataFrame, line: Column, schema: StructType) -> DataFrame:
+    """Add ``_record``: ``line`` as a struct if it is exactly one JSON object, else null."""
     # The parser ignores whatever follows a first value, such as the rest of a torn write. Inside an array
     # it has to read on, and the end mark comes second only if the line is exactly one value.
     framed = F.concat(F.lit("["), line, F.lit(f',{{"timestamp":"{_END_MARK}"}}]'))
-    values = F.from_json(framed, ArrayType(schema), _JSON_OPTIONS)
-    return let(values, lambda found: F.when(F.get(found, 1)["timestamp"] == _END_MARK, F.get(found, 0)))
+    parsed = rows.withColumn("_values", evaluated_once(F.from_json(framed, ArrayType(schema), _JSON_OPTIONS)))
+    is_one_value = F.get("_values", 1)["timestamp"] == _END_MARK
+    return parsed.withColumn("_record", F.when(is_one_value, F.get("_values", 0))).drop("_values")
 
 
 def decode_records(rows: DataFrame, column: str, with_text: bool = False) -> DataFrame:
@@ -51,7 +52,6 @@ def decode_records(rows: DataFrame, column: str, with_text: bool = False) -> Dat
     """
     line, record = F.col(column).cast("string"), F.col("_record")
     schema = StructType([field for field in RECORD_SCHEMA if with_text or field.name != "text"])
-    parsed = rows.withColumn("_record", evaluated_once(_parse_object(line, schema)))
     fields = {
         "timestamp_text": record["timestamp"],
         "sentiment": finite(record["sentiment"]),
@@ -61,5 +61,5 @@ def decode_records(rows: DataFrame, column: str, with_text: bool = False) -> Dat
     }
     if with_text:
         fields["text"] = F.when(F.schema_of_variant(record["text"]) == "STRING", record["text"].cast("string"))
-    timed = parsed.withColumn("timestamp", evaluated_once(parse_time(record["timestamp"])))
+    timed = _with_record(rows, line, schema).withColumn("timestamp", parse_time(record["timestamp"]))
     return timed.withColumns(fields).drop("_record")

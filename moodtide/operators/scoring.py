@@ -37,17 +37,29 @@ def _sum_of(values: Column, data_type: str) -> Column:
     return F.aggregate(values, F.lit(0).cast(data_type), lambda total, value: total + value)
 
 
+def _with_sentiment(rows: DataFrame, prepared: DataFrame, sentiment: Column) -> DataFrame:
+    """The columns of ``rows`` and a new ``sentiment``, without the working columns that ``prepared`` has gained."""
+    return prepared.select(*(name for name in rows.columns if name != "sentiment"), sentiment.alias("sentiment"))
+
+
 class LexiconScorer:
-    """Adds up the valences of a text's words. This is what the collectors use unless told otherwise."""
+    """Adds up the valences of a text's words, in whole tenths, so that their order cannot matter.
+
+    This is what the collectors use unless told otherwise.
+    """
 
     def __init__(self, lexicon: DataFrame, inline_limit: int = INLINE_WORDS):
         self._lexicon = WordTable(lexicon.select("token", "valence_tenths"), inline_limit)
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
-        return self.score_with_hits(rows, text).drop("hits")
+        def add(tenths: Column, word: Column) -> Column:
+            return F.coalesce(self._lexicon.value(word) + tenths, tenths)
+
+        sentiment = F.aggregate(tokens(text), F.lit(0).cast("long"), add, lambda tenths: squash(tenths / 10))
+        return _with_sentiment(rows, self._lexicon.prepare(rows, tokens(text)), sentiment)
 
     def score_with_hits(self, rows: DataFrame, text: str) -> DataFrame:
-        """Also add ``hits``, the number of words found in the lexicon. Whole tenths add up exactly, in any order."""
+        """Also add ``hits``, the number of words found in the lexicon."""
         found = F.array_compact(F.transform(tokens(text), self._lexicon.value))
         tally = let(found, lambda tenths: F.struct(F.size(tenths).alias("hits"), _sum_of(tenths, "long").alias("sum")))
         tallied = self._lexicon.prepare(rows, tokens(text)).select(*rows.columns, tally.alias("_tally"))
@@ -80,8 +92,7 @@ class RuleScorer:
 
         post = let(self._split(text), describe)
         sentiment = let(let(let(post, self._valence_sum), emphasise), squash)
-        scored = self._prepare(rows, post["words"]).select(*rows.columns, sentiment.alias("_score"))
-        return scored.withColumn("sentiment", F.col("_score")).drop("_score")
+        return _with_sentiment(rows, self._prepare(rows, post["words"]), sentiment)
 
     def _split(self, text: str) -> Column:
         return F.regexp_extract_all(text, F.lit("[A-Za-z']+"), 0)

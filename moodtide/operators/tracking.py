@@ -4,10 +4,12 @@ A phrase matches if it has a term and each of its space-separated terms occurs s
 whatever the case and the order. Signs are literal. A null text matches nothing.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodtide.operators.frames import constant, evaluated_once, rows_if_small
@@ -28,8 +30,17 @@ def _fold(operator: Callable[[Column, Column], Column], tests: Sequence[Column])
 
 
 def _has_all(terms: Sequence[str]) -> Column:
-    """Whether the text holds all terms. The longest is likely the rarest, so it is tried first."""
-    return _fold(and_, [F.col("_lowered").contains(term) for term in sorted(terms, key=len, reverse=True)])
+    return _fold(and_, [F.col("_lowered").contains(term) for term in terms] or [F.lit(True)])
+
+
+def _by_key_term(phrases: Sequence[Row]) -> dict[str, list[tuple[Row, Column]]]:
+    """Phrases under a term that they all need, each with the test for the rest. One search rules out a whole group."""
+    longest_terms = [max(phrase.terms, key=len) for phrase in phrases]
+    groups = defaultdict(list)
+    for phrase, longest in zip(phrases, longest_terms):
+        key_term = min((term for term in longest_terms if term in longest), key=len)
+        groups[key_term].append((phrase, _has_all([term for term in phrase.terms if term != key_term])))
+    return groups
 
 
 class Tracker:
@@ -49,8 +60,7 @@ class Tracker:
         """Add ``tracked``: whether any phrase matches the column ``text``."""
         if self._inline is None:
             return self.tag(rows, text).withColumn("tracked", F.size("matches") > 0).drop("matches")
-        any_phrase = _fold(or_, [*(_has_all(phrase.terms) for phrase in self._inline), F.lit(False)])
-        return self._lowered(rows, text).withColumn("tracked", F.coalesce(any_phrase, F.lit(False))).drop("_lowered")
+        return self._lowered(rows, text).withColumn("tracked", self._any_inline_match).drop("_lowered")
 
     def keep(self, rows: DataFrame, text: str) -> DataFrame:
         """The rows whose ``text`` some phrase matches."""
@@ -59,8 +69,9 @@ class Tracker:
     def tag(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``matches``: an array with ``phrase_id`` and ``subject`` of each phrase that matches ``text``."""
         lowered = self._lowered(rows, text)
-        tagged = self._tag_by_join(lowered) if self._inline is None else self._tag_inline(lowered)
-        return tagged.drop("_lowered", "_candidates")
+        if self._inline is None:
+            return self._tag_by_join(lowered).drop("_lowered", "_candidates")
+        return lowered.withColumn("matches", evaluated_once(self._inline_matches)).drop("_lowered")
 
     def by_subject(self, rows: DataFrame, text: str) -> DataFrame:
         """Each row once for every ``subject`` that matches it. ``subject_no`` numbers a row's subjects from 0."""
@@ -71,14 +82,26 @@ class Tracker:
     def _lowered(rows: DataFrame, text: str) -> DataFrame:
         return rows.withColumn("_lowered", evaluated_once(F.lower(text)))
 
-    def _tag_inline(self, rows: DataFrame) -> DataFrame:
-        # Filtering an array would take the substring tests out of generated code; joining arrays does not.
-        no_match = constant([], _MATCHES_TYPE)
-        slots = [
-            F.when(_has_all(phrase.terms), constant([phrase.asDict()], _MATCHES_TYPE)).otherwise(no_match)
-            for phrase in self._inline
+    @cached_property
+    def _any_inline_match(self) -> Column:
+        groups = [
+            _has_all([key_term]) & _fold(or_, [has_rest for _, has_rest in group])
+            for key_term, group in _by_key_term(self._inline).items()
         ]
-        return rows.withColumn("matches", evaluated_once(F.concat(no_match, *slots)))
+        return F.coalesce(_fold(or_, [*groups, F.lit(False)]), F.lit(False))
+
+    @cached_property
+    def _inline_matches(self) -> Column:
+        # Filtering an array would take the substring tests out of generated code; joining arrays does not.
+        nothing = constant([], _MATCHES_TYPE)
+        groups = []
+        for key_term, group in _by_key_term(self._inline).items():
+            matches = [
+                F.when(has_rest, constant([phrase.asDict()], _MATCHES_TYPE)).otherwise(nothing)
+                for phrase, has_rest in group
+            ]
+            groups.append(F.when(_has_all([key_term]), F.concat(*matches)).otherwise(nothing))
+        return F.concat(nothing, *groups)
 
     def _tag_by_join(self, rows: DataFrame) -> DataFrame:
         longest = F.array_max(F.transform("terms", lambda term: F.struct(F.length(term), term.alias("term"))))["term"]

@@ -132,7 +132,10 @@ def bursts(subject_windows: DataFrame, gap_seconds: int = 30, min_posts: int = 5
     Takes window totals with ``first_at`` and ``last_at``. If windows are no longer than the gap, each lies in
     a single burst, so bursts are put together from windows and a dominant subject costs no more than another.
     """
+    too_long = F.raise_error(f"bursts with pauses of {gap_seconds} seconds need windows that are no longer than that")
+    last_at = F.when(seconds_between("first_at", "last_at") > gap_seconds, too_long).otherwise(F.col("last_at"))
     sums = [F.sum(name).alias(name) for name in ("records", "sum_sentiment")]
-    runs = merge_runs(subject_windows, gap_seconds, sums, keys=["subject"]).where(F.col("records") >= min_posts)
+    spans = subject_windows.withColumn("last_at", last_at)
+    runs = merge_runs(spans, gap_seconds, sums, keys=["subject"]).where(F.col("records") >= min_posts)
     mean = F.col("sum_sentiment") / F.col("records")
     return runs.select("subject", "first_at", "last_at", F.col("records").alias("posts"), mean.alias("avg_sentiment"))

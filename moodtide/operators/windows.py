@@ -83,7 +83,10 @@ def window_totals(
     records: DataFrame, windowing: Windowing = STANDARD, keys: Keys = (), extras: Sequence[Column] = ()
 ) -> DataFrame:
     """The totals of every non-empty window, of a batch or a stream. No record is too late to count."""
-    return totals_by(timed(records), [*keys, windowing.start()], extras, windowing.neutral_band)
+    # Records without a time are dropped as one group. A filter on the records would parse every time twice.
+    with_time = F.count("timestamp").alias("_with_time")
+    totals = totals_by(records, [*keys, windowing.start()], [*extras, with_time], windowing.neutral_band)
+    return totals.where("_with_time > 0").drop("_with_time")
 
 
 def closing_window_totals(records: DataFrame, windowing: Windowing = STANDARD) -> DataFrame:

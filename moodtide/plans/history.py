@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.batch.offline import analyze_history
-from moodtide.batch.upkeep import load_history, refresh_windows, serve_windows
+from moodtide.batch.upkeep import load_history, refresh_windows, serve_layers
 from moodtide.operators import baselines, distributions
 from moodtide.operators.quality import file_report
 from moodtide.operators.records import decode_records
@@ -80,6 +80,5 @@ def merge_history_and_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """One window table for both layers: history replaces the provisional live windows, which fill the rest."""
     work = Workspace(spark, data_dir)
     table = DayTable(spark, work.place("windows"))
-    serve_windows(window_totals(decode_records(work.topic().read(), "payload")), "live", table)
-    serve_windows(window_totals(work.history().records()), "history", table)
+    serve_layers(work.history().records(), decode_records(work.topic().read(), "payload"), table)
     return metrics(table.read(), leading=["start", "origin", "replaced"])

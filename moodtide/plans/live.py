@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.clock import utc_day
 from moodtide.models.count_models import fit_linear
-from moodtide.operators.baselines import Baseline, KeyedBaseline
+from moodtide.operators.audience import subject_baseline
+from moodtide.operators.baselines import Baseline
 from moodtide.operators.hashtags import FrequentHashtags
 from moodtide.operators.quality import partition_audit, sweep_lateness
 from moodtide.operators.windows import metrics, window_totals
@@ -148,8 +149,7 @@ def live_subject_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's live windows beside that subject's own means in the history."""
     work = Workspace(spark, data_dir)
     tracker, table = work.tracker(), DayTable(spark, work.place("subject_windows"))
-    history = tracker.by_subject(work.history().records(with_text=True), "text")
-    baseline = KeyedBaseline(window_totals(history, keys=["subject"]), "subject")
+    baseline = subject_baseline(work.history().records(with_text=True), tracker)
     tallies.tally_topic_subjects(work.topic().stream(), tracker, table, work.run()).awaitTermination()
     return baseline.compare(table.read(), ["subject", "start"])
 

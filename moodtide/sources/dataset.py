@@ -3,19 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from moodtide.functions.sentiment import finite
+from moodtide.sources.archive import read_archive
 from moodtide.sources.feed import STATUS_SCHEMA, stream_feed
 from moodtide.sources.files import read_table
 from moodtide.sources.folder import Folder
 from moodtide.sources.history import LINE_SCHEMA, HistoryTable
 from moodtide.sources.topic import FolderTopic
-
-ARCHIVE_SCHEMA = "record_id BIGINT, created_at TIMESTAMP, text STRING, sentiment DOUBLE"
-LEXICON_SCHEMA = "token STRING, valence_tenths INT"
-MODIFIER_SCHEMA = "word STRING, kind STRING"
-PHRASE_SCHEMA = "phrase_id BIGINT, subject STRING, phrase STRING"
+from moodtide.sources.words import read_lexicon, read_modifiers, read_phrases
 
 # A table in one file of such a size is likely one row group, and so one task, yet worth more than one core.
 _UNSPLIT_BYTES = range(1 << 20, 256 << 20)
@@ -46,10 +41,8 @@ class Dataset:
         return FolderTopic(self.spark, self.table_path("topic_messages"))
 
     def archive(self) -> DataFrame:
-        """The older posts as records: ``record_id``, ``timestamp``, ``text`` and a finite or null ``sentiment``."""
-        return self._read("scored_posts", ARCHIVE_SCHEMA).select(
-            "record_id", F.col("created_at").alias("timestamp"), "text", finite(F.col("sentiment")).alias("sentiment")
-        )
+        """The older posts as records."""
+        return read_archive(self.spark, self.table_path("scored_posts"))
 
     def archived_texts(self) -> DataFrame:
         """The archive for jobs that work through its texts."""
@@ -57,15 +50,15 @@ class Dataset:
 
     def lexicon(self) -> DataFrame:
         """What words are worth."""
-        return self._read("lexicon", LEXICON_SCHEMA)
+        return read_lexicon(self.spark, self.table_path("lexicon"))
 
     def modifiers(self) -> DataFrame:
         """The negators, boosters and dampeners."""
-        return self._read("modifier_words", MODIFIER_SCHEMA)
+        return read_modifiers(self.spark, self.table_path("modifier_words"))
 
     def phrases(self) -> DataFrame:
         """The tracked phrases and their subjects."""
-        return self._read("track_phrases", PHRASE_SCHEMA)
+        return read_phrases(self.spark, self.table_path("track_phrases"))
 
     def table_path(self, name: str) -> str:
         """Where a table lies."""

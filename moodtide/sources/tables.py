@@ -165,3 +165,11 @@ class DayTable(VersionedTable):
 
     def _versions_in_use(self) -> set[str]:
         return set(self._current_versions().values())
+
+
+def open_table(spark: SparkSession, path: str) -> AppendTable | SnapshotTable | DayTable:
+    """The table in a folder, of whichever kind its layout shows."""
+    folder = Folder(spark, path)
+    if folder.find("version=*/day=*"):
+        return DayTable(spark, path)
+    return SnapshotTable(spark, path) if folder.find("version=*") else AppendTable(spark, path)

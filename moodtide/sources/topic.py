@@ -6,6 +6,7 @@ Both deliver ``partition_id``, ``msg_offset``, ``appended_at``, ``message_key``
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import StrEnum
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +48,24 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     options: Options = field(default_factory=dict)
 
+    def read(self) -> DataFrame:
+        """The messages that the broker still holds, as a batch."""
+        return self.from_broker(self.spark.read.load(format="kafka", subscribe=self.name, **self._connection()))
+
     def stream(self, start: Start = Start.EARLIEST, checkpoint: str | None = None) -> DataFrame:
         """The messages from ``start`` on. Spark itself keeps that position in the job's checkpoint."""
         options = {"subscribe": self.name, "startingOffsets": Start(start).value, **self._connection()}
-        return self.spark.readStream.load(format="kafka", **options).select(
+        return self.from_broker(self.spark.readStream.load(format="kafka", **options))
+
+    def publish(self, messages: DataFrame, token: str) -> None:
+        """Send messages at least once: the broker cannot tell a repeated ``token`` from a new one."""
+        records = messages.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
+        records.write.save(format="kafka", topic=self.name, **self._connection())
+
+    @staticmethod
+    def from_broker(records: DataFrame) -> DataFrame:
+        """The rows of Spark's Kafka source as messages."""
+        return records.select(
             F.col("partition").cast("long").alias("partition_id"),
             F.col("offset").alias("msg_offset"),
             F.col("timestamp").alias("appended_at"),
@@ -58,11 +73,6 @@ class KafkaTopic:
             F.col("value").alias("payload"),
         )
 
-    def publish(self, messages: DataFrame, token: str) -> None:
-        """Send messages at least once: the broker cannot tell a repeated ``token`` from a new one."""
-        records = messages.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
-        records.write.save(format="kafka", topic=self.name, **self._connection())
-
     def _connection(self) -> Options:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
@@ -122,8 +132,9 @@ Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(spark: SparkSession, address: str, options: Options | None = None) -> Topic:
-    """The topic at ``kafka://host:port[,host:port...][/name]``, or else in the folder ``address``."""
+    """The topic at ``kafka://host:port[,host:port...][/name][?option=value&...]``, or else in the folder ``address``."""
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(spark, address, options=options)
-    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
-    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, options or {})
+    parts = urlsplit(address)
+    name = parts.path.strip("/") or DEFAULT_TOPIC
+    return KafkaTopic(spark, parts.netloc, name, {**dict(parse_qsl(parts.query)), **(options or {})})

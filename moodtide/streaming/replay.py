@@ -30,13 +30,14 @@ class Replay:
         """Let one instalment arrive. One without rows arrives as an empty file, so that it still makes a trigger."""
         if str(value) in self._waiting:
             self._folder.move(f"waiting/instalment={value}", f"arrived/{value}")
+            self._waiting.remove(str(value))
         else:
             self._no_rows.write.parquet(self._folder / f"arrived/{value}")
 
     def play(self, query: StreamingQuery) -> None:
-        """Give a running query all instalments in rising order, each in a trigger of its own, and stop it."""
+        """Give a running query the remaining instalments in rising order, each in a trigger of its own, and stop it."""
         try:
-            for value in self._waiting or ["nothing"]:
+            for value in list(self._waiting) or ["nothing"]:
                 self.release(value)
                 query.processAllAvailable()
         finally:

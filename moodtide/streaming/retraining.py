@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtide.functions.clock import utc_day
-from moodtide.models.grouped import class_examples, moments, prediction, solve
-from moodtide.operators.frames import constant
+from moodtide.models.grouped import MODEL_TYPE, class_examples, moments, prediction, solve_row
+from moodtide.operators.frames import constant, small_frame
 from moodtide.operators.records import decode_records
 from moodtide.operators.windows import STANDARD, Windowing, merge_totals, window_totals
 from moodtide.sources.tables import AppendTable
 from moodtide.streaming.runner import Run, Sink
 
+_MODEL_SCHEMA = f"model_day DATE, live_records BIGINT, sentiment_class STRING, train_windows BIGINT, model {MODEL_TYPE}"
+
 
 class DailyModels:
     """A set of count models for each UTC day, saved under that ``model_day`` in a table.
@@ -21,46 +23,50 @@ class DailyModels:
     A day's models train on the history and on the live records that arrived before the day, pooled, as far
     as their times lie before it. They are fitted when the day's first window shows up. Should records that
     arrived before the day be read after that, the day gets a new version, told apart by ``live_records``.
+    The newest versions, three small rows a day, are also held in memory.
     """
 
     def __init__(self, history_windows: DataFrame, table: AppendTable):
         self._history = history_windows.withColumn("known_on", utc_day("start"))
         self._table = table
+        self._newest: dict[tuple[date, str], dict] = {}
         self._live_records: dict[date, int] = {}
         if table.exists():
-            self._live_records = dict(table.read().groupBy("model_day").agg(F.max("live_records")).collect())
+            newest = table.read().groupBy("model_day", "sentiment_class").agg(F.max_by(F.struct("*"), "live_records"))
+            self._remember([model.asDict(recursive=True) for _, _, model in newest.collect()])
 
     def refresh(self, live: DataFrame, token: str) -> None:
-        """Fit and save the models that are missing or out of date, all in one job.
+        """Fit and save the models that are missing or out of date, all from one aggregation.
 
         ``live`` holds window totals, split by the day ``known_on`` by whose end they were both past and received.
         """
-        stale = self._stale_days(live)
-        if not stale and self._table.exists():
+        if not (stale := self._stale_days(live)):
             return
-        versions = [{"model_day": day.isoformat(), "live_records": records} for day, records in stale.items()]
-        keys = ["model_day", "live_records"]
         known = (
             self._history.unionByName(live)
-            .select("*", F.inline(constant(versions, "ARRAY<STRUCT<model_day: DATE, live_records: BIGINT>>")))
+            .withColumn("model_day", F.explode(constant(list(stale), "ARRAY<DATE>")))
             .where(F.col("known_on") < F.col("model_day"))
         )
-        examples = class_examples(merge_totals(known, [*keys, "start"]), keys)
-        models = solve(moments(examples, [*keys, "sentiment_class"]))
-        saved = models.select(*keys, "sentiment_class", F.col("n").alias("train_windows"), "model")
-        self._table.append(saved, token, ["model_day"])
+        examples = class_examples(merge_totals(known, ["model_day", "start"]), ["model_day"])
+        models = [
+            {
+                "model_day": training.model_day,
+                "live_records": stale[training.model_day],
+                "sentiment_class": training.sentiment_class,
+                "train_windows": training.n,
+                "model": solve_row(training),
+            }
+            for training in moments(examples, ["model_day", "sentiment_class"]).collect()
+        ]
+        self._table.append(small_frame(live.sparkSession, models, _MODEL_SCHEMA), token, ["model_day"])
+        self._remember(models)
         self._live_records.update(stale)
 
     def predict(self, windows: DataFrame) -> DataFrame:
         """For each window and class, the actual count and the prediction of its day's newest model."""
-        three_per_day = (
-            self._table.read()
-            .groupBy("model_day", "sentiment_class")
-            .agg(F.max_by(F.struct("train_windows", "model"), "live_records").alias("newest"))
-            .select("model_day", "sentiment_class", "newest.*")
-        )
+        models = small_frame(windows.sparkSession, self._newest.values(), _MODEL_SCHEMA)
         examples = class_examples(windows, ["start", utc_day("start").alias("model_day")])
-        return examples.join(F.broadcast(three_per_day), ["model_day", "sentiment_class"], "left").select(
+        return examples.join(models, ["model_day", "sentiment_class"], "left").select(
             "start",
             "sentiment_class",
             F.col("y").alias("actual"),
@@ -68,6 +74,11 @@ class DailyModels:
             prediction().alias("predicted"),
         )
 
+    def _remember(self, models: list[dict]) -> None:
+        for model in models:
+            self._newest[model["model_day"], model["sentiment_class"]] = model
+            self._live_records[model["model_day"]] = model["live_records"]
+
     def _stale_days(self, live: DataFrame) -> dict[date, int]:
         """The days whose models have not seen all their live records, with the number of those records."""
         sizes = live.groupBy(utc_day("start"), "known_on").agg(F.sum("records")).collect()

@@ -35,9 +35,13 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """A few hundred rows per table, full of edge cases."""
-    folder = tmp_path_factory.mktemp("awkward")
-    awkward_dataset.write(folder, awkward_dataset.tables())
-    return str(folder)
+    return awkward_dataset.write(tmp_path_factory.mktemp("awkward"), awkward_dataset.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Tables without any rows."""
+    return awkward_dataset.write(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture(scope="session", params=["sample", "awkward"])
