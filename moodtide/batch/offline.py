@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from moodtide.operators.baselines import count_summary
-from moodtide.operators.frames import materialize
 from moodtide.operators.windows import STANDARD, Windowing, metrics, newest_first, window_totals
 from moodtide.sources.history import History
+from moodtide.support.frames import materialize
 
 SHOWN_WINDOWS = 50
 

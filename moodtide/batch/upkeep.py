@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.sentiment import classify
-from moodtide.operators.frames import materialize
 from moodtide.operators.scoring import Scorer
 from moodtide.operators.windows import STANDARD, Windowing, merge_totals, window_totals
 from moodtide.sources.history import History
 from moodtide.sources.record_table import RecordTable
 from moodtide.sources.tables import DayTable, SnapshotTable, Table, new_token
+from moodtide.support.frames import materialize
 
 
 def _new_files(history: History, table: Table) -> DataFrame | None:

@@ -25,6 +25,7 @@ from moodtide.cli.options import (
     WINDOWING,
     Arguments,
     OptionGroup,
+    assignments,
     option,
 )
 from moodtide.models import count_models
@@ -35,7 +36,7 @@ from moodtide.operators.hashtags import FrequentHashtags
 from moodtide.operators.records import decode_records
 from moodtide.operators.trends import bursts
 from moodtide.operators.windows import metrics, window_totals
-from moodtide.plans.catalog import QUERIES
+from moodtide.plans.catalog import QUERIES, run_query
 from moodtide.sources.record_table import RecordTable
 from moodtide.sources.tables import AppendTable, DayTable, SnapshotTable, new_token, open_table
 from moodtide.sources.topic import Start, to_messages
@@ -169,6 +170,12 @@ def watch_errors(given: Arguments) -> StreamingQuery:
     return monitors.follow_prediction_error(given.live_windows(), models, baseline, report, given.run())
 
 
+@_command(LIVE, TABLE)
+def watch_health(given: Arguments) -> StreamingQuery:
+    """Keep a table of each hour's unusable and overdue messages."""
+    return monitors.follow_health(given.messages(), given.table(DayTable), given.run(), given.windowing())
+
+
 @_command(LIVE, TABLE)
 def watch_board(given: Arguments) -> StreamingQuery:
     """Append the newest windows to a table after every trigger, as a record of what the display showed."""
@@ -282,8 +289,9 @@ def show(given: Arguments) -> DataFrame:
 @_command(
     option("--name", "one of: %(choices)s", choices=sorted(QUERIES), metavar="NAME"),
     option("--data", "folder that holds the input tables"),
+    assignments("--set", "further parameter of the query, such as test_from=2024-02-20; times are UTC"),
     RESULT,
 )
 def query(given: Arguments) -> DataFrame:
     """Run a named query on a dataset."""
-    return QUERIES[given.values.name](given.spark, given.values.data)
+    return run_query(given.spark, given.values.name, given.values.data, dict(given.values.set))

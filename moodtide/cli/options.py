@@ -44,9 +44,14 @@ def one_of(*groups: OptionGroup) -> OptionGroup:
     return lambda parser: all_of(*groups)(parser.add_mutually_exclusive_group(required=True))
 
 
-def _setting(text: str) -> tuple[str, str]:
-    name, value = text.split("=", 1)
-    return name, value
+def assignments(flag: str, description: str) -> OptionGroup:
+    """An option of the form NAME=VALUE that may be repeated."""
+
+    def assignment(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    return option(flag, description, type=assignment, action="append", metavar="NAME=VALUE", default=[])
 
 
 ARCHIVE = option("--archive", "Parquet table of scored posts")
@@ -79,14 +84,7 @@ STREAM = all_of(
     option("--checkpoint", "shared folder for the job's progress; the same one resumes the job"),
     option("--every", "time from one trigger to the next", default=WITHOUT_PAUSE),
     option("--once", "work off what has arrived and end", action="store_true", default=False),
-    option(
-        "--source-option",
-        "option of Spark's source, such as maxFilesPerTrigger=100; may be repeated",
-        type=_setting,
-        action="append",
-        metavar="NAME=VALUE",
-        default=[],
-    ),
+    assignments("--source-option", "option of Spark's source, such as maxFilesPerTrigger=100"),
 )
 COLLECTOR = all_of(
     option("--feed", "folder that raw statuses arrive in"),

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.sentiment import CLASSES, row_per_class
 from moodtide.operators.distributions import is_varying
-from moodtide.operators.frames import small_frame
 from moodtide.sources.tables import SnapshotTable, new_token
+from moodtide.support.frames import small_frame
 
 FEATURES = ("avg_sentiment", "max_sentiment", "min_sentiment")
 COEFFICIENTS = ("coef_avg", "coef_max", "coef_min")

@@ -1,12 +1,13 @@
-"""Families of count models: over penalties, folds, days and subjects. Each reads its windows once."""
+"""Families of count models: over penalties, window lengths, folds, days and subjects. Each reads its input once."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtide.functions.clock import shift, utc_day
+from moodtide.functions.clock import floor_time, shift, utc_day
 from moodtide.functions.sentiment import row_per_class
 from moodtide.models.count_models import with_features
 from moodtide.models.grouped import (
@@ -19,8 +20,12 @@ from moodtide.models.grouped import (
     solve,
     squared_error,
 )
-from moodtide.operators.frames import materialize
-from moodtide.operators.windows import STANDARD, Windowing
+from moodtide.operators.windows import STANDARD, Windowing, merge_totals, window_totals
+from moodtide.support.frames import materialize
+
+
+def _rmse(model: str, examples: str) -> Column:
+    return F.sqrt(squared_error(model, examples) / F.col(f"{examples}.n"))
 
 
 def penalty_path(windows: DataFrame, strength_hundredths: Sequence[int] = (1, 3, 10, 30, 100, 300)) -> DataFrame:
@@ -39,6 +44,26 @@ def models_by(windows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def sweep_window_lengths(records: DataFrame, lengths: Sequence[int] = (10, 30, 60, 300, 3600)) -> DataFrame:
+    """For each window length in seconds and each class: the model's training error beside that of the mean count.
+
+    The records are read once, into the longest windows from which all lengths can be put together.
+    """
+    seconds = F.col("window_seconds")
+    shortest = window_totals(records, Windowing(math.gcd(*lengths)))
+    copies = shortest.withColumn("window_seconds", F.explode(F.lit(list(lengths))))
+    windows = merge_totals(copies, [seconds, floor_time("start", seconds)])
+    training = moments(class_examples(windows, [seconds]), ["window_seconds", "sentiment_class"])
+    return solve(training.withColumns({"seen": F.struct(*MOMENTS), "mean": mean_model()})).select(
+        seconds,
+        "sentiment_class",
+        F.col("n").alias("windows"),
+        F.col("mean.intercept").alias("mean_count"),
+        _rmse("model", "seen").alias("rmse"),
+        _rmse("mean", "seen").alias("baseline_rmse"),
+    )
+
+
 def _predict_later(examples: DataFrame, split: datetime) -> DataFrame:
     """The examples from ``split`` on, each with the moments and the model of its class's earlier examples, if any."""
     examples = materialize(examples)
@@ -105,8 +130,8 @@ def backtest(windows: DataFrame) -> DataFrame:
         "sentiment_class",
         F.col("n").alias("train_windows"),
         F.col("held_out.n").alias("test_windows"),
-        F.sqrt(squared_error("model", "held_out") / F.col("held_out.n")).alias("rmse"),
-        F.sqrt(squared_error("mean", "held_out") / F.col("held_out.n")).alias("baseline_rmse"),
+        _rmse("model", "held_out").alias("rmse"),
+        _rmse("mean", "held_out").alias("baseline_rmse"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from moodtide.functions.sentiment import in_tenths, unsquash
 from moodtide.functions.text import tokens
 from moodtide.operators.distributions import is_varying
-from moodtide.operators.frames import materialize, small_frame, spool
+from moodtide.support.frames import cached, materialize, small_frame, spool
 
 VECTOR_TOKENS = 500_000
 # A token in more posts than this is spread over several join keys.
@@ -29,9 +29,7 @@ def learn_valences(
 ) -> DataFrame:
     """``token``, ``posts`` and ``valence`` of each word that occurs in at least ``min_posts`` scored posts."""
     usable = archive.where(F.col("text").isNotNull() & (F.abs("sentiment") < 1))
-    examples = spool(
-        usable.select("record_id", tokens("text").alias("words"), unsquash(F.col("sentiment")).alias("label"))
-    )
+    examples = usable.select("record_id", tokens("text").alias("words"), unsquash(F.col("sentiment")).alias("label"))
     uses = examples.select(F.explode(F.array_distinct("words")).alias("token"))
     vocabulary = materialize(uses.groupBy("token").agg(F.count("*").alias("posts")).where(F.col("posts") >= min_posts))
     size, most_posts = vocabulary.agg(F.count("*"), F.max("posts")).first()
@@ -41,7 +39,7 @@ def learn_valences(
     posts, spread = examples.agg(F.count("*"), F.when(is_varying("label"), F.stddev_samp("label"))).first()
     # pyspark.ml scales by standard deviations, so it has no answer for equal labels or a word in every post.
     if size <= vector_limit and spread and most_posts < posts:
-        valences = _fit_as_vector(examples, size, min_posts, penalty=spread / posts)
+        valences = _fit_as_vector(examples, vocabulary, size, penalty=spread / posts)
     else:
         valences = _fit_as_table(examples, vocabulary, posts_per_key)
     return vocabulary.join(valences, "token")
@@ -52,11 +50,15 @@ def as_lexicon(valences: DataFrame) -> DataFrame:
     return valences.select("token", in_tenths(F.col("valence")).alias("valence_tenths"))
 
 
-def _fit_as_vector(examples: DataFrame, size: int, min_posts: int, penalty: float) -> DataFrame:
-    counter = CountVectorizer(inputCol="words", outputCol="features", minDF=min_posts, vocabSize=size).fit(examples)
-    model = LinearRegression(
+def _fit_as_vector(examples: DataFrame, vocabulary: DataFrame, size: int, penalty: float) -> DataFrame:
+    # The words are known already, so the vectorizer learns them from their list and not from the posts.
+    word_list = vocabulary.select(F.array("token").alias("words"))
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=size).fit(word_list)
+    regression = LinearRegression(
         regParam=penalty, fitIntercept=False, standardization=False, solver="l-bfgs", maxIter=_MAX_ITERATIONS
-    ).fit(counter.transform(examples))
+    )
+    with cached(counter.transform(examples).select("features", "label")) as vectors:
+        model = regression.fit(vectors)
     pairs = zip(counter.vocabulary, model.coefficients.toArray().tolist())
     rows = ({"token": token, "valence": valence} for token, valence in pairs)
     return small_frame(examples.sparkSession, rows, "token STRING, valence DOUBLE")

@@ -1,4 +1,4 @@
-"""Who talks about what: subjects, phrases, reposts and authors."""
+"""Who talks about what: subjects, phrases, reposts, pasted slogans and authors."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.clock import HOUR, floor_time, utc_day
 from moodtide.functions.status import ENGLISH, body, is_in_language, is_original
+from moodtide.functions.text import digest
 from moodtide.operators.baselines import KeyedBaseline
 from moodtide.operators.collector import Collector, clean_and_score
 from moodtide.operators.tracking import Tracker
@@ -37,7 +38,8 @@ def status_subjects(statuses: DataFrame, tracker: Tracker) -> DataFrame:
 
 def phrase_yield(statuses: DataFrame, tracker: Tracker, languages: Sequence[str] = ENGLISH) -> DataFrame:
     """For each phrase: the statuses it matches, those the collector keeps, and those that only it brings in."""
-    posts = statuses.select("status_id", body().alias("body"), (is_in_language(languages) & is_original()).alias("keep"))
+    is_kept = is_in_language(languages) & is_original()
+    posts = statuses.select("status_id", body().alias("body"), is_kept.alias("keep"))
     hits = tracker.tag(posts, "body").select(
         "status_id", "keep", (F.size("matches") == 1).alias("alone"), F.explode("matches.phrase_id").alias("phrase_id")
     )
@@ -114,6 +116,25 @@ def repost_effect(statuses: DataFrame, collector: Collector) -> DataFrame:
     )
 
 
+def copy_effect(records: DataFrame) -> DataFrame:
+    """Each day's mood with one vote per post and with one vote per distinct text, and the size of its top text.
+
+    Slogans that many accounts paste pass the repost filter. A text votes with the mean of its scores.
+    """
+    texts = (
+        records.dropna(subset=["timestamp", "text", "sentiment"])
+        .groupBy(utc_day("timestamp").alias("post_day"), digest("text"))
+        .agg(F.count("*").alias("copies"), F.sum("sentiment").alias("total"))
+    )
+    return texts.groupBy("post_day").agg(
+        F.sum("copies").alias("posts"),
+        F.count("*").alias("texts"),
+        F.max("copies").alias("top_text_posts"),
+        (F.sum("total") / F.sum("copies")).alias("avg_sentiment"),
+        F.avg(F.col("total") / F.col("copies")).alias("per_text_sentiment"),
+    )
+
+
 def author_balance(records: DataFrame) -> DataFrame:
     """Each hour's mood with one vote per post and with one vote per author, and its loudest author."""
     authors = (

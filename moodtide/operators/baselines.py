@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.sentiment import CLASSES, count_name, row_per_class
-from moodtide.operators.frames import broadcast_if_small, materialize, small_frame
 from moodtide.operators.windows import Keys
+from moodtide.support.frames import broadcast_if_small, materialize, small_frame
 
 # A count is unusual beyond this many standard deviations from the mean.
 SIGMAS = 3

@@ -3,7 +3,8 @@
 Beyond the five main rules of ``RuleScorer``:
 
 - Emoticons, emoji, and words with hyphens, digits or accents can hit the lexicon, in any case. Emoji count one
-  by one, also where they stick to a word, and whatever their skin tone. Single letters are passed over.
+  by one, also where they stick to a word, and whatever their skin tone. One that the lexicon lacks is worth
+  what the words of its name are worth. Single letters are passed over.
 - Idioms of two or three words count as one word, in place of their parts. They come from the lexicon and
   from a short built-in list, which the lexicon overrides.
 - Any word that ends in n't negates, and so does 'least', except in 'at least' and 'very least'.
@@ -14,13 +15,18 @@ Beyond the five main rules of ``RuleScorer``:
 Scores are rounded to four decimals, as they are stored in records.
 """
 
+import unicodedata
+from functools import reduce
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.functions.text import count_sign, tidy_spaces
-from moodtide.operators.frames import let, small_frame
+from moodtide.functions.expressions import let
+from moodtide.functions.text import count_sign, tidy_spaces, tokens
 from moodtide.operators.lookup import INLINE_WORDS, WordTable
 from moodtide.operators.scoring import CAPITALS_BOOST, DEGREE_BOOST, NEGATION_FACTOR, RuleScorer
+from moodtide.support.frames import small_frame
 
 # Common idioms whose words mislead, with their valence in tenths.
 IDIOMS = {
@@ -43,6 +49,8 @@ DECIMALS = 4
 
 _WORD = r"\p{LD}['-]?\p{LD}+(?:['-]\p{LD}+)*+"
 _EMOJI = r"\p{So}"
+# The Unicode blocks of symbols and dingbats, and those of pictographs.
+_EMOJI_BLOCKS = (range(0x2600, 0x27C0), range(0x1F300, 0x1FB00))
 # Variation selectors and skin tones change how an emoji looks, not what it says.
 _EMOJI_STYLE = r"[\x{FE0E}\x{FE0F}\x{1F3FB}-\x{1F3FF}]"
 # An emoticon stands alone, but for sentence marks after it, and has no two letters in a row.
@@ -64,25 +72,39 @@ def _word_run(words: Column, index: Column, length: int) -> Column:
     return F.concat(F.get(words, index), *following)
 
 
-def _with_idioms(lexicon: DataFrame) -> DataFrame:
-    """The lexicon as words are looked up, and the built-in idioms. Where entries then coincide, the plain one wins."""
-    folded = tidy_spaces(F.regexp_replace(F.lower(_straight_apostrophes("token")), _EMOJI_STYLE, ""))
-    rank = F.when(folded == F.col("token"), 0).otherwise(1)
-    entries = lexicon.select(folded.alias("token"), rank.alias("rank"), "valence_tenths")
-    idioms = small_frame(
-        lexicon.sparkSession,
-        ({"token": idiom, "rank": 2, "valence_tenths": tenths} for idiom, tenths in IDIOMS.items()),
-        "token STRING, rank INT, valence_tenths INT",
+def _emoji_by_name(lexicon: DataFrame) -> DataFrame:
+    """Each emoji with the summed valence of the words in its Unicode name, such as 'crying face'."""
+    names = [{"emoji": chr(code), "name": unicodedata.name(chr(code), "")} for code in chain(*_EMOJI_BLOCKS)]
+    return (
+        small_frame(lexicon.sparkSession, names, "emoji STRING, name STRING")
+        .select("emoji", F.explode(tokens("name")).alias("token"))
+        .join(lexicon, "token")
+        .groupBy(F.col("emoji").alias("token"))
+        .agg(F.sum("valence_tenths").cast("int").alias("valence_tenths"))
     )
-    preferred = F.min(F.struct("rank", "valence_tenths"))["valence_tenths"].alias("valence_tenths")
-    return entries.unionByName(idioms).groupBy("token").agg(preferred)
+
+
+def _all_entries(lexicon: DataFrame) -> DataFrame:
+    """The lexicon in the spelling in which words are looked up, filled up with idioms and emoji."""
+    lexicon = lexicon.select("token", "valence_tenths")
+    spelling = tidy_spaces(F.regexp_replace(F.lower(_straight_apostrophes("token")), _EMOJI_STYLE, ""))
+    idioms = [{"token": idiom, "valence_tenths": tenths} for idiom, tenths in IDIOMS.items()]
+    by_precedence = [
+        lexicon.where(F.col("token") == spelling),
+        lexicon.withColumn("token", spelling),
+        small_frame(lexicon.sparkSession, idioms, "token STRING, valence_tenths INT"),
+        _emoji_by_name(lexicon),
+    ]
+    ranked = reduce(DataFrame.union, (part.withColumn("rank", F.lit(rank)) for rank, part in enumerate(by_precedence)))
+    preferred = F.min(F.struct("rank", "valence_tenths"))["valence_tenths"]
+    return ranked.groupBy("token").agg(preferred.alias("valence_tenths"))
 
 
 class FullRuleScorer(RuleScorer):
     """Applies all rules, including those for emoticons, emoji, idioms and question marks."""
 
     def __init__(self, lexicon: DataFrame, modifiers: DataFrame, inline_limit: int = INLINE_WORDS):
-        entries = _with_idioms(lexicon)
+        entries = _all_entries(lexicon)
         super().__init__(entries, modifiers, inline_limit)
         first_words = entries.where(F.col("token").contains(" ")).select(F.substring_index("token", " ", 1))
         self._idiom_openers = WordTable(first_words.distinct().withColumn("opens_idiom", F.lit(True)), inline_limit)
@@ -93,12 +115,12 @@ class FullRuleScorer(RuleScorer):
     def _split(self, text: str) -> Column:
         return F.regexp_extract_all(_straight_apostrophes(text), F.lit(_TOKEN), 0)
 
-    def _prepare(self, rows: DataFrame, words: Column) -> DataFrame:
+    def _prepare(self, rows: DataFrame, text: str, words: Column) -> DataFrame:
         def runs(bound: Column) -> Column:
             return F.transform(bound, lambda _, index: F.array(*(_word_run(bound, index, n) for n in (1, 2, 3))))
 
-        with_entries = self._lexicon.prepare(rows, F.flatten(let(words, runs)))
-        return self._modifiers.prepare(self._idiom_openers.prepare(with_entries, words), words)
+        with_entries = self._lexicon.prepare(rows, text, F.flatten(let(words, runs)))
+        return self._modifiers.prepare(self._idiom_openers.prepare(with_entries, text, words), text, words)
 
     def _tenths(self, words: Column) -> Column:
         """An idiom's valence stands at its first word, and its other words have none."""

@@ -5,31 +5,30 @@ import zlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.functions.expressions import constant
 from moodtide.functions.text import digest
-from moodtide.operators.frames import constant, evaluated_once, rows_if_small
+from moodtide.support.frames import rows_if_small
 
 INLINE_WORDS = 50_000
 
 
-def gather(rows: DataFrame, keys: Column, table: DataFrame, output: str) -> DataFrame:
-    """Give each row an array of the ``table`` rows whose ``key`` is among the row's ``keys``.
+def gather(rows: DataFrame, text: str, keys: Column, table: DataFrame, output: str) -> DataFrame:
+    """Give each row an array of the ``table`` rows whose ``key`` is among the ``keys`` of its ``text``.
 
-    This is the shuffle join for tables of any size. Rows are told apart by a digest of their keys, so they
-    need no id, copies of a text are looked up once, and a task that runs again gives the same answer.
+    This is the join for tables of any size. Results are matched to rows by a digest of the text, so rows need
+    no id, and a task that runs again gives the same answer. An array never outgrows what one text can match.
     """
-    keyed = rows.withColumn("_keys", evaluated_once(F.array_distinct(keys)))
-    keyed = keyed.withColumn("_row", digest(F.to_json("_keys")))
     # Both joins read fresh shuffles on both sides, which lets adaptive execution split hot words and hot texts.
     found = (
-        keyed.select("_row", F.explode("_keys").alias("key"))
-        .distinct()
+        rows.withColumn("_digest", digest(text))
+        .select("_digest", F.explode(F.array_distinct(keys)).alias("key"))
         .join(table, "key")
-        .groupBy("_row")
-        .agg(F.collect_list(F.struct(*table.columns)).alias(output))
-        .select(F.hex("_row").alias("_found_for"), output)
+        .groupBy("_digest")
+        .agg(F.collect_set(F.struct(*table.columns)).alias(output))
+        .select(F.hex("_digest").alias("_found_for"), output)
     )
-    joined = keyed.drop("_keys").join(found, F.hex("_row") == F.col("_found_for"), "left")
-    return joined.withColumn(output, F.coalesce(output, F.array())).drop("_row", "_found_for")
+    joined = rows.join(found, F.hex(digest(text)) == F.col("_found_for"), "left")
+    return joined.withColumn(output, F.coalesce(output, F.array())).drop("_found_for")
 
 
 class WordTable:
@@ -53,11 +52,12 @@ class WordTable:
             slots = [buckets.get(slot) for slot in range(self._mask + 1)]
             self._buckets = constant(slots, f"ARRAY<MAP<STRING, {value_type}>>")
 
-    def prepare(self, rows: DataFrame, words: Column) -> DataFrame:
-        """``rows``, ready for ``value`` to be asked about any of each row's ``words``. May add a working column."""
+    def prepare(self, rows: DataFrame, text: str, words: Column) -> DataFrame:
+        """``rows``, ready for ``value`` to be asked about the ``words`` of their ``text``. May add a working column."""
         if self._buckets is not None:
             return rows
-        return gather(rows, words, self._entries, self._found).withColumn(self._found, F.map_from_entries(self._found))
+        gathered = gather(rows, text, words, self._entries, self._found)
+        return gathered.withColumn(self._found, F.map_from_entries(self._found))
 
     def value(self, word: Column) -> Column:
         """The value of a word in a prepared row; null if the table lacks it."""

@@ -3,21 +3,23 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtide.functions.clock import floor_time, seconds_between, shift, utc_day
+from moodtide.functions.clock import HOUR, floor_time, seconds_between, shift, utc_day
+from moodtide.functions.expressions import evaluated_once
 from moodtide.functions.status import ENGLISH, body, is_flagged_repost, is_in_language, is_marked_repost
 from moodtide.functions.text import digest
-from moodtide.operators.frames import broadcast_if_small, evaluated_once, materialize, spool
 from moodtide.operators.records import BLANK, MALFORMED, NO_TIME, decode_records
 from moodtide.operators.series import running_extreme
 from moodtide.operators.tracking import Tracker
 from moodtide.operators.windows import STANDARD, Windowing, timed
+from moodtide.support.frames import broadcast_if_small, materialize, spool
 
 LATENESS_CHOICES = (0, 10, 30, 60, 300, 3600)
 
 _ARRIVAL_ORDER = ("appended_at", "partition_id", "msg_offset")
+_VERDICTS = (BLANK, MALFORMED, NO_TIME, "no_sentiment", "usable")
 
 
 def _first_that_fits(tests: Mapping[str, Column]) -> Column:
@@ -28,20 +30,40 @@ def _count_each(column: str, values: Sequence[str]) -> list[Column]:
     return [F.count_if(F.col(column) == value).alias(value) for value in values]
 
 
+def _judged(rows: DataFrame, column: str) -> DataFrame:
+    """The decoded rows, each with its ``verdict``."""
+    verdict = F.coalesce("problem", F.when(F.col("sentiment").isNull(), "no_sentiment").otherwise("usable"))
+    return decode_records(rows, column).withColumn("verdict", verdict)
+
+
 def file_report(lines: DataFrame) -> DataFrame:
     """For each history file: its lines by what is wrong with them, its repeats, and the time it covers."""
-    verdict = F.coalesce("problem", F.when(F.col("sentiment").isNull(), "no_sentiment").otherwise("usable"))
     is_usable = F.col("verdict") == "usable"
-    judged = decode_records(lines, "raw_line").withColumn("verdict", verdict)
+    judged = _judged(lines, "raw_line")
     return judged.groupBy("file_name").agg(
         F.count("*").alias("total_lines"),
-        *_count_each("verdict", (BLANK, MALFORMED, NO_TIME, "no_sentiment", "usable")),
+        *_count_each("verdict", _VERDICTS),
         (F.count_if(is_usable) - F.count_distinct(F.when(is_usable, digest("raw_line")))).alias("repeated"),
         F.min(F.when(is_usable, F.col("timestamp"))).alias("first_time"),
         F.max(F.when(is_usable, F.col("timestamp"))).alias("last_time"),
     )
 
 
+def arrival_report(messages: DataFrame, windowing: Windowing = STANDARD) -> DataFrame:
+    """For each hour of arrival, of a batch or a stream: the messages by what is wrong with them, and their delay.
+
+    A record is ``overdue`` if it arrives more than the allowed lateness after its time.
+    """
+    delay = seconds_between("timestamp", "appended_at")
+    judged = _judged(messages, "payload")
+    return judged.groupBy(floor_time("appended_at", HOUR).alias("start")).agg(
+        F.count("*").alias("messages"),
+        *_count_each("verdict", _VERDICTS),
+        F.count_if(delay > windowing.lateness_seconds).alias("overdue"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+
+
 def funnel(statuses: DataFrame, tracker: Tracker, languages: Sequence[str] = ENGLISH) -> DataFrame:
     """For each day, the statuses by the first of the collector's filters that drops them."""
     stages = {
@@ -63,38 +85,34 @@ def funnel(statuses: DataFrame, tracker: Tracker, languages: Sequence[str] = ENG
 
 
 def partition_audit(messages: DataFrame) -> DataFrame:
-    """For each partition of the topic: missing offsets, unusable messages, resent records and the longest delay."""
-    # Every message counts towards its partition, and a usable one also enters the contest for the first
-    # arrival of its payload. One aggregation serves both, so that the topic is decoded only once.
-    is_usable = F.col("timestamp").isNotNull()
-    payloads = F.when(is_usable, F.array(F.lit(None), digest("payload"))).otherwise(F.array(F.lit(None)))
-    entries = decode_records(messages, "payload").withColumn("content", F.explode(payloads))
-    groups = entries.groupBy("content", F.when(F.col("content").isNull(), F.col("partition_id"))).agg(
-        F.min(F.struct("appended_at", "partition_id"))["partition_id"].alias("partition_id"),
-        F.struct(
+    """For each partition of the topic: missing offsets, unusable messages, resent records and the longest delay.
+
+    Copies are folded within their partition first, so a payload is ranked over at most one row per partition,
+    however often it was sent.
+    """
+    content = F.when(F.col("timestamp").isNotNull(), digest("payload")).alias("content")
+    copies = (
+        decode_records(messages, "payload")
+        .groupBy("partition_id", content)
+        .agg(
             F.count("*").alias("messages"),
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
-            F.count("timestamp").alias("usable"),
-            F.max(seconds_between("timestamp", "appended_at")).alias("max_delay_seconds"),
-        ).alias("figures"),
-    )
-    partitions = groups.groupBy("partition_id").agg(
-        F.count("content").alias("first_arrivals"),
-        *(
-            F.max(F.when(F.col("content").isNull(), F.col("figures")[name])).alias(name)
-            for name in groups.schema["figures"].dataType.names
-        ),
+            F.min("appended_at").alias("appended_at"),
+            F.max(seconds_between("timestamp", "appended_at")).alias("delay"),
+        )
     )
-    return partitions.selectExpr(
-        "partition_id",
-        "messages",
-        "first_offset",
-        "last_offset",
-        "last_offset - first_offset + 1 - messages AS missing_offsets",
-        "messages - usable AS unusable",
-        "usable - first_arrivals AS resent",
-        "max_delay_seconds",
+    arrival_no = F.row_number().over(Window.partitionBy("content").orderBy("appended_at", "partition_id"))
+    ranked = copies.withColumn("originals", (arrival_no == 1).cast("int"))
+    is_usable, count = F.col("content").isNotNull(), F.col("messages")
+    return ranked.groupBy("partition_id").agg(
+        F.sum(count).alias("messages"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        (F.max("last_offset") - F.min("first_offset") + 1 - F.sum(count)).alias("missing_offsets"),
+        F.sum(F.when(is_usable, 0).otherwise(count)).alias("unusable"),
+        F.sum(F.when(is_usable, count - F.col("originals")).otherwise(0)).alias("resent"),
+        F.max("delay").alias("max_delay_seconds"),
     )
 
 
@@ -128,10 +146,11 @@ def sweep_lateness(
     arrivals = spool(records.select("timestamp", F.struct(*_ARRIVAL_ORDER).alias("arrival")))
     deadlines = broadcast_if_small(materialize(_deadlines(arrivals, choices, windowing)))
     late = {choice: f"late_{choice}" for choice in choices}
+    # The grouping key is not the join key itself, or adaptive execution could not split a crowded window.
     windows = (
         arrivals.select(windowing.start(), "arrival")
         .join(deadlines, "start")
-        .groupBy("start")
+        .groupBy(F.unix_seconds("start"))
         .agg(
             F.count("*").alias("records"),
             *(F.count_if(F.col("arrival") > F.col(f"after_{choice}")).alias(name) for choice, name in late.items()),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from moodtide.functions.clock import format_time, parse_time
+from moodtide.functions.expressions import evaluated_once
 from moodtide.functions.sentiment import finite
-from moodtide.operators.frames import evaluated_once
 
 BLANK = "blank"
 MALFORMED = "malformed"

@@ -10,9 +10,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.functions.expressions import let
 from moodtide.functions.sentiment import squash
 from moodtide.functions.text import count_sign, tokens
-from moodtide.operators.frames import let
 from moodtide.operators.lookup import INLINE_WORDS, WordTable
 
 # The weights of the rules.
@@ -56,13 +56,13 @@ class LexiconScorer:
             return F.coalesce(self._lexicon.value(word) + tenths, tenths)
 
         sentiment = F.aggregate(tokens(text), F.lit(0).cast("long"), add, lambda tenths: squash(tenths / 10))
-        return _with_sentiment(rows, self._lexicon.prepare(rows, tokens(text)), sentiment)
+        return _with_sentiment(rows, self._lexicon.prepare(rows, text, tokens(text)), sentiment)
 
     def score_with_hits(self, rows: DataFrame, text: str) -> DataFrame:
         """Also add ``hits``, the number of words found in the lexicon."""
         found = F.array_compact(F.transform(tokens(text), self._lexicon.value))
         tally = let(found, lambda tenths: F.struct(F.size(tenths).alias("hits"), _sum_of(tenths, "long").alias("sum")))
-        tallied = self._lexicon.prepare(rows, tokens(text)).select(*rows.columns, tally.alias("_tally"))
+        tallied = self._lexicon.prepare(rows, text, tokens(text)).select(*rows.columns, tally.alias("_tally"))
         hits = F.greatest("_tally.hits", F.lit(0)).cast("long")
         return tallied.withColumns({"hits": hits, "sentiment": squash(F.col("_tally.sum") / 10)}).drop("_tally")
 
@@ -92,13 +92,13 @@ class RuleScorer:
 
         post = let(self._split(text), describe)
         sentiment = let(let(let(post, self._valence_sum), emphasise), squash)
-        return _with_sentiment(rows, self._prepare(rows, post["words"]), sentiment)
+        return _with_sentiment(rows, self._prepare(rows, text, post["words"]), sentiment)
 
     def _split(self, text: str) -> Column:
         return F.regexp_extract_all(text, F.lit("[A-Za-z']+"), 0)
 
-    def _prepare(self, rows: DataFrame, words: Column) -> DataFrame:
-        return self._modifiers.prepare(self._lexicon.prepare(rows, words), words)
+    def _prepare(self, rows: DataFrame, text: str, words: Column) -> DataFrame:
+        return self._modifiers.prepare(self._lexicon.prepare(rows, text, words), text, words)
 
     def _tenths(self, words: Column) -> Column:
         """For each word, its valence before any rule, or null."""

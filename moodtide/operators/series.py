@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.functions.clock import DAY, floor_time, seconds_between, shift, utc_day
-from moodtide.operators.frames import materialize
+from moodtide.support.frames import materialize
 
 # Smoothing weights stay within e**500, well inside the range of a double.
 _MAX_LOG_WEIGHT = 500

@@ -12,8 +12,9 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from moodtide.operators.frames import constant, evaluated_once, rows_if_small
+from moodtide.functions.expressions import constant, evaluated_once
 from moodtide.operators.lookup import gather
+from moodtide.support.frames import rows_if_small
 
 INLINE_PHRASES = 200
 
@@ -103,16 +104,21 @@ class Tracker:
             groups.append(F.when(_has_all([key_term]), F.concat(*matches)).otherwise(nothing))
         return F.concat(nothing, *groups)
 
-    def _tag_by_join(self, rows: DataFrame) -> DataFrame:
+    @cached_property
+    def _anchored(self) -> DataFrame:
         longest = F.array_max(F.transform("terms", lambda term: F.struct(F.length(term), term.alias("term"))))["term"]
-        anchored = self._terms.withColumn("key", F.substring(longest, 1, _ANCHOR_LENGTH))
-        shortest = anchored.agg(F.min(F.length("key"))).first()[0]
-        pieces = [
-            F.regexp_extract_all("_lowered", F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
-            for length in range(shortest, _ANCHOR_LENGTH + 1)
-        ]
+        return self._terms.withColumn("key", F.substring(longest, 1, _ANCHOR_LENGTH))
+
+    @cached_property
+    def _pieces(self) -> Column:
+        """All substrings of a text that are as long as some anchor."""
+        lengths = self._anchored.agg(F.collect_set(F.length("key"))).first()[0]
+        return F.concat(*(F.regexp_extract_all("_lowered", F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in lengths))
+
+    def _tag_by_join(self, rows: DataFrame) -> DataFrame:
         confirmed = F.filter(
             "_candidates", lambda phrase: F.forall(phrase["terms"], lambda term: F.col("_lowered").contains(term))
         )
         matches = F.transform(confirmed, lambda phrase: phrase.dropFields("terms", "key"))
-        return gather(rows, F.concat(*pieces), anchored, "_candidates").withColumn("matches", evaluated_once(matches))
+        with_candidates = gather(rows, "_lowered", self._pieces, self._anchored, "_candidates")
+        return with_candidates.withColumn("matches", evaluated_once(matches))

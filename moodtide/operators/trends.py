@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.functions.clock import DAY, HOUR, floor_time, seconds_between, shift
+from moodtide.functions.expressions import constant
 from moodtide.functions.sentiment import CLASSES, count_name
 from moodtide.operators.baselines import SIGMAS, Baseline
-from moodtide.operators.frames import constant, materialize
 from moodtide.operators.series import merge_runs, running_extreme, smooth, with_previous
 from moodtide.operators.windows import STANDARD, Windowing, count_columns, merge_totals, metrics, timed
+from moodtide.support.frames import materialize
 
 GRAINS = {"5 minutes": 300, "1 hour": HOUR, "1 day": DAY}
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.clock import HOUR, floor_time, utc_day
 from moodtide.functions.text import tokens
-from moodtide.operators.frames import spool
 from moodtide.operators.windows import scored, totals_by
+from moodtide.support.frames import spool
 
 # No token is empty, so the empty string can count the posts themselves in the same pass.
 _ANY_POST = ""

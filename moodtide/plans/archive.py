@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodtide.batch.offline import SHOWN_WINDOWS
 from moodtide.batch.upkeep import rescore
 from moodtide.operators import distributions, trends, words
-from moodtide.operators.audience import daily_subjects
+from moodtide.operators.audience import copy_effect, daily_subjects
 from moodtide.operators.hashtags import propagate_sentiment
 from moodtide.operators.windows import metrics, newest
 from moodtide.plans.workspace import Workspace
@@ -62,7 +62,12 @@ def window_extreme_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked subjects day by day: share of voice, mood, and change in volume."""
     work = Workspace(spark, data_dir)
-    return daily_subjects(work.archived_texts(), work.tracker())
+    return daily_subjects(work.archived_texts(), work.tracker)
+
+
+def pasted_text_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far slogans that are posted again and again, which no repost filter catches, shift each day's mood."""
+    return copy_effect(Workspace(spark, data_dir).archive())
 
 
 def daily_driver_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +96,7 @@ def rescore_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the archive again with the current lexicon, into a new table; gives each post's class before and after."""
     work = Workspace(spark, data_dir)
     table = SnapshotTable(spark, work.place("rescored"))
-    rescore(work.archived_texts(), work.scorer(), table)
+    rescore(work.archived_texts(), work.scorer, table)
     return table.read().select("record_id", "sentiment", "old_class", "new_class")
 
 

@@ -142,3 +142,11 @@ RESCORED_POSTS = f"""
 WITH posts AS (SELECT record_id, text, sentiment AS earlier FROM {ARCHIVE})
 SELECT record_id, sentiment, {class_of("earlier")} AS old_class, {class_of("sentiment")} AS new_class
 FROM {with_score("posts", "text")}"""
+
+PASTED_TEXT_EFFECT = f"""
+SELECT ts::DATE AS post_day, count(*) AS posts, count(DISTINCT text) AS texts, max(copies) AS top_text_posts,
+    avg(sentiment) AS avg_sentiment, sum(sentiment / copies) / texts AS per_text_sentiment
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY ts::DATE, text) AS copies
+    FROM {ARCHIVE} WHERE ts IS NOT NULL AND text IS NOT NULL AND sentiment IS NOT NULL)
+GROUP BY post_day"""

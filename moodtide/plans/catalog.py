@@ -1,7 +1,8 @@
 """The named queries by name, for the command line. Every public function of a query module is one."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,3 +14,18 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, settings: Mapping[str, str]) -> DataFrame:
+    """Run a query whose further parameters are given as text."""
+    query = QUERIES[name]
+    types = dict(list(inspect.get_annotations(query).items())[2:-1])
+    if unknown := settings.keys() - types.keys():
+        raise ValueError(f"{name} has no parameter {min(unknown)}; it has {', '.join(types) or 'none'}")
+    parsers = {datetime: _utc_time, int: int}
+    return query(spark, data_dir, **{key: parsers.get(types[key], str)(text) for key, text in settings.items()})

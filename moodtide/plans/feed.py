@@ -11,6 +11,7 @@ from moodtide.functions.status import body
 from moodtide.functions.text import clean_text, count_links, without_links
 from moodtide.models.count_models import fit_linear
 from moodtide.operators import audience
+from moodtide.operators.agreement import class_changes
 from moodtide.operators.baselines import Baseline
 from moodtide.operators.collector import original_posts
 from moodtide.operators.full_rules import FullRuleScorer
@@ -22,27 +23,33 @@ from moodtide.operators.windows import metrics
 from moodtide.plans.workspace import Workspace
 from moodtide.sources.feed import STATUS_SCHEMA
 from moodtide.sources.history import HistoryFolder
-from moodtide.sources.tables import AppendTable, DayTable, SnapshotTable
+from moodtide.sources.tables import AppendTable, DayTable
 from moodtide.sources.topic import FolderTopic
 from moodtide.streaming.collectors import collect_history, collect_to_topic, collect_unique
 from moodtide.streaming.live import LiveJob
 from moodtide.streaming.replay import replay_files
 from moodtide.streaming.tallies import tally_feed_subjects
+from moodtide.support.folder import temporary_folder
 
 
 def _unlinked_bodies(work: Workspace) -> DataFrame:
     return work.statuses().select("status_id", without_links(body()).alias("text"))
 
 
-def _publish(work: Workspace, feed: DataFrame) -> FolderTopic:
-    topic = FolderTopic(work.spark, work.place("topic"))
-    collect_to_topic(feed, work.collector(), topic, work.run("publish")).awaitTermination()
+def _publish(work: Workspace, feed: DataFrame, path: str) -> FolderTopic:
+    topic = FolderTopic(work.spark, path)
+    collect_to_topic(feed, work.collector, topic, work.run("publish")).awaitTermination()
     return topic
 
 
+def _through_topic(work: Workspace, feed: DataFrame, job: LiveJob) -> DataFrame:
+    with temporary_folder(work.spark) as folder:
+        return work.final_board(job, _publish(work, feed, folder.path).stream())
+
+
 def _subject_windows(work: Workspace) -> DataFrame:
     table = DayTable(work.spark, work.place("subject_windows"))
-    tally_feed_subjects(work.feed(), work.collector(), table, work.run()).awaitTermination()
+    tally_feed_subjects(work.feed(), work.collector, table, work.run()).awaitTermination()
     return table.read()
 
 
@@ -55,7 +62,7 @@ def filter_original_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_tracked_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct status with each tracked subject whose phrases it matches."""
     work = Workspace(spark, data_dir)
-    return audience.status_subjects(work.statuses(), work.tracker())
+    return audience.status_subjects(work.statuses(), work.tracker)
 
 
 def clean_status_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +76,7 @@ def clean_status_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_status_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status with its lexicon hits, its score and its class."""
     work = Workspace(spark, data_dir)
-    scored = work.scorer().score_with_hits(_unlinked_bodies(work), "text")
+    scored = work.scorer.score_with_hits(_unlinked_bodies(work), "text")
     return scored.select("status_id", "hits", "sentiment", classify(F.col("sentiment")).alias("sentiment_class"))
 
 
@@ -86,18 +93,26 @@ def score_full_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("status_id", "sentiment", classify(F.col("sentiment")).alias("sentiment_class"))
 
 
+def scoring_rule_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many collected statuses would change class if the collectors switched the main rules on."""
+    work = Workspace(spark, data_dir)
+    kept = work.tracker.keep(original_posts(work.statuses()), "body")
+    texts = kept.select(without_links(F.col("body")).alias("text"))
+    return class_changes(texts, work.scorer, RuleScorer(work.lexicon(), work.modifiers()))
+
+
 def collect_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the history collector over the feed, and read its JSON-lines folder back."""
     work = Workspace(spark, data_dir)
     history = HistoryFolder(spark, work.place("history"))
-    collect_history(work.feed(), work.collector(), history, work.run()).awaitTermination()
+    collect_history(work.feed(), work.collector, history, work.run()).awaitTermination()
     return history.records(with_text=True).select("timestamp", "text", "sentiment")
 
 
 def collect_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live collector over the feed, and decode the messages that it published."""
     work = Workspace(spark, data_dir)
-    topic = _publish(work, work.feed())
+    topic = _publish(work, work.feed(), work.place("topic"))
     return decode_records(topic.read(), "payload", with_text=True).select(
         F.lit(topic.name).alias("topic"), "timestamp_text", "text", "sentiment"
     )
@@ -108,16 +123,14 @@ def collect_without_redeliveries(spark: SparkSession, data_dir: str, triggers: i
     work = Workspace(spark, data_dir)
     table = AppendTable(spark, work.place("statuses"))
     with replay_files(spark, work.table_path("statuses"), STATUS_SCHEMA, triggers) as feed:
-        collect_unique(feed, work.collector(), table, work.run()).awaitTermination()
+        collect_unique(feed, work.collector, table, work.run()).awaitTermination()
     return table.read().drop("day")
 
 
 def feed_to_live_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live collector and the live job in a row: statuses go through a topic and come out as window metrics."""
     work = Workspace(spark, data_dir)
-    board = SnapshotTable(spark, work.place("windows"))
-    LiveJob().emit_all(_publish(work, work.feed()).stream(), board.replace, work.run()).awaitTermination()
-    return board.read()
+    return _through_topic(work, work.feed(), LiveJob())
 
 
 def feed_to_comparison(
@@ -126,15 +139,11 @@ def feed_to_comparison(
     """The whole system: collect a history before ``live_from``, learn from it, then compare and predict the rest."""
     work = Workspace(spark, data_dir)
     is_past = F.col("created_at") < live_from
-    history = HistoryFolder(spark, work.place("history"))
-    past = work.feed().where(is_past)
-    collect_history(past, work.collector(), history, work.run("collect")).awaitTermination()
-    windows = history_windows(history)
-    job = LiveJob(fit_linear(windows), Baseline.of(windows))
-
-    board = SnapshotTable(spark, work.place("comparison"))
-    job.emit_all(_publish(work, work.feed().where(~is_past)).stream(), board.replace, work.run()).awaitTermination()
-    return board.read()
+    with temporary_folder(spark) as folder:
+        history = HistoryFolder(spark, folder.path)
+        collect_history(work.feed().where(is_past), work.collector, history, work.run("collect")).awaitTermination()
+        windows = history_windows(history)
+    return _through_topic(work, work.feed().where(~is_past), LiveJob(fit_linear(windows), Baseline.of(windows)))
 
 
 def live_subject_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,29 +159,28 @@ def live_subject_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def collector_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many statuses each of the collector's filters drops, day by day."""
     work = Workspace(spark, data_dir)
-    return funnel(work.statuses(), work.tracker())
+    return funnel(work.statuses(), work.tracker)
 
 
 def track_phrase_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each tracked phrase brings in. One with ``kept_only`` 0 could be dropped without loss."""
     work = Workspace(spark, data_dir)
-    return audience.phrase_yield(work.statuses(), work.tracker())
+    return audience.phrase_yield(work.statuses(), work.tracker)
 
 
 def repost_filter_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dropping reposts shifts each hour's volume and mean sentiment."""
     work = Workspace(spark, data_dir)
-    return audience.repost_effect(work.statuses(), work.collector())
+    return audience.repost_effect(work.statuses(), work.collector)
 
 
 def author_balanced_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's mood with one vote per author, which shows whether a few loud accounts make it."""
     work = Workspace(spark, data_dir)
-    collector = work.collector()
-    return audience.author_balance(collector.records(collector.screen(work.statuses())))
+    return audience.author_balance(work.collector.records(work.collector.screen(work.statuses())))
 
 
 def approx_subject_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different authors talk about each subject, per day and in all."""
     work = Workspace(spark, data_dir)
-    return audience.subject_reach(work.statuses(), work.tracker())
+    return audience.subject_reach(work.statuses(), work.tracker)

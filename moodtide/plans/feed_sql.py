@@ -66,6 +66,12 @@ sums AS (
 SELECT status_id, CASE WHEN body IS NOT NULL THEN coalesce(s / sqrt(s * s + 15), 0) END AS sentiment
 FROM bodies LEFT JOIN sums USING (clean)"""
 
+RULE_EFFECT = f"""{_POSTS},
+with_rules AS (SELECT DISTINCT status_id, sentiment AS new_sentiment FROM ({RULE_SCORES}))
+SELECT {class_of("sentiment")} AS old_class, {class_of("new_sentiment")} AS new_class, count(*) AS posts,
+    avg(new_sentiment - sentiment) AS avg_shift
+FROM collected JOIN with_rules USING (status_id) GROUP BY ALL"""
+
 COLLECTED_RECORDS = f'{_POSTS} SELECT ts AS "timestamp", clean AS text, sentiment FROM collected'
 
 PUBLISHED_MESSAGES = f"""{_POSTS}

@@ -44,7 +44,7 @@ def window_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 def sentiment_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether live scores are still distributed like the history on which baseline and models rest."""
     work = Workspace(spark, data_dir)
-    return distributions.drift(work.history().records(), decode_records(work.topic().read(), "payload"))
+    return distributions.drift(work.history().records(), decode_records(work.messages(), "payload"))
 
 
 def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +80,5 @@ def merge_history_and_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """One window table for both layers: history replaces the provisional live windows, which fill the rest."""
     work = Workspace(spark, data_dir)
     table = DayTable(spark, work.place("windows"))
-    serve_layers(work.history().records(), decode_records(work.topic().read(), "payload"), table)
+    serve_layers(work.history().records(), decode_records(work.messages(), "payload"), table)
     return metrics(table.read(), leading=["start", "origin", "replaced"])

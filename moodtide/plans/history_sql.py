@@ -8,7 +8,6 @@ from moodtide.plans.shared_sql import (
     TOPIC,
     TOTALS,
     bucket,
-    by_class,
     counts,
     per_class,
     windows,

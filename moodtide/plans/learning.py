@@ -3,13 +3,16 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodtide.models import count_models, studies
 from moodtide.models.valences import as_lexicon, learn_valences
-from moodtide.operators.frames import materialize
+from moodtide.operators.agreement import accuracy
+from moodtide.operators.scoring import LexiconScorer
 from moodtide.operators.windows import scored, window_totals
 from moodtide.plans.workspace import Workspace
 from moodtide.sources.tables import SnapshotTable, new_token
+from moodtide.support.frames import materialize
 
 TEST_FROM = datetime(2024, 2, 26, tzinfo=UTC)
 
@@ -42,6 +45,11 @@ def tune_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.cross_validate(Workspace(spark, data_dir).archive_windows())
 
 
+def window_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the window length: how much of the archive's counts the models explain, from ten seconds to an hour."""
+    return studies.sweep_window_lengths(Workspace(spark, data_dir).archive())
+
+
 def backtest_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily retraining replayed over the archive: each day's error, beside that of the mean."""
     return studies.backtest(Workspace(spark, data_dir).archive_windows())
@@ -50,7 +58,7 @@ def backtest_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate count models and mean counts for every tracked subject."""
     work = Workspace(spark, data_dir)
-    records = work.tracker().by_subject(scored(work.archived_texts()), "text")
+    records = work.tracker.by_subject(scored(work.archived_texts()), "text")
     return studies.models_by(window_totals(records, keys=["subject"]), "subject")
 
 
@@ -68,6 +76,14 @@ def forecast_next_window(spark: SparkSession, data_dir: str, test_from: datetime
 def learn_token_valences(spark: SparkSession, data_dir: str, lexicon_dir: str | None = None) -> DataFrame:
     """Learn word valences from the archive's stored scores, and write them as a lexicon table."""
     work = Workspace(spark, data_dir)
-    valences = learn_valences(work.archive())
+    valences = learn_valences(work.archived_texts())
     SnapshotTable(spark, lexicon_dir or work.place("lexicon")).replace(as_lexicon(valences), new_token())
     return valences
+
+
+def learned_lexicon_accuracy(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
+    """Whether a lexicon learned from earlier posts gives the stored scores of later ones better than the given one."""
+    work = Workspace(spark, data_dir)
+    posts, is_test = work.archived_texts(), F.col("timestamp") >= test_from
+    learned = LexiconScorer(as_lexicon(learn_valences(posts.where(~is_test))))
+    return accuracy(posts.where(is_test), {"given": work.scorer, "learned": learned})

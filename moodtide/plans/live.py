@@ -23,14 +23,8 @@ from moodtide.streaming.replay import replay, replay_by_day, replay_files
 from moodtide.streaming.retraining import DailyModels, predict_with_daily_models
 
 
-def _final_board(work: Workspace, job: LiveJob, messages: DataFrame) -> DataFrame:
-    board = SnapshotTable(work.spark, work.place("board"))
-    job.emit_all(messages, board.replace, work.run()).awaitTermination()
-    return board.read()
-
-
 def _live_windows(work: Workspace) -> DataFrame:
-    return monitors.live_windows(work.topic().stream())
+    return monitors.live_windows(work.message_stream())
 
 
 def _baseline(work: Workspace) -> Baseline:
@@ -42,26 +36,26 @@ def live_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     board = SnapshotTable(spark, work.place("board"))
     with work.history_folder() as history:
-        compare_with_history(history, work.topic().stream(), board.replace, work.run()).awaitTermination()
+        compare_with_history(history, work.message_stream(), board.replace, work.run()).awaitTermination()
     return board.read()
 
 
 def live_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job alone: sentiment statistics and class counts of every window on the topic."""
     work = Workspace(spark, data_dir)
-    return _final_board(work, LiveJob(), work.topic().stream())
+    return work.final_board(LiveJob(), work.message_stream())
 
 
 def live_predict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job with models only: each window's class counts beside the predicted ones."""
     work = Workspace(spark, data_dir)
-    return _final_board(work, LiveJob(models=fit_linear(work.history_windows())), work.topic().stream())
+    return work.final_board(LiveJob(models=fit_linear(work.history_windows())), work.message_stream())
 
 
 def live_compare_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job with the baseline only: how each window's class counts differ from the history's means."""
     work = Workspace(spark, data_dir)
-    return _final_board(work, LiveJob(baseline=_baseline(work)), work.topic().stream())
+    return work.final_board(LiveJob(baseline=_baseline(work)), work.message_stream())
 
 
 def live_from_latest(
@@ -69,7 +63,7 @@ def live_from_latest(
 ) -> DataFrame:
     """The live job started at the end that the topic had at ``started_at``, so that it skips the backlog."""
     work = Workspace(spark, data_dir)
-    return _final_board(work, LiveJob(), work.topic().stream(Start.LATEST, work.run().checkpoint, started_at))
+    return work.final_board(LiveJob(), work.topic().stream(Start.LATEST, work.run().checkpoint, started_at))
 
 
 def live_restart_recovery(
@@ -78,10 +72,10 @@ def live_restart_recovery(
     """The live job stopped at ``stopped_at`` and resumed from its checkpoint: all windows at the end of each run."""
     work = Workspace(spark, data_dir)
     boards = []
-    with replay(work.topic().read(), F.when(F.col("appended_at") < stopped_at, 1).otherwise(2)) as topic:
+    with replay(work.messages(), F.when(F.col("appended_at") < stopped_at, 1).otherwise(2)) as topic:
         for run_no in (1, 2):
             topic.release(run_no)
-            boards.append(_final_board(work, LiveJob(), topic.stream).select(F.lit(run_no).alias("run_no"), "*"))
+            boards.append(work.final_board(LiveJob(), topic.stream).select(F.lit(run_no).alias("run_no"), "*"))
     return boards[0].union(boards[1])
 
 
@@ -89,7 +83,7 @@ def live_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live window written once, when it closes after the allowed lateness, as the topic arrives day by day."""
     work = Workspace(spark, data_dir)
     table = AppendTable(spark, work.place("closed"))
-    with replay_by_day(work.topic().read()) as topic:
+    with replay_by_day(work.messages()) as topic:
         topic.play(LiveJob().emit_closed(topic.stream, table.append, work.steady_run()))
     return table.read()
 
@@ -107,7 +101,7 @@ def live_board_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live display showed at the end of each day of arrival: the newest windows as known then."""
     work = Workspace(spark, data_dir)
     table = AppendTable(spark, work.place("displays"))
-    with replay_by_day(work.topic().read()) as topic:
+    with replay_by_day(work.messages()) as topic:
         topic.play(monitors.record_board(topic.stream, table.append, work.steady_run()))
     return table.read().select(utc_day("as_of").alias("arrival_day"), "*").drop("as_of")
 
@@ -116,7 +110,7 @@ def live_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smoother live view: metrics over five minutes, moving on every 30 seconds."""
     work = Workspace(spark, data_dir)
     table = DayTable(spark, work.place("sliding"))
-    tallies.tally_sliding(work.topic().stream(), table, work.run()).awaitTermination()
+    tallies.tally_sliding(work.message_stream(), table, work.run()).awaitTermination()
     return metrics(table.read(), "_stream")
 
 
@@ -148,9 +142,9 @@ def live_compare_same_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_subject_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's live windows beside that subject's own means in the history."""
     work = Workspace(spark, data_dir)
-    tracker, table = work.tracker(), DayTable(spark, work.place("subject_windows"))
+    tracker, table = work.tracker, DayTable(spark, work.place("subject_windows"))
     baseline = subject_baseline(work.history().records(with_text=True), tracker)
-    tallies.tally_topic_subjects(work.topic().stream(), tracker, table, work.run()).awaitTermination()
+    tallies.tally_topic_subjects(work.message_stream(), tracker, table, work.run()).awaitTermination()
     return baseline.compare(table.read(), ["subject", "start"])
 
 
@@ -158,7 +152,7 @@ def live_frequent_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's most used hashtags on the topic: candidates for new tracked phrases."""
     work = Workspace(spark, data_dir)
     frequent, table = FrequentHashtags(), DayTable(spark, work.place("hashtags"))
-    tallies.tally_hashtags(work.topic().stream(), frequent, table, work.run()).awaitTermination()
+    tallies.tally_hashtags(work.message_stream(), frequent, table, work.run()).awaitTermination()
     return frequent.report(table.read())
 
 
@@ -177,24 +171,32 @@ def live_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     models = DailyModels(work.history_windows(), AppendTable(spark, work.place("models")))
     table = SnapshotTable(spark, work.place("predictions"))
-    with replay_by_day(work.topic().read()) as topic:
+    with replay_by_day(work.messages()) as topic:
         topic.play(predict_with_daily_models(topic.stream, models, table.replace, work.steady_run()))
     return table.read()
 
 
+def live_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour as they arrive, the messages that are unusable or overdue, so that a sick collector shows early."""
+    work = Workspace(spark, data_dir)
+    table = DayTable(spark, work.place("health"))
+    monitors.follow_health(work.message_stream(), table, work.run()).awaitTermination()
+    return table.read()
+
+
 def archive_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topic into a lasting table, with undecodable messages in a quarantine; gives the rows of both."""
     work = Workspace(spark, data_dir)
     table = RecordTable(spark, work.place("archive"))
-    archive_topic(work.topic().stream(), table, work.run()).awaitTermination()
+    archive_topic(work.message_stream(), table, work.run()).awaitTermination()
     return table.outcomes(["partition_id", "msg_offset"], accepted="stored")
 
 
 def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records and windows that each choice of allowed lateness would put at risk."""
-    return sweep_lateness(Workspace(spark, data_dir).topic().read())
+    return sweep_lateness(Workspace(spark, data_dir).messages())
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offsets, unusable messages, resent records and delay in each partition of the topic."""
-    return partition_audit(Workspace(spark, data_dir).topic().read())
+    return partition_audit(Workspace(spark, data_dir).messages())

@@ -90,6 +90,14 @@ FROM {windows(with_subjects("messages", "text"), "subject,")} LEFT JOIN usual US
 ARCHIVED_MESSAGES = f"""
 SELECT partition_id, msg_offset, coalesce(problem, 'stored') AS outcome, {RECORD_FIELDS} FROM {TOPIC}"""
 
+TOPIC_HEALTH = f"""
+SELECT {bucket(3600, "appended_at")} AS start, count(*) AS messages, count(*) FILTER (problem = 'blank') AS blank,
+    count(*) FILTER (problem = 'malformed') AS malformed, count(*) FILTER (problem = 'no_time') AS no_time,
+    count(ts) FILTER (sentiment IS NULL) AS no_sentiment, count(ts) FILTER (sentiment IS NOT NULL) AS usable,
+    count(*) FILTER (appended_at > ts + INTERVAL 10 SECONDS) AS overdue,
+    max(epoch_us(appended_at) - epoch_us(ts)) / 1e6 AS max_delay_seconds
+FROM {TOPIC} GROUP BY ALL"""
+
 LATENESS_SWEEP = f"""
 SELECT lateness_seconds, count(ts) AS records, count(*) FILTER (overdue >= lateness_seconds) AS late_records,
     count(DISTINCT {bucket(30)}) FILTER (overdue >= lateness_seconds) AS windows_affected,

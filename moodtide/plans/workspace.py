@@ -12,10 +12,11 @@ from moodtide.operators.scoring import LexiconScorer
 from moodtide.operators.tracking import Tracker
 from moodtide.operators.windows import window_totals
 from moodtide.sources.dataset import Dataset
-from moodtide.sources.folder import Folder, scratch_folder, temporary_folder
 from moodtide.sources.history import HistoryFolder
-from moodtide.sources.tables import new_token
+from moodtide.sources.tables import SnapshotTable, new_token
+from moodtide.streaming.live import LiveJob
 from moodtide.streaming.runner import WITHOUT_PAUSE, Run
+from moodtide.support.folder import Folder, scratch_folder, temporary_folder
 
 
 class Workspace(Dataset):
@@ -37,17 +38,20 @@ class Workspace(Dataset):
         """Settings for a stream that runs until it is stopped, as a replay needs."""
         return Run(self.run().checkpoint, WITHOUT_PAUSE)
 
+    @cached_property
     def tracker(self) -> Tracker:
         """The dataset's phrases."""
         return Tracker(self.phrases())
 
+    @cached_property
     def scorer(self) -> LexiconScorer:
         """The plain scorer with the dataset's lexicon."""
         return LexiconScorer(self.lexicon())
 
+    @cached_property
     def collector(self) -> Collector:
         """The collector for English statuses, with the dataset's phrases and lexicon."""
-        return Collector(self.tracker(), self.scorer())
+        return Collector(self.tracker, self.scorer)
 
     @contextmanager
     def history_folder(self) -> Iterator[HistoryFolder]:
@@ -64,3 +68,9 @@ class Workspace(Dataset):
     def archive_windows(self) -> DataFrame:
         """The archive's window totals."""
         return window_totals(self.archive())
+
+    def final_board(self, job: LiveJob, messages: DataFrame) -> DataFrame:
+        """Run a live job until a stream is consumed, and give all windows as it emitted them last."""
+        board = SnapshotTable(self.spark, self.place("board"))
+        job.emit_all(messages, board.replace, self.run()).awaitTermination()
+        return board.read()

@@ -1,4 +1,7 @@
-"""The Spark session of the command line. The library itself works in any session."""
+"""Spark sessions and their settings. The library works in any session and leaves its settings as they were."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,5 +15,21 @@ _SETTINGS = {
 
 
 def build_session(name: str = "moodtide", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session that shows times in UTC. Master, sizes and shared folders come from ``spark-submit``."""
+    """The session of the command line, which shows times in UTC. Master and sizes come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change the session's settings for the block. A stream or a cache that starts in it keeps a copy of them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

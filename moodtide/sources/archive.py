@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.functions.sentiment import finite
-from moodtide.sources.files import read_table
+from moodtide.support.files import read_table
 
 ARCHIVE_SCHEMA = "record_id BIGINT, created_at TIMESTAMP, text STRING, sentiment DOUBLE"
 

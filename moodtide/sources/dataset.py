@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodtide.sources.archive import read_archive
 from moodtide.sources.feed import STATUS_SCHEMA, stream_feed
-from moodtide.sources.files import read_table
-from moodtide.sources.folder import Folder
 from moodtide.sources.history import LINE_SCHEMA, HistoryTable
 from moodtide.sources.topic import FolderTopic
 from moodtide.sources.words import read_lexicon, read_modifiers, read_phrases
+from moodtide.support.files import read_table
+from moodtide.support.folder import Folder
 
 # A table in one file of such a size is likely one row group, and so one task, yet worth more than one core.
-_UNSPLIT_BYTES = range(1 << 20, 256 << 20)
+_UNSPLIT_BYTES = range(2 << 20, 128 << 20)
 
 
 @dataclass(frozen=True)
@@ -34,12 +34,20 @@ class Dataset:
 
     def history(self) -> HistoryTable:
         """The lines of the collectors' JSON-lines files."""
-        return HistoryTable(self._read("history_lines", LINE_SCHEMA))
+        return HistoryTable(self._spread("history_lines", self._read("history_lines", LINE_SCHEMA)))
 
     def topic(self) -> FolderTopic:
-        """The messages of the live topic."""
+        """The live topic."""
         return FolderTopic(self.spark, self.table_path("topic_messages"))
 
+    def messages(self) -> DataFrame:
+        """The topic's messages as a batch."""
+        return self._spread("topic_messages", self.topic().read())
+
+    def message_stream(self) -> DataFrame:
+        """The topic's messages as a stream, from the first."""
+        return self._spread("topic_messages", self.topic().stream())
+
     def archive(self) -> DataFrame:
         """The older posts as records."""
         return read_archive(self.spark, self.table_path("scored_posts"))

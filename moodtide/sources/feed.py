@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodtide.sources.files import Options, stream_files
+from moodtide.support.files import Options, stream_files
 
 STATUS_SCHEMA = (
     "status_id BIGINT, created_at TIMESTAMP, user_id BIGINT, text STRING, retweeted BOOLEAN, "

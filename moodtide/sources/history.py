@@ -6,9 +6,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodtide.operators.frames import broadcast_if_small, materialize, rows_if_small
 from moodtide.operators.records import decode_records, encode_record
-from moodtide.sources.folder import Folder, escape_glob
+from moodtide.support.folder import Folder, escape_glob
+from moodtide.support.frames import broadcast_if_small, materialize, rows_if_small
 
 LINE_SCHEMA = "file_name STRING, line_no BIGINT, raw_line STRING"
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from moodtide.functions.clock import utc_day
-from moodtide.operators.frames import cached, clustered
-from moodtide.sources.folder import Folder, OwnFolder, escape_glob
+from moodtide.support.folder import Folder, OwnFolder, escape_glob
+from moodtide.support.frames import cached, clustered
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 

@@ -11,10 +11,10 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.operators.frames import broadcast_if_small
 from moodtide.operators.records import encode_record
-from moodtide.sources.files import Options, read_table, stream_files
-from moodtide.sources.folder import Folder, escape_glob
+from moodtide.support.files import Options, read_table, stream_files
+from moodtide.support.folder import Folder, escape_glob
+from moodtide.support.frames import broadcast_if_small
 
 DEFAULT_TOPIC = "tweet"
 MESSAGE_SCHEMA = "partition_id BIGINT, msg_offset BIGINT, appended_at TIMESTAMP, message_key BINARY, payload BINARY"
@@ -132,7 +132,7 @@ Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(spark: SparkSession, address: str, options: Options | None = None) -> Topic:
-    """The topic at ``kafka://host:port[,host:port...][/name][?option=value&...]``, or else in the folder ``address``."""
+    """The topic at ``kafka://host:port[,...][/name][?option=value&...]``, or else in the folder ``address``."""
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(spark, address, options=options)
     parts = urlsplit(address)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.functions.sentiment import in_tenths
-from moodtide.operators.frames import small_frame
-from moodtide.sources.files import read_table
-from moodtide.sources.folder import escape_glob
 from moodtide.sources.tables import SnapshotTable
+from moodtide.support.files import read_table
+from moodtide.support.folder import escape_glob
+from moodtide.support.frames import small_frame
 
 LEXICON_SCHEMA = "token STRING, valence_tenths INT"
 MODIFIER_SCHEMA = "word STRING, kind STRING"

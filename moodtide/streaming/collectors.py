@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodtide.functions.clock import utc_day
 from moodtide.operators.collector import Collector, clean_and_score
-from moodtide.operators.frames import cached
 from moodtide.sources.history import HistoryFolder
 from moodtide.sources.record_table import RecordTable
 from moodtide.sources.tables import AppendTable, days_of
@@ -35,14 +34,13 @@ def collect_unique(feed: DataFrame, collector: Collector, table: AppendTable, ru
     day = F.col("day")
 
     def add_unseen(posts: DataFrame, token: str) -> None:
-        with cached(collector.tracker.keep(posts, "body")) as tracked:
-            unseen = tracked.dropDuplicates(["status_id"])
-            if table.exists():
-                days = days_of(tracked, day)
-                stored = table.read().where(day.isin(days) | (day.isNull() & F.lit(None in days)))
-                unseen = unseen.join(stored.select("status_id"), "status_id", "left_anti")
-            records = clean_and_score(unseen, collector.scorer)
-            table.append(records.select("status_id", "created_at", "text", "sentiment", day), token, ["day"])
+        unseen = collector.tracker.keep(posts, "body").dropDuplicates(["status_id"])
+        if table.exists():
+            days = days_of(posts, day)
+            stored = table.read().where(day.isin(days) | (day.isNull() & F.lit(None in days)))
+            unseen = unseen.join(stored.select("status_id"), "status_id", "left_anti")
+        records = clean_and_score(unseen, collector.scorer)
+        table.append(records.select("status_id", "created_at", "text", "sentiment", day), token, ["day"])
 
     posts = collector.screen(feed).select(
         "status_id", F.col("timestamp").alias("created_at"), utc_day("timestamp").alias("day"), "body"

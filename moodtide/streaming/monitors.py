@@ -1,4 +1,4 @@
-"""Jobs that watch the live windows and keep a report current. Their state is one row per window."""
+"""Jobs that watch the topic and keep a report current. Their state is at most one row per window."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from moodtide.functions.clock import hour_of_day, utc_day
 from moodtide.functions.sentiment import row_per_class
 from moodtide.models.count_models import CountModels, with_features
 from moodtide.operators.baselines import Baseline, KeyedBaseline, count_alerts
+from moodtide.operators.quality import arrival_report
 from moodtide.operators.records import decode_records
 from moodtide.operators.trends import mood_turns
 from moodtide.operators.windows import STANDARD, Windowing, metrics, newest, totals_by, window_totals
@@ -57,6 +58,11 @@ def follow_prediction_error(
     return run.start_aggregation(windows, report, "complete")
 
 
+def follow_health(messages: DataFrame, table: DayTable, run: Run, windowing: Windowing = STANDARD) -> StreamingQuery:
+    """Keep an hourly count of the messages that the live job passes over in silence, and of those that are overdue."""
+    return run.start_aggregation(arrival_report(messages, windowing), table.upsert, "update")
+
+
 def record_board(
     messages: DataFrame, sink: Sink, run: Run, count: int = BOARD_WINDOWS, windowing: Windowing = STANDARD
 ) -> StreamingQuery:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtide.functions.clock import utc_day
-from moodtide.sources.files import read_table, stream_files
-from moodtide.sources.folder import Folder, temporary_folder
+from moodtide.support.files import read_table, stream_files
+from moodtide.support.folder import Folder, temporary_folder
 
 
 class Replay:

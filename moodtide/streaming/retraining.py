@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtide.functions.clock import utc_day
+from moodtide.functions.expressions import constant
 from moodtide.models.grouped import MODEL_TYPE, class_examples, moments, prediction, solve_row
-from moodtide.operators.frames import constant, small_frame
 from moodtide.operators.records import decode_records
 from moodtide.operators.windows import STANDARD, Windowing, merge_totals, window_totals
 from moodtide.sources.tables import AppendTable
 from moodtide.streaming.runner import Run, Sink
+from moodtide.support.frames import small_frame
 
 _MODEL_SCHEMA = f"model_day DATE, live_records BIGINT, sentiment_class STRING, train_windows BIGINT, model {MODEL_TYPE}"
 

@@ -1,15 +1,15 @@
 """Start a stream that hands each trigger's rows to a sink."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from moodtide.operators.frames import cached
-from moodtide.sources.folder import Folder
+from moodtide.session import changed_settings
 from moodtide.sources.tables import new_token
+from moodtide.support.folder import Folder
+from moodtide.support.frames import cached
 
 # A sink gets a trigger's rows and a token that is the same whenever that trigger is repeated.
 Sink = Callable[[DataFrame, str], None]
@@ -27,22 +27,6 @@ _MOUNTED_FOLDER_SETTINGS = {
 }
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Change the session's settings for the block. A query that starts in it keeps a copy of them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @dataclass(frozen=True)
 class Run:
     """How a stream runs.
@@ -72,7 +56,7 @@ class Run:
         # Each state partition costs files in every trigger, so there are no more than the cluster runs at once.
         spark = stream.sparkSession
         useful = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
-        with _settings(spark, {_SHUFFLE_PARTITIONS: min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), useful)}):
+        with changed_settings(spark, {_SHUFFLE_PARTITIONS: min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), useful)}):
             return self._start(stream, deliver, mode)
 
     def _start(self, stream: DataFrame, sink: Sink, mode: str) -> StreamingQuery:
@@ -83,7 +67,8 @@ class Run:
 
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).option("checkpointLocation", self.checkpoint)
-        with _settings(stream.sparkSession, _MOUNTED_FOLDER_SETTINGS if checkpoint.path.startswith("file:") else {}):
+        is_mounted = checkpoint.path.startswith("file:")
+        with changed_settings(stream.sparkSession, _MOUNTED_FOLDER_SETTINGS if is_mounted else {}):
             return writer.foreachBatch(lambda rows, trigger_no: sink(rows, f"{job_id}-{trigger_no:08d}")).start()
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from moodtide.sources.folder import Folder, escape_glob
+from moodtide.support.folder import Folder, escape_glob
 
 # Options of one of Spark's sources, such as ``maxFilesPerTrigger``, which keeps a backlog from becoming one trigger.
 Options = Mapping[str, str | int]

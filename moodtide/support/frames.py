@@ -1,17 +1,21 @@
 """Small helpers that decide how often a DataFrame is computed and how it is joined."""
 
-import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.sources.files import read_table
-from moodtide.sources.folder import scratch_folder, shared_root
+from moodtide.functions.expressions import constant
+from moodtide.session import changed_settings
+from moodtide.support.files import read_table
+from moodtide.support.folder import scratch_folder, shared_root
 
 BROADCAST_ROWS = 200_000
 
+# Lets adaptive execution merge the small shuffle partitions of a cached result, as it does for any other.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute an aggregate once and keep it on shared storage, where it outlives any executor."""
@@ -32,27 +36,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    with changed_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a column that later filters refer to instead of computing it again.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into it, once for each
-    use. It cannot do that with the output of a generator.
-    """
-    return F.explode(F.array(value))
-
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` as one expression in which ``value`` is computed once, even if it is read in a loop."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def clustered(rows: DataFrame, column: str) -> DataFrame:
     """Bring aggregates together by ``column``, so that writing them makes few files on a cluster of any size."""
     can_split_large_groups = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
@@ -70,11 +61,6 @@ def rows_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
     return found if len(found) <= limit else None
 
 
-def constant(value: object, data_type: str) -> Column:
-    """A nested literal of any size, handed to Spark in one piece and folded when the plan is optimised."""
-    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few computed rows as a DataFrame, without starting the Python workers that ``createDataFrame`` needs."""
     return spark.range(1, numPartitions=1).select(F.inline(constant(list(rows), f"ARRAY<STRUCT<{schema}>>")))

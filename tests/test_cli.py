@@ -103,6 +103,7 @@ def test_live_uses_the_models_that_train_saved(run, table, capsys):
         (f"watch-same-hour {HISTORY} {LIVE}", 2),
         (f"watch-turns {LIVE}", 1),
         (f"watch-errors {HISTORY} {LIVE}", 3),
+        (f"watch-health {LIVE}", 1),
         (f"watch-board {LIVE}", 2),
         (f"retrain-daily {HISTORY} {LIVE} --models {{new}}/models", 6),
         (f"archive-topic --topic {{home}}/topic {ONCE}", 9),
@@ -142,6 +143,14 @@ def test_a_replayed_archive_gives_the_same_windows_live(run, table, spark, tmp_p
     assert column(table().orderBy("start"), "neg_tweet_count_stream") == column(offline, "neg_tweet_count")
 
 
+def test_a_query_takes_further_parameters(run, capsys):
+    evaluate = "query --name evaluate_count_models --data {data}"
+    assert run(f"{evaluate} --set test_from=2030-01-01") == 0
+    assert "|pos " not in capsys.readouterr().out
+    assert run(f"{evaluate} --set split=2030-01-01") == 1
+    assert "it has test_from" in capsys.readouterr().err
+
+
 def test_mistakes_end_with_a_message(run, tmp_path, capsys):
     (tmp_path / "history").mkdir()
     (tmp_path / "history" / "posts.json").write_text("\n{}")

@@ -128,6 +128,20 @@ def test_cross_validation_pools_the_folds(spark, data_dir, archive):
         assert [row["cv_rmse"] for row in own if row["is_best"]] == [min(row["cv_rmse"] for row in own)]
 
 
+def test_each_window_length_gets_its_own_models(spark, data_dir):
+    rows = fetch(learning.window_length_sweep(spark, data_dir))
+    statement = f"""
+        SELECT seconds, {shared_sql.bucket("seconds")}, {shared_sql.TOTALS}
+        FROM {shared_sql.ARCHIVE}, (SELECT unnest([10, 30, 60, 300, 3600]) AS seconds)
+        WHERE ts IS NOT NULL GROUP BY ALL"""
+    windows = run_sql(statement, data_dir)
+    assert len(rows) == 15
+    for row in rows:
+        x, y = brute.examples([w for w in windows if w["seconds"] == row["window_seconds"]], row["sentiment_class"])
+        assert (row["windows"], row["mean_count"], row["baseline_rmse"]) == pytest.approx((len(y), y.mean(), y.std()))
+        assert row["rmse"] == pytest.approx(brute.rmse(y, brute.predict(brute.elastic_net(x, y), x)))
+
+
 def test_backtest_retrains_every_day(spark, data_dir, archive):
     rows = fetch(learning.backtest_count_models(spark, data_dir))
     days = np.array([window["start"].date() for window in archive])

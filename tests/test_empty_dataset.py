@@ -17,6 +17,7 @@ FIXED_ROWS = {
     "clipped_baseline": 3,
     "history_count_summary": 5,
     "lateness_sweep": 6,
+    "learned_lexicon_accuracy": 2,
     "sentiment_distribution_drift": 16,
     "window_feature_correlations": 15,
 }

@@ -7,9 +7,9 @@ from collections import Counter
 import pytest
 
 from moodtide.functions.sentiment import CLASSES
-from moodtide.operators.frames import materialize
 from moodtide.operators.hashtags import FrequentHashtags
 from moodtide.plans import archive, feed, feed_sql, live, live_sql, shared_sql
+from moodtide.support.frames import materialize
 from tests.helpers import at, fetch, run_sql
 
 

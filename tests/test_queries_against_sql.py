@@ -11,6 +11,7 @@ STATEMENTS = {
     feed.clean_status_text: feed_sql.CLEAN_TEXTS,
     feed.score_status_sentiment: feed_sql.LEXICON_SCORES,
     feed.score_with_rules: feed_sql.RULE_SCORES,
+    feed.scoring_rule_effect: feed_sql.RULE_EFFECT,
     feed.collect_history_files: feed_sql.COLLECTED_RECORDS,
     feed.collect_topic_messages: feed_sql.PUBLISHED_MESSAGES,
     feed.collect_without_redeliveries: feed_sql.UNIQUE_STATUSES,
@@ -42,6 +43,7 @@ STATEMENTS = {
     live.live_count_alerts: live_sql.COUNT_ALERTS,
     live.live_compare_same_hour: live_sql.SAME_HOUR_COMPARISON,
     live.live_subject_compare: live_sql.SUBJECT_COMPARISON,
+    live.live_topic_health: live_sql.TOPIC_HEALTH,
     live.archive_topic_messages: live_sql.ARCHIVED_MESSAGES,
     live.lateness_sweep: live_sql.LATENESS_SWEEP,
     live.topic_partition_audit: live_sql.PARTITION_AUDIT,
@@ -54,6 +56,7 @@ STATEMENTS = {
     archive.threshold_sweep: archive_sql.THRESHOLD_SWEEP,
     archive.window_extreme_posts: archive_sql.EXTREME_POSTS,
     archive.subject_daily_sentiment: archive_sql.DAILY_SUBJECTS,
+    archive.pasted_text_effect: archive_sql.PASTED_TEXT_EFFECT,
     archive.daily_driver_tokens: archive_sql.STRONGEST_TOKENS,
     archive.hourly_rising_tokens: archive_sql.RISING_TOKENS,
     archive.lexicon_gap_candidates: archive_sql.LEXICON_GAPS,

@@ -65,10 +65,9 @@ def _crash_and_resume(work: Workspace, kind, start):
 
 
 def test_history_collector_also_leaves_older_records_in_place(work, feed):
-    collector = work.collector()
     HistoryFolder(work.spark, work.place("output")).folder.write_text("older.json", '\n{"text": "older"}')
     history = _crash_and_resume(
-        work, HistoryFolder, lambda folder, run: collectors.collect_history(feed, collector, folder, run)
+        work, HistoryFolder, lambda folder, run: collectors.collect_history(feed, work.collector, folder, run)
     )
     records = history.records(with_text=True).where("raw_line != ''").select("timestamp", "text", "sentiment")
     older = {"timestamp": None, "text": "older", "sentiment": None}
@@ -76,9 +75,8 @@ def test_history_collector_also_leaves_older_records_in_place(work, feed):
 
 
 def test_live_collector(work, feed):
-    collector = work.collector()
     topic = _crash_and_resume(
-        work, FolderTopic, lambda topic, run: collectors.collect_to_topic(feed, collector, topic, run)
+        work, FolderTopic, lambda topic, run: collectors.collect_to_topic(feed, work.collector, topic, run)
     )
     records = decode_records(topic.read(), "payload", with_text=True).select("timestamp", "text", "sentiment")
     assert_same_rows(fetch(records), run_sql(feed_sql.COLLECTED_RECORDS, work.path))
@@ -86,11 +84,10 @@ def test_live_collector(work, feed):
 
 
 def test_collector_without_redeliveries(work, feed):
-    collector = work.collector()
     table = _crash_and_resume(
-        work, AppendTable, lambda table, run: collectors.collect_unique(feed, collector, table, run)
+        work, AppendTable, lambda table, run: collectors.collect_unique(feed, work.collector, table, run)
     )
-    collectors.collect_unique(work.feed(), collector, table, work.run("everything again")).awaitTermination()
+    collectors.collect_unique(work.feed(), work.collector, table, work.run("everything again")).awaitTermination()
     assert_same_rows(fetch(table.read().drop("day")), run_sql(feed_sql.UNIQUE_STATUSES, work.path))
 
 

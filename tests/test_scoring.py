@@ -12,7 +12,7 @@ from tests.helpers import assert_same_rows, fetch
 
 LEXICON = {"good": 20, "bad": -30, "kind": 24, "doubt": -15, "bomb": -22, "down": -5, "very": 2, "Bravo": 25}
 LEXICON |= {":)": 17, ":D": 24, ":-/": -9, "<3": 22, "gr8": 23, "well-made": 18, "naïve": -8, "let down": -17}
-LEXICON |= {"😀": 19, "👍": 10, "❤️": 30}
+LEXICON |= {"😀": 19, "👍": 10, "❤️": 30, "crying": -21, "grinning": 5}
 MODIFIERS = {"not": "negator", "never": "negator", "without": "negator", "very": "booster", "barely": "dampener"}
 
 # Each text with its valence sum.
@@ -39,6 +39,7 @@ FURTHER_RULES = {
     "good😀😀": 2 + 2 * 1.9,
     "👍🏽": 1,
     "❤️ and ❤": 6,
+    "😢 💣": -2.1 - 2.2,
     "not a b c good": 2 * -0.74,
     "so let down": -1.7,
     "it is the bomb": 3,

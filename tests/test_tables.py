@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from moodtide.sources.folder import Folder, shared_root, temporary_folder
 from moodtide.sources.tables import AppendTable, DayTable, SnapshotTable, open_table
+from moodtide.support.folder import Folder, shared_root, temporary_folder
 from tests.helpers import at, column
 
 

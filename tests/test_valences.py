@@ -10,24 +10,36 @@ from moodtide.models.valences import learn_valences
 from moodtide.plans import learning
 from moodtide.sources.dataset import Dataset
 from moodtide.sources.words import read_lexicon
+from tests.brute_force import rmse
 from tests.helpers import fetch
 
 
-def _assert_near_minimum(learned: list[dict], posts: list[dict]) -> None:
-    usable = [post for post in posts if None not in (post["text"], post["sentiment"]) and abs(post["sentiment"]) < 1]
-    bags = [Counter(re.findall("[a-z]+", post["text"].lower())) for post in usable]
-    uses = Counter(token for bag in bags for token in bag)
-    assert {row["token"]: row["posts"] for row in learned} == {token: n for token, n in uses.items() if n >= 5}
+def _bag(post: dict) -> Counter:
+    return Counter(re.findall("[a-z]+", post["text"].lower()))
+
+
+class Ridge:
+    """The regression written out as a dense matrix, and its ``best`` valences."""
+
+    def __init__(self, posts: list[dict]):
+        complete = [post for post in posts if None not in (post["text"], post["sentiment"])]
+        usable = [post for post in complete if abs(post["sentiment"]) < 1]
+        bags, scores = [_bag(post) for post in usable], np.array([post["sentiment"] for post in usable])
+        self.posts = {token: n for token, n in Counter(token for bag in bags for token in bag).items() if n >= 5}
+        self.x = np.array([[bag[token] for token in self.posts] for bag in bags], dtype=float)
+        self.y = scores * np.sqrt(15 / (1 - scores**2))
+        solution = np.linalg.solve(self.x.T @ self.x + np.eye(len(self.posts)), self.x.T @ self.y)
+        self.best = dict(zip(self.posts, solution))
 
-    x = np.array([[bag[row["token"]] for row in learned] for bag in bags], dtype=float)
-    scores = np.array([post["sentiment"] for post in usable])
-    y = scores * np.sqrt(15 / (1 - scores**2))
+    def loss(self, valences: dict[str, float]) -> float:
+        vector = np.array([valences[token] for token in self.posts])
+        return ((self.x @ vector - self.y) ** 2).sum() + (vector**2).sum()
 
-    def loss(valences: np.ndarray) -> float:
-        return ((x @ valences - y) ** 2).sum() + (valences**2).sum()
 
-    best = np.linalg.solve(x.T @ x + np.eye(len(learned)), x.T @ y)
-    assert loss(np.array([row["valence"] for row in learned])) <= 1.005 * loss(best)
+def _assert_near_minimum(learned: list[dict], posts: list[dict]) -> None:
+    ridge = Ridge(posts)
+    assert {row["token"]: row["posts"] for row in learned} == ridge.posts
+    assert ridge.loss({row["token"]: row["valence"] for row in learned}) <= 1.005 * ridge.loss(ridge.best)
 
 
 def test_valences_are_near_the_minimum_and_saved_as_a_lexicon(spark, data_dir, tmp_path):
@@ -46,3 +58,26 @@ def test_a_vocabulary_too_large_for_a_vector_is_solved_as_a_table(spark, awkward
 def test_copies_of_one_post(spark, text):
     posts = spark.range(6).selectExpr("id AS record_id", f"'{text}' AS text", "0.5D AS sentiment")
     _assert_near_minimum(fetch(learn_valences(posts)), fetch(posts))
+
+
+def test_accuracy_is_measured_on_posts_that_were_not_learned_from(spark, data_dir):
+    data = Dataset(spark, data_dir)
+    posts = fetch(data.archive().dropna())
+    later = [post for post in posts if post["timestamp"] >= learning.TEST_FROM]
+    learned = Ridge([post for post in posts if post["timestamp"] < learning.TEST_FROM]).best
+    lexicons = {
+        "given": {row["token"]: row["valence_tenths"] / 10 for row in fetch(data.lexicon())},
+        "learned": {token: round(valence, 1) for token, valence in learned.items()},
+    }
+    stored = np.array([post["sentiment"] for post in later])
+
+    rows = fetch(learning.learned_lexicon_accuracy(spark, data_dir))
+    assert [(row["scorer"], row["posts"]) for row in rows] == [(name, len(later)) for name in lexicons]
+    for row, lexicon in zip(rows, lexicons.values()):
+        sums = np.array([sum(lexicon.get(token, 0) for token in _bag(post).elements()) for post in later])
+        scores = sums / np.sqrt(sums**2 + 15)
+        same_class = np.sign(scores) * (abs(scores) > 0.1) == np.sign(stored) * (abs(stored) > 0.1)
+        # A learned valence may round to the neighbouring tenth of the exact one.
+        slack = 0.01 if row["scorer"] == "learned" else 1e-9
+        assert row["class_agreement"] == pytest.approx(same_class.mean(), abs=slack)
+        assert row["rmse"] == pytest.approx(rmse(stored, scores), abs=slack)
