@@ -84,6 +84,7 @@ STREAM = all_of(
     option("--checkpoint", "shared folder for the job's progress; the same one resumes the job"),
     option("--every", "time from one trigger to the next", default=WITHOUT_PAUSE),
     option("--once", "work off what has arrived and end", action="store_true", default=False),
+    option("--state-partitions", "most partitions for the state, at the first start", type=int, default=None),
     assignments("--source-option", "option of Spark's source, such as maxFilesPerTrigger=100"),
 )
 COLLECTOR = all_of(
@@ -147,7 +148,8 @@ class Arguments:
         return Collector(self.tracker(), self.scorer(), self.values.languages)
 
     def run(self) -> Run:
-        return Run(self.values.checkpoint, None if self.values.once else self.values.every)
+        interval = None if self.values.once else self.values.every
+        return Run(self.values.checkpoint, interval, self.values.state_partitions)
 
     def feed(self) -> DataFrame:
         return stream_feed(self.spark, self.values.feed, self.values.feed_format, dict(self.values.source_option))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from moodtide.operators.collector import Collector
 from moodtide.operators.scoring import LexiconScorer
 from moodtide.operators.tracking import Tracker
 from moodtide.operators.windows import window_totals
+from moodtide.session import expected_cores
 from moodtide.sources.dataset import Dataset
 from moodtide.sources.history import HistoryFolder
 from moodtide.sources.tables import SnapshotTable, new_token
@@ -18,6 +20,8 @@ from moodtide.streaming.live import LiveJob
 from moodtide.streaming.runner import WITHOUT_PAUSE, Run
 from moodtide.support.folder import Folder, scratch_folder, temporary_folder
 
+_INPUT_BYTES_PER_STATE_PARTITION = 64 << 20
+
 
 class Workspace(Dataset):
     """A dataset together with a fresh scratch folder on shared storage."""
@@ -26,17 +30,23 @@ class Workspace(Dataset):
     def _scratch(self) -> Folder:
         return scratch_folder(self.spark)
 
+    @cached_property
+    def _state_partitions(self) -> int:
+        """The most that a dataset of this size has use for."""
+        by_size = Folder(self.spark, self.path).size() // _INPUT_BYTES_PER_STATE_PARTITION
+        return max(min(by_size, expected_cores(self.spark)), 2)
+
     def place(self, name: str) -> str:
         """A path in the scratch folder."""
         return self._scratch / name
 
     def run(self, name: str = "job") -> Run:
         """Settings for a stream that works off its input and ends. The same name resumes the same stream."""
-        return Run(self.place(f"checkpoints/{name}"))
+        return Run(self.place(f"checkpoints/{name}"), state_partitions=self._state_partitions)
 
     def steady_run(self) -> Run:
         """Settings for a stream that runs until it is stopped, as a replay needs."""
-        return Run(self.run().checkpoint, WITHOUT_PAUSE)
+        return replace(self.run(), interval=WITHOUT_PAUSE)
 
     @cached_property
     def tracker(self) -> Tracker:

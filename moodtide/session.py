@@ -12,6 +12,7 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_FEWEST_EXPECTED_CORES = 8
 
 
 def build_session(name: str = "moodtide", settings: dict[str, str] | None = None) -> SparkSession:
@@ -19,6 +20,11 @@ def build_session(name: str = "moodtide", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def expected_cores(spark: SparkSession) -> int:
+    """The tasks that the cluster runs at once. One that adds executors on demand may have none yet."""
+    return max(spark.sparkContext.defaultParallelism, _FEWEST_EXPECTED_CORES)
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change the session's settings for the block. A stream or a cache that starts in it keeps a copy of them."""

@@ -28,7 +28,8 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
         entries = spark.read.csv(escape_glob(path), "token STRING, valence DOUBLE", sep="\t", quote="")
         return entries.dropna().groupBy("token").agg(in_tenths(F.avg("valence")).alias("valence_tenths"))
     learned = SnapshotTable(spark, path)
-    return learned.read() if learned.exists() else read_table(spark, path, LEXICON_SCHEMA)
+    is_learned = not learned.folder.is_file() and learned.exists()
+    return learned.read() if is_learned else read_table(spark, path, LEXICON_SCHEMA)
 
 
 def read_modifiers(spark: SparkSession, path: str) -> DataFrame:

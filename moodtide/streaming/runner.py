@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from moodtide.session import changed_settings
+from moodtide.session import changed_settings, expected_cores
 from moodtide.sources.tables import new_token
 from moodtide.support.folder import Folder
 from moodtide.support.frames import cached
@@ -18,7 +18,6 @@ WITHOUT_PAUSE = "0 seconds"
 
 _JOB_ID_FILE = "job-id"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_MIN_STATE_PARTITIONS = 8
 # On a mounted folder, the default manager starts several shell commands for each checkpoint file that it renames.
 _MOUNTED_FOLDER_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -34,10 +33,14 @@ class Run:
     ``checkpoint`` is the shared folder for its read position and state; starting again with the same one
     resumes the job. With an ``interval`` such as "5 seconds" the job runs until it is stopped. Without one
     it works off what has arrived and ends.
+
+    Each partition of the state costs files in every trigger. ``state_partitions`` limits their number, by
+    default to what the cluster runs at once. Spark keeps the number of the first start.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, stream: DataFrame, sink: Sink) -> StreamingQuery:
         """Start a stream without state."""
@@ -53,10 +56,9 @@ class Run:
                 rows.write.format("noop").mode("append").save()
                 sink(rows, token)
 
-        # Each state partition costs files in every trigger, so there are no more than the cluster runs at once.
         spark = stream.sparkSession
-        useful = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
-        with changed_settings(spark, {_SHUFFLE_PARTITIONS: min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), useful)}):
+        limit = self.state_partitions or expected_cores(spark)
+        with changed_settings(spark, {_SHUFFLE_PARTITIONS: min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), limit)}):
             return self._start(stream, deliver, mode)
 
     def _start(self, stream: DataFrame, sink: Sink, mode: str) -> StreamingQuery:

@@ -12,7 +12,7 @@ from moodtide.sources.tables import open_table
 from tests.helpers import at, column, fetch
 
 COLLECT = "--feed-format json --track zorvik 'elm vote' --languages en de --lexicon {home}/lexicon.txt"
-ONCE = "--once --checkpoint {new}/checkpoint"
+ONCE = "--once --checkpoint {new}/checkpoint --state-partitions 2"
 LIVE = f"--topic {{home}}/topic --start earliest {ONCE}"
 HISTORY = "--history {home}/history"
 ARCHIVE = "--archive {data}/scored_posts.parquet"

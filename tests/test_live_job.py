@@ -80,9 +80,12 @@ def test_starting_at_the_latest_message_skips_the_backlog_only_once(topic, tmp_p
     assert sink.triggers[-1] == [("05:30", 2), ("05:00", 1), ("00:00", 1)]
 
 
-def test_starting_a_job_leaves_the_session_as_it_was(spark, topic, tmp_path):
+def test_limiting_the_state_partitions_leaves_the_session_as_it_was(spark, topic, tmp_path):
     before = spark.conf.getAll
-    LiveJob().emit_all(topic.stream(), Recorder(), Run(str(tmp_path / "checkpoint"))).awaitTermination()
+    _send(topic, TRIGGERS[0])
+    query = LiveJob().emit_all(topic.stream(), Recorder(), Run(str(tmp_path / "checkpoint"), state_partitions=3))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
     assert spark.conf.getAll == before
 
 

@@ -1,11 +1,13 @@
 """Reading and writing the record format. The broken lines are corrupted on purpose."""
 
+import json
 import math
 
 import pytest
 
 from moodtide.operators.records import decode_records, encode_record
-from tests.helpers import at, fetch
+from moodtide.plans import archive, shared_sql
+from tests.helpers import at, fetch, run_sql
 
 TIME = '"timestamp": "2024-03-01 10:00:00"'
 NOTHING = (None, None, None)
@@ -81,3 +83,15 @@ def test_records_survive_a_round_trip(spark):
     assert [row["sentiment"] for row in rows] == [0.1, -1 / 3, 5e-324, None, None]
     assert [row["timestamp_text"] for row in rows[:2]] == ["2024-03-01 10:00:00", "2024-03-01 10:00:00.500000"]
     assert not any("\n" in row["line"] for row in rows)
+
+
+def test_a_replayed_post_is_read_back_exactly_by_another_parser(spark, data_dir):
+    posts = {post["record_id"]: post for post in run_sql(f"SELECT * FROM {shared_sql.ARCHIVE}", data_dir)}
+    messages = fetch(archive.replay_posts_to_topic(spark, data_dir))
+    assert sorted(message["record_id"] for message in messages) == sorted(posts)
+    for message in messages:
+        post = posts[message["record_id"]]
+        time = post["ts"] and str(post["ts"].replace(tzinfo=None))
+        record = {"timestamp": time, "text": post["text"], "sentiment": post["sentiment"]}
+        assert json.loads(message["payload"]) == record
+        assert (message["topic"], message["timestamp_text"], b"\n" in message["payload"]) == ("tweet", time, False)

@@ -7,11 +7,15 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame
 
+from moodtide.operators.collector import Collector
 from moodtide.operators.hashtags import propagate_sentiment
 from moodtide.operators.scoring import LexiconScorer
-from moodtide.plans import archive, archive_sql, feed, history
+from moodtide.operators.tracking import Tracker
+from moodtide.plans import archive, archive_sql, feed, feed_sql, history
 from moodtide.plans.workspace import Workspace
 from moodtide.session import changed_settings
+from moodtide.sources.history import HistoryFolder
+from moodtide.streaming.collectors import collect_history
 from moodtide.support.frames import broadcast_if_small
 from tests.helpers import assert_same_rows, fetch, run_sql
 
@@ -73,6 +77,15 @@ def test_a_text_that_dominates_the_input_is_split_over_tasks_in_the_lexicon_join
     assert "skew=true" in _plan(scored)
 
 
+def test_the_collector_streams_with_word_tables_too_large_to_inline(spark, awkward_dir):
+    work = Workspace(spark, awkward_dir)
+    collector = Collector(Tracker(work.phrases(), inline_limit=0), LexiconScorer(work.lexicon(), inline_limit=0))
+    folder = HistoryFolder(spark, work.place("history"))
+    collect_history(work.feed(), collector, folder, work.run()).awaitTermination()
+    records = folder.records(with_text=True).select("timestamp", "text", "sentiment")
+    assert_same_rows(fetch(records), run_sql(feed_sql.COLLECTED_RECORDS, awkward_dir))
+
+
 def test_salting_frequent_hashtags_changes_no_result(spark, awkward_dir):
     with changed_settings(spark, AS_IF_LARGE):
         salted = fetch(propagate_sentiment(Workspace(spark, awkward_dir).archive(), sets_per_key=2))
