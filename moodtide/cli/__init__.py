@@ -1,7 +1,9 @@
 """The command line: one command for each job."""
 
 import argparse
+import signal
 import sys
+import threading
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,6 +26,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run_until_stopped(query: StreamingQuery) -> None:
+    """Wait for a stream to end. Ctrl-C or a request to terminate stops it, and its checkpoint lets it resume."""
+    stop = threading.Event()
+    handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        while not stop.is_set():
+            if query.awaitTermination(timeout=1):
+                return
+        query.stop()
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command to its end and return the exit status."""
     values = build_parser().parse_args(argv)
@@ -35,7 +51,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 1
 
     if isinstance(result, StreamingQuery):
-        result.awaitTermination()
+        _run_until_stopped(result)
     elif isinstance(result, DataFrame) and values.output:
         result.write.parquet(values.output)
     elif isinstance(result, DataFrame):

@@ -2,6 +2,9 @@
 
 import json
 import shlex
+import signal
+import threading
+import time
 from datetime import timedelta
 
 import pytest
@@ -118,6 +121,17 @@ def test_a_job_fills_its_table(run, table, line, rows):
     assert table().count() == rows
 
 
+def test_a_job_without_an_end_stops_cleanly_when_interrupted(run, table, spark, tmp_path):
+    def interrupt_after_the_first_trigger() -> None:
+        while not (tmp_path / "checkpoint" / "commits" / "0").exists():
+            time.sleep(0.1)
+        signal.raise_signal(signal.SIGINT)
+
+    threading.Thread(target=interrupt_after_the_first_trigger, daemon=True).start()
+    assert run(f"live {LIVE.replace('--once', '')} {TABLE}") == 0
+    assert table().count() == 2 and not spark.streams.active
+
+
 def test_reports_read_the_tables_of_the_tallies(run, capsys):
     assert run(f"tally-subjects {LIVE} --track zorvik {TABLE}") == 0
     assert run(f"subject-bursts {TABLE}") == run(f"subject-compare {TABLE} {HISTORY} --track zorvik") == 0
