@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodtide.functions.clock import DAY, floor_time, utc_day
 from moodtide.functions.text import hashtags
 from moodtide.operators.windows import scored, timed
-from moodtide.support.frames import materialize, spool
+from moodtide.support.frames import broadcast_if_small, materialize, spool
 
 # A hashtag in more sets than this is spread over several join keys.
 SETS_PER_KEY = 100_000
@@ -44,7 +44,7 @@ class FrequentHashtags:
         both = stored.unionByName(new.drop("missed"), allowMissingColumns=True)
         is_total = F.col("hashtag") == _ALL_USES
         earlier_uses = F.when(F.col("missed").isNotNull(), F.col("uses")).otherwise(0)
-        one_row_per_day = (
+        daily_slack = (
             both.where(is_total)
             .groupBy("start")
             .agg(
@@ -55,7 +55,7 @@ class FrequentHashtags:
         return (
             both.groupBy("start", "hashtag")
             .agg(F.sum("uses").alias("uses"), F.max("missed").alias("missed"))
-            .join(F.broadcast(one_row_per_day), "start")
+            .join(broadcast_if_small(daily_slack), "start")
             .withColumn("missed", F.coalesce("missed", "slack_before"))
             .where(F.col("uses") + F.col("missed") > F.col("slack"))
         )
