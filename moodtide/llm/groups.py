@@ -1,0 +1,92 @@
+"""Joins and filters that stay even when one key holds much of the table, and that keep texts out of shuffles."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from moodtide.session import changed_settings
+from moodtide.support.frames import spool
+
+_SALTS = 4096
+_SIEVE_WORDS = 1 << 20
+_REMOVE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write a step's result to the shared folder, where it outlives executors, and let Spark free its shuffles."""
+    with changed_settings(rows.sparkSession, _REMOVE_SHUFFLE_FILES):
+        return spool(rows)
+
+
+def store_numbered(rows: DataFrame) -> DataFrame:
+    """Like ``store``, with a column ``row`` that tells even repeated rows apart. Once written, it cannot change."""
+    return store(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _salted(rows: DataFrame, member: str) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(_SALTS)).cast("short"))
+
+
+def with_group_totals(rows: DataFrame, key: str, member: str, *totals: Column) -> DataFrame:
+    """Each row beside aggregates of all rows with its ``key``, as a window would give them.
+
+    Unlike a window, this never brings a group together: totals are summed up before the shuffle, and return through
+    a join that is salted by ``member``. Only the salts that occur are copied, so small groups cost nothing extra.
+    ``rows`` is read twice, and rows with a null key are left out.
+    """
+    salted = _salted(rows, member)
+    groups = salted.groupBy(key).agg(*totals, F.collect_set("salt").alias("salt"))
+    return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, member: str) -> DataFrame:
+    """Left-join a table that has one row per ``key``, spreading the rows of a key over tasks by ``member``."""
+    salted = _salted(rows, member)
+    copies = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(copies, [key, "salt"], "left").drop("salt")
+
+
+class Sieve:
+    """A one-hash Bloom filter of a table's rows, which tests rows where they are read, without a shuffle.
+
+    It is a table of at most ``words`` 64-bit words however many keys it holds, which bounds its broadcast. All its
+    keys pass. Of the others, a share of at most keys / (64 * words) passes too.
+    """
+
+    def __init__(self, keys: DataFrame, words: int = _SIEVE_WORDS):
+        self._words = words
+        word, bit = self._place(F.xxhash64(*keys.columns))
+        self._table = store(keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits")))
+
+    def _place(self, hashed: Column) -> tuple[Column, Column]:
+        shift = F.shiftrightunsigned(hashed, 58).cast("int")
+        return F.pmod(hashed, F.lit(self._words)), F.call_function("shiftleft", F.lit(1).cast("long"), shift)
+
+    def mark(self, rows: DataFrame, *key: str) -> DataFrame:
+        """``rows`` with a boolean column ``passes``."""
+        word, bit = self._place(F.xxhash64(*key))
+        joined = rows.join(F.broadcast(self._table), word == F.col("sieve_word"), "left")
+        passes = F.coalesce(F.col("sieve_bits").bitwiseAND(bit) != 0, F.lit(False))
+        return joined.select(*rows.columns, passes.alias("passes"))
+
+
+def row_key() -> Column:
+    """What finds a document again in a later read, also if its id is null or repeated."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
+
+
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that stored ``verdicts`` (``row_key``, ``kept``) keep.
+
+    Of kept rows that are alike in id and text one stays, the same in every run. Only the rows that pass a sieve of
+    the doubtful keys are shuffled; all others go straight from the scan to the result.
+    """
+    fates = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    doubtful = store(fates.where(~F.col("kept") | (F.col("rows") > 1)))
+    marked = Sieve(doubtful.select("row_key")).mark(docs.select(F.struct("*").alias("doc"), row_key()), "row_key")
+    examined = (
+        marked.where("passes")
+        .groupBy("row_key")
+        .agg(F.min_by("doc", F.xxhash64(F.col("doc").cast("string"))).alias("doc"))
+        .join(doubtful.where(~F.col("kept")), "row_key", "left_anti")
+    )
+    return marked.where(~F.col("passes")).select("doc").union(examined.select("doc")).select("doc.*")
