@@ -5,16 +5,23 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtide.functions.text import digest
+from moodtide.llm import n_best
 from moodtide.llm.exact_dedup import exact_duplicates, normalised_text
+from moodtide.llm.html_extraction import ArticleExtractor, example_pages, labelled_blocks
+from moodtide.llm.jaccard_join import JaccardJoin
 from moodtide.llm.labels import is_held_out, labelled_texts
+from moodtide.llm.licenses import scan_licenses
 from moodtide.llm.packing import pack_documents
 from moodtide.llm.quality import QualityFilter
+from moodtide.llm.token_counts import count_tokens
 from moodtide.llm.token_files import TokenStore
 from moodtide.llm.token_ids import DocumentTokenizer, tokenizer_file
 from moodtide.llm.toxicity import ToxicityFilter
 from moodtide.support.folder import escape_glob, scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 FILE_END_ID = 2
 PACKING_END_ID = 0
 
@@ -48,6 +55,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "n_matches", "n_words")
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license texts and notices in each document."""
+    return scan_licenses(corpus_table(spark, data_dir))
+
+
 def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus as token files, and read each document's place, length and checksum back from them."""
     files = TokenStore(spark, scratch_folder(spark) / "tokens")
@@ -61,11 +73,37 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted_quality_filter(spark, data_dir, docs).judge(docs)
 
 
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extractor = ArticleExtractor.fit(labelled_blocks(example_pages(spark)))
+    return extractor.extract(corpus_table(spark, data_dir, "pages"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.75 or more on five-word shingles."""
+    return JaccardJoin(corpus_table(spark, data_dir)).components()
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many pieces the likeliest segmentation of each document has."""
+    return count_tokens(corpus_table(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return pack_documents(corpus_table(spark, data_dir), word_tokenizer(PACKING_END_ID, tokenizer_dir))
 
 
+def best_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's four likeliest segmentations, and whether the best decodes to the text again."""
+    model_file = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    original = digest(F.coalesce("text", F.lit(""))).alias("original")
+    rows = corpus_table(spark, data_dir).select("doc_id", original, n_best.encoded("text", model_file).alias("pieces"))
+    round_trip = digest(n_best.decoded("pieces.ids", model_file)) == F.col("original")
+    tokens = F.size("pieces.ids").cast("long")
+    return rows.select("doc_id", tokens.alias("n_tokens"), "pieces.*", round_trip.alias("round_trip"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all that equal it but for white space, and their text's digest."""
     return exact_duplicates(corpus_table(spark, data_dir), [F.sha2(normalised_text(), 256).alias("text_sha256")])
