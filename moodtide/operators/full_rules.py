@@ -2,21 +2,22 @@
 
 Beyond the five main rules of ``RuleScorer``:
 
-- Emoticons, emoji, and words with hyphens, digits or accents can hit the lexicon, in any case. Emoji count one
-  by one, also where they stick to a word, and whatever their skin tone. One that the lexicon lacks is worth
-  what the words of its name are worth. Single letters are passed over.
-- Idioms of two or three words count as one word, in place of their parts. They come from the lexicon and
+- Whatever the lexicon holds can hit: emoticons, emoji and flags, numbers, words with hyphens or accents. What stands
+  between two spaces is looked up whole, then without its closing sentence marks, and is only split if that fails.
+  The written form counts before the lower-cased one.
+- Emoji count one by one, also where they stick to a word, and whatever their skin tone. One that the lexicon lacks is
+  worth what the words of its name are worth. Single letters without a valence are passed over.
+- Idioms of any length count as one word, in place of their parts; the longest wins. They come from the lexicon and
   from a short built-in list, which the lexicon overrides.
 - Any word that ends in n't negates, and so does 'least', except in 'at least' and 'very least'.
 - 'never so' and 'never this' stress a word instead of negating it; 'without doubt' does neither.
 - 'kind of' and 'sort of' dampen. A degree word has no valence of its own and weighs more in capitals.
 - Two or more question marks add emphasis.
-
-Scores are rounded to four decimals, as they are stored in records.
 """
 
 import unicodedata
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.expressions import let
 from moodtide.functions.text import count_sign, tidy_spaces, tokens
-from moodtide.operators.lookup import INLINE_WORDS, WordTable
-from moodtide.operators.scoring import CAPITALS_BOOST, DEGREE_BOOST, NEGATION_FACTOR, RuleScorer
-from moodtide.support.frames import small_frame
+from moodtide.operators.lookup import INLINE_WORDS, Lookup, WordTable
+from moodtide.operators.scoring import CAPITALS_BOOST, DEGREE_BOOST, NEGATION_FACTOR, RuleScorer, lowered, post_of
+from moodtide.support.frames import materialize, small_frame
 
 # Common idioms whose words mislead, with their valence in tenths.
 IDIOMS = {
@@ -45,31 +46,71 @@ IDIOMS = {
 # The weights of the further rules.
 STRESS_FACTOR = 1.25
 QUESTION_BOOST, MAX_QUESTIONS, MANY_QUESTIONS_BOOST = 0.18, 3, 0.96
-DECIMALS = 4
 
-_WORD = r"\p{LD}['-]?\p{LD}+(?:['-]\p{LD}+)*+"
-_EMOJI = r"\p{So}"
 # The Unicode blocks of symbols and dingbats, and those of pictographs.
 _EMOJI_BLOCKS = (range(0x2600, 0x27C0), range(0x1F300, 0x1FB00))
 # Variation selectors and skin tones change how an emoji looks, not what it says.
 _EMOJI_STYLE = r"[\x{FE0E}\x{FE0F}\x{1F3FB}-\x{1F3FF}]"
-# An emoticon stands alone, but for sentence marks after it, and has no two letters in a row.
-_EMOTICON = r"(?<![!-~])(?:(?![A-Za-z]{2})[!-~]){2,12}?(?=[.,!?]*+(?![!-~]))"
-_TOKEN = f"{_WORD}|{_EMOJI}|{_EMOTICON}"
+# Symbols, pictographs too new to be classed, and the few emoji that count as punctuation or arrows.
+_PICTURE = r"\p{So}\x{1F000}-\x{1FAFF}‼⁉↔⤴⤵〰〽"
+_EMOJI_OR_TEXT = rf"(?=[{_PICTURE}])\X|[^{_PICTURE}]++"
+_WORD_OR_PICTURE = rf"\p{{LD}}++(?:['-]\p{{LD}}++)*+|[{_PICTURE}]"
+_SPACES = r"[\s\p{Z}]+"
+_SENTENCE_MARKS = ".,!?"
+
+# Gives a piece's tokens from the forms that it may have in the lexicon, and from the tokens that splitting it gives.
+_Choice = Callable[[list[Column], Column], Column]
+
+
+def _spelled(text: Column | str) -> Column:
+    return F.regexp_replace(F.replace(text, F.lit("’"), F.lit("'")), _EMOJI_STYLE, "")
+
+
+def _tokens(text: str, choose: _Choice) -> Column:
+    """A text split at spaces, then around emoji sequences, then into words, as far as ``choose`` lets it."""
+
+    def whole_or(piece: Column, parts: Column) -> Column:
+        return choose([piece, F.rtrim(piece, F.lit(_SENTENCE_MARKS))], parts)
+
+    def of_chunk(chunk: Column) -> Column:
+        return whole_or(chunk, F.regexp_extract_all(chunk, F.lit(_WORD_OR_PICTURE), 0))
+
+    def of_mixed_piece(piece: Column) -> Column:
+        return whole_or(piece, F.flatten(F.transform(F.regexp_extract_all(piece, F.lit(_EMOJI_OR_TEXT), 0), of_chunk)))
 
+    def of_piece(piece: Column) -> Column:
+        return F.when(piece.rlike("^[A-Za-z]++\\z"), F.array(piece)).otherwise(let(_spelled(piece), of_mixed_piece))
 
-def _straight_apostrophes(text: Column | str) -> Column:
-    return F.replace(text, F.lit("’"), F.lit("'"))
+    return F.flatten(F.transform(F.split(text, _SPACES), of_piece))
+
+
+def _written(text: str, value: Lookup) -> Column:
+    """The tokens of a text, in which whatever the lexicon knows stays whole."""
+
+    def first_known(forms: list[Column], parts: Column) -> Column:
+        known = (F.when(F.coalesce(value(form), value(F.lower(form))).isNotNull(), F.array(form)) for form in forms)
+        return F.coalesce(*known, parts)
+
+    return _tokens(text, first_known)
 
 
 def _word_is(post: Column, index: Column, *words: str) -> Column:
     return F.get(post["words"], index).isin(*words)
 
 
-def _word_run(words: Column, index: Column, length: int) -> Column:
-    """The ``length`` words from ``index`` on as one string; null if the text ends before."""
-    following = [part for step in range(1, length) for part in (F.lit(" "), F.get(words, index + step))]
-    return F.concat(F.get(words, index), *following)
+def _with_idioms(tenths: Column, idioms: Column) -> Column:
+    """An idiom's valence stands at its first word, and its other words have none. Of two that overlap, the first."""
+
+    def put(state: Column, idiom: Column) -> Column:
+        start, end = idiom["start"], idiom["start"] + idiom["length"]
+
+        def replaced(own: Column, index: Column) -> Column:
+            return F.when(index == start, idiom["tenths"]).when((index < start) | (index >= end), own)
+
+        updated = F.struct(F.transform(state["tenths"], replaced).alias("tenths"), end.alias("end"))
+        return F.when(start >= state["end"], updated).otherwise(state)
+
+    return F.aggregate(idioms, F.struct(tenths.alias("tenths"), F.lit(0).alias("end")), put)["tenths"]
 
 
 def _emoji_by_name(lexicon: DataFrame) -> DataFrame:
@@ -84,66 +125,77 @@ def _emoji_by_name(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _all_entries(lexicon: DataFrame) -> DataFrame:
-    """The lexicon in the spelling in which words are looked up, filled up with idioms and emoji."""
+def _all_entries(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """The lexicon in the spellings in which it is looked up, with idioms and emoji added and degree words made 0."""
     lexicon = lexicon.select("token", "valence_tenths")
-    spelling = tidy_spaces(F.regexp_replace(F.lower(_straight_apostrophes("token")), _EMOJI_STYLE, ""))
+    spelling = tidy_spaces(_spelled("token"))
     idioms = [{"token": idiom, "valence_tenths": tenths} for idiom, tenths in IDIOMS.items()]
+    unpunctuated = F.array_join(F.regexp_extract_all(F.lower(spelling), F.lit(_WORD_OR_PICTURE), 0), " ")
     by_precedence = [
+        modifiers.where(F.col("kind").isin("booster", "dampener")).select("word", F.lit(0)).toDF(*lexicon.columns),
         lexicon.where(F.col("token") == spelling),
         lexicon.withColumn("token", spelling),
+        lexicon.withColumn("token", F.lower(spelling)),
+        lexicon.where(spelling.contains(" ")).withColumn("token", unpunctuated).where(F.col("token").contains(" ")),
         small_frame(lexicon.sparkSession, idioms, "token STRING, valence_tenths INT"),
         _emoji_by_name(lexicon),
     ]
     ranked = reduce(DataFrame.union, (part.withColumn("rank", F.lit(rank)) for rank, part in enumerate(by_precedence)))
     preferred = F.min(F.struct("rank", "valence_tenths"))["valence_tenths"]
-    return ranked.groupBy("token").agg(preferred.alias("valence_tenths"))
+    return materialize(ranked.groupBy("token").agg(preferred.alias("valence_tenths")))
 
 
 class FullRuleScorer(RuleScorer):
     """Applies all rules, including those for emoticons, emoji, idioms and question marks."""
 
     def __init__(self, lexicon: DataFrame, modifiers: DataFrame, inline_limit: int = INLINE_WORDS):
-        entries = _all_entries(lexicon)
+        entries = _all_entries(lexicon, modifiers)
         super().__init__(entries, modifiers, inline_limit)
-        first_words = entries.where(F.col("token").contains(" ")).select(F.substring_index("token", " ", 1))
-        self._idiom_openers = WordTable(first_words.distinct().withColumn("opens_idiom", F.lit(True)), inline_limit)
+        idioms = entries.select(F.split("token", " ").alias("words")).where(F.size("words") > 1)
+        lengths = F.sort_array(F.collect_set(F.size("words")), asc=False).alias("lengths")
+        self._idiom_lengths = WordTable(idioms.groupBy(F.col("words")[0]).agg(lengths), inline_limit)
+
+    def _phrases(self, words: Column) -> Column:
+        """The runs of words that begin like an idiom and are as long as one, in order and longest first."""
 
-    def score(self, rows: DataFrame, text: str) -> DataFrame:
-        return super().score(rows, text).withColumn("sentiment", F.round("sentiment", DECIMALS))
+        def starting_at(word: Column, index: Column) -> Column:
+            def run(length: Column) -> Column:
+                phrase = F.array_join(F.slice(words, index + 1, length), " ")
+                whole = F.when(index + length <= F.size(words), phrase)
+                return F.struct(index.alias("start"), length.alias("length"), whole.alias("phrase"))
 
-    def _split(self, text: str) -> Column:
-        return F.regexp_extract_all(_straight_apostrophes(text), F.lit(_TOKEN), 0)
+            return F.transform(self._idiom_lengths.value(word), run)
 
-    def _prepare(self, rows: DataFrame, text: str, words: Column) -> DataFrame:
-        def runs(bound: Column) -> Column:
-            return F.transform(bound, lambda _, index: F.array(*(_word_run(bound, index, n) for n in (1, 2, 3))))
+        return F.flatten(F.array_compact(F.transform(words, starting_at)))
 
-        with_entries = self._lexicon.prepare(rows, text, F.flatten(let(words, runs)))
-        return self._modifiers.prepare(self._idiom_openers.prepare(with_entries, text, words), text, words)
+    def _post(self, text: str) -> Column:
+        def describe(value: Lookup, written: Column, words: Column) -> Column:
+            def own_tenths(form: Column, word: Column) -> Column:
+                return F.coalesce(F.when(form != word, value(form)), value(word))
 
-    def _tenths(self, words: Column) -> Column:
-        """An idiom's valence stands at its first word, and its other words have none."""
-        word_by_word = super()._tenths(words)
+            def without_single_letters(tenths: Column) -> Column:
+                def counts(_: Column, index: Column) -> Column:
+                    return (F.octet_length(F.get(words, index)) > 1) | F.get(tenths, index).isNotNull()
 
-        def longest_entry(word: Column, index: Column) -> Column:
-            three, two = (self._lexicon.value(_word_run(words, index, length)).isNotNull() for length in (3, 2))
-            return F.when(self._idiom_openers.value(word).isNull(), 1).when(three, 3).when(two, 2).otherwise(1)
+                return post_of(text, *(F.filter(column, counts) for column in (written, words, tenths)))
 
-        def with_idioms(lengths: Column) -> Column:
-            def tenths(length: Column, index: Column) -> Column:
-                is_inside_idiom = (F.get(lengths, index - 1) > 1) | (F.get(lengths, index - 2) > 2)
-                entry = F.array_join(F.slice(words, index + 1, length), " ")
-                return F.when(is_inside_idiom, None).otherwise(self._lexicon.value(entry))
+            phrases = F.transform(self._phrases(words), lambda run: run.withField("tenths", value(run["phrase"])))
+            idioms = F.filter(phrases, lambda run: run["tenths"].isNotNull())
+            return let(_with_idioms(F.zip_with(written, words, own_tenths), idioms), without_single_letters)
 
-            return F.when(F.array_max(lengths) > 1, F.transform(lengths, tenths)).otherwise(word_by_word)
+        def read(value: Lookup) -> Column:
+            return let(_written(text, value), lambda forms: let(lowered(forms), partial(describe, value, forms)))
 
-        return let(F.transform(words, longest_entry), with_idioms)
+        return self._lexicon.using(read)
 
-    def _valence(self, post: Column, index: Column, tenths: Column) -> Column:
-        own_tenths = self._lexicon.value(F.get(post["words"], index))
-        only_modifies = self._kind(post, index).isin("booster", "dampener") & (tenths == own_tenths)
-        return F.when(only_modifies, 0.0).otherwise(super()._valence(post, index, tenths))
+    def _prepare(self, rows: DataFrame, text: str) -> DataFrame:
+        """Tables that are joined need every form that a token may have first, and then the idioms among the tokens."""
+        forms = _tokens(text, lambda wholes, parts: F.concat(F.array(*wholes), parts))
+        keys = let(forms, lambda written: F.concat(written, lowered(written)))
+        words = lowered(self._lexicon.using(partial(_written, text)))
+        tokenized = self._idiom_lengths.prepare(self._lexicon.prepare(rows, text, keys), text, keys)
+        with_idioms = self._lexicon.prepare(tokenized, text, F.concat(keys, let(words, self._phrases)["phrase"]))
+        return self._modifiers.prepare(with_idioms, text, keys)
 
     def _is_shouted(self, post: Column, index: Column) -> Column:
         """One capital, as in ':D', is no shouting."""

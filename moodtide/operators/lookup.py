@@ -1,16 +1,20 @@
 """Look up the words of each row in a table, without taking the row apart where the table is small."""
 
 import zlib
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.functions.expressions import constant
+from moodtide.functions.expressions import constant, let
 from moodtide.functions.text import digest
 from moodtide.support.frames import rows_if_small
 
 INLINE_WORDS = 50_000
 
+Lookup = Callable[[Column], Column]
+
 
 def gather(rows: DataFrame, text: str, keys: Column, table: DataFrame, output: str) -> DataFrame:
     """Give each row an array of the ``table`` rows whose ``key`` is among the ``keys`` of its ``text``.
@@ -56,12 +60,19 @@ class WordTable:
         """``rows``, ready for ``value`` to be asked about the ``words`` of their ``text``. May add a working column."""
         if self._buckets is not None:
             return rows
-        gathered = gather(rows, text, words, self._entries, self._found)
-        return gathered.withColumn(self._found, F.map_from_entries(self._found))
+        gathered = gather(rows, text, words, self._entries, "_gathered")
+        return gathered.withColumn(self._found, F.map_from_entries("_gathered")).drop("_gathered")
 
     def value(self, word: Column) -> Column:
         """The value of a word in a prepared row; null if the table lacks it."""
+        return F.try_element_at(self._found, word) if self._buckets is None else self._from_buckets(self._buckets, word)
+
+    def using(self, build: Callable[[Lookup], Column]) -> Column:
+        """The expression ``build(value)``, which holds the table once however often it looks words up."""
         if self._buckets is None:
-            return F.try_element_at(self._found, word)
+            return build(self.value)
+        return let(self._buckets, lambda buckets: build(partial(self._from_buckets, buckets)))
+
+    def _from_buckets(self, buckets: Column, word: Column) -> Column:
         slot = F.crc32(word.cast("binary")).bitwiseAND(self._mask).cast("int")
-        return F.try_element_at(F.get(self._buckets, slot), word)
+        return F.try_element_at(F.get(buckets, slot), word)

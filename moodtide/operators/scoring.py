@@ -67,12 +67,27 @@ class LexiconScorer:
         return tallied.withColumns({"hits": hits, "sentiment": squash(F.col("_tally.sum") / 10)}).drop("_tally")
 
 
+def _letter_runs(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit("[A-Za-z']+"), 0)
+
+
+def lowered(words: Column) -> Column:
+    """An array of words in lower case."""
+    return F.transform(words, lambda word: F.lower(word))
+
+
+def post_of(text: str, written: Column, words: Column, tenths: Column) -> Column:
+    """A text as the rules see it."""
+    has_lower_case = F.col(text).rlike("[a-z]").alias("has_lower_case")
+    return F.struct(written.alias("written"), words.alias("words"), tenths.alias("tenths"), has_lower_case)
+
+
 class RuleScorer:
     """Applies the five main rules: capitals, degree words, negation, 'but' and exclamation marks.
 
     Each rule is a method. It gets the ``index`` of a word, from 0, and the ``post``: a struct of the words as
-    ``written``, the same ``words`` in lower case, and whether the text ``has_lower_case``.
-    Rules only run for the words that have a valence.
+    ``written``, the same ``words`` in lower case, their valences in ``tenths`` before any rule, and whether the
+    text ``has_lower_case``. Rules only run for the words that have a valence.
     """
 
     def __init__(self, lexicon: DataFrame, modifiers: DataFrame, inline_limit: int = INLINE_WORDS):
@@ -80,29 +95,22 @@ class RuleScorer:
         self._modifiers = WordTable(modifiers.select("word", "kind"), inline_limit)
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
-        def describe(written: Column) -> Column:
-            return F.struct(
-                written.alias("written"),
-                F.transform(written, lambda word: F.lower(word)).alias("words"),
-                F.col(text).rlike("[a-z]").alias("has_lower_case"),
-            )
-
         def emphasise(total: Column) -> Column:
             return F.when(F.abs(total) < _ROUNDING_NOISE, 0.0).otherwise(total + F.signum(total) * self._emphasis(text))
 
-        post = let(self._split(text), describe)
-        sentiment = let(let(let(post, self._valence_sum), emphasise), squash)
-        return _with_sentiment(rows, self._prepare(rows, text, post["words"]), sentiment)
+        sentiment = let(let(let(self._post(text), self._valence_sum), emphasise), squash)
+        return _with_sentiment(rows, self._prepare(rows, text), sentiment)
 
-    def _split(self, text: str) -> Column:
-        return F.regexp_extract_all(text, F.lit("[A-Za-z']+"), 0)
+    def _post(self, text: str) -> Column:
+        def describe(written: Column) -> Column:
+            return let(lowered(written), lambda words: post_of(text, written, words, F.transform(words, value)))
 
-    def _prepare(self, rows: DataFrame, text: str, words: Column) -> DataFrame:
-        return self._modifiers.prepare(self._lexicon.prepare(rows, text, words), text, words)
+        value = self._lexicon.value
+        return let(_letter_runs(text), describe)
 
-    def _tenths(self, words: Column) -> Column:
-        """For each word, its valence before any rule, or null."""
-        return F.transform(words, self._lexicon.value)
+    def _prepare(self, rows: DataFrame, text: str) -> DataFrame:
+        words = lowered(_letter_runs(text))
+        return self._modifiers.prepare(self._lexicon.prepare(rows, text, words), text, words)
 
     def _valence_sum(self, post: Column) -> Column:
         def weighted_sum(but: Column) -> Column:
@@ -110,7 +118,7 @@ class RuleScorer:
                 weight = F.when((but < 0) | (index == but), 1.0).when(index < but, BEFORE_BUT).otherwise(AFTER_BUT)
                 return F.when(tenths != 0, self._valence(post, index, tenths) * weight)
 
-            return _sum_of(F.array_compact(F.transform(self._tenths(post["words"]), weighted)), "double")
+            return _sum_of(F.array_compact(F.transform(post["tenths"], weighted)), "double")
 
         return let(F.array_position(post["words"], "but") - 1, weighted_sum)
 

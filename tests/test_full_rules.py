@@ -2,6 +2,7 @@
 
 import math
 import unicodedata
+from itertools import groupby, zip_longest
 
 import pytest
 import regex
@@ -10,18 +11,41 @@ from moodtide.operators.full_rules import IDIOMS
 from moodtide.plans import feed, feed_sql
 from tests.helpers import fetch, run_sql
 
-TOKEN = regex.compile(
-    r"""[\p{L}\d] ['-]? [\p{L}\d]+ (?: ['-] [\p{L}\d]+ )*
-    | \p{So}
-    | (?<![!-~]) (?: (?![A-Za-z]{2}) [!-~] ){2,12}? (?= [.,!?]*+ (?![!-~]) )""",
-    regex.VERBOSE,
-)
+LONGEST_IDIOM = 9
 
 
-def _tenths(entry: str, lexicon: dict[str, int]) -> int:
-    if entry not in lexicon and len(entry) == 1:
+def _is_picture(character: str) -> bool:
+    return unicodedata.category(character) == "So" or character in "‼⁉"
+
+
+def _split(piece: str, lexicon: dict[str, int]) -> list[str]:
+    """A piece whole if the lexicon knows it; else its emoji and the text between them, and at last its words."""
+    for form in (piece, piece.rstrip(".,!?")):
+        if form in lexicon or form.lower() in lexicon:
+            return [form]
+    chunks = []
+    for is_emoji, graphemes in groupby(regex.findall(r"\X", piece), lambda grapheme: _is_picture(grapheme[0])):
+        chunks += graphemes if is_emoji else ["".join(graphemes)]
+    if len(chunks) > 1:
+        return [token for chunk in chunks for token in _split(chunk, lexicon)]
+    return list(filter(_is_picture, piece)) or regex.findall(r"[\p{L}\d]+(?:['-][\p{L}\d]+)*", piece)
+
+
+def _tenths(entry: str, lexicon: dict[str, int]) -> int | None:
+    if entry not in lexicon and len(entry) == 1 and _is_picture(entry):
         return sum(lexicon.get(word, 0) for word in regex.findall("[a-z]+", unicodedata.name(entry).lower()))
-    return lexicon.get(entry, 0)
+    return lexicon.get(entry, lexicon.get(entry.lower()))
+
+
+def _valued_tokens(text: str, lexicon: dict[str, int]) -> list[tuple[str, int]]:
+    plain = regex.sub("[\ufe0e\ufe0f🏻-🏿]", "", text.replace("’", "'"))
+    waiting, valued = [token for piece in plain.split() for token in _split(piece, lexicon)], []
+    while waiting:
+        lengths = range(2, min(len(waiting), LONGEST_IDIOM) + 1)
+        length = max((n for n in lengths if " ".join(waiting[:n]).lower() in lexicon), default=1)
+        valued += zip_longest(waiting[:length], [_tenths(" ".join(waiting[:length]), lexicon)])
+        del waiting[:length]
+    return [(token, tenths or 0) for token, tenths in valued if len(token.encode()) > 1 or tenths is not None]
 
 
 def _negation(before: str, word: str, after: str, kind: str | None) -> float:
@@ -33,17 +57,14 @@ def _negation(before: str, word: str, after: str, kind: str | None) -> float:
 
 
 def _score(text: str, lexicon: dict[str, int], kinds: dict[str, str]) -> float:
-    written = ["", "", "", "", *TOKEN.findall(text.replace("’", "'")), "", ""]
+    written, valences = zip(*[("", 0)] * 4, *_valued_tokens(text, lexicon), *[("", 0)] * 2)
     words = [word.lower() for word in written]
     shouted = [bool(regex.search("[a-z]", text)) and w == w.upper() and sum(map(str.isupper, w)) > 1 for w in written]
     but = words.index("but") if "but" in words else None
 
-    total, covered_to = 0.0, 0
+    total = 0.0
     for i in range(4, len(words) - 2):
-        length = next((n for n in (3, 2) if " ".join(words[i : i + n]) in lexicon), 1)
-        is_degree_word = length == 1 and kinds.get(words[i]) in ("booster", "dampener")
-        tenths = 0 if i < covered_to or is_degree_word else _tenths(" ".join(words[i : i + length]), lexicon)
-        covered_to = max(covered_to, i + length)
+        tenths = 0 if kinds.get(words[i]) in ("booster", "dampener") else valences[i]
         size, factor = abs(tenths) / 10 + 0.733 * shouted[i], 1 if but in (None, i) else 0.5 if i < but else 1.5
         for j, reach in ((i - 1, 1), (i - 2, 0.95), (i - 3, 0.9)):
             kind = "dampener" if words[j - 1 : j + 1] in (["kind", "of"], ["sort", "of"]) else kinds.get(words[j])
@@ -61,11 +82,12 @@ def _score(text: str, lexicon: dict[str, int], kinds: dict[str, str]) -> float:
 def test_every_status_gets_the_score_of_the_plain_version(spark, data_dir):
     entries = run_sql("SELECT * FROM lexicon ORDER BY token = lower(token)", data_dir)
     lexicon = IDIOMS | {entry["token"].lower(): entry["valence_tenths"] for entry in entries}
+    lexicon |= {entry["token"]: entry["valence_tenths"] for entry in entries}
     kinds = {row["word"]: row["kind"] for row in run_sql("SELECT * FROM modifier_words", data_dir)}
     statuses = run_sql(f"{feed_sql.CLEAN_TEXTS} ORDER BY status_id", data_dir)
 
     rows = sorted(fetch(feed.score_full_rule_set(spark, data_dir)), key=lambda row: row["status_id"])
     for row, status in zip(rows, statuses, strict=True):
         text = status["clean_text"]
-        expected = None if text is None else pytest.approx(_score(text, lexicon, kinds), abs=5e-5)
+        expected = None if text is None else pytest.approx(_score(text, lexicon, kinds))
         assert (row["status_id"], row["sentiment"]) == (status["status_id"], expected), text

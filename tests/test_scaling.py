@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from moodtide.operators.collector import Collector
+from moodtide.operators.full_rules import FullRuleScorer
 from moodtide.operators.hashtags import propagate_sentiment
 from moodtide.operators.scoring import LexiconScorer
 from moodtide.operators.tracking import Tracker
@@ -15,6 +16,7 @@ from moodtide.plans import archive, archive_sql, feed, feed_sql, history
 from moodtide.plans.workspace import Workspace
 from moodtide.session import changed_settings
 from moodtide.sources.history import HistoryFolder
+from moodtide.sources.words import LEXICON_SCHEMA
 from moodtide.streaming.collectors import collect_history
 from moodtide.support.frames import broadcast_if_small
 from tests.helpers import assert_same_rows, fetch, run_sql
@@ -45,7 +47,13 @@ def test_the_collector_needs_no_shuffle_and_no_python(spark, sample_dir):
 def test_scoring_splits_each_text_once_and_needs_no_shuffle(spark, sample_dir, query):
     plan = _plan(query(spark, sample_dir))
     assert not re.search("Exchange|Python|Join", plan)
-    assert plan.count("regexp_extract_all(") == 1
+    assert len(re.findall(r"(?:regexp_extract_all|split)\((?!lambda)", plan)) == 1
+
+
+def test_the_full_rules_hold_the_lexicon_once_in_their_plan(spark, awkward_dir):
+    lexicon = spark.createDataFrame([("telltale", 10)], LEXICON_SCHEMA)
+    work = Workspace(spark, awkward_dir)
+    assert _plan(FullRuleScorer(lexicon, work.modifiers()).score(work.archive(), "text")).count("telltale") == 1
 
 
 def test_history_lines_are_parsed_once_and_aggregated_before_the_shuffle(spark, sample_dir):

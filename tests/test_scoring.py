@@ -12,7 +12,8 @@ from tests.helpers import assert_same_rows, fetch
 
 LEXICON = {"good": 20, "bad": -30, "kind": 24, "doubt": -15, "bomb": -22, "down": -5, "very": 2, "Bravo": 25}
 LEXICON |= {":)": 17, ":D": 24, ":-/": -9, "<3": 22, "gr8": 23, "well-made": 18, "naïve": -8, "let down": -17}
-LEXICON |= {"😀": 19, "👍": 10, "❤️": 30, "crying": -21, "grinning": 5}
+LEXICON |= {"😀": 19, "👍": 10, "❤️": 30, "crying": -21, "grinning": 5, ":d": 5, "out of this world": 31, "out of": -4}
+LEXICON |= {":-))))))))))))": 28, ":DD": 26, "10/10": 27, "100%": 12, "‼️": 7, "🇳🇿": 9, "what a mess": -16, "oh, no": -6}
 MODIFIERS = {"not": "negator", "never": "negator", "without": "negator", "very": "booster", "barely": "dampener"}
 
 # Each text with its valence sum.
@@ -56,6 +57,18 @@ FURTHER_RULES = {
     "good?": 2,
     "good???": 2 + 3 * 0.18,
     "bad?????": -3 - 0.96,
+    ":D": 2.4,
+    ":d": 0.5,
+    ":DD.": 2.6,
+    ":-))))))))))))": 2.8,
+    "10/10, 100%": 2.7 + 1.2,
+    "10/11 100": 0,
+    "so‼ 🇳🇿🇳🇿 🇿🇳": 0.7 + 2 * 0.9,
+    ":)😀(good)": 1.7 + 1.9 + 2,
+    "Out of this world!": 3.1 + 0.292,
+    "out of this": -0.4,
+    "what a mess, what mess": -1.6,
+    "oh, no": -0.6,
 }
 
 
@@ -81,7 +94,7 @@ def test_main_rules(spark, words):
 @pytest.mark.parametrize("inline_limit", [100, 0], ids=["inline", "joined"])
 def test_full_rule_set(spark, words, inline_limit):
     sums = {text: total for text, total in MAIN_RULES.items() if "-" not in text} | FURTHER_RULES
-    assert _scores(spark, FullRuleScorer(*words, inline_limit), sums) == pytest.approx(_squashed(sums), abs=5e-5)
+    assert _scores(spark, FullRuleScorer(*words, inline_limit), sums) == pytest.approx(_squashed(sums))
 
 
 def test_joined_word_tables_score_like_inline_ones(spark, awkward_dir):
