@@ -62,7 +62,7 @@ def window_extreme_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked subjects day by day: share of voice, mood, and change in volume."""
     work = Workspace(spark, data_dir)
-    return daily_subjects(work.archived_texts(), work.tracker)
+    return daily_subjects(work.archive(), work.tracker)
 
 
 def pasted_text_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,18 +73,18 @@ def pasted_text_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_driver_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lexicon words that push each day's mood up the most, and the ten that push it down."""
     work = Workspace(spark, data_dir)
-    return words.strongest_tokens(work.archived_texts(), work.lexicon())
+    return words.strongest_tokens(work.archive(), work.lexicon())
 
 
 def hourly_rising_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hour was about: the five words used most above their usual share."""
-    return words.rising_tokens(Workspace(spark, data_dir).archived_texts())
+    return words.rising_tokens(Workspace(spark, data_dir).archive())
 
 
 def lexicon_gap_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common words that the lexicon lacks, with the mood of their posts."""
     work = Workspace(spark, data_dir)
-    return words.lexicon_gaps(work.archived_texts(), work.lexicon())
+    return words.lexicon_gaps(work.archive(), work.lexicon())
 
 
 def propagate_hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def rescore_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the archive again with the current lexicon, into a new table; gives each post's class before and after."""
     work = Workspace(spark, data_dir)
     table = SnapshotTable(spark, work.place("rescored"))
-    rescore(work.archived_texts(), work.scorer, table)
+    rescore(work.archive(), work.scorer, table)
     return table.read().select("record_id", "sentiment", "old_class", "new_class")
 
 

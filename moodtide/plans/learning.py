@@ -58,7 +58,7 @@ def backtest_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate count models and mean counts for every tracked subject."""
     work = Workspace(spark, data_dir)
-    records = work.tracker.by_subject(scored(work.archived_texts()), "text")
+    records = work.tracker.by_subject(scored(work.archive()), "text")
     return studies.models_by(window_totals(records, keys=["subject"]), "subject")
 
 
@@ -76,7 +76,7 @@ def forecast_next_window(spark: SparkSession, data_dir: str, test_from: datetime
 def learn_token_valences(spark: SparkSession, data_dir: str, lexicon_dir: str | None = None) -> DataFrame:
     """Learn word valences from the archive's stored scores, and write them as a lexicon table."""
     work = Workspace(spark, data_dir)
-    valences = learn_valences(work.archived_texts())
+    valences = learn_valences(work.archive())
     SnapshotTable(spark, lexicon_dir or work.place("lexicon")).replace(as_lexicon(valences), new_token())
     return valences
 
@@ -84,6 +84,6 @@ def learn_token_valences(spark: SparkSession, data_dir: str, lexicon_dir: str |
 def learned_lexicon_accuracy(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
     """Whether a lexicon learned from earlier posts gives the stored scores of later ones better than the given one."""
     work = Workspace(spark, data_dir)
-    posts, is_test = work.archived_texts(), F.col("timestamp") >= test_from
+    posts, is_test = work.archive(), F.col("timestamp") >= test_from
     learned = LexiconScorer(as_lexicon(learn_valences(posts.where(~is_test))))
     return accuracy(posts.where(is_test), {"given": work.scorer, "learned": learned})

@@ -10,10 +10,6 @@ from moodtide.sources.history import LINE_SCHEMA, HistoryTable
 from moodtide.sources.topic import FolderTopic
 from moodtide.sources.words import read_lexicon, read_modifiers, read_phrases
 from moodtide.support.files import read_table
-from moodtide.support.folder import Folder
-
-# A table in one file of such a size is likely one row group, and so one task, yet worth more than one core.
-_UNSPLIT_BYTES = range(2 << 20, 128 << 20)
 
 
 @dataclass(frozen=True)
@@ -23,18 +19,17 @@ class Dataset:
     spark: SparkSession
     path: str
 
-    def statuses(self, spread: bool = True) -> DataFrame:
+    def statuses(self) -> DataFrame:
         """The raw feed as a batch."""
-        statuses = self._read("statuses", STATUS_SCHEMA)
-        return self._spread("statuses", statuses) if spread else statuses
+        return self._read("statuses", STATUS_SCHEMA)
 
     def feed(self) -> DataFrame:
         """The raw feed as a stream."""
-        return self._spread("statuses", stream_feed(self.spark, self.table_path("statuses")))
+        return stream_feed(self.spark, self.table_path("statuses"))
 
     def history(self) -> HistoryTable:
         """The lines of the collectors' JSON-lines files."""
-        return HistoryTable(self._spread("history_lines", self._read("history_lines", LINE_SCHEMA)))
+        return HistoryTable(self._read("history_lines", LINE_SCHEMA))
 
     def topic(self) -> FolderTopic:
         """The live topic."""
@@ -42,20 +37,16 @@ class Dataset:
 
     def messages(self) -> DataFrame:
         """The topic's messages as a batch."""
-        return self._spread("topic_messages", self.topic().read())
+        return self.topic().read()
 
     def message_stream(self) -> DataFrame:
         """The topic's messages as a stream, from the first."""
-        return self._spread("topic_messages", self.topic().stream())
+        return self.topic().stream()
 
     def archive(self) -> DataFrame:
         """The older posts as records."""
         return read_archive(self.spark, self.table_path("scored_posts"))
 
-    def archived_texts(self) -> DataFrame:
-        """The archive for jobs that work through its texts."""
-        return self._spread("scored_posts", self.archive())
-
     def lexicon(self) -> DataFrame:
         """What words are worth."""
         return read_lexicon(self.spark, self.table_path("lexicon"))
@@ -74,9 +65,3 @@ class Dataset:
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return read_table(self.spark, self.table_path(name), schema)
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal the rows of an unsplittable table out over all cores, for text work. Larger tables are left alone."""
-        table = Folder(self.spark, self.table_path(name))
-        is_unsplit = table.is_file() and table.size() in _UNSPLIT_BYTES
-        return rows.repartition(self.spark.sparkContext.defaultParallelism) if is_unsplit else rows

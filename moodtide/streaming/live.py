@@ -11,15 +11,7 @@ from moodtide.functions.sentiment import CLASSES, count_name
 from moodtide.models.count_models import FEATURES, CountModels, fit_linear
 from moodtide.operators.baselines import Baseline, beside_mean
 from moodtide.operators.records import decode_records
-from moodtide.operators.windows import (
-    STANDARD,
-    STATISTICS,
-    Keys,
-    Windowing,
-    closing_window_totals,
-    newest_first,
-    window_totals,
-)
+from moodtide.operators.windows import STANDARD, STATISTICS, Keys, Windowing, closing_window_totals, window_totals
 from moodtide.sources.history import History
 from moodtide.streaming.runner import Run, Sink
 
@@ -36,9 +28,13 @@ class LiveJob:
         """After every trigger, emit all windows so far, newest first. No record is too late.
 
         The state is one row per window, so it grows with the time covered and not with the number of posts.
+        That is few enough to be put in order without a shuffle.
         """
-        shown = self.view(self._totals(messages))
-        return run.start_aggregation(shown, lambda windows, token: sink(newest_first(windows), token), "complete")
+
+        def display(windows: DataFrame, token: str) -> None:
+            sink(windows.coalesce(1).sortWithinPartitions(F.desc("start")), token)
+
+        return run.start_aggregation(self.view(self._totals(messages)), display, "complete")
 
     def emit_changes(self, messages: DataFrame, sink: Sink, run: Run) -> StreamingQuery:
         """After every trigger, emit the windows that it changed, with their size and their latest arrival."""

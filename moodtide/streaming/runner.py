@@ -18,6 +18,8 @@ WITHOUT_PAUSE = "0 seconds"
 
 _JOB_ID_FILE = "job-id"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
+_CORES_PER_STATE_PARTITION = 4
 # On a mounted folder, the default manager starts several shell commands for each checkpoint file that it renames.
 _MOUNTED_FOLDER_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -35,7 +37,8 @@ class Run:
     it works off what has arrived and ends.
 
     Each partition of the state costs files in every trigger. ``state_partitions`` limits their number, by
-    default to what the cluster runs at once. Spark keeps the number of the first start.
+    default to a quarter of the cluster's cores. Spark keeps the number of the first start. Sinks are not
+    bound by it.
     """
 
     checkpoint: str
@@ -48,17 +51,19 @@ class Run:
 
     def start_aggregation(self, stream: DataFrame, sink: Sink, mode: str) -> StreamingQuery:
         """Start a streaming aggregation in the output ``mode`` 'complete', 'update' or 'append'."""
+        spark = stream.sparkSession
+        usual = {name: spark.conf.get(name) for name in (_SHUFFLE_PARTITIONS, _ADAPTIVE_EXECUTION)}
 
         def deliver(rows: DataFrame, token: str) -> None:
             # State is saved as a side effect of computing the rows. That has to happen in full and once,
             # whether the sink skips them, reads a few or reads them several times.
             with cached(rows):
                 rows.write.format("noop").mode("append").save()
-                sink(rows, token)
+                with changed_settings(rows.sparkSession, usual):
+                    sink(rows, token)
 
-        spark = stream.sparkSession
-        limit = self.state_partitions or expected_cores(spark)
-        with changed_settings(spark, {_SHUFFLE_PARTITIONS: min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), limit)}):
+        limit = self.state_partitions or expected_cores(spark) // _CORES_PER_STATE_PARTITION
+        with changed_settings(spark, {_SHUFFLE_PARTITIONS: min(int(usual[_SHUFFLE_PARTITIONS]), limit)}):
             return self._start(stream, deliver, mode)
 
     def _start(self, stream: DataFrame, sink: Sink, mode: str) -> StreamingQuery:

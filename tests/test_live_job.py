@@ -83,9 +83,11 @@ def test_starting_at_the_latest_message_skips_the_backlog_only_once(topic, tmp_p
 def test_limiting_the_state_partitions_leaves_the_session_as_it_was(spark, topic, tmp_path):
     before = spark.conf.getAll
     _send(topic, TRIGGERS[0])
-    query = LiveJob().emit_all(topic.stream(), Recorder(), Run(str(tmp_path / "checkpoint"), state_partitions=3))
+    in_sink, run = [], Run(str(tmp_path / "checkpoint"), state_partitions=3)
+    query = LiveJob().emit_all(topic.stream(), lambda rows, _: in_sink.append(rows.sparkSession.conf.getAll), run)
     query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert in_sink[0]["spark.sql.shuffle.partitions"] == before["spark.sql.shuffle.partitions"]
     assert spark.conf.getAll == before
 
 
