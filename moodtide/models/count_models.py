@@ -4,14 +4,13 @@ Models are fitted by ``pyspark.ml`` and kept as plain coefficients. Applying one
 works alike on batches and streams and gives null for a window without a sentiment.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, fields
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,16 +82,16 @@ class _TrainingSet:
     def is_learnable(self, label: str) -> bool:
         return bool(self._features) and self._varies[label]
 
-    def fit(self, estimator: LinearRegression | GeneralizedLinearRegression) -> CountModel:
+    def fit(self, estimator: LinearRegression) -> CountModel:
         fitted = estimator.fit(self._rows)
         weights = dict(zip(self._features, fitted.coefficients.toArray().tolist()))
         return CountModel(fitted.intercept, *(weights.get(name, 0.0) for name in FEATURES))
 
-    def fit_each(self, labels: Sequence[str], fit: Callable[[str], CountModel]) -> CountModels:
+    def fit_each(self, fit: Callable[[str], CountModel]) -> CountModels:
         """Fit side by side: each fit is a chain of small jobs that would leave the cluster idle."""
         with ThreadPoolExecutor(len(CLASSES)) as pool:
-            fits = [pool.submit(inheritable_thread_target(self._rows.sparkSession)(fit), label) for label in labels]
-            return {label: fitted.result() for label, fitted in zip(labels, fits)}
+            fits = [pool.submit(inheritable_thread_target(self._rows.sparkSession)(fit), label) for label in CLASSES]
+            return {label: fitted.result() for label, fitted in zip(CLASSES, fits)}
 
 
 def fit_linear(windows: DataFrame, penalty: Penalty = USUAL_PENALTY, max_iterations: int = 100) -> CountModels:
@@ -110,24 +109,10 @@ def fit_linear(windows: DataFrame, penalty: Penalty = USUAL_PENALTY, max_iterati
             )
         )
 
-    return training.fit_each(CLASSES, fit)
+    return training.fit_each(fit)
 
 
-def fit_poisson(windows: DataFrame, max_iterations: int = 100) -> CountModels:
-    """Fit a Poisson regression for each class that occurs. Its model gives the logarithm of the expected count."""
-    training = _TrainingSet(windows)
-
-    def fit(label: str) -> CountModel:
-        if not training.is_learnable(label):
-            return CountModel(math.log(training.means[label]))
-        return training.fit(
-            GeneralizedLinearRegression(labelCol=label, family="poisson", maxIter=max_iterations, tol=1e-3)
-        )
-
-    return training.fit_each([name for name in CLASSES if training.means[name]], fit)
-
-
-def _describe(windows: DataFrame, models: CountModels, loss: Callable[[Column, Column], Column]) -> DataFrame:
+def describe(windows: DataFrame, models: CountModels, loss: Callable[[Column, Column], Column]) -> DataFrame:
     """One row for each model, with its coefficients and the aggregate ``loss(count, model's value)``."""
     placeholder = CountModel(0.0)
     losses = F.struct(*(loss(F.col(name), models.get(name, placeholder).predict()).alias(name) for name in CLASSES))
@@ -144,20 +129,10 @@ def _describe(windows: DataFrame, models: CountModels, loss: Callable[[Column, C
 
 def describe_linear(windows: DataFrame, models: CountModels) -> DataFrame:
     """Each linear model with its root mean squared error on ``windows``."""
-    described = _describe(windows, models, lambda count, predicted: F.sqrt(F.avg((count - predicted) ** 2)))
+    described = describe(windows, models, lambda count, predicted: F.sqrt(F.avg((count - predicted) ** 2)))
     return described.withColumnRenamed("loss", "rmse")
 
 
-def describe_poisson(windows: DataFrame, models: CountModels) -> DataFrame:
-    """Each Poisson model with its mean deviance on ``windows``."""
-
-    def deviance(count: Column, log_mean: Column) -> Column:
-        surprise = F.when(count > 0, count * (F.log(count) - log_mean)).otherwise(0.0)
-        return F.avg(2 * (surprise - count + F.exp(log_mean)))
-
-    return _describe(windows, models, deviance).withColumnRenamed("loss", "deviance")
-
-
 def residuals(windows: DataFrame, models: CountModels) -> DataFrame:
     """For each window and class, the actual count, the predicted count and their difference."""
     by_class = row_per_class(lambda name: {"actual": F.col(name), "predicted": models[name].predict()})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.models import count_models, studies
+from moodtide.models.poisson import describe_poisson, fit_poisson
 from moodtide.models.valences import as_lexicon, learn_valences
 from moodtide.operators.agreement import accuracy
 from moodtide.operators.scoring import LexiconScorer
@@ -65,7 +66,7 @@ def subject_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def nonnegative_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poisson count models of the archive. Unlike the linear ones, they cannot predict a negative count."""
     windows = materialize(Workspace(spark, data_dir).archive_windows())
-    return count_models.describe_poisson(windows, count_models.fit_poisson(windows))
+    return describe_poisson(windows, fit_poisson(windows))
 
 
 def forecast_next_window(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:

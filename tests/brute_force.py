@@ -72,9 +72,12 @@ def poisson_deviance(model: np.ndarray, x: np.ndarray, y: np.ndarray) -> float:
 
 
 def poisson(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The Poisson regression, by damped Newton steps."""
+    """The Poisson regression, by Newton steps with a line search."""
     design, model = np.column_stack([np.ones(len(x)), x]), np.array([np.log(y.mean()), 0, 0, 0])
-    for _ in range(200):
+    for _ in range(60):
         mean = np.exp(design @ model)
-        model = model + 0.25 * np.linalg.pinv(design.T * mean @ design) @ design.T @ (y - mean)
+        step = np.linalg.pinv(design.T * mean @ design) @ design.T @ (y - mean)
+        trials = [model, *(model + step / 2**halvings for halvings in range(20))]
+        with np.errstate(all="ignore"):
+            model = trials[np.nanargmin([poisson_deviance(trial, x, y) for trial in trials])]
     return model
