@@ -2,7 +2,7 @@
 
 The valences minimise the sum of squared errors plus the sum of squared valences, without an intercept.
 ``pyspark.ml`` solves that while one vector of valences fits in a task. A larger vocabulary is solved by
-conjugate gradients in which every vector is a table.
+conjugate gradients in which every vector is a table. Both are run until their valences agree within 0.001.
 """
 
 from pyspark.ml.feature import CountVectorizer
@@ -20,8 +20,10 @@ VECTOR_TOKENS = 500_000
 POSTS_PER_KEY = 1_000_000
 
 _MAX_ITERATIONS = 2_000
-# Conjugate gradients stop once the objective is provably within this share of its minimum.
-_TOLERANCE = 0.005
+# Conjugate gradients stop once every valence is provably this near to the exact one.
+_TOLERANCE = 5e-4
+# L-BFGS goes on until the objective no longer changes in double precision.
+_OBJECTIVE_TOLERANCE = 1e-15
 
 
 def learn_valences(
@@ -58,7 +60,7 @@ def _fit_as_vector(examples: DataFrame, vocabulary: DataFrame, size: int, penalt
         regParam=penalty, fitIntercept=False, standardization=False, solver="l-bfgs", maxIter=_MAX_ITERATIONS
     )
     with cached(counter.transform(examples).select("features", "label")) as vectors:
-        model = regression.fit(vectors)
+        model = regression.setTol(_OBJECTIVE_TOLERANCE).fit(vectors)
     pairs = zip(counter.vocabulary, model.coefficients.toArray().tolist())
     rows = ({"token": token, "valence": valence} for token, valence in pairs)
     return small_frame(examples.sparkSession, rows, "token STRING, valence DOUBLE")
@@ -74,7 +76,6 @@ def _fit_as_table(examples: DataFrame, vocabulary: DataFrame, posts_per_key: int
         .join(keyed, "token")
         .withColumn("salt", F.pmod(F.xxhash64("record_id"), "keys"))
     )
-    label_squares = examples.agg(F.sum(F.col("label") ** 2)).first()[0]
     state = materialize(
         matrix.groupBy("token", "keys")
         .agg(F.expr("sum(x * x) + 1 AS diagonal"), F.expr("sum(x * label) AS target"))
@@ -82,11 +83,9 @@ def _fit_as_table(examples: DataFrame, vocabulary: DataFrame, posts_per_key: int
     )
     previous_size = None
     for _ in range(_MAX_ITERATIONS):
-        size, gap, gain = state.selectExpr(
-            "sum(residual * residual / diagonal)", "sum(residual * residual)", "sum(valence * (target + residual))"
-        ).first()
-        # No eigenvalue of X'X + I is below 1, so the squared residual bounds the distance to the minimum.
-        if gap <= _TOLERANCE * (label_squares - gain - gap):
+        size, gap = state.selectExpr("sum(residual * residual / diagonal)", "sqrt(sum(residual * residual))").first()
+        # No eigenvalue of X'X + I is below 1, so the residual bounds the distance to the exact valences.
+        if gap <= _TOLERANCE:
             return state.select("token", "valence")
         momentum = size / previous_size if previous_size else 0.0
         state = state.withColumn("direction", F.col("residual") / F.col("diagonal") + momentum * F.col("direction"))

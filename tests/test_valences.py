@@ -31,15 +31,11 @@ class Ridge:
         solution = np.linalg.solve(self.x.T @ self.x + np.eye(len(self.posts)), self.x.T @ self.y)
         self.best = dict(zip(self.posts, solution))
 
-    def loss(self, valences: dict[str, float]) -> float:
-        vector = np.array([valences[token] for token in self.posts])
-        return ((self.x @ vector - self.y) ** 2).sum() + (vector**2).sum()
-
 
 def _assert_near_minimum(learned: list[dict], posts: list[dict]) -> None:
     ridge = Ridge(posts)
     assert {row["token"]: row["posts"] for row in learned} == ridge.posts
-    assert ridge.loss({row["token"]: row["valence"] for row in learned}) <= 1.005 * ridge.loss(ridge.best)
+    assert {row["token"]: row["valence"] for row in learned} == pytest.approx(ridge.best, abs=5e-4)
 
 
 def test_valences_are_near_the_minimum_and_saved_as_a_lexicon(spark, data_dir, tmp_path):
