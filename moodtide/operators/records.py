@@ -5,6 +5,8 @@
 A field that is missing or has another form is null and does not spoil the others.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -22,7 +24,7 @@ NO_TIME = "no_time"
 RECORD_SCHEMA = StructType().add("timestamp", "string").add("text", "variant").add("sentiment", "double")
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
-_END_MARK = "end of line"
+_END_FIELD = "_end"
 
 
 def encode_record() -> Column:
@@ -33,13 +35,15 @@ def encode_record() -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def _with_record(rows: DataFrame, line: Column, schema: StructType) -> DataFrame:
+def with_object(rows: DataFrame, line: Column, schema: StructType) -> DataFrame:
     """Add ``_record``: ``line`` as a struct if it is exactly one JSON object, else null."""
-    # The parser ignores whatever follows a first value, such as the rest of a torn write. Inside an array
-    # it has to read on, and the end mark comes second only if the line is exactly one value.
-    framed = F.concat(F.lit("["), line, F.lit(f',{{"timestamp":"{_END_MARK}"}}]'))
-    parsed = rows.withColumn("_values", evaluated_once(F.from_json(framed, ArrayType(schema), _JSON_OPTIONS)))
-    is_one_value = F.get("_values", 1)["timestamp"] == _END_MARK
+    # The parser ignores whatever follows a first value, such as the rest of a torn write. Inside an array it has
+    # to read on, and the end mark, which no line can foresee, comes second and last only after exactly one value.
+    end_mark = secrets.token_hex(8)
+    framed = F.concat(F.lit("["), line, F.lit(f',{{"{_END_FIELD}":"{end_mark}"}}]'))
+    values = F.from_json(framed, ArrayType(StructType(schema.fields.copy()).add(_END_FIELD, "string")), _JSON_OPTIONS)
+    parsed = rows.withColumn("_values", evaluated_once(values))
+    is_one_value = (F.size("_values") == 2) & (F.get("_values", 1)[_END_FIELD] == end_mark)
     return parsed.withColumn("_record", F.when(is_one_value, F.get("_values", 0))).drop("_values")
 
 
@@ -61,5 +65,5 @@ def decode_records(rows: DataFrame, column: str, with_text: bool = False) -> Dat
     }
     if with_text:
         fields["text"] = F.when(F.schema_of_variant(record["text"]) == "STRING", record["text"].cast("string"))
-    timed = _with_record(rows, line, schema).withColumn("timestamp", parse_time(record["timestamp"]))
+    timed = with_object(rows, line, schema).withColumn("timestamp", parse_time(record["timestamp"]))
     return timed.withColumns(fields).drop("_record")

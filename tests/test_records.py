@@ -24,6 +24,8 @@ LINES = {
     f"{{{TIME},}}": ("malformed", *NOTHING),
     f"{{{TIME}}}]": ("malformed", *NOTHING),
     f"{{{TIME}}},{{{TIME}}}": ("malformed", *NOTHING),
+    f'{{{TIME}}},{{"timestamp":"end of line"}}] junk': ("malformed", *NOTHING),
+    f'{{{TIME}}},{{"_end":"0123456789abcdef"}}] junk': ("malformed", *NOTHING),
     f"{{{TIME}}}{{{TIME}}}": ("malformed", *NOTHING),
     f'{{{TIME}, "sentiment": 0.}}': ("malformed", *NOTHING),
     f'{{{TIME}, "sentiment": nan}}': ("malformed", *NOTHING),
