@@ -6,6 +6,8 @@ Both deliver ``partition_id``, ``msg_offset``, ``appended_at``, ``message_key``
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import StrEnum
+from functools import reduce
+from operator import and_
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ MESSAGE_SCHEMA = "partition_id BIGINT, msg_offset BIGINT, appended_at TIMESTAMP,
 _KAFKA_SCHEME = "kafka://"
 # The range of offsets that one publication may use in a partition of a folder topic.
 _OFFSETS_PER_PUBLICATION = 1 << 33
+_NEXT_OFFSET_FILE = "_next-offset"
+_PARTITION_RANGES = 64
 
 
 class Start(StrEnum):
@@ -58,7 +62,7 @@ class KafkaTopic:
         return self.from_broker(self.spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame, token: str) -> None:
-        """Send messages at least once: the broker cannot tell a repeated ``token`` from a new one."""
+        """Send messages at least once. The broker cannot tell a repeated ``token``; readers know copies by key."""
         records = messages.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
         records.write.save(format="kafka", topic=self.name, **self._connection())
 
@@ -77,6 +81,26 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
+def _beyond(ends: DataFrame) -> Column:
+    """A test of constants that every message after its partition's end passes, so that a scan can skip the backlog.
+
+    It has one clause for each of at most 64 ranges of partitions, however many partitions there are.
+    """
+    lowest, highest = ends.agg(F.min("partition_id"), F.max("partition_id")).first()
+    if lowest is None:
+        return F.lit(True)
+    width = (highest - lowest) // _PARTITION_RANGES + 1
+    ranges = ends.groupBy(F.floor((F.col("partition_id") - lowest) / width))
+    summaries = ranges.agg(F.min("partition_id"), F.max("partition_id"), F.count("*"), F.min("end_offset")).collect()
+    partition, offset = F.col("partition_id"), F.col("msg_offset")
+    clauses = [
+        (partition < first) | (partition > last) | (offset > end)
+        for first, last, count, end in summaries
+        if count == last - first + 1
+    ]
+    return reduce(and_, clauses, F.lit(True))
+
+
 class FolderTopic:
     """A topic kept as Parquet files, with one publisher at a time. A dump of a broker's topic is one too."""
 
@@ -103,21 +127,35 @@ class FolderTopic:
             return messages
         if checkpoint is None:
             raise ValueError("a job that starts at the latest message needs a checkpoint to remember where that was")
-        ends = broadcast_if_small(self._backlog_ends(Folder(self.spark, checkpoint), started_at))
+        ends = self._backlog_ends(Folder(self.spark, checkpoint), started_at)
+        unskipped = messages.where(_beyond(ends) & (started_at is None or F.col("appended_at") >= started_at))
         is_new = F.col("end_offset").isNull() | (F.col("msg_offset") > F.col("end_offset"))
-        return messages.join(ends, "partition_id", "left").where(is_new).drop("end_offset")
+        return unskipped.join(broadcast_if_small(ends), "partition_id", "left").where(is_new).drop("end_offset")
 
     def publish(self, messages: DataFrame, token: str) -> None:
         """Append messages exactly once per ``token``. Each writing task fills a partition of its own."""
-        first_offset = len(self.folder.find("messages-*")) * _OFFSETS_PER_PUBLICATION
-        placed = messages.select(
-            F.spark_partition_id().cast("long").alias("partition_id"),
-            (F.monotonically_increasing_id() % _OFFSETS_PER_PUBLICATION + first_offset).alias("msg_offset"),
-            F.current_timestamp().alias("appended_at"),
-            "message_key",
-            "payload",
-        )
-        self.folder.publish(f"messages-{token}", placed.write.parquet)
+
+        def write(draft: str) -> None:
+            offset = F.monotonically_increasing_id() % _OFFSETS_PER_PUBLICATION + self._reserve_offsets()
+            place = F.spark_partition_id().cast("long").alias("partition_id"), offset.alias("msg_offset")
+            placed = messages.select(*place, F.current_timestamp().alias("appended_at"), "message_key", "payload")
+            placed.write.parquet(draft)
+
+        self.folder.publish(f"messages-{token}", write)
+
+    def _reserve_offsets(self) -> int:
+        """The first offset of a range that was never used, even if old messages have been cleared away.
+
+        Only if the note of it is missing, as in a dump, or was torn by a crash, are the messages asked.
+        """
+        if noted := self.folder.has(_NEXT_OFFSET_FILE) and self.folder.read_text(_NEXT_OFFSET_FILE):
+            first = int(noted)
+        elif self.folder.find("[^_]*"):
+            first = self.read().agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
+        else:
+            first = 0
+        self.folder.replace_text(_NEXT_OFFSET_FILE, str(first + _OFFSETS_PER_PUBLICATION))
+        return first
 
     def _backlog_ends(self, checkpoint: Folder, started_at: datetime | None) -> DataFrame:
         def save(draft: str) -> None:

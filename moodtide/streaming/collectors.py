@@ -19,10 +19,12 @@ def collect_history(feed: DataFrame, collector: Collector, history: HistoryFolde
 
 
 def collect_to_topic(feed: DataFrame, collector: Collector, topic: Topic, run: Run) -> StreamingQuery:
-    """Publish a JSON message for each kept status."""
-    return run.start(
-        collector.screen(feed), lambda posts, token: topic.publish(to_messages(collector.records(posts)), token)
-    )
+    """Publish a JSON message for each kept status, keyed by its id."""
+
+    def publish(posts: DataFrame, token: str) -> None:
+        topic.publish(to_messages(collector.records(posts), key="status_id"), token)
+
+    return run.start(collector.screen(feed), publish)
 
 
 def collect_unique(feed: DataFrame, collector: Collector, table: AppendTable, run: Run) -> StreamingQuery:

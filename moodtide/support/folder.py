@@ -42,10 +42,6 @@ class Folder:
         """Whether the path names a single file after all."""
         return self._fs.isFile(self._location)
 
-    def size(self) -> int:
-        """The bytes of all files at or below the path."""
-        return self._fs.getContentSummary(self._location).getLength()
-
     def has(self, name: str) -> bool:
         """Whether the folder holds ``name``."""
         return self._fs.exists(self._child(name))
@@ -72,12 +68,19 @@ class Folder:
         if self.has(name):
             return
         draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._child(draft), False)
+        self._create(draft, content, overwrite=False)
+        self.move(draft, name)
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Write a small note anew. A crash may leave it empty."""
+        self._create(name, text.encode(), overwrite=True)
+
+    def _create(self, name: str, content: bytes, overwrite: bool) -> None:
+        stream = self._fs.create(self._child(name), overwrite)
         try:
             stream.write(content)
         finally:
             stream.close()
-        self.move(draft, name)
 
     def move(self, name: str, target: str) -> None:
         """Rename an entry of the folder, never onto an existing one."""

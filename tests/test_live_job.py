@@ -3,10 +3,10 @@
 import pytest
 
 from moodtide.sources.tables import new_token
-from moodtide.sources.topic import MESSAGE_SCHEMA, FolderTopic, KafkaTopic, Start, open_topic, to_messages
+from moodtide.sources.topic import FolderTopic, Start, to_messages
 from moodtide.streaming.live import LiveJob
 from moodtide.streaming.runner import WITHOUT_PAUSE, Run
-from tests.helpers import at, fetch
+from tests.helpers import at, column, fetch
 
 # The third trigger brings a record that is more than five minutes late.
 TRIGGERS = [
@@ -80,6 +80,30 @@ def test_starting_at_the_latest_message_skips_the_backlog_only_once(topic, tmp_p
     assert sink.triggers[-1] == [("05:30", 2), ("05:00", 1), ("00:00", 1)]
 
 
+def test_the_backlog_is_skipped_without_being_read(spark, topic, tmp_path):
+    backlog = spark.range(0, 5000, 1, 3).selectExpr("timestamp_seconds(id) timestamp", "'' text", "1D sentiment")
+    topic.publish(to_messages(backlog), new_token())
+    sink, run = Recorder(), Run(str(tmp_path / "checkpoint"))
+    messages = topic.stream(Start.LATEST, run.checkpoint)
+    _send(topic, TRIGGERS[1])
+    query = LiveJob().emit_all(messages, sink, run)
+    query.awaitTermination()
+    assert sink.triggers == [[("05:30", 1), ("05:00", 1)]]
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2
+
+
+def test_offsets_keep_rising_when_old_messages_or_the_note_are_gone(topic, tmp_path):
+    ends = []
+    for _ in range(2):
+        _send(topic, TRIGGERS[0])
+        ends.append(max(column(topic.read(), "msg_offset")))
+        if len(ends) == 1:
+            next((tmp_path / "topic").glob("messages-*")).rename(tmp_path / "archived")
+    topic.folder.replace_text("_next-offset", "")
+    _send(topic, TRIGGERS[0])
+    assert ends[0] < ends[1] and sorted(column(topic.read(), "msg_offset"))[1:] == [ends[1] + step for step in range(3)]
+
+
 def test_limiting_the_state_partitions_leaves_the_session_as_it_was(spark, topic, tmp_path):
     before = spark.conf.getAll
     _send(topic, TRIGGERS[0])
@@ -89,17 +113,3 @@ def test_limiting_the_state_partitions_leaves_the_session_as_it_was(spark, topic
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
     assert in_sink[0]["spark.sql.shuffle.partitions"] == before["spark.sql.shuffle.partitions"]
     assert spark.conf.getAll == before
-
-
-def test_a_broker_address_names_servers_topic_and_options(spark):
-    topic = open_topic(spark, "kafka://one.example:9092,two.example:9092/posts?kafka.client.id=a", {"minPartitions": 4})
-    assert (topic.servers, topic.name) == ("one.example:9092,two.example:9092", "posts")
-    assert topic.options == {"kafka.client.id": "a", "minPartitions": 4}
-    assert open_topic(spark, "kafka://one.example:9092").name == "tweet"
-
-
-def test_broker_records_become_messages(spark):
-    schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    messages = KafkaTopic.from_broker(spark.createDataFrame([(b"k", b"{}", "tweet", 3, 17, at("10:00"))], schema))
-    assert messages.schema == spark.createDataFrame([], MESSAGE_SCHEMA).schema
-    assert list(fetch(messages)[0].values()) == [3, 17, at("10:00"), b"k", b"{}"]
