@@ -7,7 +7,10 @@ import pytest
 
 from moodtide.functions.sentiment import CLASSES
 from moodtide.models import count_models, studies
+from moodtide.models.poisson import describe_poisson, fit_poisson
+from moodtide.operators.windows import window_totals
 from moodtide.plans import feed, feed_sql, learning, live, live_sql, shared_sql
+from moodtide.support.frames import materialize
 from tests import brute_force as brute
 from tests.helpers import assert_same_rows, at, fetch, run_sql
 
@@ -175,6 +178,24 @@ def test_poisson_models_reach_the_least_deviance(spark, data_dir, archive):
         assert row["deviance"] == pytest.approx(brute.poisson_deviance(brute.poisson(x, y), x, y), rel=1e-4)
 
 
+def _one_crowded_window() -> list[tuple[int, float]]:
+    scores = np.random.default_rng(0).uniform(-1, 1, 30_600).tolist()
+    return [(15 * number if number < 600 else 60, score) for number, score in enumerate(scores)]
+
+
+@pytest.mark.parametrize("posts", [[(0, 0.5), (30, -0.5), (31, 0.0)], _one_crowded_window()], ids=["three", "crowded"])
+def test_poisson_models_converge_where_plain_newton_steps_overshoot(spark, posts):
+    records = spark.createDataFrame(posts, "second INT, sentiment DOUBLE")
+    windows = materialize(window_totals(records.selectExpr("timestamp_seconds(second) AS timestamp", "sentiment")))
+    rows = fetch(describe_poisson(windows, fit_poisson(windows)))
+    assert len(rows) == 3
+    for row in rows:
+        x, y = brute.examples(fetch(windows), row["sentiment_class"])
+        assert row["deviance"] == pytest.approx(brute.poisson_deviance(brute.poisson(x, y), x, y), rel=1e-4, abs=1e-5)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_poisson(windows, max_steps=1)
+
+
 def test_forecast_uses_the_three_windows_before(spark, data_dir, archive):
     step, windows = timedelta(seconds=30), {window["start"]: window for window in archive}
     starts = [start + step for start in windows]
@@ -238,7 +259,7 @@ def test_degenerate_histories_still_give_the_best_models(spark, rows):
         x, y = brute.examples(fetch(windows), row["sentiment_class"])
         brute.assert_optimal(brute.model_of(row), x, y)
         assert not brute.model_of(row)[1:][(x.std(axis=0) < 1e-12) | (y.std() == 0)].any()
-    for row in fetch(count_models.describe_poisson(windows, count_models.fit_poisson(windows))):
+    for row in fetch(describe_poisson(windows, fit_poisson(windows))):
         x, y = brute.examples(fetch(windows), row["sentiment_class"])
         assert row["deviance"] <= brute.poisson_deviance(brute.poisson(x, y), x, y) + 1e-3
 
