@@ -1,44 +1,79 @@
 """Jobs that keep stored tables up to date. Each can be run again, also after a stop, without doubling anything."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.functions.sentiment import classify
 from moodtide.operators.scoring import Scorer
 from moodtide.operators.windows import STANDARD, Windowing, merge_totals, window_totals
-from moodtide.sources.history import History
+from moodtide.sources.history import History, Reading
 from moodtide.sources.record_table import RecordTable
 from moodtide.sources.tables import DayTable, SnapshotTable, Table, new_token
-from moodtide.support.frames import materialize
-
-
-def _new_files(history: History, table: Table) -> DataFrame | None:
-    """The files that ``table`` lacks, or None if it is up to date. A file must be complete when it is offered."""
-    files = materialize(history.files().join(table.source_files(), "file_name", "left_anti"))
-    return None if table.exists() and files.isEmpty() else files
-
+from moodtide.support.frames import broadcast_if_small, materialize
 
-def load_history(history: History, table: RecordTable) -> None:
-    """Load the files that are not loaded yet: records by day, bad lines into the quarantine, blank ones nowhere."""
-    if (files := _new_files(history, table)) is not None:
-        lines = history.only(files).numbered_lines().where(F.col("raw_line").rlike(r"\S"))
-        table.store(lines, "raw_line", new_token(), source_files=files)
+FILES_PER_WRITE = 10_000
 
 
-def refresh_windows(history: History, table: DayTable, windowing: Windowing = STANDARD) -> None:
-    """Add the records of the files that are not merged yet to a table of window totals.
+def _additions(history: History, table: Table, files_per_write: int, together: Column) -> Iterator[Reading]:
+    """The files that are new to ``table`` or have grown, in lots of about ``files_per_write``; no others are opened.
 
-    The merged days and the names of their files are written together, so a run counts whole or not at all.
+    A lot has their finished lines, of which ``is_new`` marks those that the table lacks. Files that agree in
+    ``together`` share a lot.
+    """
+    known = table.source_files().toDF("file_name", "known_length", "known_line")
+    compared = history.files().join(known, "file_name", "left")
+    changed = materialize(compared.where(~F.col("length").eqNullSafe(F.col("known_length"))))
+    count, shrunk = changed.selectExpr("count(*)", "min(file_name) FILTER (WHERE length < known_length)").first()
+    if shrunk is not None:
+        raise ValueError(f"{shrunk} is shorter than when it was read; history files may only grow")
+
+    lots = math.ceil(count / files_per_write) or int(not table.exists())
+    for number in range(lots):
+        lot = changed.where(F.pmod(F.xxhash64(together), F.lit(lots)) == number).select("file_name", "known_line")
+        lines, ends = history.read([row.file_name for row in lot.collect()])
+        bounded = lines.join(broadcast_if_small(ends.join(lot, "file_name")), "file_name")
+        is_new = F.coalesce(F.col("line_no") > F.col("known_line"), F.lit(True)).alias("is_new")
+        yield Reading(bounded.where("line_no <= last_line").select(*lines.columns, is_new), ends)
+
+
+def load_history(history: History, table: RecordTable, files_per_write: int = FILES_PER_WRITE) -> None:
+    """Load the lines that are not loaded yet: records by day, bad lines into the quarantine, blank ones nowhere."""
+    for lines, ends in _additions(history, table, files_per_write, F.col("file_name")):
+        new = lines.where(F.col("is_new") & F.col("raw_line").rlike(r"\S")).drop("is_new")
+        table.store(new, "raw_line", new_token(), source_files=ends)
+
+
+def refresh_windows(
+    history: History,
+    table: DayTable,
+    windowing: Windowing = STANDARD,
+    counted_as: Column | None = None,
+    files_per_write: int = FILES_PER_WRITE,
+) -> None:
+    """Add the records that are not merged yet to a table of window totals.
+
+    The merged days are written together with how far each file has been read, so no line can count twice. ``files``
+    counts the files behind a window. Parts of one file that arrive together can be ``counted_as`` one.
     """
-    if (files := _new_files(history, table)) is None:
-        return
-    per_file = window_totals(history.only(files).records(), windowing, keys=["file_name"])
-    changes = merge_totals(per_file, ["start"], [F.count("*").alias("files")])
 
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
         return merge_totals(stored.unionByName(new), ["start"], [F.sum("files").alias("files")])
 
-    table.merge(changes, new_token(), add, source_files=files)
+    file = F.col("file_name") if counted_as is None else counted_as
+    for lines, ends in _additions(history, table, files_per_write, file):
+        per_file = window_totals(decode_records(lines, "raw_line"), windowing, keys=[file.alias("file"), "is_new"])
+        compared = per_file.withColumn("is_first", F.bool_and("is_new").over(Window.partitionBy("start", "file")))
+        changes = merge_totals(compared.where("is_new"), ["start"], [F.count_if("is_first").alias("files")])
+        table.merge(changes, new_token(), add, source_files=ends)
+
+
+def follow_history(history: History, records: RecordTable, windows: DayTable, windowing: Windowing = STANDARD) -> None:
+    """Bring the typed history and its window table up to date while collectors go on appending to their files."""
+    load_history(history, records)
+    refresh_windows(history, windows, windowing)
 
 
 def serve_windows(windows: DataFrame, origin: str, table: DayTable) -> None:

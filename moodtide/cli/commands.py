@@ -245,16 +245,23 @@ def archive_topic(given: Arguments) -> StreamingQuery:
 
 @_command(HISTORY, TABLE)
 def load_history(given: Arguments) -> None:
-    """Load the history's new files into a typed table with a quarantine."""
+    """Load the history's new lines into a typed table with a quarantine."""
     upkeep.load_history(given.history(), given.table(RecordTable))
 
 
 @_command(HISTORY, WINDOWING, TABLE)
 def refresh_windows(given: Arguments) -> None:
-    """Merge the history's new files into a table of window totals."""
+    """Merge the history's new lines into a table of window totals."""
     upkeep.refresh_windows(given.history(), given.table(DayTable), given.windowing())
 
 
+@_command(HISTORY, WINDOWING, TABLE, option("--window-table", "folder of the table of window totals"))
+def follow_history(given: Arguments) -> None:
+    """Do both load-history and refresh-windows, while collectors go on appending to their files."""
+    windows = DayTable(given.spark, given.values.window_table)
+    upkeep.follow_history(given.history(), given.table(RecordTable), windows, given.windowing())
+
+
 @_command(HISTORY, TOPIC, WINDOWING, TABLE)
 def serve_windows(given: Arguments) -> None:
     """Bring the one window table of both layers up to date: history where there is one, else the topic."""

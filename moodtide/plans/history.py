@@ -11,9 +11,10 @@ from moodtide.operators.records import decode_records
 from moodtide.operators.trends import outages
 from moodtide.operators.windows import metrics, window_totals
 from moodtide.plans.workspace import Workspace
-from moodtide.sources.history import HistoryTable
+from moodtide.sources.history import HistoryFolder
 from moodtide.sources.record_table import RecordTable
 from moodtide.sources.tables import DayTable
+from moodtide.support.folder import Folder, temporary_folder
 
 
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +68,19 @@ def load_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_window_table(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
-    """Build the history's window table in several runs. Each is offered all files so far and reads the new ones."""
+    """Build the history's window table in several runs. Each finds more files in a folder and reads only those."""
     work = Workspace(spark, data_dir)
     table = DayTable(spark, work.place("windows"))
-    first_offered_in = F.pmod(F.xxhash64("file_name"), F.lit(runs))
-    for run_no in range(runs):
-        refresh_windows(HistoryTable(work.history().numbered_lines().where(first_offered_in <= run_no)), table)
+    arrival = F.pmod(F.xxhash64("file_name"), F.lit(runs)).alias("run_no")
+    lines = work.history().lines().select(arrival, F.sha1("file_name").alias("file"), "raw_line")
+    with temporary_folder(spark) as folder:
+        # A file is unpacked as a subfolder of parts, so that no task has to write a large one alone.
+        lines.write.partitionBy("run_no", "file").text(folder / "waiting")
+        history = HistoryFolder(spark, Folder(spark, folder / "history").create().path)
+        for run_no in range(runs):
+            if folder.has(f"waiting/run_no={run_no}"):
+                folder.move(f"waiting/run_no={run_no}", f"history/{run_no}")
+            refresh_windows(history, table, counted_as=F.substring_index("file_name", "/", 2))
     return metrics(table.read(), "_batch", ["start", "records", "files"])
 
 

@@ -1,38 +1,46 @@
 """The history: the lines that collectors have written, as a folder of JSON-lines files or as a table of lines."""
 
 from abc import ABC, abstractmethod
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodtide.operators.records import decode_records, encode_record
+from moodtide.operators.records import BLANK, MALFORMED, decode_records, encode_record
 from moodtide.support.folder import Folder, escape_glob
-from moodtide.support.frames import broadcast_if_small, materialize, rows_if_small
+from moodtide.support.frames import broadcast_if_small, materialize
 
 LINE_SCHEMA = "file_name STRING, line_no BIGINT, raw_line STRING"
 
-_PUSHED_DOWN_FILE_NAMES = 200
+# The endings of the compressed files that Spark reads. Such a file is written whole.
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst|zstd)\z"
+
+
+class Reading(NamedTuple):
+    """Some files' ``lines`` with their ``line_no``, and each file's end: ``file_name``, ``length``, ``last_line``.
+
+    ``last_line`` is the number of the last line that is finished. A line after it may still be growing.
+    """
+
+    lines: DataFrame
+    ends: DataFrame
 
 
 class History(ABC):
-    """Lines in the record format, grouped into files."""
+    """Lines in the record format, grouped into files that can only grow."""
 
     @abstractmethod
     def lines(self) -> DataFrame:
         """``file_name`` and ``raw_line`` of every line."""
 
-    @abstractmethod
-    def numbered_lines(self) -> DataFrame:
-        """The lines together with ``line_no``, their position in the file."""
-
     @abstractmethod
     def files(self) -> DataFrame:
-        """The ``file_name`` of every file."""
+        """The ``file_name`` of every file, and a ``length`` that grows when the file does."""
 
     @abstractmethod
-    def only(self, files: DataFrame) -> "History":
-        """The part of the history that lies in the given files."""
+    def read(self, file_names: list[str]) -> Reading:
+        """The given files and no others."""
 
     def records(self, with_text: bool = False) -> DataFrame:
         """Every line with its decoded fields."""
@@ -48,26 +56,20 @@ class HistoryTable(History):
     def lines(self) -> DataFrame:
         return self._lines.select("file_name", "raw_line")
 
-    def numbered_lines(self) -> DataFrame:
-        return self._lines
-
     def files(self) -> DataFrame:
-        return self._lines.select("file_name").distinct()
+        return self._lines.groupBy("file_name").agg(F.max("line_no").alias("length"))
 
-    def only(self, files: DataFrame) -> "HistoryTable":
-        few = rows_if_small(files, _PUSHED_DOWN_FILE_NAMES)
-        if few is None:
-            return HistoryTable(self._lines.join(broadcast_if_small(files), "file_name", "left_semi"))
-        return HistoryTable(self._lines.where(F.col("file_name").isin([row.file_name for row in few])))
+    def read(self, file_names: list[str]) -> Reading:
+        chosen = self._lines.where(F.col("file_name").isin(file_names))
+        return Reading(chosen, HistoryTable(chosen).files().withColumn("last_line", F.col("length")))
 
 
 class HistoryFolder(History):
     """A history kept as JSON-lines files at any depth below a folder. Large files are read in parallel splits."""
 
-    def __init__(self, spark: SparkSession, path: str, file_names: list[str] | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._file_names = file_names
 
     def append(self, records: DataFrame, token: str) -> None:
         """Add records as new files, once per token. Files that are in the folder stay as they are."""
@@ -78,37 +80,48 @@ class HistoryFolder(History):
         self.folder.publish(token, lines.select("raw_line").write.text)
 
     def lines(self) -> DataFrame:
-        return self._text().select(self._file_name(), "raw_line")
+        return self._text([self.folder.path]).select(self._file_name(), "raw_line")
+
+    def files(self) -> DataFrame:
+        """Names and bytes come from the listing, without opening a file."""
+        return self._load(self.spark.read.format("binaryFile"), [self.folder.path]).select(self._file_name(), "length")
 
-    def numbered_lines(self) -> DataFrame:
+    def read(self, file_names: list[str]) -> Reading:
+        """A last line is finished if a line feed follows it or if it is a whole JSON object."""
         # Each split numbers its own lines and a first pass counts the lines of the splits before it,
         # so no task has to see a whole file. Both passes cut the same listing into the same splits.
-        lines = self._text().select(
+        lines = self._text([self.folder / unquote(name) for name in file_names]).select(
             self._file_name(),
+            F.col("_metadata.file_size").alias("length"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             "raw_line",
         )
-        splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-        lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-        shifts = materialize(splits.select("file_name", "split", (lines_so_far - F.col("last")).alias("shift")))
-        return lines.join(broadcast_if_small(shifts), ["file_name", "split"]).select(
-            "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "raw_line"
+        splits = lines.groupBy("file_name", "length", "split").agg(
+            F.count("*").alias("lines"),
+            F.sum(F.octet_length("raw_line") + 1).alias("bytes"),
+            F.max("position").alias("last"),
+            F.max_by("raw_line", "position").alias("tail"),
         )
-
-    def files(self) -> DataFrame:
-        return self._load(self.spark.read.format("binaryFile")).select(self._file_name())
-
-    def only(self, files: DataFrame) -> "HistoryFolder":
-        # These names are part of the listing that Spark holds in memory to plan any scan of the folder.
-        return HistoryFolder(self.spark, self.folder.path, [row.file_name for row in files.collect()])
-
-    def _text(self) -> DataFrame:
-        return self._load(self.spark.read.format("text").schema("raw_line STRING").option("lineSep", "\n"))
-
-    def _load(self, reader: DataFrameReader) -> DataFrame:
-        names = self._file_names
-        paths = [self.folder.path] if names is None else [self.folder / unquote(name) for name in names]
+        lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+        splits = materialize(splits.withColumn("shift", lines_so_far - F.col("last")))
+        placed = lines.join(broadcast_if_small(splits.select("file_name", "split", "shift")), ["file_name", "split"])
+        numbered = placed.select("file_name", (F.col("position") + F.col("shift")).alias("line_no"), "raw_line")
+        return Reading(numbered, materialize(self._ends(splits)))
+
+    @staticmethod
+    def _ends(splits: DataFrame) -> DataFrame:
+        totals = F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes"), F.max_by("tail", "split").alias("tail")
+        files = decode_records(splits.groupBy("file_name", "length").agg(*totals), "tail")
+        is_open = (F.col("bytes") > F.col("length")) & ~F.col("file_name").rlike(_COMPRESSED)
+        unfinished = F.when(is_open & F.col("problem").isin(BLANK, MALFORMED), 1).otherwise(0)
+        return files.select("file_name", "length", (F.col("lines") - unfinished).alias("last_line"))
+
+    def _text(self, paths: list[str]) -> DataFrame:
+        return self._load(self.spark.read.format("text").schema("raw_line STRING").option("lineSep", "\n"), paths)
+
+    @staticmethod
+    def _load(reader: DataFrameReader, paths: list[str]) -> DataFrame:
         return reader.option("recursiveFileLookup", True).load([escape_glob(path) for path in paths])
 
     def _file_name(self) -> Column:

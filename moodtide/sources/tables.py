@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodtide.functions.clock import utc_day
@@ -21,6 +22,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _SCHEMA_FILE = "_schema.json"
 _SOURCE_FILES = "_meta/source_files"
+_SOURCE_SCHEMA = "file_name STRING, length BIGINT, last_line BIGINT"
 
 
 def new_token() -> str:
@@ -34,7 +36,7 @@ def days_of(rows: DataFrame, day: Column) -> list[date | None]:
 
 
 class Table:
-    """What all tables share: a stored schema, and the names of the input files behind the rows."""
+    """What all tables share: a stored schema, and a note of the input files behind the rows."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -45,8 +47,9 @@ class Table:
         return self.folder.has(_SCHEMA_FILE)
 
     def source_files(self) -> DataFrame:
-        """The ``file_name`` of every input file that a write has named as its source."""
-        return self._scan(self.folder.find(f"*=*/{_SOURCE_FILES}"), "file_name STRING")
+        """How far the writes have taken in each input file: its ``file_name``, ``length`` and ``last_line``."""
+        noted = self._scan(self.folder.find(f"*=*/{_SOURCE_FILES}"), _SOURCE_SCHEMA)
+        return noted.groupBy("file_name").agg(F.max("length").alias("length"), F.max("last_line").alias("last_line"))
 
     def _schema(self) -> StructType:
         if not self.exists():
@@ -62,7 +65,7 @@ class Table:
         def write(draft: str) -> None:
             rows.write.partitionBy(*partition_by).parquet(draft)
             if source_files is not None:
-                source_files.select("file_name").write.parquet(f"{draft}/{_SOURCE_FILES}")
+                source_files.write.parquet(f"{draft}/{_SOURCE_FILES}")
             self.folder.write_text(_SCHEMA_FILE, rows.schema.json())
 
         if self.exists() and self._schema().simpleString() != rows.schema.simpleString():
@@ -76,7 +79,7 @@ class AppendTable(Table):
     def append(
         self, rows: DataFrame, token: str, partition_by: Sequence[str] = (), source_files: DataFrame | None = None
     ) -> None:
-        """Add ``rows``, together with the names of the files they came from."""
+        """Add ``rows``, together with how far the files that they came from have been read."""
         self._write(f"write={token}", rows, partition_by, source_files)
 
     def read(self) -> DataFrame:

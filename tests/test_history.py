@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 
 from moodtide.batch.offline import analyze_history
-from moodtide.batch.upkeep import load_history, refresh_windows, serve_windows
+from moodtide.batch.upkeep import follow_history, load_history, refresh_windows, serve_windows
 from moodtide.operators.windows import Windowing, window_totals
 from moodtide.sources.history import HistoryFolder
 from moodtide.sources.record_table import RecordTable
 from moodtide.sources.tables import DayTable
-from tests.helpers import at, fetch, record_line
+from tests.helpers import at, column, fetch, record_line
 
 
 @pytest.fixture
@@ -50,7 +50,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, folder):
     _write(folder / "short.json", "line 2")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1500)
-    rows = fetch(HistoryFolder(session, str(folder)).numbered_lines())
+    rows = fetch(HistoryFolder(session, str(folder)).read(["long.json", "short.json"]).lines)
     assert len(rows) == 2001
     assert all(row["raw_line"] == (f"line {row['line_no']}" if row["line_no"] > 1 else "") for row in rows)
 
@@ -77,12 +77,43 @@ def test_a_refresh_reads_only_new_files_and_corrects_old_windows(spark, folder,
 
     _write(folder / "a.json", record_line(at("10:00:00"), 0.5), record_line(at("10:00:01"), 0.5))
     assert refresh() == [(2, 1, 0.5)]
-    # A file that has been merged is never opened again, so this change goes unseen.
-    _write(folder / "a.json", record_line(at("11:00:00"), 0.9))
+    # A merged file that keeps its length is never opened again, so this change goes unseen.
+    _write(folder / "a.json", record_line(at("11:00:00"), 0.9), record_line(at("11:00:01"), 0.9))
     _write(folder / "b.json", record_line(at("10:00:02"), -1.0))
     assert refresh() == refresh() == [(3, 2, 0.0)]
 
 
+def test_many_new_files_are_merged_in_lots_without_opening_a_merged_one(spark, folder, tmp_path):
+    history, table = HistoryFolder(spark, str(folder)), DayTable(spark, str(tmp_path / "table"))
+    _write(merged := folder / "merged.json.gz", record_line(at("10:00:00"), 0.5))
+    refresh_windows(history, table)
+    # Corrupted on purpose: opening this file again would fail.
+    merged.write_bytes(bytes(merged.stat().st_size))
+    for number in range(250):
+        _write(folder / f"{number}.json", record_line(at("10:00:01"), 0.5))
+    refresh_windows(history, table, files_per_write=150)
+    assert [(row["records"], row["files"]) for row in fetch(table.read())] == [(251, 251)]
+
+
+def test_appended_lines_count_once_and_an_unfinished_line_waits(spark, folder, tmp_path):
+    def append_and_follow(text: str) -> tuple[list, list]:
+        with (folder / "posts.json").open("a") as file:
+            file.write(text)
+        records, windows = RecordTable(spark, str(tmp_path / "records")), DayTable(spark, str(tmp_path / "windows"))
+        follow_history(HistoryFolder(spark, str(folder)), records, windows)
+        outcomes = column(records.outcomes(["line_no"], "loaded").orderBy("line_no"), "outcome")
+        return outcomes, [(row["records"], row["files"]) for row in fetch(windows.read())]
+
+    line = record_line(at("10:00:00"), 0.5)
+    _write(folder / "posts.json", line)
+    assert append_and_follow(f"\n{line[:20]}") == append_and_follow("") == (["loaded"], [(1, 1)])
+    assert append_and_follow(line[20:]) == (["loaded"] * 2, [(2, 1)])
+    assert append_and_follow(f"\n{line}\n{{torn\n") == (["loaded"] * 3 + ["malformed"], [(3, 1)])
+    _write(folder / "posts.json", line)
+    with pytest.raises(ValueError, match="may only grow"):
+        append_and_follow("")
+
+
 def test_history_wins_whatever_the_order_of_merges(spark, tmp_path):
     table = DayTable(spark, str(tmp_path / "table"))
     layers = {"history": [(at("10:00"), None), (at("11:00"), 0.5)], "live": [(at("10:00"), 0.9), (at("12:00"), -0.5)]}
