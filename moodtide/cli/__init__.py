@@ -6,7 +6,7 @@ import sys
 import threading
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,13 +46,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(f"moodtide {values.command}")
     try:
         result = COMMANDS[values.command].run(Arguments(spark, values))
-    except (ValueError, FileNotFoundError, AnalysisException) as error:
+        if isinstance(result, StreamingQuery):
+            _run_until_stopped(result)
+    except (ValueError, FileNotFoundError, AnalysisException, StreamingQueryException) as error:
         print(f"moodtide {values.command}: {error}", file=sys.stderr)
         return 1
 
-    if isinstance(result, StreamingQuery):
-        _run_until_stopped(result)
-    elif isinstance(result, DataFrame) and values.output:
+    if isinstance(result, DataFrame) and values.output:
         result.write.parquet(values.output)
     elif isinstance(result, DataFrame):
         result.show(values.rows, truncate=False)

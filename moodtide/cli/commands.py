@@ -108,15 +108,14 @@ def train(given: Arguments) -> DataFrame:
     """Fit the three count models on the history, save them, and give their coefficients and errors."""
     windows = given.history_windows()
     models = count_models.fit_linear(windows, given.penalty())
-    count_models.save_models(given.spark, models, given.values.models)
+    count_models.save_models(given.spark, models, given.values.models, given.windowing())
     return count_models.describe_linear(windows, models)
 
 
 @_command(ARCHIVE, MODELS, WINDOWING, RESULT)
 def predict(given: Arguments) -> DataFrame:
     """Give the predictions and residuals of saved models for every archived window."""
-    models = count_models.load_models(given.spark, given.values.models)
-    return count_models.residuals(window_totals(given.archive(), given.windowing()), models)
+    return count_models.residuals(window_totals(given.archive(), given.windowing()), given.models())
 
 
 @_command(
@@ -129,7 +128,7 @@ def predict(given: Arguments) -> DataFrame:
 def live(given: Arguments) -> StreamingQuery:
     """Follow the topic's windows, optionally beside the history's means and the predictions of saved models."""
     job = LiveJob(
-        count_models.load_models(given.spark, given.values.models) if given.values.models else None,
+        given.models() if given.values.models else None,
         Baseline.of(given.history_windows()) if given.values.history else None,
         given.windowing(),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodtide.batch.offline import history_windows
 from moodtide.functions.status import ENGLISH
-from moodtide.models.count_models import USUAL_PENALTY, Penalty
+from moodtide.models.count_models import USUAL_PENALTY, CountModels, Penalty, load_models
 from moodtide.operators.collector import Collector
 from moodtide.operators.full_rules import FullRuleScorer
 from moodtide.operators.scoring import LexiconScorer, RuleScorer, Scorer
@@ -128,6 +128,9 @@ class Arguments:
     def windowing(self) -> Windowing:
         return Windowing(self.values.window, self.values.lateness, self.values.neutral_band)
 
+    def models(self) -> CountModels:
+        return load_models(self.spark, self.values.models, self.windowing())
+
     def penalty(self) -> Penalty:
         return Penalty(self.values.strength, self.values.l1_share)
 

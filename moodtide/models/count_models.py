@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.sentiment import CLASSES, row_per_class
 from moodtide.operators.distributions import is_varying
+from moodtide.operators.windows import STANDARD, Windowing
 from moodtide.sources.tables import SnapshotTable, new_token
 from moodtide.support.frames import small_frame
+from moodtide.support.settings import pin_settings, require_settings
 
 FEATURES = ("avg_sentiment", "max_sentiment", "min_sentiment")
 COEFFICIENTS = ("coef_avg", "coef_max", "coef_min")
@@ -139,13 +141,17 @@ def residuals(windows: DataFrame, models: CountModels) -> DataFrame:
     return windows.select("start", by_class).withColumn("residual", F.col("actual") - F.col("predicted"))
 
 
-def save_models(spark: SparkSession, models: CountModels, path: str) -> None:
-    """Store the models as the newest version in a folder."""
+def save_models(spark: SparkSession, models: CountModels, path: str, windowing: Windowing = STANDARD) -> None:
+    """Store the models, which were trained on windows of ``windowing``, as the newest version in a folder."""
     rows = ({"sentiment_class": name, **asdict(model)} for name, model in models.items())
     schema = ", ".join(["sentiment_class STRING", *(f"{field.name} DOUBLE" for field in fields(CountModel))])
-    SnapshotTable(spark, path).replace(small_frame(spark, rows, schema), new_token())
+    table = SnapshotTable(spark, path)
+    pin_settings(table.folder, windowing.settings())
+    table.replace(small_frame(spark, rows, schema), new_token())
 
 
-def load_models(spark: SparkSession, path: str) -> CountModels:
-    """The newest models in a folder."""
-    return {name: CountModel(*values) for name, *values in SnapshotTable(spark, path).read().take(len(CLASSES))}
+def load_models(spark: SparkSession, path: str, windowing: Windowing = STANDARD) -> CountModels:
+    """The newest models in a folder, provided that they were trained on windows of ``windowing``."""
+    table = SnapshotTable(spark, path)
+    require_settings(table.folder, windowing.settings())
+    return {name: CountModel(*values) for name, *values in table.read().take(len(CLASSES))}

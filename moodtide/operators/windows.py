@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.clock import floor_time, shift
 from moodtide.functions.sentiment import CLASSES, NEUTRAL_BAND, class_tests, count_name
+from moodtide.support.settings import Settings, made_with
 
 STATISTICS = ("min_sentiment", "avg_sentiment", "max_sentiment")
 
@@ -33,7 +34,15 @@ class Windowing:
 
     def start(self) -> Column:
         """The ``start`` of the epoch-aligned window that holds a record's ``timestamp``."""
-        return floor_time("timestamp", self.seconds).alias("start")
+        return self.as_start(floor_time("timestamp", self.seconds))
+
+    def as_start(self, time: Column, **further: int) -> Column:
+        """``time`` as the column ``start``, labelled with the settings."""
+        return made_with(time, "start", {**self.settings(), **further})
+
+    def settings(self) -> Settings:
+        """What totals, and models trained on them, have to agree in. The lateness may change."""
+        return {"window_length": self.seconds, "neutral_band": self.neutral_band}
 
 
 STANDARD = Windowing()
@@ -94,7 +103,7 @@ def closing_window_totals(records: DataFrame, windowing: Windowing = STANDARD) -
     watermarked = timed(records).withWatermark("timestamp", f"{windowing.lateness_seconds} seconds")
     window = F.window("timestamp", f"{windowing.seconds} seconds")
     totals = totals_by(watermarked, [window], band=windowing.neutral_band)
-    return totals.withColumn("start", F.col("window.start")).drop("window")
+    return totals.select("*", windowing.as_start(F.col("window.start"))).drop("window")
 
 
 def slide(windows: DataFrame, length_seconds: int, windowing: Windowing = STANDARD) -> DataFrame:
@@ -103,7 +112,7 @@ def slide(windows: DataFrame, length_seconds: int, windowing: Windowing = STANDA
         raise ValueError(f"a sliding window must last a multiple of {windowing.seconds} seconds")
     leads = F.sequence(F.lit(0), F.lit(length_seconds - windowing.seconds), F.lit(windowing.seconds))
     copies = windows.withColumn("lead", F.explode(leads))
-    return merge_totals(copies, [shift("start", -F.col("lead")).alias("start")])
+    return merge_totals(copies, [windowing.as_start(shift("start", -F.col("lead")), span=length_seconds)])
 
 
 def count_columns(suffix: str = "") -> list[Column]:

@@ -2,7 +2,8 @@
 
 Every write is a new subfolder, named after a *token* that identifies the write: for a stream, its query and
 trigger. A write whose token is in the table already is skipped, so a trigger that runs again after a stop
-leaves the table as if it had run once. Nothing is overwritten in place. A table has one writer at a time.
+leaves the table as if it had run once. Nothing is overwritten in place. A table has one writer at a time,
+and refuses windows of another length or neutral band than it holds.
 """
 
 import json
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from moodtide.functions.clock import utc_day
 from moodtide.support.folder import Folder, OwnFolder, escape_glob
 from moodtide.support.frames import cached, clustered
+from moodtide.support.settings import pin_settings, settings_of
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -70,6 +72,7 @@ class Table:
 
         if self.exists() and self._schema().simpleString() != rows.schema.simpleString():
             raise ValueError(f"{self.folder.path} holds a table with other columns than {rows.schema.simpleString()}")
+        pin_settings(self.folder, settings_of(rows))
         return self.folder.publish(name, write)
 
 
@@ -147,6 +150,7 @@ class DayTable(VersionedTable):
         """
         if self._has_token(token):
             return
+        pin_settings(self.folder, settings_of(changes))
         with cached(changes):
             stored = self.read(days_of(changes, utc_day("start"))) if self.exists() else changes.limit(0)
             merged = combine(stored, changes).select(*changes.columns, utc_day("start").alias("day"))

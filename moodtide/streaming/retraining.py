@@ -14,6 +14,7 @@ from moodtide.operators.windows import STANDARD, Windowing, merge_totals, window
 from moodtide.sources.tables import AppendTable
 from moodtide.streaming.runner import Run, Sink
 from moodtide.support.frames import small_frame
+from moodtide.support.settings import pin_settings, settings_of
 
 _MODEL_SCHEMA = f"model_day DATE, live_records BIGINT, sentiment_class STRING, train_windows BIGINT, model {MODEL_TYPE}"
 
@@ -28,6 +29,7 @@ class DailyModels:
     """
 
     def __init__(self, history_windows: DataFrame, table: AppendTable):
+        pin_settings(table.folder, settings_of(history_windows))
         self._history = history_windows.withColumn("known_on", utc_day("start"))
         self._table = table
         self._newest: dict[tuple[date, str], dict] = {}

@@ -10,6 +10,7 @@ from moodtide.session import changed_settings, expected_cores
 from moodtide.sources.tables import new_token
 from moodtide.support.folder import Folder
 from moodtide.support.frames import cached
+from moodtide.support.settings import pin_settings, settings_of
 
 # A sink gets a trigger's rows and a token that is the same whenever that trigger is repeated.
 Sink = Callable[[DataFrame, str], None]
@@ -33,8 +34,8 @@ class Run:
     """How a stream runs.
 
     ``checkpoint`` is the shared folder for its read position and state; starting again with the same one
-    resumes the job. With an ``interval`` such as "5 seconds" the job runs until it is stopped. Without one
-    it works off what has arrived and ends.
+    resumes the job, unless its windows have changed. With an ``interval`` such as "5 seconds" the job runs until it is
+    stopped. Without one it works off what has arrived and ends.
 
     Each partition of the state costs files in every trigger. ``state_partitions`` limits their number, by
     default to a quarter of the cluster's cores. Spark keeps the number of the first start. Sinks are not
@@ -67,8 +68,9 @@ class Run:
             return self._start(stream, deliver, mode)
 
     def _start(self, stream: DataFrame, sink: Sink, mode: str) -> StreamingQuery:
-        # The id lives in the checkpoint: a resumed job repeats its tokens, and a new job never reuses one.
         checkpoint = Folder(stream.sparkSession, self.checkpoint)
+        pin_settings(checkpoint, settings_of(stream))
+        # The id lives in the checkpoint: a resumed job repeats its tokens, and a new job never reuses one.
         checkpoint.write_text(_JOB_ID_FILE, new_token())
         job_id = checkpoint.read_text(_JOB_ID_FILE)
 
