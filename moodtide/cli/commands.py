@@ -38,7 +38,7 @@ from moodtide.operators.trends import bursts
 from moodtide.operators.windows import metrics, window_totals
 from moodtide.plans.catalog import QUERIES, run_query
 from moodtide.sources.record_table import RecordTable
-from moodtide.sources.tables import AppendTable, DayTable, SnapshotTable, new_token, open_table
+from moodtide.sources.tables import AppendTable, DayTable, HourTable, SnapshotTable, new_token, open_table
 from moodtide.sources.topic import Start, to_messages
 from moodtide.streaming import collectors, monitors, tallies
 from moodtide.streaming.live import LiveJob, compare_with_history
@@ -93,7 +93,7 @@ def collect_topic(given: Arguments) -> StreamingQuery:
 @_command(COLLECTOR, TABLE)
 def collect_unique(given: Arguments) -> StreamingQuery:
     """Filter, clean and score the feed into a table that holds each status once."""
-    return collectors.collect_unique(given.feed(), given.collector(), given.table(AppendTable), given.run())
+    return collectors.collect_unique(given.feed(), given.collector(), given.table(HourTable), given.run())
 
 
 @_command(HISTORY, WINDOWING, option("--output", "new folder for all windows as Parquet", default=None))

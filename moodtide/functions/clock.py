@@ -44,6 +44,12 @@ def hour_of_day(time: Column | str) -> Column:
     return F.floor(F.pmod(F.unix_seconds(time), F.lit(DAY)) / HOUR).cast("int")
 
 
+def utc_hour(time: Column | str) -> Column:
+    """The UTC hour of ``time`` as a name for a folder, such as '2024-03-01T09'; 'none' for null."""
+    hour = F.lpad(hour_of_day(time).cast("string"), 2, "0")
+    return F.coalesce(F.concat(utc_day(time).cast("string"), F.lit("T"), hour), F.lit("none"))
+
+
 def parse_time(text: Column) -> Column:
     """Read a record's time, as UTC unless it has an offset. Any other text gives null."""
     has_offset = F.substring(text, -len("+00:00"), 1).isin("+", "-")

@@ -23,7 +23,7 @@ from moodtide.operators.windows import metrics
 from moodtide.plans.workspace import Workspace
 from moodtide.sources.feed import STATUS_SCHEMA
 from moodtide.sources.history import HistoryFolder
-from moodtide.sources.tables import AppendTable, DayTable
+from moodtide.sources.tables import DayTable, HourTable
 from moodtide.sources.topic import FolderTopic
 from moodtide.streaming.collectors import collect_history, collect_to_topic, collect_unique
 from moodtide.streaming.live import LiveJob
@@ -121,10 +121,10 @@ def collect_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_without_redeliveries(spark: SparkSession, data_dir: str, triggers: int = 3) -> DataFrame:
     """Collect the feed, over several triggers, into a table that holds each status once."""
     work = Workspace(spark, data_dir)
-    table = AppendTable(spark, work.place("statuses"))
+    table = HourTable(spark, work.place("statuses"))
     with replay_files(spark, work.table_path("statuses"), STATUS_SCHEMA, triggers) as feed:
         collect_unique(feed, work.collector, table, work.run()).awaitTermination()
-    return table.read().drop("day")
+    return table.read().drop("hour")
 
 
 def feed_to_live_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,18 @@ and refuses windows of another length or neutral band than it holds.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodtide.functions.clock import utc_day
+from moodtide.functions.clock import utc_day, utc_hour
 from moodtide.support.folder import Folder, OwnFolder, escape_glob
 from moodtide.support.frames import cached, clustered
 from moodtide.support.settings import pin_settings, settings_of
@@ -25,6 +29,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 _SCHEMA_FILE = "_schema.json"
 _SOURCE_FILES = "_meta/source_files"
 _SOURCE_SCHEMA = "file_name STRING, length BIGINT, last_line BIGINT"
+_MOST_SPANS = 64
 
 
 def new_token() -> str:
@@ -90,6 +95,37 @@ class AppendTable(Table):
         return self.spark.read.schema(self._schema()).parquet(escape_glob(self.folder.path)).drop("write")
 
 
+class HourTable(AppendTable):
+    """A growing table divided by the UTC hour of its ``created_at``, in which its writer can look up times cheaply.
+
+    The folders are listed once. After that, the table only notes what it writes itself.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._parts_by_hour: defaultdict[str, set[str]] = defaultdict(set)
+        self._note_parts("*")
+
+    def add(self, rows: DataFrame, token: str) -> None:
+        """Add ``rows`` under their hours, once per ``token``."""
+        self.append(clustered(rows.withColumn("hour", utc_hour("created_at")), "hour"), token, ["hour"])
+        self._note_parts(token)
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a ``created_at`` with ``rows``, null included, and some from the times between."""
+        time = F.col("created_at")
+        spans = rows.groupBy(utc_hour(time)).agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).collect()
+        stored = self._scan((part for hour, _, _ in spans for part in self._parts_by_hour[hour]), self._schema())
+        timed = sorted((first, last) for _, first, last in spans if first is not None)
+        joined = [(run[0][0], run[-1][1]) for run in batched(timed, len(timed) // _MOST_SPANS + 1)]
+        tests = (time.between(*(F.timestamp_micros(F.lit(end)) for end in span)) for span in joined)
+        return stored.where(reduce(or_, tests, time.isNull())).drop("hour")
+
+    def _note_parts(self, token: str) -> None:
+        for part in self.folder.find(f"write={token}/hour=*"):
+            self._parts_by_hour[part.rpartition("=")[2]].add(part)
+
+
 class VersionedTable(Table):
     """A table whose later writes supersede earlier ones.
 

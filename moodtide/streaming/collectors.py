@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodtide.functions.clock import utc_day
 from moodtide.operators.collector import Collector, clean_and_score
 from moodtide.sources.history import HistoryFolder
 from moodtide.sources.record_table import RecordTable
-from moodtide.sources.tables import AppendTable, days_of
+from moodtide.sources.tables import HourTable
 from moodtide.sources.topic import Topic, to_messages
 from moodtide.streaming.runner import Run
+from moodtide.support.frames import broadcast_if_small, cached, materialize
 
 
 def collect_history(feed: DataFrame, collector: Collector, history: HistoryFolder, run: Run) -> StreamingQuery:
@@ -27,26 +27,26 @@ def collect_to_topic(feed: DataFrame, collector: Collector, topic: Topic, run: R
     return run.start(collector.screen(feed), publish)
 
 
-def collect_unique(feed: DataFrame, collector: Collector, table: AppendTable, run: Run) -> StreamingQuery:
+def collect_unique(feed: DataFrame, collector: Collector, table: HourTable, run: Run) -> StreamingQuery:
     """Store each kept status once, however often and however late the feed delivers it.
 
-    The table itself is the memory, so the stream has no state that grows. Copies of a status share its time,
-    which means that a trigger only reads the ids stored under the days it brings.
+    The table itself is the memory, so the stream has no state that grows. Copies of a status share its time, so a
+    trigger reads only the ids stored around its own times. Ids alone are shuffled to find the copies.
     """
-    day = F.col("day")
 
     def add_unseen(posts: DataFrame, token: str) -> None:
-        unseen = collector.tracker.keep(posts, "body").dropDuplicates(["status_id"])
-        if table.exists():
-            days = days_of(posts, day)
-            stored = table.read().where(day.isin(days) | (day.isNull() & F.lit(None in days)))
-            unseen = unseen.join(stored.select("status_id"), "status_id", "left_anti")
-        records = clean_and_score(unseen, collector.scorer)
-        table.append(records.select("status_id", "created_at", "text", "sentiment", day), token, ["day"])
-
-    posts = collector.screen(feed).select(
-        "status_id", F.col("timestamp").alias("created_at"), utc_day("timestamp").alias("day"), "body"
-    )
+        with cached(collector.tracker.keep(posts, "body")) as kept:
+            ids = kept.select("status_id", F.lit(False).alias("is_stored"))
+            if table.exists():
+                ids = ids.union(table.around(kept).select("status_id", F.lit(True)))
+            counted = ids.groupBy("status_id").agg(F.count("*").alias("n"), F.bool_or("is_stored").alias("is_stored"))
+            repeated = materialize(counted.where("n > 1").drop("n"))
+            marked = kept.join(broadcast_if_small(repeated), "status_id", "left")
+            first_copies = marked.where("NOT is_stored").dropDuplicates(["status_id"])
+            unseen = marked.where("is_stored IS NULL").union(first_copies)
+            table.add(clean_and_score(unseen.drop("is_stored"), collector.scorer), token)
+
+    posts = collector.screen(feed).select("status_id", F.col("timestamp").alias("created_at"), "body")
     return run.start(posts, add_unseen)
 
 

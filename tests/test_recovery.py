@@ -15,7 +15,7 @@ from moodtide.plans.workspace import Workspace
 from moodtide.sources.feed import STATUS_SCHEMA
 from moodtide.sources.history import HistoryFolder
 from moodtide.sources.record_table import RecordTable
-from moodtide.sources.tables import AppendTable, DayTable, SnapshotTable
+from moodtide.sources.tables import AppendTable, DayTable, HourTable, SnapshotTable
 from moodtide.sources.topic import MESSAGE_SCHEMA, FolderTopic
 from moodtide.streaming import collectors, tallies
 from moodtide.streaming.live import LiveJob
@@ -85,10 +85,10 @@ def test_live_collector(work, feed):
 
 def test_collector_without_redeliveries(work, feed):
     table = _crash_and_resume(
-        work, AppendTable, lambda table, run: collectors.collect_unique(feed, work.collector, table, run)
+        work, HourTable, lambda table, run: collectors.collect_unique(feed, work.collector, table, run)
     )
     collectors.collect_unique(work.feed(), work.collector, table, work.run("everything again")).awaitTermination()
-    assert_same_rows(fetch(table.read().drop("day")), run_sql(feed_sql.UNIQUE_STATUSES, work.path))
+    assert_same_rows(fetch(table.read().drop("hour")), run_sql(feed_sql.UNIQUE_STATUSES, work.path))
 
 
 def test_topic_archive(work, messages):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from moodtide.sources.tables import AppendTable, DayTable, SnapshotTable, open_table
+from moodtide.sources.tables import AppendTable, DayTable, HourTable, SnapshotTable, open_table
 from moodtide.support.folder import Folder, shared_root, temporary_folder
 from tests.helpers import at, column
 
@@ -86,6 +86,18 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, path, rows):
     assert len(list(Path(path).glob("version=*/day=2024-03-02"))) == 1
 
 
+def test_a_lookup_by_time_opens_only_its_hours_and_gives_only_its_spans(spark, path):
+    def posts(*times: str | None):
+        return spark.createDataFrame([(time and at(time),) for time in times], "created_at TIMESTAMP").coalesce(1)
+
+    HourTable(spark, path).add(posts(None, *(f"{hour:02}:{minute}0" for hour in range(24) for minute in range(6))), "a")
+    table = HourTable(spark, path)
+    table.add(posts("10:25", "11:25"), "b")
+    found = table.around(posts("10:20", "10:30", "15:00", None))
+    assert set(column(found, "created_at")) == {None, *map(at, ["10:20", "10:25", "10:30", "15:00"])}
+    assert len(found.inputFiles()) == 4
+
+
 def test_a_temporary_folder_lies_in_the_shared_folder_and_is_removed(spark):
     with temporary_folder(spark) as folder:
         folder.write_text("note", "é")
