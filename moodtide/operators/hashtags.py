@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodtide.functions.clock import DAY, floor_time, utc_day
 from moodtide.functions.text import hashtags
 from moodtide.operators.windows import scored, timed
-from moodtide.support.frames import broadcast_if_small, materialize, spool
+from moodtide.support.frames import materialize, spool
 
 # A hashtag in more sets than this is spread over several join keys.
 SETS_PER_KEY = 100_000
@@ -44,6 +44,7 @@ class FrequentHashtags:
         both = stored.unionByName(new.drop("missed"), allowMissingColumns=True)
         is_total = F.col("hashtag") == _ALL_USES
         earlier_uses = F.when(F.col("missed").isNotNull(), F.col("uses")).otherwise(0)
+        # One row for each day, so the calendar bounds its broadcast.
         daily_slack = (
             both.where(is_total)
             .groupBy("start")
@@ -55,7 +56,7 @@ class FrequentHashtags:
         return (
             both.groupBy("start", "hashtag")
             .agg(F.sum("uses").alias("uses"), F.max("missed").alias("missed"))
-            .join(broadcast_if_small(daily_slack), "start")
+            .join(F.broadcast(daily_slack), "start")
             .withColumn("missed", F.coalesce("missed", "slack_before"))
             .where(F.col("uses") + F.col("missed") > F.col("slack"))
         )
@@ -82,17 +83,42 @@ def _memberships(records: DataFrame) -> DataFrame:
     )
 
 
+def neighbour_masks(members: DataFrame) -> DataFrame:
+    """For each hashtag in several sets, every ``word`` and ``mask`` of each of them. A hashtag's bit is its ``number``.
+
+    A set takes a word for each 64 numbers that it touches. So a large set costs the square of its size only if its
+    hashtags all recur, each in other company, and come from a vocabulary over 64 times as large.
+    """
+    bit = F.expr(f"shiftleft(1L, int(number % {_MASK_BITS}))")
+    masks = members.groupBy("set_id", F.expr(f"number DIV {_MASK_BITS} AS word")).agg(F.bit_or(bit).alias("mask"))
+    return members.where("sets > 1").join(masks, "set_id").select("hashtag", "word", "mask")
+
+
 def _neighbour_counts(members: DataFrame) -> DataFrame:
-    """The exact number of other hashtags that each one appears with: the size of the union of its sets, less itself.
+    """The exact number of other hashtags that each one appears with: the size of the union of its sets, less itself."""
+    unions = neighbour_masks(members).groupBy("hashtag", "word").agg(F.bit_or("mask").alias("mask"))
+    united = unions.groupBy("hashtag").agg((F.sum(F.bit_count("mask")) - 1).alias("neighbours"))
+    return united.union(members.where("sets = 1").select("hashtag", F.col("size") - 1))
+
+
+def hashtag_graph(records: DataFrame, sets_per_key: int = SETS_PER_KEY) -> tuple[DataFrame, DataFrame]:
+    """The stored hashtags with their own totals, and the stored memberships of those that have neighbours.
 
-    Sets are united as bit masks, not as pairs of hashtags. A hashtag's bit is its place in the largest set
-    that holds it, so long lists of hashtags, and their variations, pack 64 to a word.
+    Hashtags are numbered by frequency, so that common ones share mask words, and among the equally frequent by their
+    place in their largest set, so that long lists and their variations do.
     """
-    bit = F.expr(f"shiftleft(1L, home.place % {_MASK_BITS})")
-    word = F.struct(F.col("home.set_id"), F.floor(F.col("home.place") / _MASK_BITS)).alias("word")
-    masks = members.groupBy("set_id", word).agg(F.bit_or(bit).alias("mask"))
-    unions = members.join(masks, "set_id").groupBy("hashtag", "word").agg(F.bit_or("mask").alias("mask"))
-    return unions.groupBy("hashtag").agg((F.sum(F.bit_count("mask")) - 1).alias("neighbours"))
+    members = _memberships(records)
+    totals = members.groupBy("hashtag").agg(
+        F.sum("posts").alias("posts"),
+        (F.sum("total") / F.sum("posts")).alias("own_sentiment"),
+        F.count("*").alias("sets"),
+        F.ceil(F.count("*") / sets_per_key).alias("keys"),
+        F.max(F.struct("size", "set_id", "place")).alias("home"),
+    )
+    tags = spool(totals.orderBy(-F.floor(F.log2("sets")), "home").withColumn("number", F.monotonically_increasing_id()))
+    linked = tags.where(F.col("home.size") > 1).select("hashtag", "sets", "keys", "number")
+    placed = salted_lookup(members, linked, "hashtag", "set_id").where(F.col("keys").isNotNull())
+    return tags, spool(placed.withColumn("salt", F.pmod(F.xxhash64("set_id"), "keys")))
 
 
 def _borrow(members: DataFrame, scores: DataFrame) -> DataFrame:
@@ -112,20 +138,8 @@ def propagate_sentiment(records: DataFrame, steps: int = 10, sets_per_key: int =
     scores, each neighbour weighing as many posts as hold both. The graph of pairs is never built: a step
     works on the sets of hashtags that occur, and is linear in their size.
     """
-    members = _memberships(records)
-    tags = spool(
-        members.groupBy("hashtag").agg(
-            F.sum("posts").alias("posts"),
-            (F.sum("total") / F.sum("posts")).alias("own_sentiment"),
-            F.ceil(F.count("*") / sets_per_key).alias("keys"),
-            F.max(F.struct("size", "set_id", "place")).alias("home"),
-        )
-    )
-    linked = tags.where(F.col("home.size") > 1)
-    placed = members.join(linked.select("hashtag", "keys", "home"), "hashtag")
-    members = spool(placed.withColumn("salt", F.pmod(F.xxhash64("set_id"), "keys")))
-
-    scores = linked.select("hashtag", F.col("own_sentiment").alias("score"), "keys")
+    tags, members = hashtag_graph(records, sets_per_key)
+    scores = tags.where(F.col("home.size") > 1).select("hashtag", F.col("own_sentiment").alias("score"), "keys")
     for step in range(steps):
         if step and step % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)

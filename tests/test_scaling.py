@@ -1,5 +1,6 @@
 """The plans keep the shapes that large inputs need, and the paths meant for large inputs give the same results."""
 
+import random
 import re
 from contextlib import redirect_stdout
 from io import StringIO
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from moodtide.operators.collector import Collector
 from moodtide.operators.full_rules import FullRuleScorer
-from moodtide.operators.hashtags import propagate_sentiment
+from moodtide.operators.hashtags import hashtag_graph, neighbour_masks, propagate_sentiment
 from moodtide.operators.scoring import LexiconScorer
 from moodtide.operators.tracking import Tracker
 from moodtide.plans import archive, archive_sql, feed, feed_sql, history
@@ -106,3 +107,11 @@ def test_a_post_with_thousands_of_hashtags_is_not_taken_apart_into_pairs(spark):
     moods = {row["hashtag"]: row for row in fetch(propagate_sentiment(posts, steps=2))}
     assert [moods[tag]["neighbours"] for tag in ("tag0", "tag1", "other")] == [4999, 5000, 1]
     assert all(row["smoothed_sentiment"] == pytest.approx(0.5) for row in moods.values())
+
+
+def test_many_varied_lists_of_hashtags_share_their_mask_words(spark):
+    draw = random.Random(0).sample
+    texts = [(" ".join(f"#tag{number}" for number in draw(range(1000), 200)), 0.5) for _ in range(600)]
+    _, members = hashtag_graph(spark.createDataFrame(texts, "text STRING, sentiment DOUBLE"))
+    # A thousand hashtags fill 16 words, and each sorted partition may begin another. Pairs would be 200 a member.
+    assert neighbour_masks(members).count() <= 600 * 200 * 24
