@@ -9,6 +9,7 @@ from moodtide.functions.clock import DAY, floor_time, utc_day
 from moodtide.functions.text import hashtags
 from moodtide.operators.windows import scored, timed
 from moodtide.support.frames import materialize, spool
+from moodtide.support.skew import salted_lookup
 
 # A hashtag in more sets than this is spread over several join keys.
 SETS_PER_KEY = 100_000
