@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodtide.cli.commands import COMMANDS
 from moodtide.cli.options import Arguments
 from moodtide.session import build_session
+from moodtide.sources.feed import UNUSABLE_LINES
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -26,14 +27,26 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _warn_of_unusable_lines(query: StreamingQuery, reported: int) -> int:
+    """Print what the triggers after the ``reported`` one could not use of a JSON feed, and give the last trigger."""
+    for progress in query.recentProgress:
+        counts = progress.observedMetrics.get(UNUSABLE_LINES)
+        if progress.batchId > reported and counts and any(counts):
+            found = ", ".join(f"{count} {problem}" for problem, count in counts.asDict().items() if count)
+            print(f"Trigger {progress.batchId} had unusable lines: {found}", file=sys.stderr)
+            reported = progress.batchId
+    return reported
+
+
 def _run_until_stopped(query: StreamingQuery) -> None:
     """Wait for a stream to end. Ctrl-C or a request to terminate stops it, and its checkpoint lets it resume."""
     stop = threading.Event()
     handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
-        while not stop.is_set():
-            if query.awaitTermination(timeout=1):
-                return
+        reported, has_ended = -1, False
+        while not (has_ended or stop.is_set()):
+            has_ended = query.awaitTermination(timeout=1)
+            reported = _warn_of_unusable_lines(query, reported)
         query.stop()
     finally:
         for number, handler in handlers.items():

@@ -9,13 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from moodtide.batch import upkeep
 from moodtide.batch.offline import analyze_history
 from moodtide.cli.options import (
+    APPENDING_STREAM,
     ARCHIVE,
     COLLECTOR,
+    FEED,
     HISTORY,
     LIVE,
     MODELS,
     PENALTY,
     PHRASES,
+    PUBLISHING_STREAM,
     RESULT,
     ROWS,
     SCORER,
@@ -40,7 +43,7 @@ from moodtide.plans.catalog import QUERIES, run_query
 from moodtide.sources.record_table import RecordTable
 from moodtide.sources.tables import AppendTable, DayTable, HourTable, SnapshotTable, new_token, open_table
 from moodtide.sources.topic import Start, to_messages
-from moodtide.streaming import collectors, monitors, tallies
+from moodtide.streaming import collectors, ingest, monitors, tallies
 from moodtide.streaming.live import LiveJob, compare_with_history
 from moodtide.streaming.retraining import DailyModels, predict_with_daily_models
 from moodtide.streaming.runner import Sink, console
@@ -78,19 +81,26 @@ def _display(given: Arguments, emit: str = "all") -> Sink:
     return given.table(DayTable).upsert if emit == "changes" else given.table(SnapshotTable).replace
 
 
-@_command(COLLECTOR, HISTORY)
+@_command(FEED, APPENDING_STREAM, TABLE, option("--quarantine", "folder of the table of unusable lines"))
+def ingest_feed(given: Arguments) -> StreamingQuery:
+    """Turn the feed's JSON lines into a table of statuses, and print each trigger's lines by outcome."""
+    quarantine = AppendTable(given.spark, given.values.quarantine)
+    return ingest.ingest_feed(given.feed_lines(), given.table(AppendTable), quarantine, given.run())
+
+
+@_command(COLLECTOR, APPENDING_STREAM, HISTORY)
 def collect_history(given: Arguments) -> StreamingQuery:
     """Filter, clean and score the feed, and append the records to a JSON-lines folder."""
     return collectors.collect_history(given.feed(), given.collector(), given.history(), given.run())
 
 
-@_command(COLLECTOR, TOPIC)
+@_command(COLLECTOR, PUBLISHING_STREAM, TOPIC)
 def collect_topic(given: Arguments) -> StreamingQuery:
     """Filter, clean and score the feed, and publish the records to a topic."""
     return collectors.collect_to_topic(given.feed(), given.collector(), given.topic(), given.run())
 
 
-@_command(COLLECTOR, TABLE)
+@_command(COLLECTOR, APPENDING_STREAM, TABLE)
 def collect_unique(given: Arguments) -> StreamingQuery:
     """Filter, clean and score the feed into a table that holds each status once."""
     return collectors.collect_unique(given.feed(), given.collector(), given.table(HourTable), given.run())
@@ -204,7 +214,7 @@ def tally_subjects(given: Arguments) -> StreamingQuery:
     return tallies.tally_topic_subjects(given.messages(), given.tracker(), table, given.run(), given.windowing())
 
 
-@_command(COLLECTOR, WINDOWING, TABLE)
+@_command(COLLECTOR, STREAM, WINDOWING, TABLE)
 def tally_feed_subjects(given: Arguments) -> StreamingQuery:
     """Keep a table of each subject's window totals, straight from the raw feed."""
     table = given.table(DayTable)
@@ -236,7 +246,7 @@ def frequent_hashtags(given: Arguments) -> DataFrame:
     return FrequentHashtags().report(given.table(DayTable).read())
 
 
-@_command(TOPIC, STREAM, TABLE)
+@_command(TOPIC, APPENDING_STREAM, TABLE)
 def archive_topic(given: Arguments) -> StreamingQuery:
     """Decode the topic, from its beginning, into a typed table with a quarantine."""
     return collectors.archive_topic(given.messages(Start.EARLIEST), given.table(RecordTable), given.run())

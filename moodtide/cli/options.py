@@ -54,6 +54,16 @@ def assignments(flag: str, description: str) -> OptionGroup:
     return option(flag, description, type=assignment, action="append", metavar="NAME=VALUE", default=[])
 
 
+def _stream_options(every: str) -> OptionGroup:
+    return all_of(
+        option("--checkpoint", "shared folder for the job's progress; the same one resumes the job"),
+        option("--every", "time from one trigger to the next", default=every),
+        option("--once", "work off what has arrived and end", action="store_true", default=False),
+        option("--state-partitions", "most partitions for the state, at the first start", type=int, default=None),
+        assignments("--source-option", "option of Spark's source, such as maxFilesPerTrigger=100"),
+    )
+
+
 ARCHIVE = option("--archive", "Parquet table of scored posts")
 HISTORY = option("--history", "folder of JSON-lines records")
 MODELS = option("--models", "folder of the count models")
@@ -80,20 +90,20 @@ SCORER = all_of(
     option("--rules", "scoring rules on top of the lexicon", choices=["none", *_RULE_SCORERS], default="none"),
     option("--modifiers", "Parquet table of negators, boosters and dampeners, for the rules", default=None),
 )
-STREAM = all_of(
-    option("--checkpoint", "shared folder for the job's progress; the same one resumes the job"),
-    option("--every", "time from one trigger to the next", default=WITHOUT_PAUSE),
-    option("--once", "work off what has arrived and end", action="store_true", default=False),
-    option("--state-partitions", "most partitions for the state, at the first start", type=int, default=None),
-    assignments("--source-option", "option of Spark's source, such as maxFilesPerTrigger=100"),
+STREAM = _stream_options(every=WITHOUT_PAUSE)
+# Every trigger of a job that appends leaves a folder of files. Publishing has to stay within the allowed lateness.
+APPENDING_STREAM = _stream_options(every="1 minute")
+PUBLISHING_STREAM = _stream_options(every="5 seconds")
+FEED = all_of(
+    option("--feed", "folder that raw statuses arrive in"),
+    option("--time-format", "Spark pattern of the times in JSON; by default ISO or the feed's own", default=None),
 )
 COLLECTOR = all_of(
-    option("--feed", "folder that raw statuses arrive in"),
+    FEED,
     option("--feed-format", "format of the feed's files", choices=["parquet", "json"], default="parquet"),
     option("--languages", "language codes to keep", nargs="+", default=list(ENGLISH)),
     PHRASES,
     SCORER,
-    STREAM,
 )
 LIVE = all_of(
     TOPIC,
@@ -155,7 +165,11 @@ class Arguments:
         return Run(self.values.checkpoint, interval, self.values.state_partitions)
 
     def feed(self) -> DataFrame:
-        return stream_feed(self.spark, self.values.feed, self.values.feed_format, dict(self.values.source_option))
+        options = dict(self.values.source_option)
+        return stream_feed(self.spark, self.values.feed, self.values.feed_format, options, self.values.time_format)
+
+    def feed_lines(self) -> DataFrame:
+        return stream_feed_lines(self.spark, self.values.feed, self.values.time_format, dict(self.values.source_option))
 
     def messages(self, start: Start | None = None) -> DataFrame:
         topic = open_topic(self.spark, self.values.topic, dict(self.values.source_option))

@@ -18,10 +18,10 @@ from moodtide.operators.full_rules import FullRuleScorer
 from moodtide.operators.quality import funnel
 from moodtide.operators.records import decode_records
 from moodtide.operators.scoring import RuleScorer
+from moodtide.operators.statuses import STATUS_SCHEMA
 from moodtide.operators.trends import bursts
 from moodtide.operators.windows import metrics
 from moodtide.plans.workspace import Workspace
-from moodtide.sources.feed import STATUS_SCHEMA
 from moodtide.sources.history import HistoryFolder
 from moodtide.sources.tables import DayTable, HourTable
 from moodtide.sources.topic import FolderTopic

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtide.operators.statuses import STATUS_SCHEMA
 from moodtide.sources.archive import read_archive
-from moodtide.sources.feed import STATUS_SCHEMA, stream_feed
+from moodtide.sources.feed import stream_feed
 from moodtide.sources.history import LINE_SCHEMA, HistoryTable
 from moodtide.sources.topic import FolderTopic
 from moodtide.sources.words import read_lexicon, read_modifiers, read_phrases

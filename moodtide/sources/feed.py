@@ -1,17 +1,35 @@
 """The raw status feed, delivered as files by whatever client talks to the social network."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moodtide.operators.statuses import PROBLEMS, STATUS_SCHEMA, decode_statuses
 from moodtide.support.files import Options, stream_files
 
-STATUS_SCHEMA = (
-    "status_id BIGINT, created_at TIMESTAMP, user_id BIGINT, text STRING, retweeted BOOLEAN, "
-    "extended_tweet STRUCT<full_text: STRING>, lang STRING"
-)
+UNUSABLE_LINES = "unusable_lines"
+
+
+def stream_feed_lines(
+    spark: SparkSession, path: str, time_format: str | None = None, options: Options | None = None
+) -> DataFrame:
+    """The decoded lines of a folder of JSON-lines files, as a stream.
+
+    Each trigger's progress counts them by problem, as the observed metrics ``unusable_lines``.
+    """
+    lines = stream_files(spark, path, "raw_line STRING", "text", {"lineSep": "\n", **(options or {})})
+    counts = (F.count_if(F.col("problem") == problem).alias(problem) for problem in PROBLEMS)
+    return decode_statuses(lines, time_format).observe(UNUSABLE_LINES, *counts)
 
 
 def stream_feed(
-    spark: SparkSession, path: str, file_format: str = "parquet", options: Options | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    options: Options | None = None,
+    time_format: str | None = None,
 ) -> DataFrame:
     """The statuses in a folder of Parquet or JSON-lines files, as a stream. Times without a zone are UTC."""
-    return stream_files(spark, path, STATUS_SCHEMA, file_format, options)
+    if file_format != "json":
+        return stream_files(spark, path, STATUS_SCHEMA, file_format, options)
+    lines = stream_feed_lines(spark, path, time_format, options)
+    return lines.where(F.isnotnull("status_id")).drop("raw_line", "problem")

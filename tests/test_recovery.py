@@ -9,10 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from moodtide.operators.records import decode_records
+from moodtide.operators.statuses import STATUS_SCHEMA
 from moodtide.operators.windows import metrics
 from moodtide.plans import feed_sql, live, live_sql
 from moodtide.plans.workspace import Workspace
-from moodtide.sources.feed import STATUS_SCHEMA
 from moodtide.sources.history import HistoryFolder
 from moodtide.sources.record_table import RecordTable
 from moodtide.sources.tables import AppendTable, DayTable, HourTable, SnapshotTable
