@@ -42,8 +42,8 @@ from moodtide.operators.windows import metrics, window_totals
 from moodtide.plans.catalog import QUERIES, run_query
 from moodtide.sources.record_table import RecordTable
 from moodtide.sources.tables import AppendTable, DayTable, HourTable, SnapshotTable, new_token, open_table
-from moodtide.sources.topic import Start, to_messages
-from moodtide.streaming import collectors, ingest, monitors, tallies
+from moodtide.sources.topic import Start, open_topic, to_messages
+from moodtide.streaming import collectors, ingest, monitors, resends, tallies
 from moodtide.streaming.live import LiveJob, compare_with_history
 from moodtide.streaming.retraining import DailyModels, predict_with_daily_models
 from moodtide.streaming.runner import Sink, console
@@ -100,6 +100,12 @@ def collect_topic(given: Arguments) -> StreamingQuery:
     return collectors.collect_to_topic(given.feed(), given.collector(), given.topic(), given.run())
 
 
+@_command(COLLECTOR, PUBLISHING_STREAM, HISTORY, TOPIC)
+def collect_both(given: Arguments) -> StreamingQuery:
+    """Filter, clean and score the feed once, for both a JSON-lines folder and a topic."""
+    return collectors.collect_both(given.feed(), given.collector(), given.history(), given.topic(), given.run())
+
+
 @_command(COLLECTOR, APPENDING_STREAM, TABLE)
 def collect_unique(given: Arguments) -> StreamingQuery:
     """Filter, clean and score the feed into a table that holds each status once."""
@@ -159,6 +165,13 @@ def watch_alerts(given: Arguments) -> StreamingQuery:
     return monitors.raise_alerts(given.live_windows(), baseline, given.table(DayTable), given.run())
 
 
+@_command(HISTORY, LIVE, TABLE)
+def watch_bands(given: Arguments) -> StreamingQuery:
+    """Keep a table of the live counts beside the bands in which the history's models and residuals put them."""
+    bands = count_models.PredictionBands.fit(given.history_windows())
+    return monitors.follow_bands(given.live_windows(), bands, given.table(DayTable), given.run())
+
+
 @_command(HISTORY, LIVE, TABLE)
 def watch_same_hour(given: Arguments) -> StreamingQuery:
     """Keep a table of the live windows beside the history's means for the same hour of the day."""
@@ -252,6 +265,19 @@ def archive_topic(given: Arguments) -> StreamingQuery:
     return collectors.archive_topic(given.messages(Start.EARLIEST), given.table(RecordTable), given.run())
 
 
+@_command(
+    TOPIC,
+    PUBLISHING_STREAM,
+    option("--target", "the topic to publish to, given like --topic"),
+    option("--memory", "seconds for which a payload is remembered", type=int, default=resends.MEMORY_SECONDS),
+)
+def drop_resends(given: Arguments) -> StreamingQuery:
+    """Pass the topic on to another, from its beginning, without the records that producers sent again."""
+    target, run = open_topic(given.spark, given.values.target), given.run()
+    memory = SnapshotTable(given.spark, f"{run.checkpoint}/payloads")
+    return resends.drop_resends(given.messages(Start.EARLIEST), target, memory, run, given.values.memory)
+
+
 @_command(HISTORY, TABLE)
 def load_history(given: Arguments) -> None:
     """Load the history's new lines into a typed table with a quarantine."""

@@ -15,7 +15,7 @@ from moodtide.operators.scoring import LexiconScorer, RuleScorer, Scorer
 from moodtide.operators.tracking import Tracker
 from moodtide.operators.windows import STANDARD, Windowing
 from moodtide.sources.archive import read_archive
-from moodtide.sources.feed import stream_feed
+from moodtide.sources.feed import stream_feed, stream_feed_lines
 from moodtide.sources.history import HistoryFolder
 from moodtide.sources.topic import Start, Topic, open_topic
 from moodtide.sources.words import listed_phrases, read_lexicon, read_modifiers, read_phrases

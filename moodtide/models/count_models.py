@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass, fields
 from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtide.functions.sentiment import CLASSES, row_per_class
@@ -24,6 +24,8 @@ from moodtide.support.settings import pin_settings, require_settings
 FEATURES = ("avg_sentiment", "max_sentiment", "min_sentiment")
 COEFFICIENTS = ("coef_avg", "coef_max", "coef_min")
 
+_ROUNDING_NOISE = 1e-9
+
 
 class EmptyHistoryError(ValueError):
     """There is nothing to train on."""
@@ -141,6 +143,43 @@ def residuals(windows: DataFrame, models: CountModels) -> DataFrame:
     return windows.select("start", by_class).withColumn("residual", F.col("actual") - F.col("predicted"))
 
 
+@dataclass(frozen=True)
+class PredictionBands:
+    """Count models with the range of each class's middle 95% of residuals over their training ``windows``."""
+
+    models: CountModels
+    windows: int
+    ranges: dict[str, tuple[float, float]]
+
+    @classmethod
+    def fit(cls, history_windows: DataFrame) -> "PredictionBands":
+        """Fit the models and rank their residuals, of which there is one per window and class."""
+        models, by_class = fit_linear(history_windows), Window.partitionBy("sentiment_class")
+        ranked = residuals(with_features(history_windows), models).withColumns(
+            {"place": F.row_number().over(by_class.orderBy("residual")), "n": F.count("*").over(by_class)}
+        )
+        middle = ranked.where("place BETWEEN (n + 39) DIV 40 AND (39 * n + 39) DIV 40")
+        ends = middle.groupBy("sentiment_class", "n").agg(F.min("residual"), F.max("residual")).collect()
+        return cls(models, ends[0].n, {name: (low, high) for name, _, low, high in ends})
+
+    def around(self, windows: DataFrame) -> DataFrame:
+        """For each window and class, the actual count, the predicted one, its band and whether the count is outside."""
+
+        def columns(name: str) -> dict[str, Column]:
+            predicted = self.models[name].predict()
+            low, high = (predicted + residual for residual in self.ranges[name])
+            return {
+                "history_windows": F.lit(self.windows).cast("long"),
+                "actual": F.col(name),
+                "predicted": predicted,
+                "band_low": low,
+                "band_high": high,
+                "outside": ~F.col(name).between(low - _ROUNDING_NOISE, high + _ROUNDING_NOISE),
+            }
+
+        return windows.select("start", row_per_class(columns))
+
+
 def save_models(spark: SparkSession, models: CountModels, path: str, windowing: Windowing = STANDARD) -> None:
     """Store the models, which were trained on windows of ``windowing``, as the newest version in a folder."""
     rows = ({"sentiment_class": name, **asdict(model)} for name, model in models.items())

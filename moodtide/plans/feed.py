@@ -13,7 +13,7 @@ from moodtide.models.count_models import fit_linear
 from moodtide.operators import audience
 from moodtide.operators.agreement import class_changes
 from moodtide.operators.baselines import Baseline
-from moodtide.operators.collector import original_posts
+from moodtide.operators.collector import Collector, original_posts
 from moodtide.operators.full_rules import FullRuleScorer
 from moodtide.operators.quality import funnel
 from moodtide.operators.records import decode_records
@@ -25,9 +25,9 @@ from moodtide.plans.workspace import Workspace
 from moodtide.sources.history import HistoryFolder
 from moodtide.sources.tables import DayTable, HourTable
 from moodtide.sources.topic import FolderTopic
-from moodtide.streaming.collectors import collect_history, collect_to_topic, collect_unique
+from moodtide.streaming.collectors import collect_both, collect_history, collect_to_topic, collect_unique
 from moodtide.streaming.live import LiveJob
-from moodtide.streaming.replay import replay_files
+from moodtide.streaming.replay import replay, replay_files
 from moodtide.streaming.tallies import tally_feed_subjects
 from moodtide.support.folder import temporary_folder
 
@@ -118,6 +118,20 @@ def collect_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collect_with_full_rules(spark: SparkSession, data_dir: str, triggers: int = 3) -> DataFrame:
+    """Collect the feed with all scoring rules into the history and the topic, with a stop after the first trigger."""
+    work = Workspace(spark, data_dir)
+    collector = Collector(work.tracker, FullRuleScorer(work.lexicon(), work.modifiers()))
+    history, topic = HistoryFolder(spark, work.place("history")), FolderTopic(spark, work.place("topic"))
+    with replay(work.statuses(), F.pmod(F.xxhash64("status_id"), F.lit(triggers))) as feed:
+        feed.release(0)
+        collect_both(feed.stream, collector, history, topic, work.run()).awaitTermination()
+        feed.play(collect_both(feed.stream, collector, history, topic, work.steady_run()))
+    fields = "timestamp", "text", "sentiment"
+    in_history = history.records(with_text=True).select(F.lit("history").alias("destination"), *fields)
+    return in_history.union(decode_records(topic.read(), "payload", with_text=True).select(F.lit("topic"), *fields))
+
+
 def collect_without_redeliveries(spark: SparkSession, data_dir: str, triggers: int = 3) -> DataFrame:
     """Collect the feed, over several triggers, into a table that holds each status once."""
     work = Workspace(spark, data_dir)

@@ -5,21 +5,23 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.functions.clock import utc_day
-from moodtide.models.count_models import fit_linear
+from moodtide.functions.clock import DAY, utc_day
+from moodtide.models.count_models import PredictionBands, fit_linear
 from moodtide.operators.audience import subject_baseline
 from moodtide.operators.baselines import Baseline
 from moodtide.operators.hashtags import FrequentHashtags
 from moodtide.operators.quality import partition_audit, sweep_lateness
+from moodtide.operators.records import decode_records
 from moodtide.operators.windows import metrics, window_totals
 from moodtide.plans.workspace import Workspace
 from moodtide.sources.record_table import RecordTable
 from moodtide.sources.tables import AppendTable, DayTable, SnapshotTable
-from moodtide.sources.topic import MESSAGE_SCHEMA, Start
+from moodtide.sources.topic import MESSAGE_SCHEMA, FolderTopic, Start
 from moodtide.streaming import monitors, tallies
 from moodtide.streaming.collectors import archive_topic
 from moodtide.streaming.live import LiveJob, compare_with_history
-from moodtide.streaming.replay import replay, replay_by_day, replay_files
+from moodtide.streaming.replay import replay, replay_files, replay_in_order
+from moodtide.streaming.resends import drop_resends
 from moodtide.streaming.retraining import DailyModels, predict_with_daily_models
 
 
@@ -79,11 +81,11 @@ def live_restart_recovery(
     return boards[0].union(boards[1])
 
 
-def live_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live window written once, when it closes after the allowed lateness, as the topic arrives day by day."""
+def live_closed_windows(spark: SparkSession, data_dir: str, trigger_seconds: int = DAY) -> DataFrame:
+    """Each live window written once, when it closes, as ``trigger_seconds`` of the topic arrive at a time."""
     work = Workspace(spark, data_dir)
     table = AppendTable(spark, work.place("closed"))
-    with replay_by_day(work.messages()) as topic:
+    with replay_in_order(work.messages(), trigger_seconds) as topic:
         topic.play(LiveJob().emit_closed(topic.stream, table.append, work.steady_run()))
     return table.read()
 
@@ -101,7 +103,7 @@ def live_board_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live display showed at the end of each day of arrival: the newest windows as known then."""
     work = Workspace(spark, data_dir)
     table = AppendTable(spark, work.place("displays"))
-    with replay_by_day(work.messages()) as topic:
+    with replay_in_order(work.messages()) as topic:
         topic.play(monitors.record_board(topic.stream, table.append, work.steady_run()))
     return table.read().select(utc_day("as_of").alias("arrival_day"), "*").drop("as_of")
 
@@ -166,12 +168,20 @@ def live_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def live_prediction_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live count beside the range in which the history's residuals put it, with the windows outside flagged."""
+    work = Workspace(spark, data_dir)
+    bands, table = PredictionBands.fit(work.history_windows()), DayTable(spark, work.place("bands"))
+    monitors.follow_bands(_live_windows(work), bands, table, work.run()).awaitTermination()
+    return table.read()
+
+
 def live_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts beside the predictions of models that are retrained each day on all that has arrived."""
     work = Workspace(spark, data_dir)
     models = DailyModels(work.history_windows(), AppendTable(spark, work.place("models")))
     table = SnapshotTable(spark, work.place("predictions"))
-    with replay_by_day(work.messages()) as topic:
+    with replay_in_order(work.messages()) as topic:
         topic.play(predict_with_daily_models(topic.stream, models, table.replace, work.steady_run()))
     return table.read()
 
@@ -184,6 +194,16 @@ def live_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def live_drop_resent_records(spark: SparkSession, data_dir: str, trigger_seconds: int = DAY) -> DataFrame:
+    """Pass the topic on to a second one without resent records, and count each payload that arrived there."""
+    work = Workspace(spark, data_dir)
+    target, memory = FolderTopic(spark, work.place("passed")), SnapshotTable(spark, work.place("memory"))
+    with replay_in_order(work.messages(), trigger_seconds) as topic:
+        topic.play(drop_resends(topic.stream, target, memory, work.steady_run()))
+    passed = target.read().groupBy("payload").agg(F.count("*").alias("times_passed"))
+    return decode_records(passed, "payload", with_text=True).select(*passed.columns, "timestamp", "text", "sentiment")
+
+
 def archive_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topic into a lasting table, with undecodable messages in a quarantine; gives the rows of both."""
     work = Workspace(spark, data_dir)

@@ -27,6 +27,19 @@ def collect_to_topic(feed: DataFrame, collector: Collector, topic: Topic, run: R
     return run.start(collector.screen(feed), publish)
 
 
+def collect_both(
+    feed: DataFrame, collector: Collector, history: HistoryFolder, topic: Topic, run: Run
+) -> StreamingQuery:
+    """Do the work of both collectors, scoring each status once. Each destination knows a repeated trigger itself."""
+
+    def deliver(posts: DataFrame, token: str) -> None:
+        with cached(collector.records(posts)) as records:
+            history.append(records, token)
+            topic.publish(to_messages(records, key="status_id"), token)
+
+    return run.start(collector.screen(feed), deliver)
+
+
 def collect_unique(feed: DataFrame, collector: Collector, table: HourTable, run: Run) -> StreamingQuery:
     """Store each kept status once, however often and however late the feed delivers it.
 

@@ -1,12 +1,14 @@
 """Jobs that watch the topic and keep a report current. Their state is at most one row per window."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtide.functions.clock import hour_of_day, utc_day
 from moodtide.functions.sentiment import row_per_class
-from moodtide.models.count_models import CountModels, with_features
+from moodtide.models.count_models import CountModels, PredictionBands, with_features
 from moodtide.operators.baselines import Baseline, KeyedBaseline, count_alerts
 from moodtide.operators.quality import arrival_report
 from moodtide.operators.records import decode_records
@@ -17,6 +19,8 @@ from moodtide.streaming.runner import Run, Sink
 
 BOARD_WINDOWS = 20
 
+_BY_CLASS = ("start", "sentiment_class")
+
 
 def live_windows(messages: DataFrame, windowing: Windowing = STANDARD) -> DataFrame:
     """The window totals of a stream of messages: the input of the jobs in this module."""
@@ -25,9 +29,12 @@ def live_windows(messages: DataFrame, windowing: Windowing = STANDARD) -> DataFr
 
 def raise_alerts(windows: DataFrame, baseline: Baseline, table: DayTable, run: Run) -> StreamingQuery:
     """Keep one row for each window and class with an unusually high count. Counts only grow, so alerts never lapse."""
-    keys = ["start", "sentiment_class"]
-    alerts = count_alerts(windows, baseline)
-    return run.start_aggregation(alerts, lambda rows, token: table.upsert(rows, token, keys), "update")
+    return run.start_aggregation(count_alerts(windows, baseline), partial(table.upsert, keys=_BY_CLASS), "update")
+
+
+def follow_bands(windows: DataFrame, bands: PredictionBands, table: DayTable, run: Run) -> StreamingQuery:
+    """Keep one row for each window and class, with its count beside the band in which the history puts it."""
+    return run.start_aggregation(bands.around(windows), partial(table.upsert, keys=_BY_CLASS), "update")
 
 
 def compare_by_hour(windows: DataFrame, history_windows: DataFrame, table: DayTable, run: Run) -> StreamingQuery:

@@ -5,15 +5,16 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodtide.functions.clock import utc_day
+from moodtide.functions.clock import DAY, floor_time
 from moodtide.support.files import read_table, stream_files
-from moodtide.support.folder import Folder, temporary_folder
+from moodtide.support.folder import Folder, escape_glob, temporary_folder
 
 
 class Replay:
-    """Stored rows that reach ``stream`` one value of ``instalment`` at a time.
+    """Stored rows that reach ``stream`` one value of the whole number ``instalment`` at a time.
 
     The rows are copied once, in parallel and without a shuffle. An instalment then arrives by one rename, so a
     trigger sees all of it or nothing.
@@ -23,7 +24,7 @@ class Replay:
         spark = rows.sparkSession
         rows.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(folder / "waiting")
         self._folder, self._no_rows = folder, rows.limit(0)
-        self._waiting = [name.partition("=")[2] for name in folder.find("waiting/instalment=*")]
+        self._waiting = sorted((name.partition("=")[2] for name in folder.find("waiting/instalment=*")), key=int)
         self.stream = stream_files(spark, Folder(spark, folder / "arrived").create().path, rows.schema)
 
     def release(self, value: object) -> None:
@@ -51,9 +52,9 @@ def replay(rows: DataFrame, instalment: Column) -> Iterator[Replay]:
         yield Replay(rows, instalment, folder)
 
 
-def replay_by_day(messages: DataFrame) -> AbstractContextManager[Replay]:
-    """A replay of a topic in arrival order, one UTC day of ``appended_at`` at a time."""
-    return replay(messages, utc_day("appended_at"))
+def replay_in_order(messages: DataFrame, seconds: int = DAY) -> AbstractContextManager[Replay]:
+    """A replay of a topic in arrival order, so many epoch-aligned ``seconds`` of ``appended_at`` at a time."""
+    return replay(messages, F.unix_seconds(floor_time("appended_at", seconds)))
 
 
 @contextmanager
@@ -64,7 +65,7 @@ def replay_files(spark: SparkSession, path: str, schema: str, triggers: int) ->
     """
     rows = read_table(spark, path, schema)
     with temporary_folder(spark) as folder:
-        if (files := len(rows.inputFiles())) < triggers:
+        if (files := spark.read.load(escape_glob(path), "binaryFile").count()) < triggers:
             path, files = folder / "rows", triggers * spark.sparkContext.defaultParallelism
             rows.repartition(files).write.parquet(path)
         yield stream_files(spark, path, schema, options={"maxFilesPerTrigger": math.ceil(files / triggers)})

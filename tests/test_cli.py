@@ -103,6 +103,7 @@ def test_live_uses_the_models_that_train_saved(run, table, capsys):
         (f"tally-feed-subjects --feed {{home}}/past {COLLECT} {ONCE}", 5),
         (f"tally-sliding {LIVE} --length 60", 4),
         (f"watch-alerts {HISTORY} {LIVE}", 2),
+        (f"watch-bands {HISTORY} {LIVE}", 6),
         (f"watch-same-hour {HISTORY} {LIVE}", 2),
         (f"watch-turns {LIVE}", 1),
         (f"watch-errors {HISTORY} {LIVE}", 3),
@@ -111,6 +112,8 @@ def test_live_uses_the_models_that_train_saved(run, table, capsys):
         (f"retrain-daily {HISTORY} {LIVE} --models {{new}}/models", 6),
         (f"archive-topic --topic {{home}}/topic {ONCE}", 9),
         (f"load-history {HISTORY}", 6),
+        (f"follow-history {HISTORY} --window-table {{new}}/windows", 6),
+        (f"ingest-feed --feed {{home}}/present {ONCE}", 14),
         (f"refresh-windows {HISTORY}", 4),
         (f"serve-windows {HISTORY} --topic {{home}}/topic", 6),
     ],
@@ -157,6 +160,14 @@ def test_a_replayed_archive_gives_the_same_windows_live(run, table, spark, tmp_p
     assert column(table().orderBy("start"), "neg_tweet_count_stream") == column(offline, "neg_tweet_count")
 
 
+def test_one_collector_fills_both_destinations_and_resends_are_dropped_on_the_way(run, table):
+    destinations = "--history {new}/history --topic {new}/topic"
+    assert run(f"collect-both --feed {{home}}/present {COLLECT} {ONCE} {destinations}") == 0
+    assert run(f"drop-resends --topic {{new}}/topic --target {{new}}/second {ONCE} --checkpoint {{new}}/a") == 0
+    assert run(f"archive-topic --topic {{new}}/second {ONCE} --checkpoint {{new}}/b {TABLE}") == 0
+    assert table().count() == 2
+
+
 def test_a_query_takes_further_parameters(run, capsys):
     evaluate = "query --name evaluate_count_models --data {data}"
     assert run(f"{evaluate} --set test_from=2030-01-01") == 0

@@ -211,6 +211,22 @@ def test_forecast_uses_the_three_windows_before(spark, data_dir, archive):
         assert [row["forecast"] for row in own] == pytest.approx(list(expected))
 
 
+def test_bands_hold_the_middle_of_the_history_s_residuals(spark, data_dir, history, topic):
+    rows = fetch(live.live_prediction_bands(spark, data_dir).orderBy("start"))
+    for name in CLASSES:
+        own = [row for row in rows if row["sentiment_class"] == name]
+        assert [(row["start"], row["actual"]) for row in own] == [(window["start"], window[name]) for window in topic]
+        banded = [row for row in own if row["outside"] is not None]
+        model = brute.model_behind(brute.examples(topic, name)[0], np.array([row["predicted"] for row in banded]))
+        x, y = brute.examples(history, name)
+        brute.assert_optimal(model, x, y)
+        ends = np.sort(y - brute.predict(model, x))[[-(-len(y) // 40) - 1, -(-39 * len(y) // 40) - 1]]
+        for row in banded:
+            assert [row["band_low"], row["band_high"]] == pytest.approx(row["predicted"] + ends, abs=1e-7)
+            assert row["outside"] != (row["band_low"] - 1e-9 <= row["actual"] <= row["band_high"] + 1e-9)
+            assert row["history_windows"] == len(y)
+
+
 def test_daily_error_of_models_and_means(spark, data_dir, history, topic):
     rows = fetch(live.live_prediction_error(spark, data_dir))
     assert len(rows) == 3 * len({window["start"].date() for window in topic if window["avg_sentiment"] is not None})

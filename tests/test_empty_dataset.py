@@ -9,6 +9,7 @@ NEED_HISTORY = {
     "feed_to_comparison",
     "fit_count_models",
     "live_predict_counts",
+    "live_prediction_bands",
     "live_prediction_error",
     "live_vs_history",
     "predict_from_saved_models",

@@ -9,7 +9,7 @@ import regex
 
 from moodtide.operators.full_rules import IDIOMS
 from moodtide.plans import feed, feed_sql
-from tests.helpers import fetch, run_sql
+from tests.helpers import assert_same_rows, fetch, run_sql
 
 LONGEST_IDIOM = 9
 
@@ -91,3 +91,14 @@ def test_every_status_gets_the_score_of_the_plain_version(spark, data_dir):
         text = status["clean_text"]
         expected = None if text is None else pytest.approx(_score(text, lexicon, kinds))
         assert (row["status_id"], row["sentiment"]) == (status["status_id"], expected), text
+
+
+def test_the_collectors_give_the_batch_scores_over_triggers_and_a_restart(spark, awkward_dir):
+    scores = {row["status_id"]: row["sentiment"] for row in fetch(feed.score_full_rule_set(spark, awkward_dir))}
+    by_text = {row["text"]: scores[row["status_id"]] for row in run_sql(feed_sql.UNIQUE_STATUSES, awkward_dir)}
+    expected = [
+        {"destination": destination, **record, "sentiment": by_text[record["text"]]}
+        for record in run_sql(feed_sql.COLLECTED_RECORDS, awkward_dir)
+        for destination in ("history", "topic")
+    ]
+    assert_same_rows(fetch(feed.collect_with_full_rules(spark, awkward_dir)), expected)

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from moodtide.operators.records import decode_records
 from moodtide.operators.statuses import STATUS_SCHEMA
 from moodtide.operators.windows import metrics
-from moodtide.plans import feed_sql, live, live_sql
+from moodtide.plans import feed_sql, live, live_sql, shared_sql
 from moodtide.plans.workspace import Workspace
 from moodtide.sources.history import HistoryFolder
 from moodtide.sources.record_table import RecordTable
@@ -19,7 +19,8 @@ from moodtide.sources.tables import AppendTable, DayTable, HourTable, SnapshotTa
 from moodtide.sources.topic import MESSAGE_SCHEMA, FolderTopic
 from moodtide.streaming import collectors, tallies
 from moodtide.streaming.live import LiveJob
-from moodtide.streaming.replay import replay_by_day, replay_files
+from moodtide.streaming.replay import replay_files, replay_in_order
+from moodtide.streaming.resends import drop_resends
 from moodtide.streaming.retraining import DailyModels, predict_with_daily_models
 from moodtide.streaming.runner import Run
 from tests.helpers import assert_same_rows, fetch, run_sql
@@ -98,6 +99,16 @@ def test_topic_archive(work, messages):
     assert b"\xff\xfe\x00" in [row["payload"] for row in fetch(table.quarantine())]
 
 
+def test_dropping_resends(work, messages):
+    def start(target, run):
+        memory = SnapshotTable(work.spark, work.place("memory"))
+        return drop_resends(messages, target, memory, run, memory_seconds=10**9)
+
+    passed = _crash_and_resume(work, FolderTopic, start).read().select("payload")
+    distinct = f"SELECT DISTINCT payload FROM {shared_sql.TOPIC} WHERE problem IS NULL"
+    assert_same_rows(fetch(passed), run_sql(distinct, work.path))
+
+
 def test_live_job_with_all_windows(work, messages):
     table = _crash_and_resume(work, SnapshotTable, lambda table, run: LiveJob().emit_all(messages, table.replace, run))
     assert_same_rows(fetch(table.read()), run_sql(live_sql.WINDOW_METRICS, work.path))
@@ -111,7 +122,7 @@ def test_live_job_with_upserts(work, messages):
 def test_live_job_with_closed_windows(work):
     table = AppendTable(work.spark, work.place("closed"))
     steady = work.steady_run()
-    with replay_by_day(work.topic().read()) as topic:
+    with replay_in_order(work.topic().read()) as topic:
         with pytest.raises(StreamingQueryException, match="crash for the test"):
             topic.play(LiveJob().emit_closed(topic.stream, table.append, CrashingRun(**vars(steady))))
         topic.play(LiveJob().emit_closed(topic.stream, table.append, steady))

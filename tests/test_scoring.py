@@ -13,7 +13,8 @@ from tests.helpers import assert_same_rows, fetch
 LEXICON = {"good": 20, "bad": -30, "kind": 24, "doubt": -15, "bomb": -22, "down": -5, "very": 2, "Bravo": 25}
 LEXICON |= {":)": 17, ":D": 24, ":-/": -9, "<3": 22, "gr8": 23, "well-made": 18, "naïve": -8, "let down": -17}
 LEXICON |= {"😀": 19, "👍": 10, "❤️": 30, "crying": -21, "grinning": 5, ":d": 5, "out of this world": 31, "out of": -4}
-LEXICON |= {":-))))))))))))": 28, ":DD": 26, "10/10": 27, "100%": 12, "‼️": 7, "🇳🇿": 9, "what a mess": -16, "oh, no": -6}
+LEXICON |= {":-))))))))))))": 28, ":DD": 26, "10/10": 27, "100%": 12, "‼️": 7, "🇳🇿": 9}
+LEXICON |= {"what a mess": -16, "oh, no": -6}
 MODIFIERS = {"not": "negator", "never": "negator", "without": "negator", "very": "booster", "barely": "dampener"}
 
 # Each text with its valence sum.
