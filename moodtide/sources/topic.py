@@ -95,7 +95,7 @@ def _beyond(ends: DataFrame) -> Column:
     partition, offset = F.col("partition_id"), F.col("msg_offset")
     clauses = [
         (partition < first) | (partition > last) | (offset > end)
-        for first, last, count, end in summaries
+        for _, first, last, count, end in summaries
         if count == last - first + 1
     ]
     return reduce(and_, clauses, F.lit(True))
