@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.llm.groups import salted_lookup, store, with_group_totals
 from moodtide.llm.hashing import mix
+from moodtide.llm.staging import store
 from moodtide.llm.tasks import batched_by, ship_package
+from moodtide.support.skew import salted_lookup, with_group_totals
 
 EDGES_PER_TASK = 1 << 19
 

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.llm.components import connected_components
-from moodtide.llm.groups import keep_documents, salted_lookup, store, with_group_totals
 from moodtide.llm.partenum import PartEnum
 from moodtide.llm.shingles import set_members, signed_sets
+from moodtide.llm.staging import keep_documents, store
 from moodtide.llm.tasks import map_groups
+from moodtide.support.skew import salted_lookup, with_group_totals
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.llm.groups import store
+from moodtide.llm.staging import store
 
 MAX_EXAMPLES = 200_000
 _FOLDS = 5

@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.llm.groups import store, store_numbered
 from moodtide.llm.island import Island
+from moodtide.llm.staging import store, store_numbered
 from moodtide.llm.tasks import map_groups, per_text
 from moodtide.llm.token_ids import ID_BYTES, DocumentTokenizer
 from moodtide.session import expected_cores

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from moodtide.llm.groups import row_key, store, store_numbered
 from moodtide.llm.hashing import mix, occurrences, run_starts, window_hashes, word_hashes
 from moodtide.llm.partenum import PartEnum
+from moodtide.llm.staging import row_key, store, store_numbered
 from moodtide.llm.tasks import arrow_type, batched_by, map_rows, per_text, text_bytes
 
 BUCKET_SHINGLES = 1 << 20

@@ -1,4 +1,4 @@
-"""Joins and filters that stay even when one key holds much of the table, and that keep texts out of shuffles."""
+"""Storing the narrow results of a step, and acting on the documents behind them without shuffling their texts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from moodtide.session import changed_settings
 from moodtide.support.frames import spool
 
-_SALTS = 4096
 _SIEVE_WORDS = 1 << 20
 _REMOVE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -22,29 +21,6 @@ def store_numbered(rows: DataFrame) -> DataFrame:
     return store(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _salted(rows: DataFrame, member: str) -> DataFrame:
-    return rows.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(_SALTS)).cast("short"))
-
-
-def with_group_totals(rows: DataFrame, key: str, member: str, *totals: Column) -> DataFrame:
-    """Each row beside aggregates of all rows with its ``key``, as a window would give them.
-
-    Unlike a window, this never brings a group together: totals are summed up before the shuffle, and return through
-    a join that is salted by ``member``. Only the salts that occur are copied, so small groups cost nothing extra.
-    ``rows`` is read twice, and rows with a null key are left out.
-    """
-    salted = _salted(rows, member)
-    groups = salted.groupBy(key).agg(*totals, F.collect_set("salt").alias("salt"))
-    return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
-
-
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, member: str) -> DataFrame:
-    """Left-join a table that has one row per ``key``, spreading the rows of a key over tasks by ``member``."""
-    salted = _salted(rows, member)
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], "left").drop("salt")
-
-
 class Sieve:
     """A one-hash Bloom filter of a table's rows, which tests rows where they are read, without a shuffle.
 

@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtide.llm import addressable_codes
-from moodtide.llm.groups import salted_lookup, store
+from moodtide.llm.staging import store
 from moodtide.llm.tasks import batched_by, map_rows, text_bytes
 from moodtide.llm.token_ids import ID_BYTES, DocumentTokenizer
 from moodtide.support.files import read_table
 from moodtide.support.folder import escape_glob
 from moodtide.support.frames import broadcast_if_small
+from moodtide.support.skew import salted_lookup
 
 SHARD_TOKENS = 1 << 21
 

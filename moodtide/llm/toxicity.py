@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.llm.folding import folded_words, plain, substituted
-from moodtide.llm.groups import store
 from moodtide.llm.labels import MAX_EXAMPLES, labelled_texts
+from moodtide.llm.staging import store
 from moodtide.llm.tasks import per_text
 
 # Common English insults. Those with a harmless sense as well weigh less.
