@@ -12,18 +12,20 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.llm.island import Island
 from moodtide.llm.staging import store, store_numbered
-from moodtide.llm.tasks import map_groups, per_text
+from moodtide.llm.tasks import arrow_type, map_groups, per_slice, text_bytes
 from moodtide.llm.token_ids import ID_BYTES, DocumentTokenizer
 from moodtide.session import expected_cores
 
 SEQUENCE_TOKENS = 2048
 
 _ISLANDS_PER_TASK = 256
+_PIECES = "ARRAY<STRUCT<length: BIGINT, ids_crc32: BIGINT>>"
 _MESSAGE = "pool BIGINT, island INT, place INT, bins INT, lengths ARRAY<INT>, packing ARRAY<INT>"
 
 
@@ -39,20 +41,20 @@ class Evolution:
     seed: int = 0
 
 
-def cut_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of each document's pieces of ``capacity`` ids."""
+def _cut(ids: bytes, capacity: int) -> list[tuple[int, int]]:
+    pieces = (ids[start : start + capacity * ID_BYTES] for start in range(0, len(ids), capacity * ID_BYTES))
+    return [(len(piece) // ID_BYTES, zlib.crc32(piece)) for piece in pieces]
 
-    def prepare() -> Callable[[bytes], list[tuple[int, int]]]:
-        encode, step = tokenizer.encoder(), capacity * ID_BYTES
 
-        def cut(text: bytes) -> list[tuple[int, int]]:
-            ids = memoryview(encode(text))
-            pieces = (ids[start : start + step] for start in range(0, len(ids), step))
-            return [(len(piece) // ID_BYTES, zlib.crc32(piece)) for piece in pieces]
+def cut_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of each document's pieces of ``capacity`` ids."""
+    pieces_type = arrow_type(_PIECES)
 
-        return cut
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        encode = tokenizer.encoder()
+        return lambda texts: pa.array([_cut(ids, capacity) for ids in encode(texts.to_pylist())], pieces_type)
 
-    pieces = per_text("text", prepare, "ARRAY<STRUCT<length: BIGINT, ids_crc32: BIGINT>>")
+    pieces = per_slice(text_bytes(), prepare, _PIECES)
     numbered = docs.select("doc_id", F.posexplode_outer(pieces).alias("piece", "ids"))
     return numbered.select("doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"), "ids.*")
 

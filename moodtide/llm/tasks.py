@@ -15,8 +15,9 @@ from pyspark.sql.types import DataType
 import moodtide
 from moodtide.support.folder import scratch_folder
 
+SLICE_BYTES = 4 << 20
+
 _ARCHIVE = "moodtide-tasks.zip"
-_SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
 
 
@@ -60,7 +61,7 @@ def batched_by[T](items: Iterable[T], size_of: Callable[[T], int], limit: int) -
 
 def _slices[T: (pa.Array, pa.RecordBatch)](batches: Iterable[T]) -> Iterator[T]:
     for batch in batches:
-        step = max(len(batch) * _SLICE_BYTES // max(batch.nbytes, 1), 1)
+        step = max(len(batch) * SLICE_BYTES // max(batch.nbytes, 1), 1)
         yield from (batch.slice(start, step) for start in range(0, len(batch), step))
 
 
@@ -95,7 +96,7 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tup
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tuples = (row for part in _slices(batches) for row in zip(*(column.to_pylist() for column in part.columns)))
-        for made in batched_by(function(tuples), size_of, _SLICE_BYTES):
+        for made in batched_by(function(tuples), size_of, SLICE_BYTES):
             yield pa.RecordBatch.from_struct_array(pa.array(made, result))
 
     return rows.mapInArrow(apply, schema)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from moodtide.llm import addressable_codes
 from moodtide.llm.staging import store
-from moodtide.llm.tasks import batched_by, map_rows, text_bytes
+from moodtide.llm.tasks import SLICE_BYTES, batched_by, map_rows, text_bytes
 from moodtide.llm.token_ids import ID_BYTES, DocumentTokenizer
 from moodtide.support.files import read_table
 from moodtide.support.folder import escape_glob
@@ -38,6 +38,9 @@ _INDEX = "file STRING, first BIGINT, tokens BIGINT"
 _DECODED_TOKENS = 1 << 16
 _PAGE_TOKENS = 1 << 20
 
+# An id with a text, or with the packed ids of that text.
+_Document = tuple[int | None, bytes]
+
 
 class Shard:
     """One shard in a buffer, such as a mapped file. ``codes.at(places)`` gives any of its tokens."""
@@ -60,7 +63,14 @@ class Shard:
             yield from ((doc_id, start, tokens[start - first : end - first]) for doc_id, start, end in spans)
 
 
-def _shard_bytes(task: int, before: int, documents: list[tuple[int | None, bytes]]) -> bytes:
+def _encoded(rows: Iterator[_Document], tokenizer: DocumentTokenizer) -> Iterator[_Document]:
+    encode = tokenizer.encoder()
+    for batch in batched_by(rows, lambda row: len(row[1]) + _HEADER.size, SLICE_BYTES):
+        doc_ids, texts = zip(*batch)
+        yield from zip(doc_ids, encode(texts))
+
+
+def _shard_bytes(task: int, before: int, documents: list[_Document]) -> bytes:
     doc_ids = [doc_id for doc_id, _ in documents if doc_id is not None]
     ends = np.cumsum([len(ids) // ID_BYTES for _, ids in documents], dtype="<i8")
     header = _HEADER.pack(_MARK, task, before, ends[-1], len(documents), len(doc_ids))
@@ -87,10 +97,9 @@ class TokenStore:
         ``shard_tokens``, so no document is split.
         """
 
-        def to_shards(rows: Iterator[tuple[int | None, bytes]]) -> Iterator[tuple[bytes]]:
-            encode, task, before = tokenizer.encoder(), TaskContext.get().partitionId(), 0
-            encoded = ((doc_id, encode(text)) for doc_id, text in rows)
-            for documents in batched_by(encoded, lambda document: len(document[1]), shard_tokens * ID_BYTES):
+        def to_shards(rows: Iterator[_Document]) -> Iterator[tuple[bytes]]:
+            task, before = TaskContext.get().partitionId(), 0
+            for documents in batched_by(_encoded(rows, tokenizer), lambda row: len(row[1]), shard_tokens * ID_BYTES):
                 yield (_shard_bytes(task, before, documents),)
                 before += sum(len(ids) for _, ids in documents) // ID_BYTES
 

@@ -1,17 +1,26 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded once in a worker instead of at every use."""
 
 import os
+import re
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 690_000
+Encoder = Callable[[list[bytes]], list[bytes]]
+
+_REMEMBERED_WORDS = 600_000
+_SMALL_LATIN_WORD = re.compile("[a-zß-öø-ÿ]+")
+_STOP_AFTER_WORD, _COMMA_AFTER_WORD = re.compile(rb"\.(?<=[a-z].)"), re.compile(rb",(?<=[a-z].)")
 # A tokenizer that gives the same ids for this text word by word is taken to do so for every text.
 _PROBE = "  The cat's\tHAT, it is.\r\nNew York, 1984: naïve  café... re-entry\x0bdon't stop.\n\nJUMPING over, x2.  "
 
@@ -25,45 +34,64 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _byte_spellings() -> dict[int, str]:
+    """How a byte-level vocabulary writes each small Latin letter."""
+    spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    return {code: spell(chr(code))[0][0] for code in range(256) if _SMALL_LATIN_WORD.fullmatch(chr(code))}
+
+
 class _WordIds(dict[bytes, bytes]):
-    """The packed ids of the words met so far, for tokenizers that ignore case and drop white space."""
+    """The packed ids of the words met so far, for tokenizers that ignore case and drop white space.
+
+    Nothing is left to normalise or split in a word of small letters, so it goes straight to the tokenizer's model.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._tokenizer = tokenizer
-        self._split_word = tokenizer.model.tokenize
+        self._tokenizer, self._merge, self._spellings = tokenizer, tokenizer.model.tokenize, _byte_spellings()
+        self._added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
 
-    def of_whole(self, text: bytes) -> bytes:
-        return _packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    def of_whole(self, texts: list[bytes]) -> list[bytes]:
+        strings = [text.decode(errors="replace") for text in texts]
+        return [_packed(found.ids) for found in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    def of_words(self, text: bytes) -> bytes:
+    def of_words(self, texts: list[bytes]) -> list[bytes]:
         if len(self) > _REMEMBERED_WORDS:
             # Frequent words were met early, so the newest are forgotten.
-            while len(self) > _REMEMBERED_WORDS * 3 // 4:
-                self.popitem()
-        return b"".join(map(self.__getitem__, text.split()))
+            early = list(islice(self.items(), _REMEMBERED_WORDS // 2))
+            self.clear()
+            self.update(early)
+        simplified = pa.array(map(self._simplified, texts), pa.large_binary())
+        words = pc.ascii_split_whitespace(simplified.view(pa.large_string()))
+        numbered = words.values.view(pa.large_binary()).dictionary_encode()
+        ids = pa.array(list(map(self.__getitem__, numbered.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices)), b"").to_pylist()
+
+    def _simplified(self, text: bytes) -> bytes:
+        """A text with the same ids and fewer distinct words. Added tokens alone depend on case."""
+        lowered = text.lower()
+        if any(token in lowered for token in self._added):
+            return text
+        return _COMMA_AFTER_WORD.sub(b" ,", _STOP_AFTER_WORD.sub(b" .", lowered))
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            ids = _packed([token.id for token in self._split_word(word.decode())])
-        elif word.isalpha():
-            ids = self[word.lower()]
-        elif word[-1] in b".," and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
+        letters = word.decode(errors="replace")
+        if _SMALL_LATIN_WORD.fullmatch(letters):
+            spelled = letters if letters.isascii() else letters.translate(self._spellings)
+            ids = _packed([token.id for token in self._merge(spelled)])
         else:
-            ids = self.of_whole(word)
+            [ids] = self.of_whole([word])
         self[word] = ids
         return ids
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[bytes], bytes]:
+def _encoder(definition: str) -> Encoder:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    words = _WordIds(tokenizer)
-    added = [f"{token.content} a{token.content}a." for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = " ".join([_PROBE, *added]).encode()
+    words, probe = _WordIds(tokenizer), [_PROBE.encode()]
     return words.of_words if words.of_words(probe) == words.of_whole(probe) else words.of_whole
 
 
@@ -79,10 +107,10 @@ class DocumentTokenizer:
         """Read a ``tokenizers`` JSON file. Only the submitting machine needs to have it."""
         return cls(Path(path).read_text(encoding="utf-8"), end_id)
 
-    def encoder(self) -> Callable[[bytes], bytes]:
-        """A function from a whole text to its ids and the end id, as little-endian unsigned 32-bit integers.
+    def encoder(self) -> Encoder:
+        """A function that gives each whole text its ids and the end id, as little-endian unsigned 32-bit integers.
 
         No special tokens are added, and nothing is truncated.
         """
         encode, end = _encoder(self.definition), _packed([self.end_id])
-        return lambda text: encode(text) + end
+        return lambda texts: [ids + end for ids in encode(texts)]
