@@ -69,9 +69,9 @@ class ToxicityFilter:
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``score``, ``density``, ``n_matches`` and ``n_words``.
 
-        A term matches whole words only, and not inside an exception phrase. ``density`` is the sum of the matches'
-        weights over the root of (words + 20), and ``score`` is density / (density + threshold), from 0 to 1. Null
-        and empty texts score 0, and repeated rows score alike.
+        A term matches whole words only, and not inside an exception phrase or a longer term. ``density`` is the sum of
+        the matches' weights over the root of (words + 20), and ``score`` is density / (density + threshold), from 0
+        to 1. Null and empty texts score 0, and repeated rows score alike.
         """
         return docs.select("doc_id", self._scores().alias("scores")).select("doc_id", "scores.*")
 
@@ -94,16 +94,16 @@ class ToxicityFilter:
 
 def _score_text(automaton: ahocorasick.Automaton, threshold: float, content: bytes) -> tuple:
     text = plain(content.decode(errors="replace"))
-    matches, excused = [], bytearray(len(text))
+    matches = []
     for last, (length, weight) in automaton.iter(substituted(text)) if len(automaton) else ():
         start, end = last + 1 - length, last + 1
-        if text[start - 1 : start].isalnum() or text[end : end + 1].isalnum() or text[start:end].isdigit():
-            continue
-        if weight is None:
-            excused[start:end] = b"\1" * length
-        else:
+        if not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum() or text[start:end].isdigit()):
             matches.append((start, end, weight))
-    weights = [weight for start, end, weight in matches if not all(excused[start:end])]
+    weights, reach = [], 0
+    for _, end, weight in sorted(matches, key=lambda match: (match[0], -match[1])):
+        if end > reach and weight is not None:
+            weights.append(weight)
+        reach = max(reach, end)
     words = text.count(" ") + bool(text)
     density = sum(weights) / math.sqrt(words + _PADDING_WORDS)
     return density / (density + threshold), density, len(weights), words
