@@ -8,6 +8,7 @@ n-grams: near zero for text like the trusted kind, and far below for what only t
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,14 +18,15 @@ from moodtide.llm.hashing import occurrences, window_hashes, word_hashes
 from moodtide.llm.tasks import map_rows, per_text, text_bytes
 
 BUCKETS = 1 << 16
-THRESHOLD = -0.2
+MARGIN = 0.2
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 
 _SYMBOLS = b"#*$%&|<>"
 _TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|[^a-z0-9\x80-\xff\s]+")
-_PSEUDO_COUNT = 5.0
+_PSEUDO_COUNT = 10.0
+_LOW_SHARE = 0.05
 _STUTTER = 0
 _VERDICT = """n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT,
     base_failed BOOLEAN, kept BOOLEAN, log_ratio DOUBLE"""
@@ -59,6 +61,11 @@ def count_ngrams(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     return counts
 
 
+def _mean_log_ratio(log_ratios: np.ndarray, text: bytes) -> float:
+    ratios = log_ratios[ngram_buckets(text, len(log_ratios))]
+    return float(ratios.sum()) / max(len(ratios), 1)
+
+
 def _repeated_words(words: list[bytes]) -> int:
     starts = np.flatnonzero(occurrences(window_hashes(word_hashes(words), REPEAT_WINDOW)) > 1)
     return int(np.minimum(np.diff(starts, append=len(words)), REPEAT_WINDOW).sum())
@@ -77,28 +84,32 @@ class QualityFilter:
     """The log ratio of each bucket's probability in trusted and in raw text, and the least mean that is kept."""
 
     log_ratios: np.ndarray
-    threshold: float = THRESHOLD
+    threshold: float
 
     @classmethod
-    def fit(
-        cls, trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, threshold: float = THRESHOLD
-    ) -> "QualityFilter":
-        """Count both multinomials over all texts of their tables.
+    def fit(cls, trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, margin: float = MARGIN) -> "QualityFilter":
+        """Count both multinomials over all texts of their tables, and set the threshold by the trusted texts' scores.
 
         Both are smoothed as if they had the size of the smaller one, so that a bucket counts for little unless both
         tables are large enough to judge it. If either has no text, all ratios are 1 and only the base rules act.
+
+        The threshold lies ``margin`` below 0 and below the score that 95% of the trusted texts reach. So a language
+        that is just more common in the raw corpus, and scores low for that alone, is not lost.
         """
         counts = np.stack([count_ngrams(trusted, buckets), count_ngrams(raw, buckets)])
         totals = counts.sum(axis=1, keepdims=True)
         in_trusted, in_raw = counts * (totals.min() / np.maximum(totals, 1)) + _PSEUDO_COUNT
-        return cls(np.log(in_trusted / in_raw), threshold)
+        log_ratios = np.log(in_trusted / in_raw)
+        # Rounded scores take few values, which bounds the state of an exact percentile.
+        scores = F.round(per_text("text", lambda: partial(_mean_log_ratio, log_ratios), "DOUBLE"), 3).alias("score")
+        usual = trusted.select(scores).agg(F.percentile("score", _LOW_SHARE)).first()[0] or 0.0
+        return cls(log_ratios, min(usual, 0.0) - margin)
 
     def _judge(self, text: bytes) -> tuple:
         counts = _base_counts(text)
         words, repeated = counts[0], counts[-1]
         base_failed = words < MIN_WORDS or 100 * repeated > MAX_REPEAT_PERCENT * words
-        ratios = self.log_ratios[ngram_buckets(text, len(self.log_ratios))]
-        mean = float(ratios.sum()) / max(len(ratios), 1)
+        mean = _mean_log_ratio(self.log_ratios, text)
         return *counts, base_failed, not base_failed and mean >= self.threshold, mean
 
     def _verdict(self) -> Column:
