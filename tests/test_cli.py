@@ -113,7 +113,7 @@ def test_live_uses_the_models_that_train_saved(run, table, capsys):
         (f"archive-topic --topic {{home}}/topic {ONCE}", 9),
         (f"load-history {HISTORY}", 6),
         (f"follow-history {HISTORY} --window-table {{new}}/windows", 6),
-        (f"ingest-feed --feed {{home}}/present {ONCE}", 14),
+        (f"ingest-feed --feed {{home}}/present {ONCE} --quarantine {{new}}/quarantine", 14),
         (f"refresh-windows {HISTORY}", 4),
         (f"serve-windows {HISTORY} --topic {{home}}/topic", 6),
     ],
