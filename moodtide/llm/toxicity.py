@@ -37,6 +37,7 @@ MAX_TERMS = 100_000
 
 _PADDING_WORDS = 20
 _CONTEXT_BITS = 64
+_DOCS_PER_CONTEXT = 2
 _LUCKY_WORDS = 10
 _LEAST_ODDS = 1000
 _DENSITY_STEPS = 1000
@@ -119,8 +120,8 @@ def _words_with_context(content: bytes) -> tuple[str, str]:
 def _toxic_words(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
     """The words that mark toxic examples beyond chance, weighed from 0 (tells nothing) to 1 (only in toxic texts).
 
-    Copies of one toxic text would make all its rare words look toxic. So the evidence for a word counts its distinct
-    contexts instead of its documents, and must be more than all but a few words would gather by luck.
+    Copies of one toxic text would make all its rare words look toxic. So toxic documents only count for a word as far
+    as it stands in distinct contexts, and the evidence must exceed what all but a few words would gather by luck.
     """
     seen = examples.select("label", per_text("text", lambda: _words_with_context, "a STRING, b STRING").alias("seen"))
     pairs = F.inline(F.arrays_zip(F.split("seen.a", " "), F.split("seen.b", " "))).alias("word", "before")
@@ -130,11 +131,13 @@ def _toxic_words(examples: DataFrame, toxic_share: float, max_terms: int) -> dic
         .groupBy("word")
         .agg(
             F.count("*").alias("docs"),
-            F.avg(F.col("label").cast("double")).alias("share"),
+            F.count_if("label").alias("toxic"),
             F.bit_count(F.bit_or(F.when(F.col("label"), context))).alias("contexts"),
         )
     )
-    share = F.col("share")
+    # Linear counting tells the contexts from their bits. When all bits are set it gives null, which is passed over.
+    independent = F.least("toxic", -_DOCS_PER_CONTEXT * _CONTEXT_BITS * F.log(1 - F.col("contexts") / _CONTEXT_BITS))
+    share = independent / (independent + F.col("docs") - F.col("toxic"))
     lift = (share - toxic_share) / (1 - toxic_share)
     from_clean = F.coalesce((1 - share) * F.log((1 - share) / (1 - toxic_share)), F.lit(0.0))
     divergence = share * F.log(share / toxic_share) + from_clean
