@@ -121,6 +121,7 @@ def shared_root(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="moodtide-")
+        OwnFolder(spark, root).remove_on_exit()
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
