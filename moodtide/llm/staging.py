@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.llm.tasks import SMALL_BATCHES
 from moodtide.session import changed_settings
 from moodtide.support.frames import spool
 
@@ -12,7 +13,7 @@ _REMOVE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enable
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, where it outlives executors, and let Spark free its shuffles."""
-    with changed_settings(rows.sparkSession, _REMOVE_SHUFFLE_FILES):
+    with changed_settings(rows.sparkSession, _REMOVE_SHUFFLE_FILES | SMALL_BATCHES):
         return spool(rows)
 
 

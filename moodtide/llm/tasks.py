@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import groupby
 from pathlib import Path
 
@@ -15,11 +15,17 @@ from pyspark.sql.types import DataType
 import moodtide
 from moodtide.support.folder import scratch_folder
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+# For steps that run at once: Spark's own batches, which both sides hold outside the heap, are then no larger.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES}
 
 _ARCHIVE = "moodtide-tasks.zip"
 _ROW_BYTES = 64
 
+# What this process's current task has asked to keep, and what the task before it did.
+_kept_now: dict[tuple, object] = {}
+_kept_before: dict[tuple, object] = {}
+
 
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this library, once for each application."""
@@ -35,6 +41,27 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(folder / _ARCHIVE)
 
 
+def kept_between_tasks[T](build: Callable[[Hashable], T], definition: Hashable) -> T:
+    """``build(definition)``, which a worker keeps for as long as one task after another asks for it."""
+    key = build, definition
+    if key not in _kept_now:
+        _kept_now[key] = _kept_before.pop(key, None) or build(definition)
+    return _kept_now[key]
+
+
+def _as_task[T](results: Iterator[T]) -> Iterator[T]:
+    """Run a task and then give its memory back, because the worker lives on beside the executor's heap.
+
+    With the system's allocator, Arrow and NumPy reuse what the other has freed.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield from results
+    _kept_before.clear()
+    _kept_before.update(_kept_now)
+    _kept_now.clear()
+    pa.system_memory_pool().release_unused()
+
+
 def arrow_type(ddl: str) -> pa.DataType:
     """The Arrow form of a Spark type; a list of fields gives a struct."""
     return to_arrow_type(DataType.fromDDL(ddl))
@@ -61,7 +88,7 @@ def batched_by[T](items: Iterable[T], size_of: Callable[[T], int], limit: int) -
 
 def _slices[T: (pa.Array, pa.RecordBatch)](batches: Iterable[T]) -> Iterator[T]:
     for batch in batches:
-        step = max(len(batch) * SLICE_BYTES // max(batch.nbytes, 1), 1)
+        step = len(batch) // max(round(batch.nbytes / SLICE_BYTES), 1) + 1
         yield from (batch.slice(start, step) for start in range(0, len(batch), step))
 
 
@@ -70,7 +97,7 @@ def per_slice(values: Column, prepare: Callable[[], Callable[[pa.Array], pa.Arra
     ship_package(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(prepare(), _slices(batches))
+        yield from _as_task(map(prepare(), _slices(batches)))
 
     return F.arrow_udf(apply, DataType.fromDDL(result_type))(values)
 
@@ -96,7 +123,7 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tup
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tuples = (row for part in _slices(batches) for row in zip(*(column.to_pylist() for column in part.columns)))
-        for made in batched_by(function(tuples), size_of, SLICE_BYTES):
+        for made in _as_task(batched_by(function(tuples), size_of, SLICE_BYTES)):
             yield pa.RecordBatch.from_struct_array(pa.array(made, result))
 
     return rows.mapInArrow(apply, schema)

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from moodtide.llm import addressable_codes
 from moodtide.llm.staging import store
-from moodtide.llm.tasks import SLICE_BYTES, batched_by, map_rows, text_bytes
+from moodtide.llm.tasks import SLICE_BYTES, SMALL_BATCHES, batched_by, map_rows, text_bytes
 from moodtide.llm.token_ids import ID_BYTES, DocumentTokenizer
+from moodtide.session import changed_settings
 from moodtide.support.files import read_table
 from moodtide.support.folder import escape_glob
 from moodtide.support.frames import broadcast_if_small
@@ -108,7 +109,8 @@ class TokenStore:
         shards = map_rows(texts.repartitionByRange(*order).sortWithinPartitions(*order), to_shards, "content BINARY")
         # The text writer copies a value's bytes as they are, so one value for each file gives a binary file.
         writer = shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
-        writer.text(f"{self.path}/shards", compression="none", lineSep="\n")
+        with changed_settings(self.spark, SMALL_BATCHES):
+            writer.text(f"{self.path}/shards", compression="none", lineSep="\n")
         self._write_index()
         return self
 

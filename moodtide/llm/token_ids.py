@@ -5,7 +5,6 @@ import re
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import islice
 from pathlib import Path
 
@@ -14,11 +13,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from moodtide.llm.tasks import kept_between_tasks
+
 ID_BYTES = 4
 
 Encoder = Callable[[list[bytes]], list[bytes]]
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 450_000
 _SMALL_LATIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 _STOP_AFTER_WORD, _COMMA_AFTER_WORD = re.compile(rb"\.(?<=[a-z].)"), re.compile(rb",(?<=[a-z].)")
 # A tokenizer that gives the same ids for this text word by word is taken to do so for every text.
@@ -85,7 +86,6 @@ class _WordIds(dict[bytes, bytes]):
         return ids
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -112,5 +112,5 @@ class DocumentTokenizer:
 
         No special tokens are added, and nothing is truncated.
         """
-        encode, end = _encoder(self.definition), _packed([self.end_id])
+        encode, end = kept_between_tasks(_encoder, self.definition), _packed([self.end_id])
         return lambda texts: [ids + end for ids in encode(texts)]
