@@ -1,9 +1,11 @@
 """A web page as a flat list of text blocks, and the shallow features by which they are classified.
 
 Word counts and link densities of a block and its neighbours follow Kohlschütter, Fankhauser and Nejdl (2010). They
-cannot tell a one-line paragraph from a one-line advert, so a block also says what the markup around it suggests.
+decide on pages whose markup tells nothing. But they cannot tell a one-line paragraph from a one-line advert, so a block
+also says whether it lies in the page's furniture or in its core, the element that seems to hold the article.
 """
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -12,7 +14,7 @@ from html.parser import HTMLParser
 
 FEATURES = (
     "words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density",
-    "is_heading", "in_furniture", "in_header", "in_core", "core_is_marked",
+    "is_heading", "in_furniture", "in_header", "in_core", "has_core",
 )
 
 # Elements by their part in a page: within a line of text, without content, not shown as text, around the article.
@@ -34,6 +36,10 @@ _FURNITURE_WORDS = set("""ad ads adsbygoogle advert advertisement advertising ad
     sponsored subscribe toolbar topbar trending widget""".split())
 _CORE_NAMES = set("""article article-body article-content articlebody content entry entry-content main main-content
     post post-body post-content story story-body""".split())
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies|responses)(?: \(\d+\))?|leave a \w+|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 _WHITE_SPACE = re.compile(r"[\t-\r ]{2,}|[\t-\r]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes that describe what an element has or is about, and not what it is.
@@ -59,6 +65,9 @@ class _Element:
     mark: int = 0  # How surely the markup calls it the article: 0 not at all, 1 by name, 2 by tag.
     core: bool = False
     has_title: bool = False
+    is_whole_page: bool = False
+    first_block: int = 0
+    end_block: float = math.inf
     words: float = 0
     box: "_Element | None" = None  # The nearest element, itself included, that is not inline.
 
@@ -89,7 +98,14 @@ class _Flattener(HTMLParser):
         self._open, self._open_tags = self.elements[0], Counter()
         self._parts, self._link_words, self._holder, self._holder_words, self._after_break = [], 0, None, 0, False
 
-    def end_block(self) -> None:
+    def close(self) -> None:
+        super().close()
+        self._end_block()
+        for element in self.elements:
+            holds_all = element.first_block == 0 and element.end_block >= len(self.blocks)
+            element.is_whole_page = holds_all or element.tag in _WHOLE_PAGE
+
+    def _end_block(self) -> None:
         if self._holder:
             text = _WHITE_SPACE.sub(" ", "".join(self._parts)).strip(" ")
             words = text.count(" ") + 1
@@ -110,7 +126,7 @@ class _Flattener(HTMLParser):
         if tag == "br":
             self._break_line()
         elif tag not in _INLINE and tag not in _UNSHOWN and not self._open.unshown:
-            self.end_block()
+            self._end_block()
             self._close_implied(tag)
         elif tag == "a" and self._open.tag == "a":
             self._close(tag)
@@ -119,7 +135,7 @@ class _Flattener(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE and not self._open.unshown:
-            self.end_block()
+            self._end_block()
         if self._open_tags[tag]:
             self._close(tag)
 
@@ -131,7 +147,7 @@ class _Flattener(HTMLParser):
     def _break_line(self) -> None:
         """One line break is white space, and two in a row part paragraphs."""
         if self._after_break:
-            self.end_block()
+            self._end_block()
         self._parts.append(" ")
         self._after_break = True
 
@@ -144,6 +160,7 @@ class _Flattener(HTMLParser):
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:
+            self._open.end_block = len(self.blocks)
             closed, self._open = self._open.tag, self._open.parent
             self._open_tags[closed] -= 1
 
@@ -158,6 +175,7 @@ class _Flattener(HTMLParser):
         element.furniture |= tag in _FURNITURE or tag == "form"
         element.header |= tag == "header"
         element.mark = 2 if tag == "article" else int(element.mark or tag == "main")
+        element.first_block = len(self.blocks)
         self.elements.append(element)
         self._open = element
         self._open_tags[tag] += 1
@@ -177,16 +195,27 @@ def _sum_words(elements: list[_Element], blocks: list[Block]) -> None:
 def _mark_furniture(elements: list[_Element], blocks: list[Block]) -> None:
     """All within furniture is furniture. But what holds the title and most of the words only wraps the page."""
     _sum_words(elements, blocks)
+    for place, block in enumerate(blocks):
+        if block.element.heading and _FURNITURE_HEADING.fullmatch(block.text):
+            section = block.element.box.parent
+            section.furniture |= section.first_block == place and not section.has_title
     for element in elements[1:]:
         wraps = element.has_title and element.tag not in _FURNITURE and 2 * element.words > elements[0].words
         element.furniture = element.parent.furniture or element.furniture and not wraps
         element.header = element.parent.header or element.header
 
 
-def _densest(elements: list[_Element], blocks: list[Block]) -> _Element:
-    """The element whose own paragraphs, and at half weight those one level down, have the most unlinked words.
+def _named_core(elements: list[_Element]) -> _Element | None:
+    """Of the fullest elements that the markup calls the article, the one that it does so most surely."""
+    marked = [e for e in elements if e.mark and not e.furniture and (e.words or e.tag == "article")]
+    fullest = max((element.words for element in marked), default=0)
+    return max((e for e in marked if 4 * e.words >= fullest), key=lambda e: (e.mark, e.words), default=None)
+
+
+def _likeliest_core(elements: list[_Element], blocks: list[Block], title: Block | None) -> _Element:
+    """The nearest element around the title that has a fair share of text, unless that is the whole page.
 
-    If the title stands beside it in a common container, that container is taken instead.
+    Failing that, the one whose own paragraphs, and at half weight those one level down, have the most words.
     """
     weights = Counter()
     for block in blocks:
@@ -194,22 +223,25 @@ def _densest(elements: list[_Element], blocks: list[Block]) -> _Element:
         weights[container] += block.unlinked_words
         weights[container.parent or container] += block.unlinked_words / 2
     densest = max(elements, key=weights.__getitem__)
-    outer = densest.parent or densest
-    return outer if outer.has_title and not densest.has_title and outer.tag not in _WHOLE_PAGE else densest
+    around = title.element if title else elements[0]
+    while around.parent and 8 * (around.words - title.unlinked_words) < weights[densest]:
+        around = around.parent
+    return densest if around.is_whole_page else around
 
 
 def _mark_core(elements: list[_Element], blocks: list[Block]) -> bool:
-    """Mark the fullest element that the markup calls the article, or else the densest; say whether it is the first."""
+    """Mark the element that holds the article, and its title. Say whether that sets it apart from anything."""
     candidates = [block for block in blocks if not block.element.furniture]
     _sum_words(elements, candidates)
-    marked = [element for element in elements if element.mark and not element.furniture]
-    marked = [element for element in marked if element.words or element.tag == "article"]
-    fullest = max((element.words for element in marked), default=0)
-    core = max((e for e in marked if 4 * e.words >= fullest), key=lambda e: (e.mark, e.words), default=None)
-    (core or _densest(elements, candidates)).core = True
+    titles = [block for block in candidates if block.element.box.tag == "h1"]
+    title = max(titles, key=lambda block: block.unlinked_words, default=None)
+    core = _named_core(elements) or _likeliest_core(elements, candidates, title)
+    core.core = True
+    if title and title.unlinked_words and not (core.has_title or title.element.header):
+        title.element.core = True
     for element in elements[1:]:
         element.core |= element.parent.core
-    return bool(marked)
+    return bool(core.mark) or not core.is_whole_page
 
 
 def featured_blocks(html: str) -> list[tuple[str, list[float]]]:
@@ -217,14 +249,13 @@ def featured_blocks(html: str) -> list[tuple[str, list[float]]]:
     page = _Flattener()
     page.feed(html)
     page.close()
-    page.end_block()
     _mark_furniture(page.elements, page.blocks)
-    core_is_marked = _mark_core(page.elements, page.blocks)
+    has_core = _mark_core(page.elements, page.blocks)
 
     measures = [(0, 0.0), *((block.words, block.link_density) for block in page.blocks), (0, 0.0)]
     featured = []
     for block, previous, own, following in zip(page.blocks, measures, measures[1:], measures[2:]):
         element = block.element
-        markup = element.heading, element.furniture, element.header, element.core, core_is_marked
+        markup = element.heading, element.furniture, element.header, element.core, has_core
         featured.append((block.text, [*own, *previous, *following, *markup]))
     return featured

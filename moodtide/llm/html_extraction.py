@@ -18,6 +18,7 @@ MAIN_MARK = "¶"
 MAX_DEPTH = 6
 
 _LEAF_BLOCKS = 3
+_ROOT_FEATURE = "has_core"
 _PAGE_BREAK = "<!-- next page -->"
 _TEST = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
@@ -52,6 +53,13 @@ def _read_tree(lines: Iterator[str]) -> Tree:
     return int(test[1]), float(test[2]), up_to, _read_tree(lines)
 
 
+def _grow_tree(examples: DataFrame, max_depth: int) -> Tree:
+    if examples.isEmpty():
+        return False
+    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=_LEAF_BLOCKS, impurity="entropy")
+    return _read_tree(iter(learner.fit(examples).toDebugString.splitlines()[1:]))
+
+
 @dataclass(frozen=True)
 class ArticleExtractor:
     """A fitted tree. It is applied in the task that parses a page, so blocks are never shuffled."""
@@ -60,13 +68,15 @@ class ArticleExtractor:
 
     @classmethod
     def fit(cls, blocks: DataFrame, max_depth: int = MAX_DEPTH) -> "ArticleExtractor":
-        """Train on a table such as ``labelled_blocks`` gives. Without any rows, the tree keeps nothing."""
-        with cached(blocks.select(array_to_vector(F.array(*FEATURES)).alias("features"), "label")) as examples:
-            if examples.isEmpty():
-                return cls(False)
-            learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=_LEAF_BLOCKS, impurity="entropy")
-            model = learner.fit(examples)
-        return cls(_read_tree(iter(model.toDebugString.splitlines()[1:])))
+        """Train on a table such as ``labelled_blocks`` gives.
+
+        The root always asks whether the page has a core, as a small table would else mix up the rules for the two
+        kinds of page. A branch without any examples keeps nothing.
+        """
+        vectors = blocks.select(array_to_vector(F.array(*FEATURES)).alias("features"), "label", _ROOT_FEATURE)
+        with cached(vectors) as examples:
+            branches = [_grow_tree(examples.where(F.col(_ROOT_FEATURE) == value), max_depth) for value in (0, 1)]
+        return cls((FEATURES.index(_ROOT_FEATURE), 0.5, *branches))
 
     def _keeps(self, features: list[float]) -> bool:
         node = self.tree

@@ -30,7 +30,11 @@ PAGES = {
     "<article>" + "<div>" * 5000 + "deep": "deep",
     "<article>" + f"<p>{LONG}" * 5000: "\n".join([LONG] * 5000),
     f"<nav>{MENU}</nav><article></article><footer>{CHATTER}</footer>": "",
-    "no markup at all": "no markup at all",
+    f"{MENU}<p>Open daily{MENU}{STORY}{MENU}<p>Small print": TEXT,
+    f"{MENU}<div><h1>Title</h1><p>{OTHER}</div><div>{f'<div><p>{CHATTER}</div>' * 9}</div>": f"Title\n{OTHER}",
+    f"<main>{STORY}<div><h3>2 Comments</h3><p>{CHATTER}<p>{CHATTER}</div></main>": TEXT,
+    f'<h1>Title</h1><div class="post-body">{LONG}</div>': f"Title\n{LONG}",
+    LONG: LONG,
     "": "",
     None: "",
 }
@@ -54,7 +58,7 @@ def test_unseen_layouts_and_broken_markup(spark, extractor):
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark, extractor):
-    pages = spark.createDataFrame([(None, "u", "<p>a")] * 2, "page_id LONG, url STRING, html STRING")
+    pages = spark.createDataFrame([(None, "u", "<main>a")] * 2, "page_id LONG, url STRING, html STRING")
     assert bag(extractor.extract(pages)) == {(None, "u", "a", 1): 2}
     assert extractor.extract(pages.limit(0)).collect() == []
     assert column(ArticleExtractor.fit(labelled_blocks(pages.limit(0))).extract(pages), "text") == ["", ""]
