@@ -21,13 +21,26 @@ from moodtide.llm.tasks import arrow_type, per_slice, text_bytes
 N_BEST = 4
 
 _ALTERNATIVES = "ARRAY<STRUCT<score: DOUBLE, changes: ARRAY<STRUCT<start: INT, stop: INT, ids: ARRAY<INT>>>>>"
+_ENCODING = f"ids ARRAY<INT>, score DOUBLE, alternatives {_ALTERNATIVES}, round_trip BOOLEAN"
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    spellings = pa.array(model.spellings)
+
+    def decode(lists: pa.Array) -> pa.Array:
+        offsets = lists.offsets.to_numpy()
+        spelled = pa.ListArray.from_arrays(offsets - offsets[0], spellings.take(lists.flatten()), mask=lists.is_null())
+        texts = pc.binary_join(spelled, b"").to_pylist()
+        return pa.array([text and text.removeprefix(b" ").decode(errors="replace") for text in texts], pa.string())
+
+    return decode
 
 
 class _Segmenter:
     """The n best segmentations of the texts of one task."""
 
     def __init__(self, model: PieceModel, n_best: int, alternatives_type: pa.DataType):
-        self._model, self._trie = model, ForwardTrie(model)
+        self._model, self._trie, self._decode = model, ForwardTrie(model), _decoder(model)
         self._n_best, self._alternatives_type = n_best, alternatives_type
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -46,10 +59,10 @@ class _Segmenter:
             chosen, starts = order[open_calls].tolist(), (places[open_calls] - places[first]).tolist()
             rivals = self._rivals([distinct[i] for i in chosen], [best[i] for i in chosen], starts)
             alternatives.append([((score - loss) * SCORE_UNIT, changes) for loss, changes in rivals])
-        columns = pa.ListArray.from_arrays(places[bounds], ids), scores * SCORE_UNIT
-        return pa.StructArray.from_arrays(
-            [*columns, pa.array(alternatives, self._alternatives_type)], ["ids", "score", "alternatives"]
-        )
+        by_text = pa.ListArray.from_arrays(places[bounds], ids)
+        round_trip = pc.equal(self._decode(by_text).cast(texts.type), texts)
+        columns = [by_text, scores * SCORE_UNIT, pa.array(alternatives, self._alternatives_type), round_trip]
+        return pa.StructArray.from_arrays(columns, ["ids", "score", "alternatives", "round_trip"])
 
     def _closest_calls(self, margins: np.ndarray) -> np.ndarray:
         """The n - 1 pre-tokens whose second best path loses least, in text order.
@@ -63,7 +76,7 @@ class _Segmenter:
         close = np.flatnonzero(margins <= min(np.partition(margins, wanted - 1)[wanted - 1], NO_RIVAL - 1))
         return np.sort(close[np.argsort(margins[close], kind="stable")[:wanted]])
 
-    def _rivals(self, chain: list[bytes], best: list[list[int]], places: list[int]) -> list[tuple[int, list]]:
+    def _rivals(self, chain: list[str], best: list[list[int]], places: list[int]) -> list[tuple[int, list]]:
         """The paths after the best, each as its loss and as the ids that it replaces."""
         rivals = []
         for loss, path in self._search(chain):
@@ -71,12 +84,12 @@ class _Segmenter:
                 rivals.append((loss, changes))
         return rivals[: self._n_best - 1]
 
-    def _search(self, chain: list[bytes]) -> Iterator[tuple[int, list[list[int]]]]:
+    def _search(self, chain: list[str]) -> Iterator[tuple[int, list[list[int]]]]:
         """The n best paths through a chain of pre-tokens: their loss against the best, and each pre-token's ids.
 
         With an exact heuristic every partial path reaches its estimate, so the agenda never needs more than n.
         """
-        forward = [self._trie.forward_scores(pre_token) for pre_token in chain]
+        nodes, forward = [self._trie.path(pre_token) for pre_token in chain], self._trie.scores
         newest_first, wanted = count(0, -1), self._n_best
         agenda = [(0, next(newest_first), len(chain), 0, None)]
         while agenda and wanted:
@@ -87,10 +100,9 @@ class _Segmenter:
                 continue
             if not end:
                 link, end = link - 1, len(chain[link - 1])
-            scores = forward[link]
-            for start, score, ids in self._model.edges_into(chain[link], end):
-                estimate = loss + scores[end] - score - scores[start]
-                heapq.heappush(agenda, (estimate, next(newest_first), link, start, (link, ids, tail)))
+            for length, score, ids in self._trie.edges_into(nodes[link][end]):
+                estimate = loss + forward[nodes[link][end]] - score - forward[nodes[link][end - length]]
+                heapq.heappush(agenda, (estimate, next(newest_first), link, end - length, (link, ids, tail)))
             if len(agenda) > 4 * wanted:
                 agenda = sorted(agenda)[:wanted]
 
@@ -104,26 +116,20 @@ def _unrolled(tail: tuple | None, links: int) -> list[list[int]]:
 
 
 def encode(docs: DataFrame, model_file: Path | str, n_best: int = N_BEST) -> DataFrame:
-    """For every row: ``doc_id``, the best ``ids``, their log probability ``score``, and ``alternatives``.
-
-    These are the next ``n_best - 1`` segmentations of the whole text in falling order, or all if there are fewer.
-    Each has its ``score`` and the ``changes`` that make it: ``ids`` in place of the best ones from ``start`` to
-    before ``stop``. Equal scores come in a fixed order. A null or empty text has no ids, a score of 0 and no
-    alternatives. Repeated rows are encoded alike.
-    """
-    return docs.select("doc_id", encoded("text", model_file, n_best).alias("pieces")).select("doc_id", "pieces.*")
+    """For every row: ``doc_id``, the best ``ids``, their log probability ``score``, ``alternatives``, ``round_trip``.
 
+    The alternatives are the next ``n_best - 1`` segmentations of the whole text in falling order, or all if there are
+    fewer. Each has its ``score`` and the ``changes`` that make it: ``ids`` in place of the best ones from ``start`` to
+    before ``stop``. Equal scores come in a fixed order. ``round_trip`` tells whether the ids decode to the text, which
+    fails only if it is not valid UTF-8.
 
-def encoded(text: Column | str, model_file: Path | str, n_best: int = N_BEST) -> Column:
-    """A struct of ``ids``, ``score`` and ``alternatives``, as ``encode`` describes them."""
+    A null or empty text has no ids, a score of 0 and no alternatives. Repeated rows are encoded alike.
+    """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
     definition, alternatives_type = Path(model_file).read_bytes(), arrow_type(_ALTERNATIVES)
-    return per_slice(
-        text_bytes(text),
-        lambda: _Segmenter(piece_model(definition), n_best, alternatives_type),
-        f"ids ARRAY<INT>, score DOUBLE, alternatives {_ALTERNATIVES}",
-    )
+    pieces = per_slice(text_bytes(), lambda: _Segmenter(piece_model(definition), n_best, alternatives_type), _ENCODING)
+    return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", "pieces.*")
 
 
 def segmentations(encodings: DataFrame) -> DataFrame:
@@ -147,16 +153,4 @@ def decoded(ids: Column | str, model_file: Path | str) -> Column:
     vocabulary is an error.
     """
     definition = Path(model_file).read_bytes()
-
-    def prepare() -> Callable[[pa.Array], pa.Array]:
-        pieces = pa.array(piece_model(definition).pieces)
-
-        def decode(lists: pa.Array) -> pa.Array:
-            offsets = lists.offsets.to_numpy()
-            spelled = pa.ListArray.from_arrays(offsets - offsets[0], pieces.take(lists.flatten()), mask=lists.is_null())
-            texts = pc.binary_join(spelled, b"").to_pylist()
-            return pa.array([text and text.removeprefix(b" ").decode(errors="replace") for text in texts], pa.string())
-
-        return decode
-
-    return per_slice(F.col(ids) if isinstance(ids, str) else ids, prepare, "STRING")
+    return per_slice(F.col(ids) if isinstance(ids, str) else ids, lambda: _decoder(piece_model(definition)), "STRING")

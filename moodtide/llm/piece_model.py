@@ -1,24 +1,30 @@
-"""A SentencePiece vocabulary as a unigram model over UTF-8 bytes, and its forward pass on a trie of pre-tokens."""
+"""A SentencePiece vocabulary as a unigram model, and its forward pass on a trie of pre-tokens."""
 
 import math
 from array import array
-from functools import lru_cache
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from moodtide.llm.tasks import kept_between_tasks
+
 # Scores are whole millionths of a nat, so that sums are exact and ties fall the same way everywhere.
 SCORE_UNIT = 1e-6
 NO_RIVAL = 1 << 62
-TRIE_NODES = 690_000
+TRIE_NODES = 560_000
 
 _SPACE_MARK = "▁"
 _BYTE_PENALTY = 10.0
+_ALL_BYTES = [bytes([byte]) for byte in range(256)]
+_NO_PATH = -2 * NO_RIVAL
+# A prime above any node's number, by which a character and a node make one well-spread key.
+_STRIDE = 2_654_435_761
 
-
-def _is_continuation(byte):
-    return byte & 0xC0 == 0x80
+# An edge of the lattice: the characters that it spans, its score and its ids.
+Edge = tuple[int, int, tuple[int, ...]]
+State = tuple[str, list[Edge]]
 
 
 def _log_probabilities(scores: dict[int, float]) -> dict[int, float]:
@@ -47,33 +53,32 @@ class PieceModel:
         byte_score = min(scores.values()) - _BYTE_PENALTY
         self.scores = [round(scores.get(i, byte_score) / SCORE_UNIT) for i in ids]
 
-        self.pieces = [model.id_to_piece(i).replace(_SPACE_MARK, " ").encode() if i in scores else b"" for i in ids]
-        # Every ending of a piece, with the id of the piece that it is itself, if any.
-        self._endings = {piece[start:]: () for piece in self.pieces for start in range(len(piece))}
-        self._endings |= {piece: (i,) for i, piece in enumerate(self.pieces) if piece}
-        self._joined = np.tile(_is_continuation(np.arange(256)), 256)
-        self._joined[[ending[0] << 8 | ending[1] for ending in self._endings if len(ending) > 1]] = True
-        for byte, i in enumerate(self.byte_ids):
-            self.pieces[i] = bytes([byte])
-
-    def edges_into(self, text: bytes, end: int) -> list[tuple[int, int, tuple[int, ...]]]:
-        """The lattice's edges that end after the whole character before ``end``: start, score and ids of each."""
-        start = end - 1
-        while start and _is_continuation(text[start]):
-            start -= 1
-        edges, find = [], self._endings.get
-        ids = find(text[start:end])
-        if not ids:
-            spelled = tuple(self.byte_ids[byte] for byte in text[start:end])
-            edges.append((start, len(spelled) * self.scores[spelled[0]], spelled))
-        while ids is not None:
-            if ids:
-                edges.append((start, self.scores[ids[0]], ids))
-            start -= 1
-            ids = find(text[start:end]) if start >= 0 else None
+        self.ids = {model.id_to_piece(i).replace(_SPACE_MARK, " "): i for i in scores}
+        self.spellings = [b""] * len(ids)
+        for i, spelling in [*zip(self.ids.values(), map(str.encode, self.ids)), *zip(self.byte_ids, _ALL_BYTES)]:
+            self.spellings[i] = spelling
+        beginnings = {piece[:end] for piece in self.ids for end in range(1, len(piece) + 1)}
+        self._states = {beginning: (beginning, self._edges_into(beginning)) for beginning in beginnings}
+        # The pairs of bytes that lie within one character or within some piece.
+        self._joined = np.tile(np.arange(256) & 0xC0 == 0x80, 256)
+        self._joined[[a << 8 | b for spelling in self.spellings for a, b in pairwise(spelling)]] = True
+
+    def _edges_into(self, text: str) -> list[Edge]:
+        endings = ((len(text) - start, self.ids.get(text[start:])) for start in range(len(text)))
+        edges = [(length, self.scores[i], (i,)) for length, i in endings if i is not None]
+        if text[-1] not in self.ids:
+            spelled = tuple(self.byte_ids[byte] for byte in text[-1].encode())
+            edges.append((1, len(spelled) * self.scores[spelled[0]], spelled))
         return edges
 
-    def pre_tokens(self, texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    def advance(self, context: str, character: str) -> State:
+        """The state after one more character: the longest ending that begins a piece, and the edges that end here."""
+        ending, states = context + character, self._states
+        while ending and ending not in states:
+            ending = ending[1:]
+        return states[ending] if ending else ("", self._edges_into(character))
+
+    def pre_tokens(self, texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The distinct pre-tokens of some texts, the number of each in order, and where each text begins in that order.
 
         Texts are cut between any two bytes that no piece has side by side. So no path through the lattice is lost.
@@ -86,44 +91,57 @@ class PieceModel:
         cuts[bounds] = True
         offsets = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        numbered = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
-        return numbered.dictionary.to_pylist(), numbered.indices.to_numpy(), np.searchsorted(offsets, bounds)
+        numbered = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return distinct, numbered.indices.to_numpy(), np.searchsorted(offsets, bounds)
 
 
-@lru_cache(maxsize=1)
 def piece_model(definition: bytes) -> PieceModel:
-    """The model in the bytes of a ``.model`` file, built once in each process."""
-    return PieceModel(definition)
+    """The model in the bytes of a ``.model`` file, built once for a worker's run of tasks."""
+    return kept_between_tasks(PieceModel, definition)
 
 
 class ForwardTrie:
-    """Pre-tokens in a trie whose nodes are the states of the Viterbi pass, so a shared prefix is scored once.
+    """Pre-tokens in a trie whose nodes are the positions of the Viterbi pass, so a shared prefix is scored once.
 
-    A node that ends a character holds, for its prefix: the best score, the ``counts`` of tokens on the best path, that
-    path's last edge, and the ``margins`` by which it beats the second best.
+    For its prefix, a node holds the best of all ``scores``, the ``counts`` of tokens on that path, the path's last
+    edge, the ``margins`` by which it beats the second best, and the model's state.
     """
 
     def __init__(self, model: PieceModel, most_nodes: int = TRIE_NODES):
-        self._model, self._most_nodes = model, most_nodes
-        self._clear()
-
-    def _clear(self) -> None:
+        self._advance, self._most_nodes = model.advance, most_nodes
         self._children: dict[int, int] = {}
-        self._scores, self.margins = array("q", [0]), array("q", [NO_RIVAL])
-        self.counts, self._previous, self._last_ids = array("i", [0]), array("i", [0]), [()]
+        self.scores, self.margins, self.counts = array("q", [0]), array("q", [NO_RIVAL]), array("i", [0])
+        self._previous, self._last_ids, self._states = array("i", [0]), [()], [("", [])]
 
     def __len__(self) -> int:
         return len(self.counts)
 
-    def terminals(self, pre_tokens: list[bytes]) -> list[int]:
-        """Insert pre-tokens and give the node at which each ends. A full trie starts anew, which voids older nodes."""
+    def terminals(self, pre_tokens: list[str]) -> list[int]:
+        """Insert pre-tokens and give the node at which each ends.
+
+        A full trie first forgets its newer half, as frequent prefixes came early. That voids nodes given out before.
+        """
         if len(self) > self._most_nodes:
-            self._clear()
-        return [self._insert(pre_token)[-1] for pre_token in pre_tokens]
+            kept = self._most_nodes // 2
+            self._children = dict(islice(self._children.items(), kept))
+            for values in (self.scores, self.margins, self.counts, self._previous, self._last_ids, self._states):
+                del values[kept + 1 :]
+        return [self.path(pre_token)[-1] for pre_token in pre_tokens]
+
+    def path(self, pre_token: str) -> list[int]:
+        """The node of each prefix of a pre-token, by its length. Missing nodes are added."""
+        children, path, node = self._children, [0], 0
+        for character in pre_token:
+            step = ord(character) * _STRIDE + node
+            if (node := children.get(step)) is None:
+                node = children[step] = self._add_node(path, character)
+            path.append(node)
+        return path
 
-    def forward_scores(self, pre_token: bytes) -> list[int]:
-        """The best score of every prefix, by its length in bytes; meaningless inside a character."""
-        return [self._scores[node] for node in self._insert(pre_token)]
+    def edges_into(self, node: int) -> list[Edge]:
+        """The lattice's edges that end at a node."""
+        return self._states[node][1]
 
     def best_ids(self, node: int) -> list[int]:
         """The ids on the best path to a node."""
@@ -133,23 +151,13 @@ class ForwardTrie:
             node = self._previous[node]
         return backwards[::-1]
 
-    def _insert(self, pre_token: bytes) -> list[int]:
-        """The node after each number of bytes. The trie steps by whole characters."""
-        children, path, node = self._children, [0], 0
-        for code in map(ord, pre_token.decode()):
-            if code > 0x7F:
-                path += [node] * (1 + (code > 0x7FF) + (code > 0xFFFF))
-            step = code << 32 | node
-            node = children.get(step) or children.setdefault(step, self._add_node(pre_token, path))
-            path.append(node)
-        return path
-
-    def _add_node(self, pre_token: bytes, path: list[int]) -> int:
-        scores, best, second = self._scores, -math.inf, -math.inf
-        for start, score, ids in self._model.edges_into(pre_token, len(path)):
-            score += scores[path[start]]
+    def _add_node(self, path: list[int], character: str) -> int:
+        state = self._advance(self._states[path[-1]][0], character)
+        scores, best, second = self.scores, _NO_PATH, _NO_PATH
+        for length, score, ids in state[1]:
+            score += scores[path[-length]]
             if score > best:
-                best, second, previous, last_ids = score, best, path[start], ids
+                best, second, previous, last_ids = score, best, path[-length], ids
             elif score > second:
                 second = score
         scores.append(best)
@@ -157,4 +165,5 @@ class ForwardTrie:
         self.counts.append(self.counts[previous] + len(last_ids))
         self._previous.append(previous)
         self._last_ids.append(last_ids)
+        self._states.append(state)
         return len(scores) - 1

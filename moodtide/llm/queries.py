@@ -5,7 +5,6 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.functions.text import digest
 from moodtide.llm import n_best
 from moodtide.llm.exact_dedup import exact_duplicates, normalised_text
 from moodtide.llm.html_extraction import ArticleExtractor, example_pages, labelled_blocks
@@ -96,12 +95,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def best_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's four likeliest segmentations, and whether the best decodes to the text again."""
-    model_file = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    original = digest(F.coalesce("text", F.lit(""))).alias("original")
-    rows = corpus_table(spark, data_dir).select("doc_id", original, n_best.encoded("text", model_file).alias("pieces"))
-    round_trip = digest(n_best.decoded("pieces.ids", model_file)) == F.col("original")
-    tokens = F.size("pieces.ids").cast("long")
-    return rows.select("doc_id", tokens.alias("n_tokens"), "pieces.*", round_trip.alias("round_trip"))
+    return n_best.encode(corpus_table(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
