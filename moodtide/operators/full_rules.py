@@ -130,17 +130,17 @@ def _all_entries(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     lexicon = lexicon.select("token", "valence_tenths")
     spelling = tidy_spaces(_spelled("token"))
     idioms = [{"token": idiom, "valence_tenths": tenths} for idiom, tenths in IDIOMS.items()]
-    unpunctuated = F.array_join(F.regexp_extract_all(F.lower(spelling), F.lit(_WORD_OR_PICTURE), 0), " ")
-    by_precedence = [
-        modifiers.where(F.col("kind").isin("booster", "dampener")).select("word", F.lit(0)).toDF(*lexicon.columns),
-        lexicon.where(F.col("token") == spelling),
-        lexicon.withColumn("token", spelling),
-        lexicon.withColumn("token", F.lower(spelling)),
-        lexicon.where(spelling.contains(" ")).withColumn("token", unpunctuated).where(F.col("token").contains(" ")),
-        small_frame(lexicon.sparkSession, idioms, "token STRING, valence_tenths INT"),
-        _emoji_by_name(lexicon),
+    words = F.array_join(F.regexp_extract_all(F.lower(spelling), F.lit(_WORD_OR_PICTURE), 0), " ")
+    unpunctuated_idiom = F.when(spelling.contains(" ") & words.contains(" "), words)
+    forms = F.array(F.when(F.col("token") == spelling, spelling), spelling, F.lower(spelling), unpunctuated_idiom)
+    # Of the entries for one spelling, that of the lowest rank counts.
+    sources = [
+        lexicon.select(F.posexplode(forms).alias("rank", "token"), "valence_tenths").dropna(),
+        modifiers.where(F.col("kind").isin("booster", "dampener")).select(F.lit(-1), "word", F.lit(0)),
+        small_frame(lexicon.sparkSession, idioms, "token STRING, valence_tenths INT").select(F.lit(4), "*"),
+        _emoji_by_name(lexicon).select(F.lit(5), "*"),
     ]
-    ranked = reduce(DataFrame.union, (part.withColumn("rank", F.lit(rank)) for rank, part in enumerate(by_precedence)))
+    ranked = reduce(DataFrame.union, sources)
     preferred = F.min(F.struct("rank", "valence_tenths"))["valence_tenths"]
     return materialize(ranked.groupBy("token").agg(preferred.alias("valence_tenths")))
 

@@ -56,9 +56,14 @@ class WordTable:
             slots = [buckets.get(slot) for slot in range(self._mask + 1)]
             self._buckets = constant(slots, f"ARRAY<MAP<STRING, {value_type}>>")
 
+    @property
+    def is_inline(self) -> bool:
+        """Whether the table travels in the plan, so that rows need no preparing."""
+        return self._buckets is not None
+
     def prepare(self, rows: DataFrame, text: str, words: Column) -> DataFrame:
         """``rows``, ready for ``value`` to be asked about the ``words`` of their ``text``. May add a working column."""
-        if self._buckets is not None:
+        if self.is_inline:
             return rows
         gathered = gather(rows, text, words, self._entries, "_gathered")
         return gathered.withColumn(self._found, F.map_from_entries("_gathered")).drop("_gathered")

@@ -99,7 +99,8 @@ class RuleScorer:
             return F.when(F.abs(total) < _ROUNDING_NOISE, 0.0).otherwise(total + F.signum(total) * self._emphasis(text))
 
         sentiment = let(let(let(self._post(text), self._valence_sum), emphasise), squash)
-        return _with_sentiment(rows, self._prepare(rows, text), sentiment)
+        is_inline = self._lexicon.is_inline and self._modifiers.is_inline
+        return _with_sentiment(rows, rows if is_inline else self._prepare(rows, text), sentiment)
 
     def _post(self, text: str) -> Column:
         def describe(written: Column) -> Column:
