@@ -12,6 +12,9 @@ from moodtide.sources.topic import FolderTopic
 from moodtide.sources.words import read_lexicon, read_modifiers, read_phrases
 from moodtide.support.files import read_table
 
+# A session setting for a feed in too few row groups to keep the cores busy: the tasks to deal its statuses out over.
+FEED_TASKS = "moodtide.feedTasks"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -22,11 +25,11 @@ class Dataset:
 
     def statuses(self) -> DataFrame:
         """The raw feed as a batch."""
-        return self._read("statuses", STATUS_SCHEMA)
+        return self._dealt_out(self._read("statuses", STATUS_SCHEMA))
 
     def feed(self) -> DataFrame:
         """The raw feed as a stream."""
-        return stream_feed(self.spark, self.table_path("statuses"))
+        return self._dealt_out(stream_feed(self.spark, self.table_path("statuses")))
 
     def history(self) -> HistoryTable:
         """The lines of the collectors' JSON-lines files."""
@@ -66,3 +69,7 @@ class Dataset:
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return read_table(self.spark, self.table_path(name), schema)
+
+    def _dealt_out(self, statuses: DataFrame) -> DataFrame:
+        tasks = self.spark.conf.get(FEED_TASKS, None)
+        return statuses.repartition(int(tasks)) if tasks else statuses

@@ -16,6 +16,7 @@ from moodtide.operators.tracking import Tracker
 from moodtide.plans import archive, archive_sql, feed, feed_sql, history
 from moodtide.plans.workspace import Workspace
 from moodtide.session import changed_settings
+from moodtide.sources.dataset import FEED_TASKS
 from moodtide.sources.history import HistoryFolder
 from moodtide.sources.words import LEXICON_SCHEMA
 from moodtide.streaming.collectors import collect_history
@@ -51,6 +52,13 @@ def test_scoring_splits_each_text_once_and_needs_no_shuffle(spark, sample_dir, q
     assert len(re.findall(r"(?:regexp_extract_all|split)\((?!lambda)", plan)) == 1
 
 
+def test_the_feed_is_only_dealt_out_on_request(spark, sample_dir):
+    with changed_settings(spark, {FEED_TASKS: 4}):
+        dealt_out = feed.score_status_sentiment(spark, sample_dir)
+    assert _plan(dealt_out).count("Exchange") == 1
+    assert_same_rows(fetch(dealt_out), fetch(feed.score_status_sentiment(spark, sample_dir)))
+
+
 def test_the_full_rules_hold_the_lexicon_once_in_their_plan(spark, awkward_dir):
     lexicon = spark.createDataFrame([("telltale", 10)], LEXICON_SCHEMA)
     work = Workspace(spark, awkward_dir)
