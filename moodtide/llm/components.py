@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moodtide.llm.hashing import mix
 from moodtide.llm.staging import store
-from moodtide.llm.tasks import batched_by, ship_package
+from moodtide.llm.tasks import batched_by, prepare_session
 from moodtide.support.skew import salted_lookup, with_group_totals
 
 EDGES_PER_TASK = 1 << 19
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     them by new edges, and that smaller graph is contracted in turn. Roots are drawn anew in each pass, so even a long
     chain shrinks by a constant factor. Every pass is stored on the shared folder.
     """
-    ship_package(edges.sparkSession)
+    prepare_session(edges.sparkSession)
     edges = store(edges.select("a", "b"))
     passes = []
     while count := edges.count():

@@ -25,6 +25,7 @@ from moodtide.llm.tasks import arrow_type, batched_by, map_rows, per_text, text_
 BUCKET_SHINGLES = 1 << 20
 
 _FEWEST_BUCKETS = 64
+_DEALT_AT_ONCE = 1 << 18
 _PROBE_ODDS = 256
 _FEWEST_PROBES = 4
 _MOST_FREQUENT = 1 << 19
@@ -121,7 +122,7 @@ class _Census:
 
     def deal(self, texts: Iterator[tuple[bytes]]) -> Iterator[tuple]:
         """Parcels of shingles and their sets, by the bucket that counts them. A task sends each set once."""
-        for batch in batched_by(self._distinct_sets(texts), lambda entry: len(entry[1]), BUCKET_SHINGLES):
+        for batch in batched_by(self._distinct_sets(texts), lambda entry: len(entry[1]), _DEALT_AT_ONCE):
             set_ids, sets = zip(*batch)
             shingles, owners = np.concatenate(sets), np.repeat(set_ids, [len(members) for members in sets])
             routes, frequent = shingles.copy(), self._estimated(shingles) > 0

@@ -16,10 +16,9 @@ import moodtide
 from moodtide.support.folder import scratch_folder
 
 SLICE_BYTES = 2 << 20
-# For steps that run at once: Spark's own batches, which both sides hold outside the heap, are then no larger.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES}
 
 _ARCHIVE = "moodtide-tasks.zip"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 64
 
 # What this process's current task has asked to keep, and what the task before it did.
@@ -27,8 +26,13 @@ _kept_now: dict[tuple, object] = {}
 _kept_before: dict[tuple, object] = {}
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library, once for each application."""
+def prepare_session(spark: SparkSession) -> None:
+    """Let the executors import this library, and keep Arrow batches small unless the session has chosen their size.
+
+    Both the JVM and Python hold a batch outside the executor's heap, and Spark's usual limit is 64 MB of text.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     package = Path(moodtide.__file__).parent
     if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
         return
@@ -94,7 +98,7 @@ def _slices[T: (pa.Array, pa.RecordBatch)](batches: Iterable[T]) -> Iterator[T]:
 
 def per_slice(values: Column, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
     """A column computed from Arrow slices of ``values``, by the function that ``prepare`` makes once in each task."""
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from _as_task(map(prepare(), _slices(batches)))
@@ -115,7 +119,7 @@ def per_text(text: Column | str, prepare: Callable[[], Callable[[bytes], object]
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through a generator of tuples."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     result = arrow_type(schema)
 
     def size_of(row: tuple) -> int:
