@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.llm.piece_model import NO_RIVAL, SCORE_UNIT, ForwardTrie, PieceModel, piece_model
+from moodtide.llm.piece_model import NO_RIVAL, SCORE_UNIT, ForwardTrie, PieceModel, forward_trie, piece_model
 from moodtide.llm.tasks import arrow_type, per_slice, text_bytes
 
 N_BEST = 4
@@ -39,8 +39,8 @@ def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
 class _Segmenter:
     """The n best segmentations of the texts of one task."""
 
-    def __init__(self, model: PieceModel, n_best: int, alternatives_type: pa.DataType):
-        self._model, self._trie, self._decode = model, ForwardTrie(model), _decoder(model)
+    def __init__(self, trie: ForwardTrie, n_best: int, alternatives_type: pa.DataType):
+        self._model, self._trie, self._decode = trie.model, trie, _decoder(trie.model)
         self._n_best, self._alternatives_type = n_best, alternatives_type
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -128,7 +128,7 @@ def encode(docs: DataFrame, model_file: Path | str, n_best: int = N_BEST) -> Dat
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
     definition, alternatives_type = Path(model_file).read_bytes(), arrow_type(_ALTERNATIVES)
-    pieces = per_slice(text_bytes(), lambda: _Segmenter(piece_model(definition), n_best, alternatives_type), _ENCODING)
+    pieces = per_slice(text_bytes(), lambda: _Segmenter(forward_trie(definition), n_best, alternatives_type), _ENCODING)
     return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", "pieces.*")
 
 

@@ -13,7 +13,7 @@ from moodtide.llm.tasks import kept_between_tasks
 # Scores are whole millionths of a nat, so that sums are exact and ties fall the same way everywhere.
 SCORE_UNIT = 1e-6
 NO_RIVAL = 1 << 62
-TRIE_NODES = 560_000
+TRIE_NODES = 1_250_000
 
 _SPACE_MARK = "▁"
 _BYTE_PENALTY = 10.0
@@ -109,7 +109,7 @@ class ForwardTrie:
     """
 
     def __init__(self, model: PieceModel, most_nodes: int = TRIE_NODES):
-        self._advance, self._most_nodes = model.advance, most_nodes
+        self.model, self._most_nodes = model, most_nodes
         self._children: dict[int, int] = {}
         self.scores, self.margins, self.counts = array("q", [0]), array("q", [NO_RIVAL]), array("i", [0])
         self._previous, self._last_ids, self._states = array("i", [0]), [()], [("", [])]
@@ -152,7 +152,7 @@ class ForwardTrie:
         return backwards[::-1]
 
     def _add_node(self, path: list[int], character: str) -> int:
-        state = self._advance(self._states[path[-1]][0], character)
+        state = self.model.advance(self._states[path[-1]][0], character)
         scores, best, second = self.scores, _NO_PATH, _NO_PATH
         for length, score, ids in state[1]:
             score += scores[path[-length]]
@@ -167,3 +167,13 @@ class ForwardTrie:
         self._last_ids.append(last_ids)
         self._states.append(state)
         return len(scores) - 1
+
+
+def _new_trie(settings: tuple[bytes, int]) -> ForwardTrie:
+    definition, most_nodes = settings
+    return ForwardTrie(PieceModel(definition), most_nodes)
+
+
+def forward_trie(definition: bytes, most_nodes: int = TRIE_NODES) -> ForwardTrie:
+    """The trie for the model in the bytes of a ``.model`` file, which a worker's run of tasks goes on filling."""
+    return kept_between_tasks(_new_trie, (definition, most_nodes))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.llm.piece_model import TRIE_NODES, ForwardTrie, piece_model
+from moodtide.llm.piece_model import TRIE_NODES, forward_trie
 from moodtide.llm.tasks import per_slice, text_bytes
 
 
@@ -23,11 +23,10 @@ def count_tokens(docs: DataFrame, model_file: Path | str, trie_nodes: int = TRIE
     definition = Path(model_file).read_bytes()
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        model = piece_model(definition)
-        trie = ForwardTrie(model, trie_nodes)
+        trie = forward_trie(definition, trie_nodes)
 
         def count(texts: pa.Array) -> pa.Array:
-            distinct, order, bounds = model.pre_tokens(texts.to_pylist())
+            distinct, order, bounds = trie.model.pre_tokens(texts.to_pylist())
             counts = np.array([trie.counts[node] for node in trie.terminals(distinct)], np.int64)
             return pa.array(np.diff(np.cumulative_sum(counts[order], include_initial=True)[bounds]))
 
