@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from moodtide.llm import addressable_codes
 from moodtide.llm.staging import store
-from moodtide.llm.tasks import SLICE_BYTES, batched_by, map_rows, text_bytes
+from moodtide.llm.tasks import batched_by, map_rows, text_bytes
 from moodtide.llm.token_ids import ID_BYTES, DocumentTokenizer
 from moodtide.support.files import read_table
 from moodtide.support.folder import escape_glob
@@ -35,6 +35,7 @@ SHARD_TOKENS = 1 << 21
 _MARK = b"MTDAC001"
 _HEADER = struct.Struct("<8s5q")
 _INDEX = "file STRING, first BIGINT, tokens BIGINT"
+_ENCODED_BYTES = 6 << 20
 _DECODED_TOKENS = 1 << 16
 _PAGE_TOKENS = 1 << 20
 
@@ -65,7 +66,7 @@ class Shard:
 
 def _encoded(rows: Iterator[_Document], tokenizer: DocumentTokenizer) -> Iterator[_Document]:
     encode = tokenizer.encoder()
-    for batch in batched_by(rows, lambda row: len(row[1]) + _HEADER.size, SLICE_BYTES):
+    for batch in batched_by(rows, lambda row: len(row[1]) + _HEADER.size, _ENCODED_BYTES):
         doc_ids, texts = zip(*batch)
         yield from zip(doc_ids, encode(texts))
 
