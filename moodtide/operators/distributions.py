@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from moodtide.functions.clock import HOUR, floor_time, utc_day
 from moodtide.functions.sentiment import CLASSES, class_tests
 from moodtide.operators.windows import STANDARD, Windowing, count_columns, scored, timed
+from moodtide.support.sieve import Sieve
 
 THRESHOLD_HUNDREDTHS = (0, 5, 10, 20, 30, 50)
 PERCENTILES = (5, 25, 50, 75, 95)
@@ -51,11 +52,18 @@ def hourly_quantiles(records: DataFrame, percentiles: Sequence[int] = PERCENTILE
 
 
 def extreme_posts(archive: DataFrame, windowing: Windowing = STANDARD) -> DataFrame:
-    """The least and the most positive post of each window; the smallest ``record_id`` wins a tie."""
+    """The least and the most positive post of each window; the smallest ``record_id`` wins a tie.
+
+    Spark can only choose among texts by sorting them. So the extreme scores are found first, without the texts, and a
+    sieve of them sets nearly all other posts aside.
+    """
     fields = ("record_id", "text", "sentiment")
+    posts = scored(timed(archive)).select(windowing.start(), *fields)
+    extremes = posts.groupBy("start").agg(F.array(F.min("sentiment"), F.max("sentiment")).alias("scores"))
+    contenders = Sieve(extremes.select("start", F.explode("scores"))).mark(posts, "start", "sentiment").where("passes")
     orders = {"min": F.col("sentiment"), "max": -F.col("sentiment")}
     winners = [F.min(F.struct(order.alias("order"), *fields)).alias(side) for side, order in orders.items()]
-    windows = scored(timed(archive)).groupBy(windowing.start()).agg(*winners)
+    windows = contenders.groupBy("start").agg(*winners)
     return windows.select("start", *(F.col(side)[name].alias(f"{side}_{name}") for side in orders for name in fields))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodtide.functions.expressions import constant, let
 from moodtide.functions.text import digest
 from moodtide.support.frames import rows_if_small
+from moodtide.support.skew import split_join
 
 INLINE_WORDS = 50_000
 
@@ -22,17 +23,12 @@ def gather(rows: DataFrame, text: str, keys: Column, table: DataFrame, output: s
     This is the join for tables of any size. Results are matched to rows by a digest of the text, so rows need
     no id, and a task that runs again gives the same answer. An array never outgrows what one text can match.
     """
-    # Both joins read fresh shuffles on both sides, which lets adaptive execution split hot words and hot texts.
-    found = (
-        rows.withColumn("_digest", digest(text))
-        .select("_digest", F.explode(F.array_distinct(keys)).alias("key"))
-        .join(table, "key")
-        .groupBy("_digest")
-        .agg(F.collect_set(F.struct(*table.columns)).alias(output))
-        .select(F.hex("_digest").alias("_found_for"), output)
-    )
-    joined = rows.join(found, F.hex(digest(text)) == F.col("_found_for"), "left")
-    return joined.withColumn(output, F.coalesce(output, F.array())).drop("_found_for")
+    digested = rows.withColumn("_digest", digest(text))
+    wanted = digested.select("_digest", F.explode(F.array_distinct(keys)).alias("key"))
+    entries = F.collect_set(F.struct(*table.columns)).alias(output)
+    found = split_join(wanted, table, "key").groupBy("_digest").agg(entries)
+    joined = split_join(digested, found, "_digest", "left")
+    return joined.withColumn(output, F.coalesce(output, F.array())).drop("_digest")
 
 
 class WordTable:

@@ -14,7 +14,8 @@ from moodtide.operators.records import BLANK, MALFORMED, NO_TIME, decode_records
 from moodtide.operators.series import running_extreme
 from moodtide.operators.tracking import Tracker
 from moodtide.operators.windows import STANDARD, Windowing, timed
-from moodtide.support.frames import broadcast_if_small, materialize, spool
+from moodtide.support.frames import BROADCAST_ROWS, materialize, spool
+from moodtide.support.skew import split_join
 
 LATENESS_CHOICES = (0, 10, 30, 60, 300, 3600)
 
@@ -135,26 +136,27 @@ def _deadlines(arrivals: DataFrame, choices: Sequence[int], windowing: Windowing
 
 
 def sweep_lateness(
-    messages: DataFrame, choices: Sequence[int] = LATENESS_CHOICES, windowing: Windowing = STANDARD
+    messages: DataFrame,
+    choices: Sequence[int] = LATENESS_CHOICES,
+    windowing: Windowing = STANDARD,
+    broadcast_limit: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """For each allowed lateness, the records that arrive after their window has closed, and the windows they hit.
 
     A record is late if it arrives after its window's deadline. Deadlines follow from one row per few seconds,
-    so the messages are never sorted into one arrival order.
+    so the messages are never sorted into one arrival order. Up to ``broadcast_limit`` windows, the deadlines are
+    broadcast; beyond that, crowded windows are split over tasks.
     """
     records = timed(decode_records(messages, "payload"))
     arrivals = spool(records.select("timestamp", F.struct(*_ARRIVAL_ORDER).alias("arrival")))
-    deadlines = broadcast_if_small(materialize(_deadlines(arrivals, choices, windowing)))
+    deadlines = materialize(_deadlines(arrivals, choices, windowing))
+    placed = arrivals.select(windowing.start(), "arrival")
+    is_small = deadlines.count() <= broadcast_limit
+    joined = placed.join(F.broadcast(deadlines), "start") if is_small else split_join(placed, deadlines, "start")
     late = {choice: f"late_{choice}" for choice in choices}
-    # The grouping key is not the join key itself, or adaptive execution could not split a crowded window.
-    windows = (
-        arrivals.select(windowing.start(), "arrival")
-        .join(deadlines, "start")
-        .groupBy(F.unix_seconds("start"))
-        .agg(
-            F.count("*").alias("records"),
-            *(F.count_if(F.col("arrival") > F.col(f"after_{choice}")).alias(name) for choice, name in late.items()),
-        )
+    windows = joined.groupBy("start").agg(
+        F.count("*").alias("records"),
+        *(F.count_if(F.col("arrival") > F.col(f"after_{choice}")).alias(name) for choice, name in late.items()),
     )
     settings = [
         F.struct(

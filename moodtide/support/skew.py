@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.support.frames import BROADCAST_ROWS
+
+ROWS_PER_KEY = 1_000_000
+
 _SALTS = 4096
 
 
@@ -27,3 +31,20 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, member: str) -> D
     salted = _salted(rows, member)
     copies = salted.select(key, "salt").distinct().join(table, key)
     return salted.join(copies, [key, "salt"], "left").drop("salt")
+
+
+def split_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", rows_per_key: int = ROWS_PER_KEY
+) -> DataFrame:
+    """An inner or left shuffle join that divides each crowded key of ``rows`` into shares of about ``rows_per_key``.
+
+    Rows are divided by the partition that they come from, which parts even equal rows, and only the crowded keys of
+    ``table`` are copied. The list of these keys is broadcast, so it holds the ``BROADCAST_ROWS`` largest; any other
+    key is a tiny share of the rows, and is joined undivided. ``rows`` is read twice.
+    """
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_key).alias("_shares")).where("_shares > 1")
+    crowded = F.broadcast(counts.orderBy(F.desc("_shares"), key).limit(BROADCAST_ROWS))
+    shares = F.coalesce("_shares", F.lit(1))
+    divided = rows.join(crowded, key, "left").withColumn("_share", F.spark_partition_id() % shares)
+    copied = table.join(crowded, key, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return divided.drop("_shares").join(copied.drop("_shares"), [key, "_share"], how).drop("_share")

@@ -7,13 +7,16 @@ from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moodtide.operators.collector import Collector
+from moodtide.operators.distributions import extreme_posts
 from moodtide.operators.full_rules import FullRuleScorer
 from moodtide.operators.hashtags import hashtag_graph, neighbour_masks, propagate_sentiment
+from moodtide.operators.quality import sweep_lateness
 from moodtide.operators.scoring import LexiconScorer
 from moodtide.operators.tracking import Tracker
-from moodtide.plans import archive, archive_sql, feed, feed_sql, history
+from moodtide.plans import archive, archive_sql, feed, feed_sql, history, live_sql
 from moodtide.plans.workspace import Workspace
 from moodtide.session import changed_settings
 from moodtide.sources.dataset import FEED_TASKS
@@ -21,6 +24,8 @@ from moodtide.sources.history import HistoryFolder
 from moodtide.sources.words import LEXICON_SCHEMA
 from moodtide.streaming.collectors import collect_history
 from moodtide.support.frames import broadcast_if_small
+from moodtide.support.sieve import Sieve
+from moodtide.support.skew import split_join
 from tests.helpers import assert_same_rows, fetch, run_sql
 
 # Under these settings a few thousand rows are treated as a large cluster treats billions.
@@ -94,6 +99,35 @@ def test_a_text_that_dominates_the_input_is_split_over_tasks_in_the_lexicon_join
     assert "skew=true" in _plan(scored)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_crowded_key_is_split_without_adaptive_execution(spark, how):
+    rows = spark.range(32_000, numPartitions=32).selectExpr("if(id % 2 = 0, 0, nullif(id % 101, 7)) AS key")
+    table = spark.range(160).selectExpr("id % 80 AS key", "id AS value")
+    settings = {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 64}
+    with changed_settings(spark, settings):
+        joined = split_join(rows, table, "key", how, rows_per_key=500)
+        loads = [row["count"] for row in fetch(joined.select(F.spark_partition_id().alias("n")).groupBy("n").count())]
+        assert_same_rows(fetch(joined), fetch(rows.join(table, "key", how)))
+    assert max(loads) < sum(loads) / 8
+
+
+def test_deadlines_too_many_to_broadcast_give_the_same_lateness(spark, awkward_dir):
+    swept = sweep_lateness(Workspace(spark, awkward_dir).messages(), broadcast_limit=0)
+    assert_same_rows(fetch(swept), run_sql(live_sql.LATENESS_SWEEP, awkward_dir))
+
+
+def test_a_sieve_passes_all_its_keys_and_few_others(spark):
+    passed = Sieve(spark.range(100), words=100).mark(spark.range(10_000), "id").where("passes")
+    assert passed.where("id < 100").count() == 100 and passed.count() < 400
+
+
+def test_both_zeros_contend_for_the_extremes_of_a_window(spark):
+    posts = spark.createDataFrame([(0, 2, 0.0), (0, 1, -0.0), (30, 4, -0.0), (30, 3, 0.0)], "at INT, id INT, s DOUBLE")
+    columns = "timestamp_seconds(at) AS timestamp", "id AS record_id", "'' AS text", "s AS sentiment"
+    winners = extreme_posts(posts.coalesce(1).selectExpr(*columns)).orderBy("start")
+    assert [(row["min_record_id"], row["max_record_id"]) for row in fetch(winners)] == [(1, 1), (3, 3)]
+
+
 def test_the_collector_streams_with_word_tables_too_large_to_inline(spark, awkward_dir):
     work = Workspace(spark, awkward_dir)
     collector = Collector(Tracker(work.phrases(), inline_limit=0), LexiconScorer(work.lexicon(), inline_limit=0))
