@@ -9,7 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.llm.staging import Sieve, keep_documents, row_key, store, store_numbered
+from moodtide.llm.staging import keep_documents, row_key, store, store_numbered
+from moodtide.support.sieve import Sieve
 from moodtide.support.skew import with_group_totals
 
 PREFIX_CHARS = 64
