@@ -11,11 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from moodtide.llm import queries
+from moodtide.llm import queries, queries_sql
 from moodtide.llm.components import connected_components
 from moodtide.llm.jaccard_join import JaccardJoin
 from moodtide.llm.partenum import PartEnum
-from tests.helpers import fetch
+from tests.helpers import assert_same_rows, fetch, run_sql
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, words_of
 
 RESULT = ("doc_id", "n_shingles", "component_id")
@@ -123,3 +123,9 @@ def test_components_of_a_graph_that_no_task_sees_whole(spark):
     groups = _groups({node for edge in edges for node in edge}, edges)
     assert all(groups[component] == nodes for component, nodes in found.items())
     assert sum(map(len, found.values())) == len(groups)
+
+
+def test_the_query_equals_its_sql(spark, sample_dir, tmp_path):
+    documents(spark, ODD_DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    for data_dir in (sample_dir, str(tmp_path)):
+        assert_same_rows(fetch(queries.near_copies(spark, data_dir)), run_sql(queries_sql.NEAR_COPIES, data_dir))
