@@ -1,10 +1,11 @@
 """Toxicity scores from a weighted lexicon, which one Aho-Corasick pass matches against the folded text.
 
-The lexicon starts from a few common insults. ``ToxicityFilter.fit`` adds the words that labelled documents show to be
-toxic, in any language, and sets the density at which a text counts as toxic.
+The lexicon starts from a few common insults. ``ToxicityFilter.fit`` adds the words and stems that labelled documents
+show to be toxic, in any language, and sets the density at which a text counts as toxic.
 """
 
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -18,6 +19,8 @@ from moodtide.llm.folding import folded_words, plain, substituted
 from moodtide.llm.labels import MAX_EXAMPLES, labelled_texts
 from moodtide.llm.staging import store
 from moodtide.llm.tasks import per_text
+from moodtide.support.frames import small_frame
+from moodtide.support.sieve import Sieve
 
 # Common English insults. Those with a harmless sense as well weigh less.
 INSULTS = {
@@ -34,7 +37,12 @@ EXCEPTIONS = (
 )
 THRESHOLD = 0.08
 MAX_TERMS = 100_000
+STEM_MARK = "*"
+ENDING_LETTERS = 4
 
+_ENDING = re.compile(rf"\w{{0,{ENDING_LETTERS}}}")
+_SHORTEST_STEM = 4
+_FEWEST_SOURCES = 3
 _PADDING_WORDS = 20
 _CONTEXT_BITS = 64
 _DOCS_PER_CONTEXT = 2
@@ -46,7 +54,10 @@ _SCORES = "score DOUBLE, density DOUBLE, n_matches BIGINT, n_words BIGINT"
 
 @dataclass(frozen=True)
 class ToxicityFilter:
-    """Weighted words and phrases, the phrases that excuse them, and the density that scores one half."""
+    """Weighted words and phrases, the phrases that excuse them, and the density that scores one half.
+
+    A term that ends in ``*`` is a stem: ``idiot*`` also matches with an ending of up to four letters.
+    """
 
     weights: Mapping[str, float] = field(default_factory=INSULTS.copy)
     exceptions: Iterable[str] = EXCEPTIONS
@@ -55,7 +66,7 @@ class ToxicityFilter:
     def fit(
         self, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
     ) -> "ToxicityFilter":
-        """This filter with up to ``max_terms`` words and a threshold learned from ``labels`` (``doc_id``, ``toxic``).
+        """This filter with up to ``max_terms`` terms and a threshold learned from ``labels`` (``doc_id``, ``toxic``).
 
         At most ``max_examples`` labelled ids are used. Without examples of both kinds, nothing changes.
         """
@@ -63,7 +74,12 @@ class ToxicityFilter:
         toxic_share = examples.agg(F.avg(F.col("label").cast("double"))).first()[0]
         if toxic_share in (None, 0, 1):
             return self
-        learned = replace(self, weights={**self.weights, **_toxic_words(examples, toxic_share, max_terms)})
+        vocabulary = _vocabulary(examples)
+        choose = partial(_marking_terms, toxic_share, vocabulary.count())
+        words = choose(_word_evidence(vocabulary), max_terms)
+        known = {substituted(plain(term)) for term in (*self.weights, *words)}
+        stems = choose(_stem_evidence(vocabulary, known), max_terms - len(words))
+        learned = replace(self, weights={**self.weights, **words, **stems})
         densities = examples.select("label", learned._scores()["density"].alias("density"))
         return replace(learned, threshold=_best_threshold(densities) or self.threshold)
 
@@ -88,20 +104,28 @@ class ToxicityFilter:
         automaton = ahocorasick.Automaton()
         for phrase, weight in [*self.weights.items(), *dict.fromkeys(self.exceptions).items()]:
             if spelling := substituted(plain(phrase)):
-                automaton.add_word(spelling, (len(spelling), weight))
+                _, readings = automaton.get(spelling, (0, {}))
+                automaton.add_word(spelling, (len(spelling), {**readings, phrase.endswith(STEM_MARK): weight}))
         automaton.make_automaton()
         return partial(_score_text, automaton, self.threshold)
 
 
+def _matches(automaton: ahocorasick.Automaton, text: str) -> list[tuple[int, float | None]]:
+    """The end and weight of each match of whole words, by their start. There the longest and most exact comes first."""
+    found = {}
+    for last, (length, readings) in automaton.iter(substituted(text)) if len(automaton) else ():
+        start = last + 1 - length
+        for is_stem, weight in readings.items():
+            end = _ENDING.match(text, last + 1).end() if is_stem else last + 1
+            if not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum() or text[start:end].isdigit()):
+                found[start, -end, -length, is_stem] = end, weight
+    return [found[rank] for rank in sorted(found)]
+
+
 def _score_text(automaton: ahocorasick.Automaton, threshold: float, content: bytes) -> tuple:
     text = plain(content.decode(errors="replace"))
-    matches = []
-    for last, (length, weight) in automaton.iter(substituted(text)) if len(automaton) else ():
-        start, end = last + 1 - length, last + 1
-        if not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum() or text[start:end].isdigit()):
-            matches.append((start, end, weight))
     weights, reach = [], 0
-    for _, end, weight in sorted(matches, key=lambda match: (match[0], -match[1])):
+    for end, weight in _matches(automaton, text):
         if end > reach and weight is not None:
             weights.append(weight)
         reach = max(reach, end)
@@ -110,43 +134,95 @@ def _score_text(automaton: ahocorasick.Automaton, threshold: float, content: byt
     return density / (density + threshold), density, len(weights), words
 
 
-def _words_with_context(content: bytes) -> tuple[str, str]:
-    """A text's distinct folded words, and for each a word that stands before it, joined by spaces."""
+def _words_with_context(content: bytes) -> tuple[str, str, int]:
+    """A text's distinct folded words and for each a word that stands before it, joined by spaces, and its length."""
     words = folded_words(content.decode(errors="replace"))
     before = dict(zip(words, ["^", *words]))
-    return " ".join(before), " ".join(before.values())
+    return " ".join(before), " ".join(before.values()), len(words)
 
 
-def _toxic_words(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
-    """The words that mark toxic examples beyond chance, weighed from 0 (tells nothing) to 1 (only in toxic texts).
+def _vocabulary(examples: DataFrame) -> DataFrame:
+    """Stored, each ``word`` with its ``docs``, the ``toxic`` ones, its ``contexts`` in these and one as its ``source``.
 
-    Copies of one toxic text would make all its rare words look toxic. So toxic documents only count for a word as far
-    as it stands in distinct contexts, and the evidence must exceed what all but a few words would gather by luck.
+    A mass is what a match adds to densities: the most in any toxic text, and the sum over the clean ones.
     """
-    seen = examples.select("label", per_text("text", lambda: _words_with_context, "a STRING, b STRING").alias("seen"))
+    described = per_text("text", lambda: _words_with_context, "a STRING, b STRING, words BIGINT").alias("seen")
+    seen = examples.select("label", F.hash("text").alias("source"), described)
     pairs = F.inline(F.arrays_zip(F.split("seen.a", " "), F.split("seen.b", " "))).alias("word", "before")
     context = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("before"), F.lit(_CONTEXT_BITS)))
-    vocabulary = store(
-        seen.select("label", pairs)
+    # Whole numbers add up alike in any order.
+    mass = F.ceil(_DENSITY_STEPS / F.sqrt(F.col("seen.words") + _PADDING_WORDS)).alias("mass")
+    is_toxic = F.col("label")
+    return store(
+        seen.select("label", "source", mass, "seen")
+        .select("label", "source", "mass", pairs)
         .groupBy("word")
         .agg(
             F.count("*").alias("docs"),
-            F.count_if("label").alias("toxic"),
-            F.bit_count(F.bit_or(F.when(F.col("label"), context))).alias("contexts"),
+            F.count_if(is_toxic).alias("toxic"),
+            F.bit_count(F.bit_or(F.when(is_toxic, context))).alias("contexts"),
+            F.min(F.when(is_toxic, F.col("source"))).alias("source"),
+            F.max(F.when(is_toxic, F.col("mass"))).alias("toxic_mass"),
+            F.sum(F.when(is_toxic, 0).otherwise(F.col("mass"))).alias("clean_mass"),
         )
     )
+
+
+def _word_evidence(vocabulary: DataFrame) -> DataFrame:
+    """Each word as a ``term``, with its ``docs``, its toxic ``share``, and the independent ``sightings`` behind that.
+
+    Copies of one toxic text would make all its rare words look toxic. So toxic documents only count for a word as far
+    as it stands in distinct contexts.
+    """
     # Linear counting tells the contexts from their bits. When all bits are set it gives null, which is passed over.
     independent = F.least("toxic", -_DOCS_PER_CONTEXT * _CONTEXT_BITS * F.log(1 - F.col("contexts") / _CONTEXT_BITS))
     share = independent / (independent + F.col("docs") - F.col("toxic"))
+    return vocabulary.select("word", "docs", share, "contexts").toDF("term", "docs", "share", "sightings")
+
+
+def _stem_evidence(vocabulary: DataFrame, known: set[str]) -> DataFrame:
+    """The same for stems, which pool the forms that are not ``known`` and too rare to be judged one by one.
+
+    A form is sighted once, in its source. The source with the most forms is left out, so that the subject of one
+    toxic text is not taken for an insult.
+    """
+    lexicon = small_frame(vocabulary.sparkSession, [{"word": word} for word in sorted(known)], "word: STRING")
+    stems = F.explode(F.array(*(F.left("word", F.length("word") - cut) for cut in range(ENDING_LETTERS + 1))))
+    forms = vocabulary.join(F.broadcast(lexicon), "word", "left_anti").withColumn("stem", stems)
+    forms = forms.where(F.length("stem") >= _SHORTEST_STEM)
+
+    by_source = forms.where("toxic > 0").groupBy("stem", "source")
+    toxic = store(
+        by_source.agg(F.count("*").alias("sightings"), F.sum("toxic_mass").alias("mass"))
+        .groupBy("stem")
+        .agg(F.count("*").alias("sources"), *((F.sum(x) - F.max(x)).alias(x) for x in ("sightings", "mass")))
+        .where(F.col("sources") >= _FEWEST_SOURCES)
+    )
+    contested = Sieve(toxic.select("stem")).mark(forms, "stem").where("passes").groupBy("stem")
+    clean = contested.agg(F.expr("sum(docs - toxic) AS clean_docs"), F.sum("clean_mass").alias("clean_mass"))
+    return toxic.join(clean, "stem").select(
+        F.concat("stem", F.lit(STEM_MARK)).alias("term"),
+        F.expr("sightings + clean_docs AS docs"),
+        F.expr("mass / (mass + clean_mass) AS share"),
+        "sightings",
+    )
+
+
+def _marking_terms(toxic_share: float, distinct_words: int, terms: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms that mark toxic examples beyond chance, weighed from 0 (tells nothing) to 1 (only in toxic texts).
+
+    The evidence must exceed what all but a few terms would gather by luck.
+    """
+    share = F.col("share")
     lift = (share - toxic_share) / (1 - toxic_share)
     from_clean = F.coalesce((1 - share) * F.log((1 - share) / (1 - toxic_share)), F.lit(0.0))
     divergence = share * F.log(share / toxic_share) + from_clean
-    evidence = F.try_divide("contexts", share) * divergence
+    evidence = F.try_divide("sightings", share) * divergence
     # By Zipf's law, about so many words are at least as frequent as this one.
-    rivals = vocabulary.count() / F.col("docs")
+    rivals = distinct_words / F.col("docs")
     by_luck = F.log(F.greatest(rivals / _LUCKY_WORDS, F.lit(_LEAST_ODDS)))
-    marking = vocabulary.where((lift > 0.5) & (evidence > by_luck))
-    return dict(marking.orderBy(F.desc("docs"), "word").limit(max_terms).select("word", lift).collect())
+    marking = terms.where((lift > 0.5) & (evidence > by_luck))
+    return dict(marking.orderBy(F.desc("docs"), "term").limit(max_terms).select("term", lift).collect())
 
 
 def _best_threshold(densities: DataFrame) -> float | None:

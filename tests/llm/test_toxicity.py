@@ -44,6 +44,24 @@ def test_toxic_words_are_learned_but_not_the_other_words_of_a_much_copied_text(s
     assert column(model.keep_clean(unseen), "doc_id") == [2]
 
 
+def test_a_stem_matches_with_short_endings_and_yields_to_whole_words_and_exceptions(spark):
+    model = ToxicityFilter({"zorb*": 0.5, "zorb": 2.0, "zorbak*": 1.0}, ["zorbs float"])
+    texts = {"Z0RBED!": 0.5, "zorb": 2.0, "zorbaks": 1.0, "zorbness": 0.5, "zorbology absorb": 0, "zorbs float": 0}
+    rows = fetch(model.score(documents(spark, enumerate(texts))).orderBy("doc_id"))
+    assert [row["density"] * math.sqrt(row["n_words"] + 20) for row in rows] == pytest.approx(list(texts.values()))
+
+
+def test_rare_forms_teach_their_stem_unless_one_text_has_nearly_all(spark):
+    endings = [vowel + consonant for vowel in "aeou" for consonant in "dkmn"]
+    clean = [prose(seed, 40) for seed in range(200)]
+    toxic = [f"{prose(300 + seed, 40)} grumf{ending}" for seed, ending in enumerate(endings)]
+    on_herons = [" ".join(f"heron{ending}" for ending in endings)] * 10 + ["herons", "heronry"]
+    docs = documents(spark, enumerate([*clean, *toxic, *on_herons]))
+    model = ToxicityFilter({}).fit(docs, docs.selectExpr("doc_id", "int(doc_id >= 200) AS toxic"))
+    unseen = documents(spark, [(1, "what a grumfix"), (2, "a quiet heronad")])
+    assert column(model.keep_clean(unseen), "doc_id") == [2]
+
+
 def test_the_query_is_accurate_on_held_out_labels_and_does_not_look_at_them(spark, sample_dir, tmp_path):
     scores, labels = queries.toxicity_scores(spark, sample_dir), queries.corpus_table(spark, sample_dir, "labels")
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in fetch(scores))
